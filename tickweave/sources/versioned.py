@@ -1,0 +1,117 @@
+"""A Parquet table whose writes are atomic and safe to repeat."""
+
+import re
+import uuid
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tickweave.sources import files
+from tickweave.sources.tables import write_files
+
+_REWRITE = "rewrite"
+_FOLDER = re.compile(r".*/version=(?P<version>\d+)/write=(?P<label>[^/]+)(?P<partition>.*)")
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """One folder per write, ``version=<n>/write=<label>``, that appears only when it is complete.
+
+    A stop midway therefore leaves the table as it was, and a write whose label is already there,
+    such as a replayed micro-batch, is skipped. No file is ever changed or deleted: ``rewrite``
+    only supersedes older folders, which ``superseded_folders`` lists for the owner to remove.
+    One appending job and one rewriting job may work on a table at the same time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+
+    def append(self, rows: DataFrame, label: str | None = None) -> bool:
+        """Add rows, unless a write with this label was made before. Says whether it wrote."""
+        if label is not None and self.has_write(label):
+            return False
+        staged = self._stage(rows)
+        # The number in between is left for a rewrite that is under way and has not seen these rows.
+        self._publish(staged, self.version() + 2, label or f"append-{uuid.uuid4().hex}")
+        return True
+
+    def rewrite(self, rows: DataFrame, as_of: int) -> None:
+        """Replace the partitions that occur in ``rows``, as they stood at version ``as_of``."""
+        if files.matching(self.spark, self._folder(as_of + 1, _REWRITE)):
+            raise ValueError(f"{self.path} has been rewritten since version {as_of}")
+        self._publish(self._stage(rows), as_of + 1, _REWRITE)
+
+    def compact(self, resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite, through ``resolve``, each partition that more than one write has added to."""
+        version = self.version()
+        live, _ = self._folders(version)
+        partitions = [_FOLDER.match(path)["partition"] for path in live]
+        n_writes = Counter(partitions)
+        scattered = [path for path, partition in zip(live, partitions) if n_writes[partition] > 1]
+        if scattered:
+            self.rewrite(resolve(self._read(scattered)), version)
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The rows that no rewrite has superseded, each with the ``version`` that wrote it."""
+        return self._read(self._folders(as_of)[0])
+
+    def version(self) -> int:
+        """The number of the latest write; 0 for a new table."""
+        writes = files.matching(self.spark, f"{self.path}/version=*/write=*")
+        return int(_FOLDER.match(writes[-1])["version"]) if writes else 0
+
+    def has_write(self, label: str) -> bool:
+        """Whether a write with this label has been completed."""
+        if label == _REWRITE or not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"{label!r} cannot be the label of a write")
+        return bool(files.matching(self.spark, f"{self.path}/version=*/write={label}"))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that readers no longer use."""
+        return self._folders(None)[1]
+
+    def _folders(self, as_of: int | None) -> tuple[list[str], list[str]]:
+        partitions = "".join(f"/{column}=*" for column in self.partition_by)
+        paths = files.matching(self.spark, f"{self.path}/version=*/write=*{partitions}")
+        live, superseded, rewritten = [], [], set()
+        for path in reversed(paths):
+            folder = _FOLDER.match(path)
+            if as_of is None or int(folder["version"]) <= as_of:
+                (superseded if folder["partition"] in rewritten else live).append(path)
+                if folder["label"] == _REWRITE:
+                    rewritten.add(folder["partition"])
+        return live, superseded
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromDDL(f"{self.schema}, version bigint")
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(nulls).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(schema.names)
+
+    def _stage(self, rows: DataFrame) -> str:
+        staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        schema = StructType.fromDDL(self.schema)
+        typed = rows.select([F.col(field.name).cast(field.dataType) for field in schema])
+        write_files(typed, staged, self.partition_by, self.sort_by)
+        return staged
+
+    def _folder(self, version: int, label: str) -> str:
+        return f"{self.path}/version={version:012d}/write={label}"
+
+    def _publish(self, staged: str, version: int, label: str) -> None:
+        files.publish(self.spark, staged, self._folder(version, label))
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Read a table of upserts: of the rows with one key, that of the latest version counts."""
+    values = [name for name in rows.columns if name not in (*keys, "version")]
+    return rows.groupBy(*keys).agg(*[F.max_by(name, "version").alias(name) for name in values])
