@@ -2,8 +2,11 @@
 
 import json
 import math
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -63,6 +66,14 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, name: str, rows: Sequence[Mapping]) -> None:
+    """Add one file with rows of an input table to a folder that a stream may be watching."""
+    folder.mkdir(parents=True, exist_ok=True)
+    hidden = folder / "_incoming"
+    pq.write_table(arrow_table(name, rows), hidden)
+    hidden.rename(folder / f"{uuid.uuid4().hex}.parquet")
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over a folder of input tables."""
     with duckdb.connect() as connection:
@@ -110,5 +121,12 @@ def assert_rows(actual: DataFrame | list, expected: DataFrame | pa.Table | list)
 def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
     """Assert that a result has the columns and the rows of a DuckDB statement."""
     expected = run_sql(data_dir, statement)
-    assert actual.columns == expected.column_names
+    assert actual.columns == expected.column_names, f"{actual.columns} are the wrong columns"
     assert_rows(actual, expected)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()

@@ -21,7 +21,7 @@ def payload_text(column: str = "value") -> Column:
 
 def closed_object(text: Column) -> Column:
     """The text if it ends like a JSON object, else null. Spark would ignore trailing junk."""
-    return F.when(F.btrim(text, F.lit(" \t\r\n")).endswith("}"), text)
+    return F.when(text.endswith("}") | text.rlike(r"\}\s+\z"), text)
 
 
 def trade_document(frame: Column | str) -> Column:

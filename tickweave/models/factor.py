@@ -1,23 +1,30 @@
-"""The market factor: the mix of symbols that explains most of their joint movement."""
+"""The market factor: the mix of symbols that explains most of their joint movement.
+
+The loadings are the top eigenvector of ``X'X``, where ``X`` has a row per minute and a column per
+symbol. Neither matrix is ever formed. A block Lanczos iteration only asks for ``X'X V`` with a
+few trial vectors ``V``, which is one pass over the minutes.
+"""
+
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.mllib.linalg import VectorUDT
-from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickweave.plans.ordered import with_position
-from tickweave.plans.sizing import lookup_join
+from tickweave.plans.sizing import BROADCAST_LIMIT_SETTING, broadcast_limit, lookup_join
 from tickweave.plans.workspace import pin
 
+_MINUTES_PER_PRODUCT = 256
+
 
-def factor_loadings(returns: DataFrame, min_returns: int = 20) -> DataFrame:
-    """Each symbol's ``loading``: the top right singular vector of the minutes-by-symbols matrix.
+def factor_loadings(returns: DataFrame, min_returns: int = 20, max_vectors: int = 48) -> DataFrame:
+    """Each symbol's ``loading``, with its returns scaled to length 1 and absent ones as 0.
 
-    Every symbol's returns are scaled to length 1, with absent ones as 0. The sparse matrix stays
-    distributed; MLlib's Lanczos iteration gathers only vectors of one number per symbol.
+    The trial vectors are broadcast, so the more symbols there are, the fewer of them are used.
     """
     returns = pin(returns)
     symbols = (
@@ -30,33 +37,64 @@ def factor_loadings(returns: DataFrame, min_returns: int = 20) -> DataFrame:
     )
     symbols = pin(with_position(symbols, [], ["symbol"]))
     loadings = np.zeros(symbols.count())
-    if len(loadings):
-        matrix = _minute_rows(lookup_join(returns, symbols, ["symbol"]), len(loadings))
-        loadings = RowMatrix(matrix).computeSVD(1).V.toArray()[:, 0]
-    vector = pa.table(
-        {
-            "position": np.arange(len(loadings)),
-            "loading": loadings if loadings.sum() >= 0 else -loadings,
-        }
-    )
+    if loadings.size:
+        n_vectors = min(max_vectors, broadcast_limit(returns.sparkSession) // loadings.nbytes)
+        if not n_vectors:
+            raise ValueError(f"one number per symbol exceeds {BROADCAST_LIMIT_SETTING}")
+        entry = F.struct("position", (F.col("log_return") / F.col("length")).alias("value"))
+        minutes = (
+            lookup_join(returns, symbols, ["symbol"])
+            .groupBy("minute_ms")
+            .agg(F.collect_list(entry).alias("entries"))
+            .select("entries.position", "entries.value")
+        )
+        if loadings.size > n_vectors:
+            minutes = pin(minutes)
+        loadings = _top_eigenvector(partial(_gram_product, minutes), loadings.size, n_vectors)
+    vector = pa.table({"position": np.arange(loadings.size), "loading": loadings})
     return symbols.join(returns.sparkSession.createDataFrame(vector), "position").select(
         "symbol", "n_returns", "loading"
     )
 
 
-def _minute_rows(returns: DataFrame, n_symbols: int) -> DataFrame:
-    """Each minute's scaled returns as a sparse vector.
+def _gram_product(minutes: DataFrame, vectors: np.ndarray) -> np.ndarray:
+    """``X'X V``. Each task adds up its own minutes, and Spark adds up the tasks."""
+    shared = minutes.sparkSession.sparkContext.broadcast(vectors)
 
-    Spark has no expression that makes one, but it can read one from JSON without leaving the JVM.
-    """
-    entry = F.struct("position", (F.col("log_return") / F.col("length")).alias("value"))
-    entries = F.sort_array(F.collect_list(entry))
-    sparse = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(n_symbols).alias("size"),
-        entries["position"].alias("indices"),
-        entries["value"].alias("values"),
-    )
-    minutes = returns.groupBy("minute_ms").agg(sparse.alias("row"))
-    parsed = F.from_json(F.to_json(F.struct("row")), StructType().add("row", VectorUDT()))
-    return pin(minutes.select(parsed["row"]))
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(shared.value.shape)
+        for batch in batches:
+            for start in range(0, len(batch), _MINUTES_PER_PRODUCT):
+                part = batch.iloc[start : start + _MINUTES_PER_PRODUCT]
+                active, columns = np.unique(np.hstack(part["position"].array), return_inverse=True)
+                rows = np.repeat(np.arange(len(part)), part["position"].map(len))
+                dense = np.zeros((len(part), len(active)))
+                dense[rows, columns] = np.hstack(part["value"].array)
+                total[active] += dense.T @ (dense @ shared.value[active])
+        cells = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": cells, "value": total.flat[cells]})
+
+    sums = minutes.mapInPandas(multiply, "cell bigint, value double").groupBy("cell").sum("value")
+    cells, values = sums.toArrow().columns
+    shared.unpersist()
+    product = np.zeros(vectors.shape)
+    product.flat[cells.to_numpy()] = values.to_numpy()
+    return product
+
+
+def _top_eigenvector(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, width: int, tolerance: float = 1e-5
+) -> np.ndarray:
+    """The top unit eigenvector of a symmetric matrix, with the sign that makes its sum positive."""
+    basis = images = np.empty((size, 0))
+    directions = np.random.default_rng(0).normal(size=(size, width))
+    while True:
+        fresh = np.linalg.qr(np.hstack([basis, directions])).Q[:, basis.shape[1] :]
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, multiply(fresh)])
+        values, rotation = np.linalg.eigh(basis.T @ images)
+        # Only the best estimates are kept, which bounds the memory however long it takes.
+        best = slice(-4 * width, None)
+        values, basis, images = values[best], basis @ rotation[:, best], images @ rotation[:, best]
+        directions = (images - basis * values)[:, -width:]
+        if np.linalg.norm(directions[:, -1]) <= tolerance * values[-1]:
+            return basis[:, -1] if basis[:, -1].sum() >= 0 else -basis[:, -1]

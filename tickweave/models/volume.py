@@ -19,7 +19,7 @@ _FEATURES = ("last_volume", "stale_volume", "recent_volume", "last_points", "las
 
 
 def examples(points: DataFrame) -> DataFrame:
-    """Per symbol and minute: the ``actual`` log volume, and in ``last`` what was known before."""
+    """Per symbol and minute: the ``actual`` log volume, and the ``prior_*`` state before it."""
     minute = F.col("minute_ms")
     minutes = points.groupBy(
         "symbol", floor_to(F.unix_millis("point_time"), MINUTE_MS).alias("minute_ms")
@@ -36,20 +36,22 @@ def examples(points: DataFrame) -> DataFrame:
         lambda window: {"recent": F.avg("actual").over(window.rangeBetween(-RECENT_MS, 0))},
         before=RECENT_MS,
     )
-    known = F.struct(minute, "actual", "recent", "n_points", "log_size")
-    return pin(with_running_max(minutes, ["symbol"], minute, DAY_MS, "last", known).drop("recent"))
+    state = ("minute_ms", "actual", "recent", "n_points", "log_size")
+    as_prior = F.struct(*[F.col(name).alias(f"prior_{name}") for name in state])
+    minutes = with_running_max(minutes, ["symbol"], minute, DAY_MS, "prior", as_prior)
+    return pin(minutes.select("symbol", "minute_ms", "actual", "n_points", "log_size", "prior.*"))
 
 
 def _with_features(rows: DataFrame, path: str) -> DataFrame:
     levels = rows.sparkSession.read.parquet(f"{path}/levels")
-    last_volume = F.col("last.actual") - F.col("usual_volume")
-    is_stale = F.col("minute_ms") - F.col("last.minute_ms") > RECENT_MS
+    last_volume = F.col("prior_actual") - F.col("usual_volume")
+    is_stale = F.col("minute_ms") - F.col("prior_minute_ms") > RECENT_MS
     features = {
         "last_volume": last_volume,
         "stale_volume": F.when(is_stale, last_volume),
-        "recent_volume": F.col("last.recent") - F.col("usual_volume"),
-        "last_points": F.log(F.col("last.n_points") / F.col("usual_points")),
-        "last_size": F.col("last.log_size") - F.col("usual_size"),
+        "recent_volume": F.col("prior_recent") - F.col("usual_volume"),
+        "last_points": F.log(F.col("prior_n_points") / F.col("usual_points")),
+        "last_size": F.col("prior_log_size") - F.col("usual_size"),
     }
     return lookup_join(rows, levels, ["symbol"]).withColumns(features).fillna(0.0, _FEATURES)
 

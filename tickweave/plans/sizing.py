@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.plans.workspace import pin
@@ -12,6 +12,11 @@ DEFAULT_BROADCAST_LIMIT = 32 << 20
 SALTS = 16
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate. It takes no credit for filters or grouping, so it errs upwards."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -30,7 +35,7 @@ def lookup_join(
     ``spark.tickweave.broadcastLimitBytes``. Beyond that the join is shuffled on the keys and a
     salt, so that no task gets all the rows of a hot key. ``how`` is inner, left, semi or anti.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = broadcast_limit(rows.sparkSession)
     if estimated_bytes(lookup) > limit:
         lookup = pin(lookup)
         if _measured_bytes(lookup) > limit:
