@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickweave.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, bucket_no, floor_to
 from tickweave.operators.trades import first_price, last_price, turnover, usable_trades
 from tickweave.plans.ordered import over_neighbours, with_running_max
+from tickweave.plans.workspace import pin
 
 CANDLE_STEPS = (60, 300, 3_600, 86_400)
 
@@ -122,7 +123,7 @@ def time_weighted_price(trades: DataFrame) -> DataFrame:
     time, minute = F.col("event_time"), F.col("minute_ms")
     in_minute = Window.partitionBy("minute_ms", "symbol").orderBy(time)
     stood_ms = F.coalesce(F.lead(time).over(in_minute), minute + MINUTE_MS) - time
-    minutes = (
+    minutes = pin(
         standing_prices(trades)
         .withColumn("minute_ms", floor_to(time, MINUTE_MS))
         .withColumn("stood_ms", stood_ms)

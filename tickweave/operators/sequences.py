@@ -38,13 +38,15 @@ def bad_ticks(
     """Trades further than ``tolerance`` from the median of the ``reach`` trades on each side."""
 
     def neighbourhood(window: WindowSpec) -> dict[str, Column]:
-        return {"nearby": F.collect_list("price").over(window.rowsBetween(-reach, reach))}
+        # Spark rebuilds a sliding aggregate for every row, which single offsets avoid.
+        prices = [F.lead("price", offset).over(window) for offset in range(-reach, reach + 1)]
+        return {"nearby": F.sort_array(F.array_compact(F.array(*prices)))}
 
     numbered = with_position(usable_receipts(trades, "price"), ["symbol"], TRADE_ORDER)
     rows = over_neighbours(
         numbered, ["symbol"], F.col("position"), block_trades, neighbourhood, reach, reach
     )
-    ranked, count = F.sort_array("nearby"), F.size("nearby")
+    ranked, count = F.col("nearby"), F.size("nearby")
     median = ranked[F.shiftright(count - 1, 1)] / 2 + ranked[F.shiftright(count, 1)] / 2
     return rows.select(
         "receipt_id", "symbol", "event_time", "price", median.alias("median_price")

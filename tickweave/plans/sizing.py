@@ -11,6 +11,11 @@ BROADCAST_LIMIT_SETTING = "spark.tickweave.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
 SALTS = 16
 
+# By default Spark cuts no file into smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+# About the least amount of compressed frames whose parsing pays for a task.
+_TASK_BYTES = 256 << 10
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be sent to every executor."""
@@ -53,12 +58,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 def spread(rows: DataFrame, input_bytes: int, by: Sequence[str]) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work such as JSON parsing.
 
-    An input below one file split is read by a single task. Anything larger is left alone: its
-    scan is parallel already, and shuffling raw payloads would cost more than it saves.
+    A few megabytes are read by a task or two. Anything larger is left alone: its scan is parallel
+    already, and shuffling raw payloads would cost more than it saves.
     """
-    spark = rows.sparkSession
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    tasks = min(spark.sparkContext.defaultParallelism, input_bytes // (256 << 10))
-    if input_bytes > split_bytes or tasks < 2:
-        return rows
-    return rows.repartition(tasks, *by)
+    scan_tasks = 1 + input_bytes // _SMALLEST_SPLIT_BYTES
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, input_bytes // _TASK_BYTES)
+    return rows.repartition(tasks, *by) if tasks >= 2 * scan_tasks else rows

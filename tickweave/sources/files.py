@@ -1,5 +1,8 @@
 """The few file operations that the library needs, on any Hadoop file system. None deletes."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -26,10 +29,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
+def _glob(spark: SparkSession, pattern: str):
     file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return file_system.globStatus(location) or []
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted by name."""
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
+
+
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The last path by name that matches a glob pattern, without fetching the others."""
+    statuses = _glob(spark, pattern)
+    return statuses[-1].getPath().toString() if statuses else None
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> None:
@@ -42,12 +55,11 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
 
 
 def write_text_once(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, unless it exists."""
+    """Write a small text file, unless it exists. It appears complete or not at all."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         return
-    stream = file_system.create(location, False)
-    try:
+    staged = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    with closing(file_system.create(_locate(spark, staged)[1], False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
+    publish(spark, staged, path)

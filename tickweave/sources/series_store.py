@@ -45,8 +45,9 @@ class SeriesStore:
         return self.log.append(_as_stored(points), label)
 
     def load(self, write_log: DataFrame) -> None:
-        """Take over another store's log of writes. Loading a second time does nothing."""
-        self.write(series.current_points(write_log), label="load")
+        """Start a new store from another's log of writes. A store in use is left as it is."""
+        if not self.log.version():
+            self.write(series.current_points(write_log))
 
     def points(self, as_of: int | None = None) -> DataFrame:
         """The current points. Filters on ``point_date`` and on the identity reach the files."""

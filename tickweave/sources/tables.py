@@ -48,9 +48,12 @@ def write_files(
     """Write Parquet files to a path that does not exist yet.
 
     Rows are first rebalanced on the partition columns. That merges small partitions and splits
-    large ones, where each task would otherwise leave a small file in every partition.
+    large ones, where each task would otherwise leave a small file in every partition. Only
+    adaptive execution can split, and stateful streams run without it. There the rows stay where
+    they are, since a whole day would go to one task.
     """
-    if partition_by:
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    if partition_by and is_adaptive:
         rows = rows.hint("rebalance", *partition_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)

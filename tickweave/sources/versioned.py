@@ -1,10 +1,11 @@
-"""A Parquet table whose writes are atomic and safe to repeat."""
+"""Parquet tables whose writes are atomic and safe to repeat."""
 
 import re
 import uuid
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,17 +15,33 @@ from tickweave.sources import files
 from tickweave.sources.tables import write_files
 
 _REWRITE = "rewrite"
-_FOLDER = re.compile(r".*/version=(?P<version>\d+)/write=(?P<label>[^/]+)(?P<partition>.*)")
+_VERSION_DIGITS = 12
+
+
+class _Folder(NamedTuple):
+    """What one write has put into one partition."""
+
+    path: str
+    write_path: str
+    version: int
+    label: str
+    partition: str
+
+    @classmethod
+    def at(cls, path: str) -> Self:
+        parts = re.fullmatch(r"(.*/write=(\d+)-([^/]+))(.*)", path)
+        return cls(path, parts[1], int(parts[2]), parts[3], parts[4])
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """One folder per write, ``version=<n>/write=<label>``, that appears only when it is complete.
+    """One folder per write, ``write=<version>-<label>``, that appears only when it is complete.
 
     A stop midway therefore leaves the table as it was, and a write whose label is already there,
     such as a replayed micro-batch, is skipped. No file is ever changed or deleted: ``rewrite``
     only supersedes older folders, which ``superseded_folders`` lists for the owner to remove.
-    One appending job and one rewriting job may work on a table at the same time.
+    One appending job and one rewriting job may work on a table at the same time. The file system
+    must rename folders atomically.
     """
 
     spark: SparkSession
@@ -38,64 +55,78 @@ class VersionedTable:
         if label is not None and self.has_write(label):
             return False
         staged = self._stage(rows)
-        # The number in between is left for a rewrite that is under way and has not seen these rows.
-        self._publish(staged, self.version() + 2, label or f"append-{uuid.uuid4().hex}")
+        # The number in between is left for a rewrite that is under way without these rows.
+        folder = self._write_path(self.version() + 2, label or f"append-{uuid.uuid4().hex}")
+        files.publish(self.spark, staged, folder)
         return True
 
     def rewrite(self, rows: DataFrame, as_of: int) -> None:
         """Replace the partitions that occur in ``rows``, as they stood at version ``as_of``."""
-        if files.matching(self.spark, self._folder(as_of + 1, _REWRITE)):
+        folder = self._write_path(as_of + 1, _REWRITE)
+        if files.matching(self.spark, folder):
             raise ValueError(f"{self.path} has been rewritten since version {as_of}")
-        self._publish(self._stage(rows), as_of + 1, _REWRITE)
+        files.publish(self.spark, self._stage(rows), folder)
 
-    def compact(self, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite, through ``resolve``, each partition that more than one write has added to."""
+    def compact(self, resolve: Callable[[DataFrame], DataFrame], min_writes: int = 2) -> None:
+        """Rewrite, through ``resolve``, each partition that lies in ``min_writes`` or more."""
         version = self.version()
-        live, _ = self._folders(version)
-        partitions = [_FOLDER.match(path)["partition"] for path in live]
-        n_writes = Counter(partitions)
-        scattered = [path for path, partition in zip(live, partitions) if n_writes[partition] > 1]
+        live = self._live_folders(version)
+        n_writes = Counter(folder.partition for folder in live)
+        scattered = [folder for folder in live if n_writes[folder.partition] >= min_writes]
         if scattered:
             self.rewrite(resolve(self._read(scattered)), version)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows that no rewrite has superseded, each with the ``version`` that wrote it."""
-        return self._read(self._folders(as_of)[0])
+        return self._read(self._live_folders(as_of))
 
     def version(self) -> int:
         """The number of the latest write; 0 for a new table."""
-        writes = files.matching(self.spark, f"{self.path}/version=*/write=*")
-        return int(_FOLDER.match(writes[-1])["version"]) if writes else 0
+        latest = files.last_matching(self.spark, f"{self.path}/write=*")
+        return _Folder.at(latest).version if latest else 0
 
     def has_write(self, label: str) -> bool:
         """Whether a write with this label has been completed."""
         if label == _REWRITE or not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"{label!r} cannot be the label of a write")
-        return bool(files.matching(self.spark, f"{self.path}/version=*/write={label}"))
+        any_version = "?" * _VERSION_DIGITS
+        return bool(files.matching(self.spark, f"{self.path}/write={any_version}-{label}"))
 
     def superseded_folders(self) -> list[str]:
-        """The folders that readers no longer use."""
-        return self._folders(None)[1]
-
-    def _folders(self, as_of: int | None) -> tuple[list[str], list[str]]:
-        partitions = "".join(f"/{column}=*" for column in self.partition_by)
-        paths = files.matching(self.spark, f"{self.path}/version=*/write=*{partitions}")
-        live, superseded, rewritten = [], [], set()
-        for path in reversed(paths):
-            folder = _FOLDER.match(path)
-            if as_of is None or int(folder["version"]) <= as_of:
-                (superseded if folder["partition"] in rewritten else live).append(path)
-                if folder["label"] == _REWRITE:
-                    rewritten.add(folder["partition"])
-        return live, superseded
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromDDL(f"{self.schema}, version bigint")
-        if not folders:
+        """The folders that can be removed once the reads that are under way have ended.
+
+        The latest append is not among them, since a restarted stream looks for its label.
+        """
+        writes, folders = self._folders(()), self._folders(self.partition_by)
+        live = set(_not_superseded(folders))
+        appends = [write for write in writes if write.label != _REWRITE]
+        in_use = {folder.write_path for folder in (*live, *appends[-1:])}
+        whole = [write.path for write in writes if write.path not in in_use]
+        partly = [
+            folder.path
+            for folder in folders
+            if folder.partition and folder.write_path in in_use and folder not in live
+        ]
+        return sorted(whole + partly)
+
+    def _folders(self, partition_by: Sequence[str]) -> list[_Folder]:
+        pattern = "/".join([self.path, "write=*", *[f"{column}=*" for column in partition_by]])
+        return [_Folder.at(path) for path in files.matching(self.spark, pattern)]
+
+    def _live_folders(self, as_of: int | None) -> list[_Folder]:
+        folders = self._folders(self.partition_by)
+        return _not_superseded([f for f in folders if as_of is None or f.version <= as_of])
+
+    def _read(self, folders: Sequence[_Folder]) -> DataFrame:
+        schema = StructType.fromDDL(f"{self.schema}, write string")
+        if folders:
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            rows = reader.parquet(*[folder.path for folder in folders])
+        else:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(schema.names)
+            rows = self.spark.range(0).select(nulls).limit(0)
+        version = F.substring("write", 1, _VERSION_DIGITS).cast("long").alias("version")
+        return rows.select(*schema.names[:-1], version)
 
     def _stage(self, rows: DataFrame) -> str:
         staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
@@ -104,14 +135,38 @@ class VersionedTable:
         write_files(typed, staged, self.partition_by, self.sort_by)
         return staged
 
-    def _folder(self, version: int, label: str) -> str:
-        return f"{self.path}/version={version:012d}/write={label}"
+    def _write_path(self, version: int, label: str) -> str:
+        return f"{self.path}/write={version:0{_VERSION_DIGITS}d}-{label}"
+
+
+def _not_superseded(oldest_first: Sequence[_Folder]) -> list[_Folder]:
+    rewritten_at = {f.partition: f.version for f in oldest_first if f.label == _REWRITE}
+    return [f for f in oldest_first if f.version >= rewritten_at.get(f.partition, 0)]
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A table with one current row per key, for a stream to write its changed rows to.
+
+    An upsert only appends, and a read takes each key's latest row. To keep reads fast, a
+    partition is compacted as soon as it lies in ``max_writes`` writes. ``keys`` must include the
+    partition columns.
+    """
+
+    log: VersionedTable
+    keys: Sequence[str]
+    max_writes: int = 40
 
-    def _publish(self, staged: str, version: int, label: str) -> None:
-        files.publish(self.spark, staged, self._folder(version, label))
+    def upsert(self, rows: DataFrame, label: str) -> bool:
+        """Insert or replace rows, unless this label was used before. Says whether it wrote."""
+        self.log.compact(self._latest, self.max_writes)
+        return self.log.append(rows, label)
 
+    def read(self) -> DataFrame:
+        """The current rows. Filters and semi-joins on the keys are applied before the shuffle."""
+        return self._latest(self.log.read())
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Read a table of upserts: of the rows with one key, that of the latest version counts."""
-    values = [name for name in rows.columns if name not in (*keys, "version")]
-    return rows.groupBy(*keys).agg(*[F.max_by(name, "version").alias(name) for name in values])
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in (*self.keys, "version")]
+        latest = [F.max_by(name, "version").alias(name) for name in values]
+        return rows.groupBy(*self.keys).agg(*latest)

@@ -15,7 +15,7 @@ from tickweave import defaults
 from tickweave.functions.clock import DAY_MS, MINUTE_MS, bucket_no
 from tickweave.operators.summary import by_window_start, summarize
 from tickweave.plans.ordered import with_running_max
-from tickweave.sources.versioned import VersionedTable, latest_per_key
+from tickweave.sources.versioned import UpsertTable, VersionedTable
 from tickweave.streaming.runner import Run, cached, once_per_batch, start_batches
 from tickweave.streaming.windows import usable_stream, watermarked
 
@@ -58,20 +58,21 @@ class PriceJumps:
             if finals.count():
                 version = self.last_windows.version()
                 windows = self.last_windows.read(version).drop("version").unionByName(finals)
-                as_struct = F.struct("window_start_ms", "average_price")
-                # The alerts go first. A replay then either skips them or finds the old last windows.
+                # The alerts go first: a replay either skips them or finds the old last windows.
                 self.alerts.append(self._jumps(windows), label)
-                newest = windows.groupBy("symbol").agg(F.max(as_struct).alias("newest"))
-                self.last_windows.rewrite(newest.select("symbol", "newest.*"), version)
+                newest = F.max(F.struct("window_start_ms", "average_price")).alias("newest")
+                last_windows = windows.groupBy("symbol").agg(newest).select("symbol", "newest.*")
+                self.last_windows.rewrite(last_windows, version)
         return True
 
     def _jumps(self, windows: DataFrame) -> DataFrame:
         start, price = F.col("window_start_ms"), F.col("average_price")
         as_previous = F.struct(start.alias("previous_start_ms"), price.alias("previous_price"))
+        previous_price = F.col("previous_price")
         return (
             with_running_max(windows, ["symbol"], start, DAY_MS, "previous", as_previous)
             .select(*windows.columns, "previous.*")
-            .where(F.abs(price - F.col("previous_price")) > self.threshold * F.col("previous_price"))
+            .where(F.abs(price - previous_price) > self.threshold * previous_price)
         )
 
 
@@ -82,11 +83,9 @@ class Silences:
     is completed when the symbol trades again.
     """
 
-    _KEY = ["symbol", "last_trade_ms"]
-
     def __init__(self, spark: SparkSession, path: str, silence_ms: int = MINUTE_MS):
         self.silence_ms = silence_ms
-        self.table = VersionedTable(spark, path, _SILENCE)
+        self.table = UpsertTable(VersionedTable(spark, path, _SILENCE), ["symbol", "last_trade_ms"])
 
     def start(self, records: DataFrame, run: Run, delay: str = defaults.DELAY) -> StreamingQuery:
         """Watch a stream of topic records."""
@@ -107,15 +106,11 @@ class Silences:
                 GroupStateTimeout.EventTimeTimeout,
             )
         )
-        return start_batches(changes, once_per_batch(self.table.append), run, "update")
+        return start_batches(changes, once_per_batch(self.table.upsert), run, "update")
 
     def read(self) -> DataFrame:
         """All silences so far, open and completed."""
-        return latest_per_key(self.table.read(), self._KEY)
-
-    def compact(self) -> None:
-        """Keep only the current row of each silence."""
-        self.table.compact(lambda rows: latest_per_key(rows, self._KEY))
+        return self.table.read()
 
 
 def _first_and_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

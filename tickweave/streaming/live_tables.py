@@ -7,13 +7,25 @@ from pyspark.sql.streaming import StreamingQuery
 from tickweave.functions.clock import MINUTE_MS, floor_to, utc_date
 from tickweave.operators.summary import SUMMARY_INPUT
 from tickweave.schemas import RECORD_POSITION
-from tickweave.sources.versioned import VersionedTable, latest_per_key
+from tickweave.sources.versioned import UpsertTable, VersionedTable
 from tickweave.streaming.runner import Run, cached, once_per_batch, start_batches
 from tickweave.streaming.windows import usable_stream
 
 _ORDER = ("event_time", "agg_trade_id", *RECORD_POSITION)
 _ORDERED_PRICE = f"struct<{', '.join(f'{name} bigint' for name in _ORDER)}, price double>"
 
+_CANDLE_KEY = ["candle_date", "minute_ms", "symbol"]
+_CANDLE_SUMS = ("total_quantity", "n_trades", "n_versions")
+_CANDLE = (
+    f"symbol string, minute_ms bigint, opening {_ORDERED_PRICE}, closing {_ORDERED_PRICE}, "
+    "high_price double, low_price double, total_quantity double, n_trades bigint, "
+    "n_versions bigint, candle_date date"
+)
+_LATEST_TRADE = (
+    "symbol string, event_time bigint, agg_trade_id bigint, price double, quantity double, "
+    "n_trades bigint"
+)
+
 
 def _ordered_trades(records: DataFrame) -> DataFrame:
     return usable_stream(records, (*SUMMARY_INPUT, "agg_trade_id"), keep=RECORD_POSITION)
@@ -26,103 +38,88 @@ class LiveCandles:
     Instead each micro-batch reads the candles that it touches from the table.
     """
 
-    _KEY = ["candle_date", "minute_ms", "symbol"]
-    _SUMS = ("total_quantity", "n_trades", "n_versions")
-
     def __init__(self, spark: SparkSession, path: str):
-        schema = (
-            f"symbol string, minute_ms bigint, opening {_ORDERED_PRICE}, closing {_ORDERED_PRICE}, "
-            "high_price double, low_price double, total_quantity double, n_trades bigint, "
-            "n_versions bigint, candle_date date"
-        )
-        self.table = VersionedTable(spark, path, schema, ["candle_date"], ["minute_ms"])
+        log = VersionedTable(spark, path, _CANDLE, ["candle_date"], ["minute_ms"])
+        self.table = UpsertTable(log, _CANDLE_KEY)
 
     def start(self, records: DataFrame, run: Run) -> StreamingQuery:
         """Keep the table current from a stream of topic records."""
-        return start_batches(_ordered_trades(records), once_per_batch(self._upsert), run)
+        return start_batches(_ordered_trades(records), once_per_batch(self._merge), run)
 
     def read(self) -> DataFrame:
         """The current candles. ``n_versions`` counts the micro-batches that changed each."""
-        prices = self.table.read().select(
-            *self._KEY,
+        return self.table.read().select(
+            "symbol",
+            "minute_ms",
             F.col("opening.price").alias("open_price"),
             "high_price",
             "low_price",
             F.col("closing.price").alias("close_price"),
-            *self._SUMS,
-            "version",
+            *_CANDLE_SUMS,
+            "candle_date",
         )
-        return latest_per_key(prices, self._KEY[::-1])
-
-    def compact(self) -> None:
-        """Keep only the current version of each candle."""
-        self.table.compact(lambda rows: latest_per_key(rows, self._KEY))
-
-    def _upsert(self, trades: DataFrame, label: str) -> bool:
-        def added(name: str) -> Column:
-            in_batch = F.max(F.when(F.col("version").isNull(), F.col(name)))
-            return (in_batch + F.coalesce(F.max_by(name, "version"), F.lit(0))).alias(name)
-
-        with cached(self._partial_candles(trades)) as partial:
-            days = partial.agg(F.collect_set("candle_date")).first()[0]
-            stored = self.table.read().where(F.col("candle_date").isin(days))
-            revised = (
-                stored.join(partial, self._KEY, "semi")
-                .unionByName(partial, allowMissingColumns=True)
-                .groupBy(*self._KEY)
-                .agg(
-                    F.min("opening").alias("opening"),
-                    F.max("closing").alias("closing"),
-                    F.max("high_price").alias("high_price"),
-                    F.min("low_price").alias("low_price"),
-                    *map(added, self._SUMS),
-                )
-            )
-            return self.table.append(revised, label)
-
-    @staticmethod
-    def _partial_candles(trades: DataFrame) -> DataFrame:
-        minute = floor_to("event_time", MINUTE_MS).alias("minute_ms")
-        candles = trades.groupBy(minute, "symbol").agg(
-            F.min(F.struct(*_ORDER, "price")).alias("opening"),
-            F.max(F.struct(*_ORDER, "price")).alias("closing"),
-            F.max("price").alias("high_price"),
-            F.min("price").alias("low_price"),
-            F.sum("quantity").alias("total_quantity"),
-            F.count("*").alias("n_trades"),
+
+    def _merge(self, trades: DataFrame, label: str) -> bool:
+        with cached(_candles_of_batch(trades)) as new:
+            days = new.agg(F.collect_set("candle_date")).first()[0]
+            stored = self.table.log.read().where(F.col("candle_date").isin(days))
+            return self.table.upsert(_revised(stored.join(new, _CANDLE_KEY, "semi"), new), label)
+
+
+def _candles_of_batch(trades: DataFrame) -> DataFrame:
+    minute = floor_to("event_time", MINUTE_MS).alias("minute_ms")
+    candles = trades.groupBy(minute, "symbol").agg(
+        F.min(F.struct(*_ORDER, "price")).alias("opening"),
+        F.max(F.struct(*_ORDER, "price")).alias("closing"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.sum("quantity").alias("total_quantity"),
+        F.count("*").alias("n_trades"),
+    )
+    return candles.withColumns({"n_versions": F.lit(1), "candle_date": utc_date("minute_ms")})
+
+
+def _revised(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Each new candle added to the latest ``version`` of the stored one, if there is any."""
+
+    def added(name: str) -> Column:
+        in_new = F.max(F.when(F.col("version").isNull(), F.col(name)))
+        in_stored = F.coalesce(F.max_by(name, "version"), F.lit(0))
+        return (in_new + in_stored).alias(name)
+
+    return (
+        stored.unionByName(new, allowMissingColumns=True)
+        .groupBy(*_CANDLE_KEY)
+        .agg(
+            F.min("opening").alias("opening"),
+            F.max("closing").alias("closing"),
+            F.max("high_price").alias("high_price"),
+            F.min("low_price").alias("low_price"),
+            *map(added, _CANDLE_SUMS),
         )
-        return candles.withColumns({"n_versions": F.lit(1), "candle_date": utc_date("minute_ms")})
+    )
 
 
 class LatestTrades:
     """Each symbol's newest trade by event time, so a late arrival never overwrites a newer one."""
 
-    _DETAILS = ("event_time", "agg_trade_id", "price", "quantity")
-
     def __init__(self, spark: SparkSession, path: str):
-        schema = (
-            "symbol string, event_time bigint, agg_trade_id bigint, price double, "
-            "quantity double, n_trades bigint"
-        )
-        self.table = VersionedTable(spark, path, schema)
+        self.table = UpsertTable(VersionedTable(spark, path, _LATEST_TRADE), ["symbol"])
 
     def start(self, records: DataFrame, run: Run) -> StreamingQuery:
         """Keep the table current from a stream of topic records. The state is a row per symbol."""
+        details = F.struct("event_time", "agg_trade_id", "price", "quantity")
         latest = (
             _ordered_trades(records)
             .groupBy("symbol")
             .agg(
-                F.max_by(F.struct(*self._DETAILS), F.struct(*_ORDER)).alias("latest"),
+                F.max_by(details, F.struct(*_ORDER)).alias("latest"),
                 F.count("*").alias("n_trades"),
             )
             .select("symbol", "latest.*", "n_trades")
         )
-        return start_batches(latest, once_per_batch(self.table.append), run, "update")
+        return start_batches(latest, once_per_batch(self.table.upsert), run, "update")
 
     def read(self) -> DataFrame:
         """One row per symbol, with ``n_trades`` counting all of its trades so far."""
-        return latest_per_key(self.table.read(), ["symbol"])
-
-    def compact(self) -> None:
-        """Keep only the current row of each symbol."""
-        self.table.compact(lambda rows: latest_per_key(rows, ["symbol"]))
+        return self.table.read()
