@@ -2,9 +2,11 @@
 
 The loadings are the top eigenvector of ``X'X``, where ``X`` has a row per minute and a column per
 symbol. Neither matrix is ever formed. A block Lanczos iteration only asks for ``X'X V`` with a
-few trial vectors ``V``, which is one pass over the minutes.
+few trial vectors ``V``, which is one pass over the minutes. If there are too many symbols to
+broadcast even one such vector, a power iteration that keeps the vector in a table takes over.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -36,25 +38,55 @@ def factor_loadings(returns: DataFrame, min_returns: int = 20, max_vectors: int
         .where((F.col("n_returns") >= min_returns) & (F.col("length") > 0))
     )
     symbols = pin(with_position(symbols, [], ["symbol"]))
-    loadings = np.zeros(symbols.count())
-    if loadings.size:
-        n_vectors = min(max_vectors, broadcast_limit(returns.sparkSession) // loadings.nbytes)
-        if not n_vectors:
-            raise ValueError(f"one number per symbol exceeds {BROADCAST_LIMIT_SETTING}")
-        entry = F.struct("position", (F.col("log_return") / F.col("length")).alias("value"))
-        minutes = (
-            lookup_join(returns, symbols, ["symbol"])
+    cells = lookup_join(returns, symbols, ["symbol"]).select(
+        "minute_ms", "position", (F.col("log_return") / F.col("length")).alias("value")
+    )
+    n_symbols = symbols.count()
+    if not n_symbols:
+        return symbols.select("symbol", "n_returns", F.lit(0.0).alias("loading"))
+    n_vectors = min(max_vectors, broadcast_limit(returns.sparkSession) // (8 * n_symbols))
+    if n_vectors:
+        loadings = _loadings_by_lanczos(cells, n_symbols, n_vectors)
+    else:
+        loadings = _loadings_by_joins(pin(cells), symbols)
+    return symbols.join(loadings, "position").select("symbol", "n_returns", "loading")
+
+
+def _loadings_by_joins(cells: DataFrame, symbols: DataFrame, tolerance: float = 1e-4) -> DataFrame:
+    """Multiply a vector by ``X'X`` until its direction stands still."""
+    loading, value = F.col("loading"), F.col("value")
+    # Symbols mostly move together, so the start is positive. It is uneven to break symmetries.
+    vector = symbols.select("position", (2 + F.hash("position") / 2**31).alias("loading"))
+    length = vector.agg(F.sqrt(F.sum(loading**2))).first()[0]
+    while True:
+        factor = pin(
+            lookup_join(cells, vector, ["position"])
             .groupBy("minute_ms")
-            .agg(F.collect_list(entry).alias("entries"))
-            .select("entries.position", "entries.value")
+            .agg(F.sum(value * loading / length).alias("factor"))
         )
-        if loadings.size > n_vectors:
-            minutes = pin(minutes)
-        loadings = _top_eigenvector(partial(_gram_product, minutes), loadings.size, n_vectors)
-    vector = pa.table({"position": np.arange(loadings.size), "loading": loadings})
-    return symbols.join(returns.sparkSession.createDataFrame(vector), "position").select(
-        "symbol", "n_returns", "loading"
+        vector = pin(
+            lookup_join(cells, factor, ["minute_ms"])
+            .groupBy("position")
+            .agg(F.sum(value * F.col("factor")).alias("loading"))
+        )
+        explained = factor.agg(F.sum(F.col("factor") ** 2)).first()[0]
+        length, total = vector.agg(F.sqrt(F.sum(loading**2)), F.sum(loading)).first()
+        if length**2 - explained**2 <= (tolerance * explained) ** 2:
+            return vector.withColumn("loading", loading / math.copysign(length, total))
+
+
+def _loadings_by_lanczos(cells: DataFrame, n_symbols: int, n_vectors: int) -> DataFrame:
+    """Iterate on broadcast vectors. A minute's row is no longer than one of those."""
+    minutes = (
+        cells.groupBy("minute_ms")
+        .agg(F.collect_list(F.struct("position", "value")).alias("entries"))
+        .select("entries.position", "entries.value")
     )
+    if n_symbols > n_vectors:
+        minutes = pin(minutes)
+    loadings = _top_eigenvector(partial(_gram_product, minutes), n_symbols, n_vectors)
+    vector = pa.table({"position": np.arange(n_symbols), "loading": loadings})
+    return cells.sparkSession.createDataFrame(vector)
 
 
 def _gram_product(minutes: DataFrame, vectors: np.ndarray) -> np.ndarray:

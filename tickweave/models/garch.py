@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from tickweave.operators.series import with_returns
 from tickweave.operators.smoothing import BLOCK_US, apply_with_means
-from tickweave.plans.sizing import lookup_join
+
+# Returns whose mean square is below this are floating-point noise around a constant price.
+_MIN_VARIANCE = 1e-20
 
 _BLOCK_LOSSES = (
     "symbol string, block bigint, n_returns bigint, alpha double, beta double, loss double, "
@@ -29,21 +31,22 @@ _BLOCK_LOSSES = (
 def volatility_forecast(
     points: DataFrame, grid: int = 20, min_returns: int = 20, block_us: int = BLOCK_US
 ) -> DataFrame:
-    """Per symbol, the likeliest ``alpha`` and ``beta`` in steps of ``1 / grid``, and its forecast."""
+    """Per symbol: the likeliest ``alpha`` and ``beta`` in steps of ``1 / grid``, and a forecast."""
     squares = with_returns(points).select(
         "symbol",
         F.unix_micros("point_time").alias("point_us"),
         (F.col("log_return") * F.col("log_return")).alias("value"),
     )
-    targets = (
-        squares.groupBy("symbol")
-        .agg(F.count("*").alias("n_returns"), F.avg("value").alias("seed"))
-        .where((F.col("n_returns") >= min_returns) & (F.col("seed") > 1e-20))
-        .drop("n_returns")
-    )
+
+    def mean_square(blocks: pd.DataFrame) -> float | None:
+        n_returns = blocks["n_values"].sum()
+        variance = blocks["total"].sum() / n_returns
+        return variance if n_returns >= min_returns and variance > _MIN_VARIANCE else None
+
     losses = apply_with_means(
-        lookup_join(squares, targets, ["symbol"]),
+        squares,
         [step / grid for step in range(grid)],
+        mean_square,
         partial(_block_losses, grid=grid),
         _BLOCK_LOSSES,
         block_us,
@@ -70,7 +73,9 @@ def _block_losses(block: pd.DataFrame, means: np.ndarray, grid: int) -> pd.DataF
         alphas, beta = np.arange(grid - step) / grid, step / grid
         variances = target + np.outer(alphas / (1 - beta), mean - target)
         losses = (np.log(variances[:, :-1]) + squares / variances[:, :-1]).sum(axis=1)
-        results.append(np.column_stack([alphas, np.full_like(alphas, beta), losses, variances[:, -1]]))
-    return pd.DataFrame(np.vstack(results), columns=["alpha", "beta", "loss", "next_variance"]).assign(
+        betas = np.full_like(alphas, beta)
+        results.append(np.column_stack([alphas, betas, losses, variances[:, -1]]))
+    scored = pd.DataFrame(np.vstack(results), columns=["alpha", "beta", "loss", "next_variance"])
+    return scored.assign(
         symbol=block["symbol"].iat[0], block=block["block"].iat[0], n_returns=len(block)
     )

@@ -5,12 +5,12 @@ is a decision table over a trade's situation, which overrules the tick rule wher
 trades show clearly that it is wrong, as on the first fill of an order that goes on to sweep.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickweave.functions.clock import MINUTE_MS, floor_to
+from tickweave.functions.clock import MINUTE_MS, bucket_no, floor_to
 from tickweave.operators.trades import TRADE_ORDER, usable_receipts
-from tickweave.plans.ordered import over_neighbours, with_position, with_running_max
+from tickweave.plans.ordered import over_neighbours, with_position
 from tickweave.plans.sizing import lookup_join
 from tickweave.plans.workspace import pin
 
@@ -22,8 +22,10 @@ def examples(trades: DataFrame, block_trades: int = 1 << 14) -> DataFrame:
     price, trade_time, position = F.col("price"), F.col("trade_time"), F.col("position")
 
     def situation(window: WindowSpec) -> dict[str, Column]:
+        change = F.signum(price - F.lag(price).over(window)).cast("int")
         return {
-            "change": F.signum(price - F.lag(price).over(window)).cast("int"),
+            "change": change,
+            "last_change": _last_nonzero(change, window),
             "next_change": F.signum(F.lead(price).over(window) - price).cast("int"),
             "continues_order": trade_time == F.lag(trade_time).over(window),
             "order_continues": trade_time == F.lead(trade_time).over(window),
@@ -31,20 +33,42 @@ def examples(trades: DataFrame, block_trades: int = 1 << 14) -> DataFrame:
 
     receipts = usable_receipts(trades, "price", "trade_time", "is_buyer_market")
     numbered = with_position(receipts, ["symbol"], TRADE_ORDER)
-    rows = over_neighbours(numbered, ["symbol"], position, block_trades, situation, 1, 1)
-    # Twice the position plus one for a fall: the greatest so far tells how the last change went.
-    as_tick = F.when(F.col("change") != 0, 2 * position + (F.col("change") < 0).cast("long"))
-    return pin(
-        with_running_max(rows, ["symbol"], position, block_trades, "tick", as_tick, True)
-        .withColumns(
-            {"fell_last": F.col("tick") % 2 == 1, "minute_ms": floor_to("event_time", MINUTE_MS)}
-        )
+    rows = pin(
+        over_neighbours(numbered, ["symbol"], position, block_trades, situation, 1, 1)
+        .withColumn("minute_ms", floor_to("event_time", MINUTE_MS))
+        .drop("event_time", "agg_trade_id", "price", "trade_time")
+    )
+    return (
+        _carry_last_change(rows.withColumn("block", bucket_no(position, block_trades)))
+        .withColumn("fell_last", F.col("last_change") < 0)
         .select("receipt_id", "symbol", "minute_ms", "is_buyer_market", *_SITUATION)
         .fillna(0, _SITUATION)
         .fillna(False, _SITUATION)
     )
 
 
+def _last_nonzero(change: Column, window: WindowSpec, up_to: int = 0) -> Column:
+    so_far = window.rowsBetween(Window.unboundedPreceding, up_to)
+    return F.last(F.when(change != 0, change), ignorenulls=True).over(so_far)
+
+
+def _carry_last_change(rows: DataFrame) -> DataFrame:
+    """Give the trades ahead of a block's first price change the last change of earlier blocks.
+
+    Only those trades are shuffled, and unless a price stands still they are a handful per block.
+    """
+    last_change = F.col("last_change")
+    is_known = last_change.isNotNull()
+    blocks = Window.partitionBy("symbol").orderBy("block")
+    before_block = (
+        rows.groupBy("symbol", "block")
+        .agg(F.max_by(last_change, F.when(is_known, F.col("position"))).alias("last_change"))
+        .withColumn("last_change", _last_nonzero(last_change, blocks, up_to=-1))
+    )
+    completed = rows.where(~is_known).drop("last_change").join(before_block, ["symbol", "block"])
+    return rows.where(is_known).unionByName(pin(completed))
+
+
 def fit(training: DataFrame, path: str, min_sigmas: float = 2.0) -> None:
     """Fit the decision table on rows of ``examples`` that have a flag, and store it."""
     n_trades = F.count("is_buyer_market")

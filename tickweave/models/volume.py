@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.clock import DAY_MS, MINUTE_MS, floor_to
 from tickweave.models.training import LinearModel
-from tickweave.plans.ordered import over_neighbours, with_running_max
+from tickweave.plans.ordered import over_neighbours, with_previous
 from tickweave.plans.sizing import lookup_join
 from tickweave.plans.workspace import pin
 
@@ -37,9 +37,9 @@ def examples(points: DataFrame) -> DataFrame:
         before=RECENT_MS,
     )
     state = ("minute_ms", "actual", "recent", "n_points", "log_size")
-    as_prior = F.struct(*[F.col(name).alias(f"prior_{name}") for name in state])
-    minutes = with_running_max(minutes, ["symbol"], minute, DAY_MS, "prior", as_prior)
-    return pin(minutes.select("symbol", "minute_ms", "actual", "n_points", "log_size", "prior.*"))
+    prior = {f"prior_{name}": F.col(name) for name in state}
+    minutes = with_previous(minutes, ["symbol"], minute, DAY_MS, prior)
+    return pin(minutes.drop("recent"))
 
 
 def _with_features(rows: DataFrame, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, bucket_no, floor_to
 from tickweave.operators.trades import first_price, last_price, turnover, usable_trades
-from tickweave.plans.ordered import over_neighbours, with_running_max
+from tickweave.plans.ordered import over_neighbours, with_previous
 from tickweave.plans.workspace import pin
 
 CANDLE_STEPS = (60, 300, 3_600, 86_400)
@@ -134,10 +134,8 @@ def time_weighted_price(trades: DataFrame) -> DataFrame:
             F.max_by("price", time).alias("close"),
         )
     )
-    minutes = with_running_max(
-        minutes, ["symbol"], minute, DAY_MS, "previous", F.struct(minute, "close")
-    )
-    own_ms, inherited = F.col("own_ms"), F.col("previous.close")
+    minutes = with_previous(minutes, ["symbol"], minute, DAY_MS, {"inherited": F.col("close")})
+    own_ms, inherited = F.col("own_ms"), F.col("inherited")
     covered_ms = F.when(inherited.isNull(), own_ms).otherwise(MINUTE_MS)
     area = F.col("own_area") + F.coalesce(inherited * (MINUTE_MS - own_ms), F.lit(0.0))
     return minutes.select(

@@ -13,6 +13,7 @@ from tickweave.operators.series import with_returns
 from tickweave.operators.trades import usable_trades
 from tickweave.plans.graph import connected_components
 from tickweave.plans.sizing import lookup_join
+from tickweave.plans.workspace import pin
 
 _MOMENTS = (
     "symbol_a string, symbol_b string, n bigint, mean_a double, mean_b double, "
@@ -30,7 +31,7 @@ def pairwise_correlation(
     such blocks, which leaves one row of moments per pair and span, and those merge exactly.
     """
     minute = bucket_no("minute_ms", MINUTE_MS)
-    vectors = (
+    vectors = pin(
         returns.groupBy("symbol", bucket_no(minute, span_minutes).alias("span"))
         .agg(F.collect_list(F.struct(minute.alias("minute"), "log_return")).alias("entries"))
         .withColumn("n_returns", F.sum(F.size("entries")).over(Window.partitionBy("symbol")))
@@ -107,13 +108,11 @@ def _merge_moments(moments: DataFrame) -> DataFrame:
     deviation_b = F.sqrt(F.abs(F.sum(F.col("squares_b") + n * b * b)) / F.sum(n))
     covariance = F.sum(F.col("products") + n * a * b) / F.sum(n)
     varies = F.least(deviation_a, deviation_b) >= MIN_DEVIATION
+    pearson = F.when(varies, F.try_divide(covariance, deviation_a * deviation_b))
     return (
         moments.withColumns(shifts)
         .groupBy("symbol_a", "symbol_b")
-        .agg(
-            F.sum(n).alias("n_minutes"),
-            F.when(varies, F.try_divide(covariance, deviation_a * deviation_b)).alias("correlation"),
-        )
+        .agg(F.sum(n).alias("n_minutes"), pearson.alias("correlation"))
     )
 
 

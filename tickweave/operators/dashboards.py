@@ -1,45 +1,59 @@
 """Answer many dashboard reads of the stored series at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave import defaults
 from tickweave.functions.clock import HOUR_US, SECOND_US, bucket_no, floor_timestamp
 from tickweave.operators.series import POINT_FIELDS, POINT_IDENTITY, chartable
+from tickweave.plans.sizing import lookup_join
 
 _HOURS_PER_SPAN = 512
 
 
-def _requested_points(points: DataFrame, requests: DataFrame) -> DataFrame:
-    """Join requests to their points by series and hour.
+def _hour(epoch_us: Column) -> Column:
+    return bucket_no(epoch_us, HOUR_US)
+
+
+def _span(hour: Column) -> Column:
+    return bucket_no(hour, _HOURS_PER_SPAN)
 
-    On the series alone, every request for a popular symbol would meet its whole history. Instead
-    a request looks up in which hours of its range the series has points, and joins only those.
-    A range of centuries therefore costs no more than the points that it returns.
+
+def _requested_hours(points: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row per request, symbol and ``hour`` of its range in which that series has points.
+
+    A range of centuries therefore costs little more than the points that it returns.
     """
-    hourly = points.select(
-        *POINT_IDENTITY, *POINT_FIELDS, bucket_no(F.unix_micros("point_time"), HOUR_US).alias("hour")
-    )
     stored_hours = (
-        hourly.select("measurement", "symbol", "hour")
+        points.select("measurement", "symbol", "hour")
         .distinct()
-        .groupBy("measurement", "symbol", bucket_no("hour", _HOURS_PER_SPAN).alias("span"))
+        .groupBy("measurement", "symbol", _span(F.col("hour")).alias("span"))
         .agg(F.collect_list("hour").alias("hours"))
     )
-    first_hour = bucket_no(F.unix_micros("range_start"), HOUR_US)
-    last_hour = bucket_no(F.unix_micros("range_stop") - 1, HOUR_US)
-    spans = F.sequence(bucket_no(first_hour, _HOURS_PER_SPAN), bucket_no(last_hour, _HOURS_PER_SPAN))
-    hours_in_range = F.filter("hours", lambda hour: hour.between(first_hour, last_hour))
-    requested_hours = (
+    first, last = _hour(F.unix_micros("range_start")), _hour(F.unix_micros("range_stop") - 1)
+    spans = (
         requests.where(F.col("range_start") < F.col("range_stop"))
         .withColumn("symbol", F.explode(F.array_distinct("symbols")))
-        .withColumn("span", F.explode(spans))
-        .join(stored_hours, ["measurement", "symbol", "span"])
-        .withColumn("hour", F.explode(hours_in_range))
-        .drop("symbols", "span", "hours")
+        .withColumn("span", F.explode(F.sequence(_span(first), _span(last))))
+        .drop("symbols")
     )
+    return (
+        lookup_join(spans, stored_hours, ["measurement", "symbol", "span"])
+        .withColumn("hour", F.explode(F.filter("hours", lambda hour: hour.between(first, last))))
+        .drop("span", "hours")
+    )
+
+
+def _requested_points(points: DataFrame, requests: DataFrame) -> DataFrame:
+    """Join requests to their points by series and hour.
+
+    On the series alone, every request for a popular symbol would meet its whole history. The
+    requests go to where the points are, so the hour that everybody watches is served by many tasks.
+    """
     time = F.col("point_time")
-    return hourly.join(requested_hours, ["measurement", "symbol", "hour"]).where(
+    hourly = points.select(*POINT_IDENTITY, *POINT_FIELDS, _hour(F.unix_micros(time)).alias("hour"))
+    wanted = _requested_hours(hourly, requests)
+    return lookup_join(hourly, wanted, ["measurement", "symbol", "hour"]).where(
         (time >= F.col("range_start")) & (time < F.col("range_stop"))
     )
 
@@ -60,7 +74,7 @@ def read_charts(
     """
     step = F.greatest("step_seconds", F.lit(min_step_seconds)).cast("long") * SECOND_US
     return (
-        _requested_points(chartable(points), requests)
+        chartable(_requested_points(points, requests))
         .groupBy("request_id", "symbol", floor_timestamp("point_time", step).alias("bucket_start"))
         .agg(
             F.count("*").alias("n_points"),

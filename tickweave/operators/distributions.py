@@ -8,7 +8,6 @@ from tickweave.operators.archive import TRADE_IDENTITY, is_archivable
 from tickweave.operators.decode import decode_trades
 from tickweave.operators.trades import usable_trades
 from tickweave.plans.ordered import top_rows
-from tickweave.plans.sizing import lookup_join
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -93,8 +92,10 @@ def frequent_sizes(trades: DataFrame, one_in: int = 100) -> DataFrame:
     """
     counts = usable_trades(trades).groupBy("symbol", "quantity").agg(F.count("*").alias("count"))
     totals = counts.groupBy("symbol").agg(F.sum("count").alias("n_trades"))
+    # No more than ``one_in`` sizes can qualify, so both sides of the join are small per symbol.
     return (
-        lookup_join(counts, totals, ["symbol"])
+        top_rows(counts, ["symbol"], [F.desc("count"), "quantity"], one_in)
+        .join(totals, "symbol")
         .where(F.col("count") * one_in >= F.col("n_trades"))
         .select("symbol", "quantity", "n_trades", F.col("count").alias("approx_count"))
     )

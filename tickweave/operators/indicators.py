@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tickweave.functions.clock import HOUR_US, SECOND_US, bucket_no
 from tickweave.operators.series import BLOCK_US
 from tickweave.plans.ordered import over_neighbours, with_running_max
-from tickweave.plans.sizing import lookup_join
 
 _HOURS_PER_BLOCK = 1_024
 
@@ -85,30 +84,36 @@ def trailing_ticker(points: DataFrame, hours: int = 24) -> DataFrame:
     )
 
 
-def max_drawdown(points: DataFrame) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak, and when it first regained that peak."""
+def max_drawdown(points: DataFrame, block_us: int = BLOCK_US) -> DataFrame:
+    """Each symbol's deepest fall from an earlier peak, and when it first regained that peak.
+
+    The points are cut into dips, each running from one touch of the symbol's peak up to and
+    including the next. A dip thus holds its own recovery, and the points are read only once.
+    """
     time, price = F.col("point_us"), F.col("average_price")
     prices = points.select("symbol", F.unix_micros("point_time").alias("point_us"), price)
-    # With the time negated, the greatest of these is the highest price when it was first reached.
-    as_peak = F.struct(price.alias("price"), (-time).alias("negated_us"))
-    with_peak = with_running_max(prices, ["symbol"], time, BLOCK_US, "peak", as_peak, True)
-    fall = F.struct(
-        (price / F.col("peak.price")).alias("share_of_peak"),
-        time.alias("trough_us"),
+    # The greatest of these is the highest price, with the first or the last time it was reached.
+    touches = {
+        "first_touch": F.struct(price.alias("price"), (-time).alias("negated_us")),
+        "last_touch": F.struct(price.alias("price"), time.alias("at_us")),
+    }
+    with_peaks = with_running_max(prices, ["symbol"], time, block_us, touches).withColumns(
+        {name: F.coalesce(name, own) for name, own in touches.items()}
+    )
+    peak_price, dip_start = F.col("last_touch.price"), F.col("last_touch.at_us")
+    trough = F.struct(
+        F.least(price / peak_price, F.lit(1.0)).alias("share_of_peak"),
+        F.timestamp_micros(time).alias("trough_time"),
         price.alias("trough_price"),
-        (-F.col("peak.negated_us")).alias("peak_us"),
-        F.col("peak.price").alias("peak_price"),
+        F.timestamp_micros(-F.col("first_touch.negated_us")).alias("peak_time"),
+        peak_price.alias("peak_price"),
     )
-    troughs = with_peak.groupBy("symbol").agg(F.min(fall).alias("fall")).select("symbol", "fall.*")
-    recovered = (time > F.col("trough_us")) & (price >= F.col("peak_price"))
+    recovery = F.when((time > dip_start) & (price >= peak_price), F.timestamp_micros(time))
+    details = ("peak_time", "peak_price", "trough_time", "trough_price")
     return (
-        lookup_join(prices, troughs, ["symbol"])
-        .groupBy(
-            "symbol",
-            F.timestamp_micros("peak_us").alias("peak_time"),
-            "peak_price",
-            F.timestamp_micros("trough_us").alias("trough_time"),
-            "trough_price",
-        )
-        .agg(F.timestamp_micros(F.min(F.when(recovered, time))).alias("recovered_time"))
+        with_peaks.groupBy(dip_start, "symbol")
+        .agg(F.min(trough).alias("trough"), F.min(recovery).alias("recovery"))
+        .groupBy("symbol")
+        .agg(F.min("trough").alias("worst"), F.min_by("recovery", "trough").alias("recovered_time"))
+        .select("symbol", *[f"worst.{name}" for name in details], "recovered_time")
     )

@@ -15,7 +15,7 @@ from tickweave import defaults
 from tickweave.functions.clock import DAY_MS, SECOND_MS, floor_to
 from tickweave.operators.decode import decode_trades
 from tickweave.operators.summary import SUMMARY_INPUT
-from tickweave.plans.ordered import with_running_max
+from tickweave.plans.ordered import with_previous, with_running_max
 from tickweave.plans.sizing import lookup_join
 from tickweave.plans.workspace import pin
 from tickweave.schemas import RECORD_POSITION
@@ -55,9 +55,10 @@ def _counted(arrivals: DataFrame, *keys: str) -> DataFrame:
 
 def _with_event_clock(rows: DataFrame) -> DataFrame:
     """Add the greatest event time before each row's trigger, and before the preceding trigger."""
-    triggers = rows.groupBy("trigger_ms").agg(F.max("event_ms").alias("newest_ms"))
-    for name, value in (("clock_ms", "newest_ms"), ("previous_clock_ms", "clock_ms")):
-        triggers = with_running_max(triggers, [], F.col("trigger_ms"), DAY_MS, name, F.col(value))
+    time = F.col("trigger_ms")
+    triggers = rows.groupBy(time).agg(F.max("event_ms").alias("newest_ms"))
+    triggers = with_running_max(triggers, [], time, DAY_MS, {"clock_ms": F.col("newest_ms")})
+    triggers = with_previous(triggers, [], time, DAY_MS, {"previous_clock_ms": F.col("clock_ms")})
     return lookup_join(rows, triggers.drop("newest_ms"), ["trigger_ms"])
 
 

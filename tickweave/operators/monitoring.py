@@ -116,16 +116,10 @@ def partition_health(records: DataFrame, block_offsets: int = 1 << 18) -> DataFr
         .where(F.col("event_timestamp").isNotNull())
         .drop("event_timestamp")
     )
+    newest = {"newest_before": F.col("event_time")}
     behind = F.col("newest_before") - F.col("event_time")
     disorder = (
-        with_running_max(
-            timed,
-            ["partition_no"],
-            F.col("record_offset"),
-            block_offsets,
-            "newest_before",
-            F.col("event_time"),
-        )
+        with_running_max(timed, ["partition_no"], F.col("record_offset"), block_offsets, newest)
         .where(behind > 0)
         .groupBy("partition_no")
         .agg(F.count("*").alias("n_out_of_order"), F.max(behind).alias("max_behind_ms"))

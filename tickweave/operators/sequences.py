@@ -36,21 +36,25 @@ def bad_ticks(
     trades: DataFrame, reach: int = 10, tolerance: float = 0.01, block_trades: int = BLOCK_TRADES
 ) -> DataFrame:
     """Trades further than ``tolerance`` from the median of the ``reach`` trades on each side."""
+    offsets = {f"nearby_{number}": number - reach for number in range(2 * reach + 1)}
 
     def neighbourhood(window: WindowSpec) -> dict[str, Column]:
         # Spark rebuilds a sliding aggregate for every row, which single offsets avoid.
-        prices = [F.lead("price", offset).over(window) for offset in range(-reach, reach + 1)]
-        return {"nearby": F.sort_array(F.array_compact(F.array(*prices)))}
+        return {name: F.lead("price", offset).over(window) for name, offset in offsets.items()}
 
     numbered = with_position(usable_receipts(trades, "price"), ["symbol"], TRADE_ORDER)
     rows = over_neighbours(
         numbered, ["symbol"], F.col("position"), block_trades, neighbourhood, reach, reach
     )
-    ranked, count = F.col("nearby"), F.size("nearby")
-    median = ranked[F.shiftright(count - 1, 1)] / 2 + ranked[F.shiftright(count, 1)] / 2
-    return rows.select(
-        "receipt_id", "symbol", "event_time", "price", median.alias("median_price")
-    ).where(F.abs(F.col("price") - F.col("median_price")) > tolerance * F.col("median_price"))
+    # Most neighbourhoods are too narrow to hold a spike, and need not be sorted.
+    low, high = F.least("price", *offsets), F.greatest("price", *offsets)
+    ranked = F.sort_array(F.array(*offsets), asc=False)
+    count = sum(F.col(name).isNotNull().cast("int") for name in offsets)
+    middle = ranked[F.shiftright(count - 1, 1)] / 2 + ranked[F.shiftright(count, 1)] / 2
+    median = F.when(high - low > tolerance * low, middle).alias("median_price")
+    return rows.select("receipt_id", "symbol", "event_time", "price", median).where(
+        F.abs(F.col("price") - F.col("median_price")) > tolerance * F.col("median_price")
+    )
 
 
 def markouts(

@@ -6,16 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave import defaults
-from tickweave.functions.clock import (
-    DAY_US,
-    HOUR_US,
-    SECOND_US,
-    bucket_no,
-    floor_timestamp,
-)
+from tickweave.functions.clock import DAY_US, HOUR_US, SECOND_US, bucket_no, floor_timestamp
 from tickweave.functions.numbers import is_finite_positive
-from tickweave.plans.ordered import over_neighbours, with_running_max
-from tickweave.plans.sizing import lookup_join
+from tickweave.plans.ordered import over_neighbours, with_previous, with_running_max
 from tickweave.plans.workspace import pin
 
 POINT_IDENTITY = ("measurement", "symbol", "point_time")
@@ -30,7 +23,8 @@ BLOCK_US = 6 * HOUR_US
 def current_points(write_log: DataFrame) -> DataFrame:
     """One row per point of a log of writes, with the values of its greatest ``write_id``."""
     return write_log.groupBy(*POINT_IDENTITY).agg(
-        *[F.max_by(name, "write_id").alias(name) for name in (*POINT_FIELDS, "written_at")],
+        *[F.max_by(name, "write_id").alias(name) for name in POINT_FIELDS],
+        F.max("written_at").alias("written_at"),
         F.count("*").alias("n_writes"),
     )
 
@@ -98,27 +92,17 @@ def fill_gaps(
     step, max_age = step_seconds * SECOND_US, max_age_seconds * SECOND_US
     time = F.unix_micros("point_time")
     on_grid = points.where(time % step == 0)
-    ends = on_grid.groupBy("symbol").agg(F.max(time).alias("last_us"))
-    with_next = over_neighbours(
-        on_grid,
-        ["symbol"],
-        time,
-        BLOCK_US,
-        lambda window: {"next_us": F.lead(time).over(window)},
-        after=max_age,
-    )
-    stands_until = F.least(time + max_age, F.col("next_us") - step, F.col("last_us"))
+    # With time running backwards, the preceding point is the next one.
+    with_next = with_previous(on_grid, ["symbol"], -time, BLOCK_US, {"next_us": time})
+    stands_until = F.least(time + max_age, F.coalesce(F.col("next_us") - step, time))
     is_filled = F.col("grid_us") > time
-    return (
-        lookup_join(with_next, ends, ["symbol"])
-        .withColumn("grid_us", F.explode(F.sequence(time, stands_until, F.lit(step).cast("long"))))
-        .select(
-            "symbol",
-            F.timestamp_micros("grid_us").alias("point_time"),
-            F.when(is_filled, 0.0).otherwise(F.col("total_quantity")).alias("total_quantity"),
-            "average_price",
-            is_filled.alias("is_filled"),
-        )
+    grid = F.sequence(time, stands_until, F.lit(step).cast("long"))
+    return with_next.withColumn("grid_us", F.explode(grid)).select(
+        "symbol",
+        F.timestamp_micros("grid_us").alias("point_time"),
+        F.when(is_filled, 0.0).otherwise(F.col("total_quantity")).alias("total_quantity"),
+        "average_price",
+        is_filled.alias("is_filled"),
     )
 
 
@@ -166,11 +150,11 @@ def uptime(
         )
     )
     first = F.col("first_us")
-    slots = with_running_max(slots, [], first, DAY_US, "previous_us", F.col("last_us"))
+    slots = with_previous(slots, [], first, DAY_US, {"previous_us": F.col("last_us")})
     pause = first - F.col("previous_us")
     opens_run = F.when(pause.isNull() | (pause > max_gap), first)
     return (
-        with_running_max(slots, [], first, DAY_US, "run_us", opens_run, include_own=True)
+        with_running_max(slots, [], first, DAY_US, {"run_us": opens_run}, include_own=True)
         .groupBy(F.timestamp_micros("run_us").alias("run_start"))
         .agg(
             F.timestamp_micros(F.max("last_us")).alias("run_end"),

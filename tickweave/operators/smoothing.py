@@ -20,15 +20,19 @@ BLOCK_US = 7 * DAY_US
 def apply_with_means(
     series: DataFrame,
     decays: Sequence[float],
+    seed: Callable[[pd.DataFrame], float | None],
     function: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame],
     schema: str,
     block_us: int = BLOCK_US,
 ) -> DataFrame:
     """Call ``function(block, means)`` on each block of a series, in the executors.
 
-    ``series`` has ``symbol``, ``point_us``, ``value`` and ``seed``; the seed of a symbol's first
-    row is its mean before that row. ``block`` is in time order. ``means`` has a row per decay,
-    with the mean before the block's first value and then the mean after each of its values.
+    ``series`` has ``symbol``, ``point_us`` and ``value``. ``seed`` gives a symbol's mean before
+    its first value, or ``None`` to leave the symbol out. It gets one row per block, in time
+    order, with ``n_values``, ``first_value`` and their ``total``.
+
+    ``block`` is in time order and also holds the ``seed``. ``means`` has a row per decay, with
+    the mean before the block's first value and then the mean after each of its values.
     """
     rates = np.array(decays)
     blocked = series.withColumn("block", bucket_no("point_us", block_us))
@@ -39,20 +43,26 @@ def apply_with_means(
         .groupBy("symbol", "block")
         .agg(
             F.count("*").alias("n_values"),
-            F.min_by("seed", "point_us").alias("seed"),
+            F.min_by("value", "point_us").alias("first_value"),
+            F.sum("value").alias("total"),
             F.array(*contributions).alias("contribution"),
         )
     )
 
     def chain(blocks: pd.DataFrame) -> pd.DataFrame:
         blocks = blocks.sort_values("block")
-        entries = [np.full(len(rates), blocks["seed"].iat[0])]
+        start = seed(blocks)
+        if start is None:
+            return pd.DataFrame()
+        entries = [np.full(len(rates), start)]
         for n_values, contribution in zip(blocks["n_values"], blocks["contribution"]):
             entries.append(rates**n_values * entries[-1] + contribution)
-        return blocks[["symbol", "block"]].assign(entry=entries[:-1])
+        return blocks[["symbol", "block"]].assign(seed=start, entry=entries[:-1])
 
     def smooth(block: pd.DataFrame, entered: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("point_us")
+        if entered.empty:
+            return pd.DataFrame()
+        block = block.sort_values("point_us").assign(seed=entered["seed"].iat[0])
         means = [
             pd.Series(np.append(entry, block["value"])).ewm(alpha=1 - rate, adjust=False).mean()
             for entry, rate in zip(entered["entry"].iat[0], rates)
@@ -60,7 +70,7 @@ def apply_with_means(
         return function(block, np.array(means))
 
     entries = summaries.groupBy("symbol").applyInPandas(
-        chain, "symbol string, block bigint, entry array<double>"
+        chain, "symbol string, block bigint, seed double, entry array<double>"
     )
     blocks = blocked.groupBy("symbol", "block").cogroup(entries.groupBy("symbol", "block"))
     return blocks.applyInPandas(smooth, schema)
@@ -75,14 +85,16 @@ def price_ema(
         "symbol",
         F.unix_micros("point_time").alias("point_us"),
         F.col("average_price").alias("value"),
-        F.col("average_price").alias("seed"),
     )
 
+    def first_price(blocks: pd.DataFrame) -> float:
+        return blocks["first_value"].iat[0]
+
     def as_columns(block: pd.DataFrame, means: np.ndarray) -> pd.DataFrame:
         return block[["symbol", "point_us"]].assign(**dict(zip(names, means[:, 1:])))
 
     schema = ", ".join(["symbol string", "point_us bigint", *[f"{name} double" for name in names]])
     decays = [(span - 1) / (span + 1) for span in spans]
-    return apply_with_means(series, decays, as_columns, schema, block_us).select(
+    return apply_with_means(series, decays, first_price, as_columns, schema, block_us).select(
         "symbol", F.timestamp_micros("point_us").alias("point_time"), *names
     )

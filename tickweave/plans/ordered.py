@@ -33,7 +33,7 @@ def over_neighbours(
     needed_in = F.sequence(
         bucket_no(position - after, block_size), bucket_no(position + before, block_size)
     )
-    window = Window.partitionBy(*keys, "_block").orderBy("_position")
+    window = Window.partitionBy("_block", *keys).orderBy("_position")
     return (
         rows.select("*", position.alias("_position"), F.explode(needed_in).alias("_block"))
         .withColumns(dict(columns(window)))
@@ -42,40 +42,70 @@ def over_neighbours(
     )
 
 
+def with_previous(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: Column,
+    block_size: int,
+    values: Mapping[str, Column],
+) -> DataFrame:
+    """Add the ``values`` of the same non-null key's preceding row, however far back it lies.
+
+    ``position`` is an integer that is unique within a key. ``rows`` is read twice, so pin it if
+    it is costly and does not end in a shuffle that Spark can reuse.
+    """
+    block = ["_block", *keys]
+    blocked = rows.withColumns({"_block": bucket_no(position, block_size), **values})
+    preceding = F.lag(F.struct(*values))
+    carried = (
+        blocked.groupBy(block)
+        .agg(*[F.max_by(name, position).alias(name) for name in values])
+        .select(*block, preceding.over(_blocks_of(keys)).alias("_carried"))
+    )
+    in_block = Window.partitionBy(block).orderBy(position)
+    return (
+        blocked.join(carried, block)
+        .withColumn("_previous", F.coalesce(preceding.over(in_block), "_carried"))
+        .select(*rows.columns, "_previous.*")
+    )
+
+
 def with_running_max(
     rows: DataFrame,
     keys: Sequence[str],
     position: Column,
     block_size: int,
-    name: str,
-    value: Column,
+    values: Mapping[str, Column],
     include_own: bool = False,
 ) -> DataFrame:
-    """Add ``name``: the greatest ``value`` among all earlier rows of the same non-null key.
+    """Add the greatest of each of the ``values`` among all earlier rows of the same non-null key.
 
-    ``position`` is an integer that is unique within a key. With a struct that starts with the
-    position as ``value``, this fetches the preceding row however far back it lies. ``rows`` is
-    read twice, so pin it if it is costly.
+    ``position`` and ``rows`` are as in ``with_previous``.
     """
-    blocked = rows.withColumns({"_block": bucket_no(position, block_size), "_value": value})
-    earlier_blocks = (
-        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    block = ["_block", *keys]
+    blocked = rows.withColumns({"_block": bucket_no(position, block_size), **values})
+    earlier_blocks = _blocks_of(keys).rowsBetween(Window.unboundedPreceding, -1)
+    before_block = F.struct(*[F.max(name).over(earlier_blocks).alias(name) for name in values])
     carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(F.max("_value").alias("_value"))
-        .select(*keys, "_block", F.max("_value").over(earlier_blocks).alias("_carried"))
+        blocked.groupBy(block)
+        .agg(*[F.max(name).alias(name) for name in values])
+        .select(*block, before_block.alias("_carried"))
     )
     earlier_rows = (
-        Window.partitionBy(*keys, "_block")
+        Window.partitionBy(block)
         .orderBy(position)
         .rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
     )
-    return (
-        blocked.join(carried, [*keys, "_block"])
-        .withColumn(name, F.greatest(F.max("_value").over(earlier_rows), "_carried"))
-        .select(*rows.columns, name)
-    )
+    greatest = [
+        F.greatest(F.max(name).over(earlier_rows), F.col("_carried")[name]).alias(name)
+        for name in values
+    ]
+    return blocked.join(carried, block).select(*rows.columns, *greatest)
+
+
+def _blocks_of(keys: Sequence[str]) -> WindowSpec:
+    """A window over a key's summary rows, of which there is one per block."""
+    return Window.partitionBy(*keys).orderBy("_block")
 
 
 def sort_into_ranges(

@@ -34,11 +34,12 @@ def _measured_bytes(rows: DataFrame) -> int:
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a large table or stream, whose keys may be hot, to a table with few rows per key.
+    """Join a large table or stream, whose keys may be hot, to a much smaller table.
 
     The lookup is broadcast if its estimated size, or failing that its measured size, is within
     ``spark.tickweave.broadcastLimitBytes``. Beyond that the join is shuffled on the keys and a
-    salt, so that no task gets all the rows of a hot key. ``how`` is inner, left, semi or anti.
+    salt, so that no task gets all the rows of a hot key; adaptive execution splits the parts
+    that are still too large. ``how`` is inner, left, semi or anti.
     """
     limit = broadcast_limit(rows.sparkSession)
     if estimated_bytes(lookup) > limit:

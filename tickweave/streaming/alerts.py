@@ -14,7 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tickweave import defaults
 from tickweave.functions.clock import DAY_MS, MINUTE_MS, bucket_no
 from tickweave.operators.summary import by_window_start, summarize
-from tickweave.plans.ordered import with_running_max
+from tickweave.plans.ordered import with_previous
 from tickweave.sources.versioned import UpsertTable, VersionedTable
 from tickweave.streaming.runner import Run, cached, once_per_batch, start_batches
 from tickweave.streaming.windows import usable_stream, watermarked
@@ -67,12 +67,9 @@ class PriceJumps:
 
     def _jumps(self, windows: DataFrame) -> DataFrame:
         start, price = F.col("window_start_ms"), F.col("average_price")
-        as_previous = F.struct(start.alias("previous_start_ms"), price.alias("previous_price"))
-        previous_price = F.col("previous_price")
-        return (
-            with_running_max(windows, ["symbol"], start, DAY_MS, "previous", as_previous)
-            .select(*windows.columns, "previous.*")
-            .where(F.abs(price - previous_price) > self.threshold * previous_price)
+        previous = {"previous_start_ms": start, "previous_price": price}
+        return with_previous(windows, ["symbol"], start, DAY_MS, previous).where(
+            F.abs(price - F.col("previous_price")) > self.threshold * F.col("previous_price")
         )
 
 
