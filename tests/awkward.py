@@ -229,7 +229,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of all seven input tables."""
     rng = random.Random(seed)
     frames, records = _feed_and_topic(rng)
-    subscribed = ["AAAUSD", "aaaUSD", "BBBUSD", "bbbaaa", "ÉÉÉDDD", " USDCCC", "", None, "IDLE", "Ｚ"]
+    typed = ["AAAUSD", "aaaUSD", "BBBUSD", "bbbaaa", "ÉÉÉDDD", " USDCCC", "", None, "IDLE", "Ｚ"]
     listing = ("symbol", "base_asset", "quote_asset", "tick_size", "step_size")
     return {
         "feed_frames": frames,
@@ -239,6 +239,6 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "panel_requests": _panel_requests(rng),
         "instruments": [dict(zip(listing, row)) for row in INSTRUMENTS],
         "subscriptions": [
-            {"subscription_id": number, "symbol": symbol} for number, symbol in enumerate(subscribed)
+            {"subscription_id": number, "symbol": symbol} for number, symbol in enumerate(typed)
         ],
     }

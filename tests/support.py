@@ -1,9 +1,10 @@
 """Helpers for comparing results and for building small input tables."""
 
+import inspect
 import json
 import math
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from io import StringIO
@@ -50,7 +51,8 @@ def records(values: Iterable[str | bytes | None], delivery_no: int = 0) -> list[
 
 def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     """Rows as one of the input tables; columns that a row leaves out are null."""
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schemas.TABLES[name])))
+    schema = to_arrow_schema(StructType.fromDDL(schemas.TABLES[name]))
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def table(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> DataFrame:
@@ -74,12 +76,18 @@ def deliver(folder: Path, name: str, rows: Sequence[Mapping]) -> None:
     hidden.rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def statement_of(job: Callable) -> str | None:
+    """The DuckDB SQL that stands beside a job and states its result, if there is any."""
+    return getattr(inspect.getmodule(job), f"{job.__name__.upper()}_SQL", None)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over a folder of input tables."""
     with duckdb.connect() as connection:
         for name in schemas.TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).to_view(name)
+            pattern = f"{path}/*.parquet" if path.is_dir() else str(path)
+            connection.read_parquet(pattern).to_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -107,7 +115,7 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_rows(actual: DataFrame | list, expected: DataFrame | pa.Table | list) -> None:
+def assert_rows(actual: DataFrame | pa.Table | list, expected: DataFrame | pa.Table | list) -> None:
     """Assert that two results have the same rows in any order, up to floating-point noise."""
     got, wanted = (
         sorted(side if isinstance(side, list) else rows_of(side), key=_sort_key)

@@ -22,7 +22,9 @@ def rates_by_brute_force(data_dir: str) -> list[tuple]:
     closes = {row[:2]: row[2] for row in rows_of(run_sql(data_dir, statement))}
     rows = []
     for day in {day for day, _ in closes}:
-        traded = [(*pair, closes[day, pair[0]]) for pair in sorted(listing) if (day, pair[0]) in closes]
+        traded = [
+            (*pair, closes[day, pair[0]]) for pair in sorted(listing) if (day, pair[0]) in closes
+        ]
         known = {anchor: (0, None, 1.0)}
         for hops in range(1, len(traded) + 1):
             nearer = {asset: route[2] for asset, route in known.items()}

@@ -10,17 +10,19 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import T0, assert_matches_sql, assert_rows, table
+from tests.support import T0, assert_matches_sql, assert_rows, statement_of, table
 from tickweave.jobs import archive as archive_jobs
 from tickweave.jobs import charts, microstructure, quality
-from tickweave.jobs.catalog import all_jobs, statement_of
+from tickweave.jobs.catalog import all_jobs
 from tickweave.operators import archive, bars, correlation, monitoring, sequences, series, smoothing
+from tickweave.operators.indicators import max_drawdown
 from tickweave.operators.price_moves import price_move_events
 from tickweave.plans.graph import connected_components
 from tickweave.plans.ordered import (
     over_neighbours,
     sort_into_ranges,
     with_position,
+    with_previous,
     with_running_max,
 )
 from tickweave.plans.sizing import BROADCAST_LIMIT_SETTING
@@ -65,6 +67,11 @@ SMALL_BLOCKS = {
         lambda rows: smoothing.price_ema(series.price_series(rows), block_us=300_000_000),
         charts.PRICE_EMA_SQL,
     ),
+    "drawdown": (
+        "series_points",
+        lambda rows: max_drawdown(series.price_series(rows), block_us=70_000_000),
+        charts.MAX_DRAWDOWN_SQL,
+    ),
     "connections": (
         "feed_frames",
         lambda rows: monitoring.connection_health(rows, block_ms=2_000),
@@ -92,12 +99,13 @@ def test_small_blocks_give_the_same_result(spark, awkward_dir, many_partitions,
         "frame_quarantine",
         "instrument_rule_check",
         "max_drawdown",
+        "panel_chart_read",
         "return_correlation",
         "stream_quote_turnover",
         "tick_bars",
     ],
 )
-def test_jobs_give_the_same_result_when_nothing_may_be_broadcast(spark, awkward_dir, configure, name):
+def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_dir, configure, name):
     configure(BROADCAST_LIMIT_SETTING, 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     job = all_jobs()[name]
@@ -126,12 +134,37 @@ def test_blocked_windows_equal_whole_windows(scattered, block_size):
         over_neighbours(scattered, ["key"], at, block_size, nearby, before=20, after=5),
         scattered.withColumns(nearby(whole)),
     )
+    earlier = {"earlier": F.col("value")}
     for last in (-1, 0):
         so_far = F.max("value").over(whole.rowsBetween(Window.unboundedPreceding, last))
         assert_rows(
-            with_running_max(scattered, ["key"], at, block_size, "top", F.col("value"), last == 0),
-            scattered.withColumn("top", so_far),
+            with_running_max(scattered, ["key"], at, block_size, earlier, last == 0),
+            scattered.withColumn("earlier", so_far),
         )
+    assert_rows(
+        with_previous(scattered, ["key"], at, block_size, earlier),
+        scattered.withColumn("earlier", F.lag("value").over(whole)),
+    )
+
+
+@pytest.mark.parametrize(
+    "prices, expected",
+    [
+        pytest.param([5], (0, 0, None), id="lone point"),
+        pytest.param([5, 5, 6], (0, 0, 1), id="never falls"),
+        pytest.param([5, 4, 5, 2, 2, 5, 2, 9], (0, 3, 5), id="peak touched again"),
+        pytest.param([4, 2, 8, 4, 7], (0, 1, 2), id="equal falls"),
+        pytest.param([4, 3, 8, 1, 7], (2, 3, None), id="no recovery"),
+    ],
+)
+def test_drawdown_ties_go_to_the_earliest_point(spark, prices, expected):
+    points = spark.createDataFrame(list(enumerate(prices)), "second int, price int").select(
+        F.lit("A").alias("symbol"),
+        F.timestamp_seconds("second").alias("point_time"),
+        F.col("price").cast("double").alias("average_price"),
+    )
+    times = map(F.unix_seconds, ("peak_time", "trough_time", "recovered_time"))
+    assert_rows(max_drawdown(points, block_us=2_000_000).select(*times), [expected])
 
 
 def test_positions_equal_row_numbers(scattered, many_partitions):

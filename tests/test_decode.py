@@ -35,7 +35,7 @@ DIRTY_FRAMES = {
     '{"data":{"T":1000,"s":"AAA","p":"1","q":"1"}}': (True, None, "AAA", 1.0, 1.0),
     '{"data":{"e":"other","E":1000,"s":"AAA","p":1.5,"q":2,"x":9}}': (True, 1000, "AAA", 1.5, 2.0),
     '{"data":{"E":"1000","s":"AAA","p":"1","q":"1"}}': (True, None, "AAA", 1.0, 1.0),
-    r'{"data":"{\"E\":1000,\"s\":\"BBB\",\"p\":\"1\",\"q\":\"1\"}"}': (False, 1000, "BBB", 1.0, 1.0),
+    r'{"data":"{\"E\":1000,\"s\":\"BBB\",\"p\":\"1\",\"q\":\"1\"}"}': (False, 1000, "BBB", 1, 1),
     '{"data":{"E":1000,"s":"BBB","p":"NaN","q":"1"}}': (True, 1000, "BBB", NAN, 1.0),
     '{"data":{"E":1000,"S":"AAA","p":"1","q":"1"}}': (False, 1000, None, 1.0, 1.0),
     '{"data":{"E":1000,"s":"CCC"}}': (True, 1000, "CCC", None, None),
@@ -141,7 +141,8 @@ def test_any_value_under_any_key_spares_the_other_fields(spark, payloads):
 
 
 def test_each_parsing_step_matches_a_plain_json_parser(spark, data_dir):
-    stored = rows_of(run_sql(data_dir, "SELECT partition_no, record_offset, value FROM topic_records"))
+    statement = "SELECT partition_no, record_offset, value FROM topic_records"
+    stored = rows_of(run_sql(data_dir, statement))
     documents, parsed, renamed, flat = (
         {row[:2]: row[2:] for row in rows_of(step(spark, data_dir))}
         for step in (
@@ -153,7 +154,8 @@ def test_each_parsing_step_matches_a_plain_json_parser(spark, data_dir):
     )
     assert len(documents) == len(parsed) == len(renamed) == len(flat) == len(stored)
     for partition_no, record_offset, value in stored:
-        position, data, fields = (partition_no, record_offset), _data_of(value), _parse_by_hand(value)
+        position = partition_no, record_offset
+        data, fields = _data_of(value), _parse_by_hand(value)
         present = {name: field for name, field in fields.items() if field is not None}
         (document,) = documents[position]
         assert (document if isinstance(data, str) else _loads(document)) == data

@@ -1,27 +1,54 @@
 """Every job against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, plan_of, run_sql
-from tickweave.jobs.catalog import all_jobs, statement_of
+from tests.support import assert_rows, plan_of, run_sql, statement_of
+from tickweave.jobs.catalog import all_jobs
 
 JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if statement_of(job)]
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The job of every selected test, under way. One small job alone would leave cores idle."""
+
+    def run(name: str, data_dir: str):
+        result = JOBS[name](spark.newSession(), data_dir)
+        return result, result.toArrow()
+
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, data_dir, name):
-    result, statement = JOBS[name](spark, data_dir), statement_of(JOBS[name])
-    assert run_sql(data_dir, statement).num_rows, "the tables do not exercise this job"
+def test_job_matches_its_statement(request, runs, name, tables):
+    query, result = runs[name, tables].result()
+    expected = run_sql(request.getfixturevalue(tables), statement_of(JOBS[name]))
+    assert expected.num_rows, "the tables do not exercise this job"
     for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert costly not in plan_of(result)
-    assert_matches_sql(result, data_dir, statement)
+        assert costly not in plan_of(query)
+    assert result.column_names == expected.column_names
+    assert_rows(result, expected)
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def test_job_runs_on_empty_tables(empty_dir, runs, name, tables):
+    _, result = runs[name, tables].result()
     if name in STATED:
-        assert_matches_sql(result, empty_dir, statement_of(JOBS[name]))
+        expected = run_sql(empty_dir, statement_of(JOBS[name]))
+        assert result.column_names == expected.column_names
+        assert_rows(result, expected)
     else:
-        assert result.collect() == []
+        assert result.num_rows == 0

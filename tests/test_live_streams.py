@@ -100,7 +100,7 @@ def test_restarts_replays_and_compaction_do_not_change_a_live_table(
         live_table.start(arrive(*second), drain).awaitTermination()
 
     if kind is not PriceJumps:
-        live_table.compact()
+        live_table.table.compact()
     live_table.start(arrive(*third), drain).awaitTermination()
     assert_matches_sql(live_table.read().drop("candle_date"), data_dir, statement)
 

@@ -14,14 +14,25 @@ from tickweave.sources.series_store import SeriesStore
 from tickweave.sources.topic import FolderTopic, KafkaTopic, open_topic
 from tickweave.sources.versioned import VersionedTable
 from tickweave.streaming.batch_log import BatchLog
-from tickweave.streaming.core import start_chain, start_file_ingest, start_relay, start_summary
+from tickweave.streaming.core import (
+    SummaryOptions,
+    start_chain,
+    start_file_ingest,
+    start_relay,
+    start_summary,
+)
 from tickweave.streaming.recovery import rehearse_lost_acknowledgement
 from tickweave.streaming.replay import DeliveryReplay
 from tickweave.streaming.runner import Run, once_per_batch
 
 # Each delivery's trades as symbol, time, price and quantity.
 DELIVERIES = [
-    [("AAA", 1_000, 100, 1), ("AAA", 9_999, 110, 3), ("BBB", 5_000, 10, 2), ("AAA", 10_000, 120, 0.5)],
+    [
+        ("AAA", 1_000, 100, 1),
+        ("AAA", 9_999, 110, 3),
+        ("BBB", 5_000, 10, 2),
+        ("AAA", 10_000, 120, 0.5),
+    ],
     # Moves the watermark to exactly 10,000; then a trade out of order.
     [("AAA", 25_000, 130, 1), ("AAA", 4_000, 90, 4)],
     # Arrives in the batch that closes its window, and still counts.
@@ -88,6 +99,21 @@ def test_windows_close_batch_by_batch_and_survive_a_restart(spark, tmp_path, sto
     ]
 
 
+@pytest.mark.parametrize(
+    "max_lead_seconds, starts", [(None, [0, 10_000]), (60, [0, 10_000, 30_000])]
+)
+def test_a_far_future_trade_makes_the_others_late_unless_it_is_kept_out(
+    spark, tmp_path, store, drain, max_lead_seconds, starts
+):
+    next_year = 366 * 86_400_000
+    times = [[0, next_year], [15_000], [30_000, 60_000]]
+    rows = as_records(*[[("AAA", at) for at in delivery] for delivery in times])
+    options = SummaryOptions(max_lead_seconds=max_lead_seconds)
+    replay = DeliveryReplay(table(spark, "topic_records", rows), str(tmp_path))
+    replay.play(lambda stream, run: start_summary(stream, store, run, options), drain, True)
+    assert_rows(written(store), [("AAA", start, 1.0, 1.0) for start in starts])
+
+
 @pytest.mark.parametrize("stored_first", [True, False])
 def test_a_failed_write_stops_the_summary_and_loses_or_doubles_nothing(
     spark, tmp_path, store, drain, stored_first
@@ -101,7 +127,8 @@ def test_a_failed_write_stops_the_summary_and_loses_or_doubles_nothing(
             return True
 
     topic = FolderTopic(f"{tmp_path}/topic")
-    deliver(tmp_path / "topic", "topic_records", as_records([("AAA", 0, 5, 1), ("AAA", 30_000, 7, 2)]))
+    trades = [("AAA", 0, 5, 1), ("AAA", 30_000, 7, 2)]
+    deliver(tmp_path / "topic", "topic_records", as_records(trades))
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         start_summary(topic.stream(spark), FailingStore(), drain).awaitTermination()
 
@@ -146,12 +173,13 @@ def test_relay_resumes_without_losing_or_repeating_records(spark, tmp_path, drai
     first, second = frame("AAA", 1), frame("AAA", 2)
     for wave in ([first, first, "junk", frame("BBB")], [second, frame("AAA", s=7)]):
         land_frames(as_frames(spark, *wave), landing)
-        start_relay(read_frame_files(spark, landing), subscriptions, topic, drain).awaitTermination()
+        frames = read_frame_files(spark, landing)
+        start_relay(frames, subscriptions, topic, drain).awaitTermination()
     expected = [("AAA", text, "ticks") for text in (first, first, second)]
     assert_rows(records_as_text(topic.read(spark)), expected)
 
 
-def test_the_chain_runs_on_a_timer_until_it_is_stopped(spark, tmp_path, store, drain, subscriptions):
+def test_the_chain_runs_on_a_timer_until_stopped(spark, tmp_path, store, drain, subscriptions):
     landing, topic = f"{tmp_path}/landing", FolderTopic(f"{tmp_path}/topic")
     run = Run(drain.checkpoint, "100 milliseconds", drain.settings)
     streams = start_chain(read_frame_files(spark, landing), subscriptions, topic, store, run)

@@ -12,6 +12,7 @@ from tickweave.jobs import learning, sql
 from tickweave.jobs.common import read_price_series, read_trades
 from tickweave.models import direction, factor, garch, regimes, taker_side, volume
 from tickweave.models.training import training_cutoff
+from tickweave.plans.sizing import BROADCAST_LIMIT_SETTING
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -27,9 +28,8 @@ def cutoff_of(source: str) -> str:
 def beside(result, expected, columns: list[str], key: list[str]) -> pd.DataFrame:
     """Check the exact ``columns`` of a result, and put its other columns beside the expected."""
     assert_rows(result.select(columns), expected.select(columns))
-    ours, theirs = (
-        side.to_pandas().sort_values(key, ignore_index=True) for side in (result.toArrow(), expected)
-    )
+    ours = result.toArrow().to_pandas().sort_values(key, ignore_index=True)
+    theirs = expected.to_pandas().sort_values(key, ignore_index=True)
     return theirs.join(ours.drop(columns=columns))
 
 
@@ -40,7 +40,7 @@ def area_under_curve(truth: pd.Series, score: pd.Series) -> float:
 
 @pytest.mark.parametrize("n_minutes, n_training", [(1, 0), (4, 3), (5, 4), (7, 5), (4_000, 3_200)])
 def test_the_split_counts_distinct_minutes(spark, n_minutes, n_training):
-    minutes = spark.range(3 * n_minutes).select((F.col("id") % n_minutes * 60_000).alias("minute_ms"))
+    minutes = spark.range(3 * n_minutes).withColumn("minute_ms", F.col("id") % n_minutes * 60_000)
     assert training_cutoff(minutes) == n_training * 60_000
 
 
@@ -84,7 +84,8 @@ def test_the_side_model_beats_the_tick_rule(spark, realistic_dir):
     statement = f"""
         WITH {sql.RECEIPTS},
         changes AS (
-            SELECT *, nullif(price - lag(price) OVER (PARTITION BY symbol ORDER BY trade_no), 0) AS d
+            SELECT *,
+                   nullif(price - lag(price) OVER (PARTITION BY symbol ORDER BY trade_no), 0) AS d
             FROM receipts)
         SELECT receipt_id, symbol, is_buyer_market,
                (last_value(d IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY trade_no) < 0) IS TRUE
@@ -119,7 +120,7 @@ def test_forecast_features_do_not_see_their_own_minute_or_later(spark, awkward_d
     assert_rows(*(known_at_midnight(volume.examples(rows)) for rows in (points, changed)))
 
 
-def test_side_features_use_no_flags_and_do_not_depend_on_blocks(spark, awkward_dir, many_partitions):
+def test_side_features_depend_on_neither_flags_nor_blocks(spark, awkward_dir, many_partitions):
     trades = read_trades(spark, awkward_dir)
     unflagged = trades.withColumn("is_buyer_market", F.lit(None).cast("boolean"))
     assert_rows(
@@ -171,6 +172,16 @@ def test_the_factor_is_found_in_pure_noise_of_any_width(spark, n_symbols, max_ve
     assert_best_factor(loadings.toPandas(), returns)
 
 
+def test_the_factor_is_found_when_no_vector_may_be_broadcast(spark, configure):
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    rng = np.random.default_rng(2)
+    moves = np.outer([1, 2, -1, 3], rng.normal(size=30)) + rng.normal(0, 0.2, size=(4, 30))
+    grid = pd.MultiIndex.from_product([list("ABCD"), range(30)])
+    returns = grid.to_frame(index=False, name=["symbol", "minute_ms"])
+    returns = returns.assign(log_return=moves.ravel()).drop(index=[3, 40])
+    assert_best_factor(factor.factor_loadings(spark.createDataFrame(returns)).toPandas(), returns)
+
+
 def garch_by_recurrence(returns: list[float], alpha: np.ndarray, beta: np.ndarray):
     target = np.mean(np.square(returns))
     variance, loss = np.full_like(alpha, target), 0
@@ -190,7 +201,8 @@ def test_garch_finds_the_best_parameters_on_the_grid(spark, data_dir, block_us):
     assert {fit[0]: fit[1] for fit in fits} == {key: len(value) for key, value in histories.items()}
     grid = [(a / 20, b / 20) for a in range(20) for b in range(20 - a)]
     for symbol, _, alpha, beta, next_variance in fits:
-        losses, variances = garch_by_recurrence(histories[symbol], *np.array([(alpha, beta), *grid]).T)
+        alphas, betas = np.array([(alpha, beta), *grid]).T
+        losses, variances = garch_by_recurrence(histories[symbol], alphas, betas)
         assert alpha >= 0 and beta >= 0 and alpha + beta <= 0.999
         assert losses[0] <= losses.min() + 1e-9
         assert next_variance == pytest.approx(variances[0], rel=1e-9, abs=0)
@@ -198,8 +210,9 @@ def test_garch_finds_the_best_parameters_on_the_grid(spark, data_dir, block_us):
 
 @pytest.mark.parametrize("n_minutes", [1, 30])
 def test_models_cope_with_one_monotonous_symbol(spark, tmp_path, n_minutes):
+    terms = {"symbol": "A", "quantity": 1}
     trades = [
-        {"receipt_id": n, "symbol": "A", "event_time": T0 + 60_000 * n, "price": n + 1, "quantity": 1}
+        terms | {"receipt_id": n, "event_time": T0 + 60_000 * n, "price": n + 1}
         for n in range(n_minutes)
     ]
     points = table(spark, "trades", trades).select(
@@ -212,6 +225,7 @@ def test_models_cope_with_one_monotonous_symbol(spark, tmp_path, n_minutes):
     )
     data_dir = write_tables(tmp_path, trades=trades, series_points=points.toArrow().to_pylist())
     assert {row.regime for row in learning.market_regimes(spark, data_dir).collect()} == {0}
-    assert {row.predicted for row in learning.taker_side_model(spark, data_dir).collect()} == {False}
+    sides = learning.taker_side_model(spark, data_dir).collect()
+    assert {row.predicted for row in sides} == {False}
     assert all(row.p_up > 0.9 for row in learning.price_direction_model(spark, data_dir).collect())
     assert all(row.predicted == 0 for row in learning.volume_forecast(spark, data_dir).collect())

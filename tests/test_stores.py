@@ -14,7 +14,7 @@ from tickweave.sources.checked_trades import write_checked
 from tickweave.sources.series_store import SeriesStore
 from tickweave.sources.tables import read_table, write_table
 from tickweave.sources.trade_history import TradeHistory
-from tickweave.sources.versioned import VersionedTable, latest_per_key
+from tickweave.sources.versioned import UpsertTable, VersionedTable
 
 DAY = 86_400_000
 SCHEMA = "name string, amount int, day int"
@@ -69,11 +69,22 @@ def test_rows_appended_during_a_rewrite_survive_it_and_win(spark, versioned):
     seen = versioned.version()
     versioned.append(spark.createDataFrame([("a", 2, 1)], SCHEMA))
     versioned.rewrite(versioned.read(seen), seen)
-    assert_rows(latest_per_key(versioned.read(), ["name"]), [("a", 2, 1), ("b", 1, 1)])
+    current = UpsertTable(versioned, ["name", "day"]).read().select("name", "amount", "day")
+    assert_rows(current, [("a", 2, 1), ("b", 1, 1)])
     with pytest.raises(ValueError, match="has been rewritten"):
         versioned.rewrite(versioned.read(seen), seen)
 
 
+def test_upserts_compact_their_table_as_they_go(spark, versioned):
+    upserted = UpsertTable(versioned, ["name", "day"], max_writes=3)
+    for amount in range(4):
+        upserted.upsert(spark.createDataFrame([("a", amount, 1)], SCHEMA), f"batch-{amount}")
+    assert not upserted.upsert(spark.createDataFrame([("a", 99, 1)], SCHEMA), "batch-3")
+    assert_rows(upserted.read(), [("a", 1, 3)])
+    assert_rows(versioned.read().select("amount"), [(2,), (3,)])
+    assert len(versioned.superseded_folders()) == 3
+
+
 def test_an_existing_table_is_never_overwritten(spark, tmp_path):
     write_table(spark.range(3), f"{tmp_path}/table")
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
@@ -94,6 +105,7 @@ def test_the_last_write_of_a_point_wins_even_with_nulls(spark, store):
         store.compact()
         assert_rows(contents(store), expected)
         assert rows_of(store.log.read().agg(F.count("*"), F.sum("n_writes"))) == [(4, 6)]
+        assert "Exchange" not in plan_of(store.points())
 
 
 def test_a_range_read_is_half_open_and_skips_other_days(spark, configure, store):
@@ -197,7 +209,7 @@ def test_each_frame_is_either_published_or_quarantined_unchanged(spark, tmp_path
     assert_rows(published.union(refused), frames)
 
 
-def test_the_side_table_holds_the_late_records_of_each_repaired_window(spark, tmp_path, awkward_dir):
+def test_the_side_table_holds_each_repaired_windows_late_records(spark, tmp_path, awkward_dir):
     repaired = quality.late_window_repair(spark, awkward_dir, str(tmp_path))
     late = spark.read.parquet(f"{tmp_path}/late_records").groupBy("symbol", "window_start_ms")
     assert_rows(late.count(), repaired.select("symbol", "window_start_ms", "n_late"))

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tickweave.jobs.catalog import all_jobs
 from tickweave.operators.summary import summarize_records, to_points
 from tickweave.session import build_session
 from tickweave.sources.feed import read_frame_files
+from tickweave.sources.series_database import SeriesDatabase
 from tickweave.sources.series_store import SeriesStore
 from tickweave.sources.topic import Topic, open_topic
 from tickweave.streaming import core, windows
@@ -54,27 +56,23 @@ def _relay(spark: SparkSession, args: Arguments) -> None:
 
 
 def _summarize(spark: SparkSession, args: Arguments) -> None:
-    """Stream a topic into final volume and mean-price points in a series store."""
-    records, store = _topic(args.source, args).stream(spark), SeriesStore(spark, args.target)
-    query = core.start_summary(
-        records, store, _run(args), args.window, args.delay, args.measurement
-    )
-    BatchLog(spark, f"{args.target}/batches").follow(query)
+    """Stream a topic into final volume and mean-price points in a series store or database."""
+    records = _topic(args.source, args).stream(spark)
+    query = core.start_summary(records, _sink(spark, args), _run(args), _summary(args))
+    BatchLog(spark, f"{args.checkpoint}/batches").follow(query)
 
 
 def _chain(spark: SparkSession, args: Arguments) -> None:
-    """Run the relay and the summary together, from the feed to the series store."""
+    """Run the relay and the summary together, from the feed to the stored series."""
     relay, summary = core.start_chain(
         _frames(spark, args.source, args.format),
         _subscriptions(spark, args),
         _topic(args.via, args),
-        SeriesStore(spark, args.target),
+        _sink(spark, args),
         _run(args),
-        args.window,
-        args.delay,
-        args.measurement,
+        _summary(args),
     )
-    BatchLog(spark, f"{args.target}/batches").follow(summary, relay)
+    BatchLog(spark, f"{args.checkpoint}/batches").follow(summary, relay)
 
 
 def _view(spark: SparkSession, args: Arguments) -> None:
@@ -106,7 +104,7 @@ def _latency(spark: SparkSession, args: Arguments) -> None:
 def _reprocess(spark: SparkSession, args: Arguments) -> None:
     """Summarise a whole retained topic in batch, late trades too, and upsert the points."""
     summary = summarize_records(_topic(args.source, args).read(spark), args.window)
-    SeriesStore(spark, args.target).write(to_points(summary, args.measurement))
+    _sink(spark, args).write(to_points(summary, args.measurement))
 
 
 def _read(spark: SparkSession, args: Arguments) -> None:
@@ -138,6 +136,17 @@ def _run(args: Arguments) -> Run:
     return Run(args.checkpoint, None if args.drain else args.trigger)
 
 
+def _summary(args: Arguments) -> core.SummaryOptions:
+    return core.SummaryOptions(args.window, args.delay, args.measurement, args.max_lead_seconds)
+
+
+def _sink(spark: SparkSession, args: Arguments) -> core.PointSink:
+    if args.target.startswith(("http://", "https://")):
+        token = args.token_file.read_text().strip() if args.token_file else None
+        return SeriesDatabase(args.target, token)
+    return SeriesStore(spark, args.target)
+
+
 def _topic(address: str, args: Arguments) -> Topic:
     return open_topic(address, args.topic, dict(args.option))
 
@@ -195,13 +204,19 @@ def _stream_options(parser: Parser) -> None:
 
 
 def _summary_options(parser: Parser) -> None:
-    parser.add_argument("--target", required=True, help="folder of the series store")
+    parser.add_argument(
+        "--target", required=True, help="folder of a series store, or a database's write URL"
+    )
+    parser.add_argument("--token-file", type=Path, help="file with the database's access token")
     parser.add_argument("--measurement", default=defaults.MEASUREMENT)
     parser.add_argument("--window", default=defaults.WINDOW, help="length (%(default)s)")
 
 
-def _delay_option(parser: Parser) -> None:
+def _watermark_options(parser: Parser) -> None:
     parser.add_argument("--delay", default=defaults.DELAY, help="allowed lateness (%(default)s)")
+    parser.add_argument(
+        "--max-lead-seconds", type=int, help="ignore trades stamped this far after their arrival"
+    )
 
 
 def _table_option(parser: Parser) -> None:
@@ -239,8 +254,8 @@ def build_parser() -> Parser:
     ingest = command(_ingest, _table_option, _stream_options)
     ingest.add_argument("--source", required=True, help="folder in which frame files land")
     _topic_options(command(_relay, _feed_options, _stream_options), "--target")
-    command(_summarize, _topic_options, _summary_options, _delay_option, _stream_options)
-    chain = command(_chain, _feed_options, _summary_options, _delay_option, _stream_options)
+    command(_summarize, _topic_options, _summary_options, _watermark_options, _stream_options)
+    chain = command(_chain, _feed_options, _summary_options, _watermark_options, _stream_options)
     _topic_options(chain, "--via")
 
     view = command(_view, _topic_options, _table_option, _stream_options)

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 MIN_DEVIATION = 1e-12
 
 
+def is_finite(column: str) -> Column:
+    """Whether a double is neither infinite nor NaN; null for null."""
+    return F.abs(column) < float("inf")
+
+
 def is_finite_positive(column: str) -> Column:
     """Whether a double is above zero and finite; null for null.
 

@@ -1,11 +1,11 @@
-"""Upkeep of the trade archive: copies, new trades, missing ids and distinct counts."""
+"""Upkeep of the trade archive: copies, new trades, repairs, missing ids and distinct counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweave.jobs import sql
 from tickweave.jobs.common import output_folder, read_records, read_trades
-from tickweave.operators import archive, distributions
-from tickweave.sources.tables import write_table
+from tickweave.operators import archive, distributions, repair
+from tickweave.sources.tables import read_table, write_table
 from tickweave.sources.trade_history import TradeHistory
 
 TRADE_DEDUP_SQL = """
@@ -33,9 +33,9 @@ candidates AS (
 SELECT symbol, agg_trade_id, {sql.TRADE_DATE} AS trade_date, event_time, price, quantity, origin
 FROM candidates
 WHERE symbol IS NOT NULL AND agg_trade_id IS NOT NULL AND event_time {sql.PLAUSIBLE}
-QUALIFY row_number() OVER (PARTITION BY symbol, agg_trade_id
-                           ORDER BY origin, receipt_id, appended_us, partition_no, record_offset) = 1
-"""
+WINDOW by_arrival AS (PARTITION BY symbol, agg_trade_id
+                      ORDER BY origin, receipt_id, appended_us, partition_no, record_offset)
+QUALIFY row_number() OVER by_arrival = 1"""
 
 
 def trade_archive_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -48,6 +48,31 @@ def trade_archive_merge(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+TRADE_REPAIR_SQL = f"""
+WITH listed AS (
+    SELECT upper(trim(symbol, ' ')) AS spelling, min(symbol) AS listed_symbol
+    FROM instruments GROUP BY ALL HAVING count(*) = 1),
+mended AS (
+    SELECT receipt_id, symbol AS sent_symbol, event_time AS sent_event_time, listed_symbol,
+           [ms for ms in [event_time, event_time::HUGEINT * 1000, event_time // 1000,
+                          event_time // 1000000]
+            if trade_time {sql.PLAUSIBLE} AND abs(ms - trade_time) <= 60000][1] AS fitting_ms
+    FROM trades LEFT JOIN listed ON spelling = upper(trim(symbol, ' ')))
+SELECT receipt_id, sent_symbol, coalesce(listed_symbol, sent_symbol) AS symbol, sent_event_time,
+       coalesce(fitting_ms::BIGINT, sent_event_time) AS event_time
+FROM mended WHERE listed_symbol <> sent_symbol OR fitting_ms <> sent_event_time"""
+
+
+def trade_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the trades whose misspelled symbol or wrong time unit can be mended, and how."""
+    instruments = read_table(spark, data_dir, "instruments")
+    return (
+        repair.repair_trades(read_trades(spark, data_dir), instruments)
+        .where(repair.was_repaired())
+        .select("receipt_id", "sent_symbol", "symbol", "sent_event_time", "event_time")
+    )
+
+
 TRADE_ID_GAPS_SQL = """
 SELECT symbol, lag(agg_trade_id) OVER by_id + 1 AS first_missing, agg_trade_id - 1 AS last_missing,
        lag(max(event_time)) OVER by_id AS from_ms, min(event_time) AS to_ms

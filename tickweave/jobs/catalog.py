@@ -1,7 +1,6 @@
 """Find the jobs by name."""
 
 import inspect
-import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -48,8 +47,3 @@ def all_jobs() -> dict[str, Job]:
         and member.__annotations__.get("return") is DataFrame
         and not name.startswith("_")
     }
-
-
-def statement_of(job: Job) -> str | None:
-    """The DuckDB SQL that states a job's result, if there is any."""
-    return getattr(sys.modules[job.__module__], f"{job.__name__.upper()}_SQL", None)

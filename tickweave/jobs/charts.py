@@ -87,7 +87,7 @@ QUALIFY n_history >= 10 AND total_quantity > 5 * baseline"""
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the windows whose volume is over five times the symbol's mean of the last ten minutes."""
+    """Flag windows whose volume is over five times the symbol's mean of the last ten minutes."""
     return indicators.volume_spikes(read_price_series(spark, data_dir))
 
 
@@ -156,7 +156,8 @@ shifted AS (
     SELECT symbol AS leader, r AS leader_r, point_us AS leader_us,
            CAST(unnest(range(-60, 61, 10)) AS INTEGER) AS lag_seconds
     FROM point_returns
-    WHERE symbol = (SELECT symbol FROM points GROUP BY symbol ORDER BY count(*) DESC, symbol LIMIT 1))
+    WHERE symbol = (SELECT symbol FROM points GROUP BY symbol
+                    ORDER BY count(*) DESC, symbol LIMIT 1))
 SELECT symbol, lag_seconds, leader, count(*) AS n_pairs,
        CASE WHEN least(stddev_pop(r), stddev_pop(leader_r)) >= 1e-12
             THEN corr(r, leader_r) END AS correlation

@@ -24,7 +24,8 @@ def ohlcv_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SESSION_VWAP_SQL = f"""
 WITH {sql.USED_TRADES}
-SELECT symbol, minute_ms, avg(price) AS average_price, sum(price * quantity) / sum(quantity) AS vwap,
+SELECT symbol, minute_ms, avg(price) AS average_price,
+       sum(price * quantity) / sum(quantity) AS vwap,
        sum(sum(price * quantity)) OVER today / sum(sum(quantity)) OVER today AS day_vwap,
        sum(sum(quantity)) OVER today AS day_quantity
 FROM used GROUP BY symbol, trade_date, minute_ms
@@ -87,6 +88,26 @@ def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.realized_volatility(read_trades(spark, data_dir))
 
 
+PRICE_IMPACT_SQL = f"""
+WITH {sql.MINUTE_RETURNS},
+flow AS (
+    SELECT symbol, trade_date, minute_ms, sum(price * quantity) AS turnover,
+           coalesce(sum(price * quantity * (1 - 2 * is_buyer_market::INTEGER)), 0) AS net_buying
+    FROM used GROUP BY ALL)
+SELECT symbol, trade_date, count(*) AS n_minutes,
+       covar_pop(r, net_buying) / nullif(var_pop(net_buying), 0) AS impact,
+       CASE WHEN least(stddev_pop(r), stddev_pop(net_buying)) >= 1e-12
+            THEN corr(r, net_buying) END AS correlation,
+       avg(abs(r) / turnover) AS illiquidity
+FROM minute_returns JOIN flow USING (symbol, minute_ms)
+GROUP BY symbol, trade_date HAVING n_minutes >= 5"""
+
+
+def price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each symbol's daily liquidity: how far net buying and turnover move its price."""
+    return bars.price_impact(read_trades(spark, data_dir))
+
+
 TOP_MOVERS_SQL = f"""
 WITH {sql.USED_TRADES},
 moves AS (

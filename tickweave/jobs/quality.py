@@ -37,6 +37,21 @@ def connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.connection_health(read_table(spark, data_dir, "feed_frames"))
 
 
+RELAY_CLOCK_SKEW_SQL = f"""
+WITH {sql.FRAMES},
+lags AS (
+    SELECT connection_id, epoch_us(received_at) // 1000 AS at_ms, at_ms - event_ms AS lag_ms
+    FROM ({sql.decoded("frames")}) WHERE event_ms IS NOT NULL)
+SELECT connection_id, at_ms // 3600000 * 3600000 AS hour_ms, count(*) AS n_frames,
+       count(*) FILTER (lag_ms < 0) AS n_early, min(lag_ms) AS least_lag_ms
+FROM lags GROUP BY ALL"""
+
+
+def relay_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per connection and hour whether the relay's clock ran behind the exchange's."""
+    return monitoring.clock_skew(read_frames(spark, data_dir))
+
+
 RELAY_RECONCILIATION_SQL = f"""
 WITH {sql.FRAMES}, {sql.RECORDS},
 sightings AS (

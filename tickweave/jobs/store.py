@@ -1,11 +1,17 @@
-"""Upkeep of the series store. Each job first takes over ``series_points``, unless it has before."""
+"""Upkeep, audit and export of the stored series.
+
+A job that changes the store first takes over ``series_points``, unless it has done so before.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickweave import defaults
 from tickweave.jobs import sql
 from tickweave.jobs.common import output_folder, read_price_series, read_records, read_trades
 from tickweave.operators import series
 from tickweave.operators.decode import with_event_timestamp
+from tickweave.operators.line_protocol import to_lines
 from tickweave.operators.series import POINT_FIELDS, POINT_IDENTITY
 from tickweave.operators.summary import summarize, summarize_records, to_points
 from tickweave.sources.series_store import SeriesStore
@@ -53,13 +59,21 @@ def series_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     return _loaded_store(spark, data_dir, output).upsert(points)
 
 
-SERIES_BACKFILL_SQL = f"""
-WITH {sql.CURRENT_POINTS},
+_ARCHIVE_WINDOWS = f"""
 dated AS (
     SELECT *, event_time // 10000 * 10000 AS window_start_ms
-    FROM trades WHERE event_time {sql.PLAUSIBLE})
+    FROM trades WHERE event_time {sql.PLAUSIBLE}),
+windows AS ({sql.summary("dated")})"""
+
+
+def _points_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return to_points(summarize(with_event_timestamp(read_trades(spark, data_dir))))
+
+
+SERIES_BACKFILL_SQL = f"""
+WITH {sql.CURRENT_POINTS}, {_ARCHIVE_WINDOWS}
 SELECT symbol, epoch_ms(window_start_ms) AS point_time, total_quantity, average_price
-FROM ({sql.summary("dated")}) AS windows
+FROM windows
 WHERE NOT EXISTS (
     FROM current_points stored
     WHERE measurement = 'trades_summary' AND stored.symbol IS NOT DISTINCT FROM windows.symbol
@@ -68,10 +82,40 @@ WHERE NOT EXISTS (
 
 def series_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill the holes that outages left in the store from the trade archive; show what was added."""
-    points = to_points(summarize(with_event_timestamp(read_trades(spark, data_dir))))
+    points = _points_from_archive(spark, data_dir)
     return _loaded_store(spark, data_dir, output).add_missing(points).drop("measurement")
 
 
+SERIES_AUDIT_SQL = f"""
+WITH {sql.CURRENT_POINTS}, {_ARCHIVE_WINDOWS},
+judged AS (
+    SELECT coalesce(stored.symbol, windows.symbol) AS symbol,
+           date_trunc('hour', coalesce(point_time, epoch_ms(window_start_ms))) AS hour_start,
+           CASE WHEN window_start_ms IS NULL THEN 'unbacked'
+                WHEN point_time IS NULL THEN 'missing'
+                WHEN (stored.total_quantity IS NOT DISTINCT FROM windows.total_quantity
+                      OR abs(stored.total_quantity / windows.total_quantity - 1) <= 1e-9)
+                 AND (stored.average_price IS NOT DISTINCT FROM windows.average_price
+                      OR abs(stored.average_price / windows.average_price - 1) <= 1e-9) THEN 'equal'
+                ELSE 'different' END AS verdict
+    FROM (FROM current_points WHERE measurement = 'trades_summary') AS stored
+    FULL JOIN windows
+      ON stored.symbol IS NOT DISTINCT FROM windows.symbol AND point_us = window_start_ms * 1000)
+SELECT symbol, hour_start, count(*) FILTER (verdict = 'equal') AS n_equal,
+       count(*) FILTER (verdict = 'different') AS n_different,
+       count(*) FILTER (verdict = 'missing') AS n_missing,
+       count(*) FILTER (verdict = 'unbacked') AS n_unbacked
+FROM judged GROUP BY ALL"""
+
+
+def series_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stored points against the trade archive, to see which hours need recomputing."""
+    stored = series.current_points(read_table(spark, data_dir, "series_points"))
+    summaries = stored.where(F.col("measurement") == defaults.MEASUREMENT)
+    audit = series.compare_points(summaries, _points_from_archive(spark, data_dir))
+    return audit.drop("measurement")
+
+
 SERIES_RETENTION_SQL = f"""
 WITH {sql.CURRENT_POINTS},
 aged AS (
@@ -126,3 +170,10 @@ FROM points ASOF JOIN runs ON point_us >= start_us GROUP BY ALL"""
 def series_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct from the stored points when the summary job was up, and how promptly it wrote."""
     return series.uptime(read_table(spark, data_dir, "series_points"))
+
+
+def series_line_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the current points as line-protocol files, to load a time-series database from."""
+    folder = f"{output_folder(spark, output)}/lines"
+    to_lines(series.current_points(read_table(spark, data_dir, "series_points"))).write.text(folder)
+    return spark.read.text(folder).toDF("line")

@@ -14,7 +14,7 @@ from tickweave.sources.tables import read_table, stream_raw
 from tickweave.sources.topic import FolderTopic
 from tickweave.sources.versioned import VersionedTable
 from tickweave.streaming.batch_log import BatchLog
-from tickweave.streaming.core import start_chain, start_summary
+from tickweave.streaming.core import SummaryOptions, start_chain, start_summary
 from tickweave.streaming.recovery import rehearse_lost_acknowledgement
 from tickweave.streaming.runner import once_per_batch
 
@@ -51,7 +51,8 @@ def topic_to_series(
     output = output_folder(spark, output)
     store = SeriesStore(spark, f"{output}/series")
     records = stream_raw(spark, data_dir, "topic_records")
-    query = start_summary(records, store, drain(spark, data_dir, output), window, delay)
+    run = drain(spark, data_dir, output)
+    query = start_summary(records, store, run, SummaryOptions(window, delay))
     BatchLog(spark, f"{output}/batches").follow(query)
     return store.log.read().select(*POINT_IDENTITY, *POINT_FIELDS)
 

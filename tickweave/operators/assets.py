@@ -79,11 +79,16 @@ def conversion_rates(
         .agg(last_price().alias("price"))
     )
     listing = instruments.select("symbol", "base_asset", "quote_asset")
-    links = lookup_join(closes, listing, ["symbol"])
-    days = closes.select("trade_date").distinct()
+    # All unlisted symbols of a day shrink to one blank link, which keeps the day in the result.
+    is_listed = F.col("base_asset").isNotNull()
+    links = (
+        lookup_join(closes, listing, ["symbol"], "left")
+        .withColumns({name: F.when(is_listed, F.col(name)) for name in ("symbol", "price")})
+        .distinct()
+    )
     if n_instruments > max_instruments_per_task:
-        return _search_by_joins(days, links, anchor)
-    per_day = links.unionByName(days, allowMissingColumns=True).groupBy("trade_date")
+        return _search_by_joins(pin(links), anchor)
+    per_day = links.groupBy("trade_date")
     return per_day.applyInPandas(lambda day: _search_one_day(day, anchor), _RATES)
 
 
@@ -107,13 +112,14 @@ def _search_one_day(day: pd.DataFrame, anchor: str) -> pd.DataFrame:
     )
 
 
-def _search_by_joins(days: DataFrame, links: DataFrame, anchor: str) -> DataFrame:
+def _search_by_joins(links: DataFrame, anchor: str) -> DataFrame:
     names = ("trade_date", "via_symbol", "near", "asset", "times", "per")
     one = F.lit(1.0)
     to_base = links.select("trade_date", "symbol", "quote_asset", "base_asset", "price", one)
     to_quote = links.select("trade_date", "symbol", "base_asset", "quote_asset", one, "price")
-    steps = pin(to_base.toDF(*names).union(to_quote.toDF(*names)))
+    steps = to_base.toDF(*names).union(to_quote.toDF(*names))
 
+    days = links.select("trade_date").distinct()
     start = {"asset": F.lit(anchor), "hops": F.lit(0), "via_symbol": F.lit(None).cast("string")}
     layers = [pin(days.withColumns({**start, "rate": one}))]
     while not layers[-1].isEmpty():

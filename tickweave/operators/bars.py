@@ -10,7 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickweave.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, bucket_no, floor_to
+from tickweave.functions.clock import (
+    DAY_MS,
+    HOUR_MS,
+    MINUTE_MS,
+    SECOND_MS,
+    bucket_no,
+    floor_to,
+    utc_date,
+)
+from tickweave.functions.numbers import correlation
 from tickweave.operators.trades import first_price, last_price, turnover, usable_trades
 from tickweave.plans.ordered import over_neighbours, with_previous
 from tickweave.plans.workspace import pin
@@ -143,21 +152,20 @@ def time_weighted_price(trades: DataFrame) -> DataFrame:
     )
 
 
-def minute_returns(trades: DataFrame) -> DataFrame:
-    """The ``log_return`` from each minute's close to the next, where both minutes have trades."""
+def minute_returns(trades: DataFrame, *aggregates: Column) -> DataFrame:
+    """The ``log_return`` from each minute's close to the next, where both minutes have trades.
+
+    ``aggregates`` are further figures to give for the later minute's trades.
+    """
+    minutes = by_minute(trades).agg(last_price().alias("close"), *aggregates)
+
+    def change(window: WindowSpec) -> dict[str, Column]:
+        return {"log_return": F.log(F.col("close") / in_previous_minute("close", window))}
+
     return (
-        over_neighbours(
-            by_minute(trades).agg(last_price().alias("close")),
-            ["symbol"],
-            F.col("minute_ms"),
-            DAY_MS,
-            lambda window: {
-                "log_return": F.log(F.col("close") / in_previous_minute("close", window))
-            },
-            before=MINUTE_MS,
-        )
+        over_neighbours(minutes, ["symbol"], F.col("minute_ms"), DAY_MS, change, before=MINUTE_MS)
         .where(F.col("log_return").isNotNull())
-        .select("symbol", "minute_ms", "log_return")
+        .drop("close")
     )
 
 
@@ -173,3 +181,26 @@ def realized_volatility(trades: DataFrame, period_ms: int = HOUR_MS) -> DataFram
             F.max(F.abs(move)).alias("max_move"),
         )
     )
+
+
+def price_impact(trades: DataFrame, min_minutes: int = 5) -> DataFrame:
+    """Per symbol and day, how far its price moves for the value that is traded.
+
+    ``impact`` is Kyle's lambda, the slope of minute returns on net aggressive buying in the quote
+    asset, and ``correlation`` says how well that line fits. ``illiquidity`` is Amihud's measure,
+    the mean absolute return per unit of turnover.
+    """
+    taker_sold = F.col("is_buyer_market")
+    bought = F.when(taker_sold, -turnover()).when(~taker_sold, turnover()).otherwise(0.0)
+    figures = F.sum(bought).alias("net_buying"), F.sum(turnover()).alias("turnover")
+    return (
+        minute_returns(trades, *figures)
+        .groupBy("symbol", utc_date("minute_ms").alias("trade_date"))
+        .agg(
+            F.count("*").alias("n_minutes"),
+            F.regr_slope("log_return", "net_buying").alias("impact"),
+            correlation("log_return", "net_buying").alias("correlation"),
+            F.avg(F.try_divide(F.abs("log_return"), "turnover")).alias("illiquidity"),
+        )
+        .where(F.col("n_minutes") >= min_minutes)
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickweave.functions.clock import HOUR_MS, SECOND_MS, bucket_no
+from tickweave.functions.clock import HOUR_MS, SECOND_MS, bucket_no, floor_to
 from tickweave.operators.decode import decode_trades
 from tickweave.operators.relay import relayed_frames, subscribed_streams, with_routing
 from tickweave.plans.ordered import with_running_max
@@ -59,6 +59,26 @@ def connection_health(frames: DataFrame, block_ms: int = HOUR_MS) -> DataFrame:
     )
 
 
+def clock_skew(frames: DataFrame) -> DataFrame:
+    """Per connection and hour: the frames received before their own event time, and the least lag.
+
+    No frame arrives before it is sent, so a negative ``least_lag_ms`` means that the relay's
+    clock is behind by at least as much, and that latencies measured with it are too low.
+    """
+    received_ms = F.unix_millis("received_at")
+    lag = received_ms - F.col("event_time")
+    return (
+        decode_trades(frames, ["event_time"], keep=["connection_id", "received_at"])
+        .where(F.col("event_timestamp").isNotNull())
+        .groupBy("connection_id", floor_to(received_ms, HOUR_MS).alias("hour_ms"))
+        .agg(
+            F.count("*").alias("n_frames"),
+            F.count_if(lag < 0).alias("n_early"),
+            F.min(lag).alias("least_lag_ms"),
+        )
+    )
+
+
 def reconcile(frames: DataFrame, subscriptions: DataFrame, records: DataFrame) -> DataFrame:
     """Trades that are in the topic more or less often than the relay should have sent them.
 

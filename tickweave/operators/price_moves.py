@@ -23,6 +23,7 @@ from tickweave.operators.trades import TRADE_ORDER, usable_receipts
 from tickweave.plans.ordered import sort_into_ranges
 from tickweave.plans.workspace import pin
 
+_DETAILS = ("receipt_id", "event_time", "price")
 _CANDIDATES = (
     "symbol string, block bigint, receipt_id bigint, event_time bigint, price double, "
     "slot bigint, next_slot bigint, is_gate boolean, n_events bigint, exit_price double"
@@ -40,9 +41,8 @@ def price_move_events(
     """Per symbol: its first trade, then each first at ``up`` or ``down`` times the last event."""
     if not 0 < down < 1 < up:
         raise ValueError("down and up must satisfy 0 < down < 1 < up")
-    ordered = sort_into_ranges(usable_receipts(trades, "price"), ["symbol"], TRADE_ORDER).select(
-        "symbol", bucket_no("_row", block_trades).alias("block"), "receipt_id", "event_time", "price"
-    )
+    ranged = sort_into_ranges(usable_receipts(trades, "price"), ["symbol"], TRADE_ORDER)
+    ordered = ranged.select("symbol", bucket_no("_row", block_trades).alias("block"), *_DETAILS)
     candidates = pin(ordered.mapInPandas(partial(_find_chains, up=up, down=down), _CANDIDATES))
     entries = (
         candidates.where("is_gate")
@@ -82,7 +82,8 @@ def _next_event(prices: np.ndarray, up: float, down: float) -> np.ndarray:
     following = np.arange(1, len(prices) + 1)
     for length, highs, lows in reversed(stretches):
         start = np.minimum(following, len(highs) - 1)
-        following += length * ((start == following) & (highs[start] < ceiling) & (lows[start] > floor))
+        stays_in_band = (start == following) & (highs[start] < ceiling) & (lows[start] > floor)
+        following += length * stays_in_band
     return following
 
 
@@ -130,7 +131,8 @@ def _hop_gates(batches: Iterator[pd.DataFrame], up: float, down: float) -> Itera
                 direction = "up" if gate.price > anchor else "down"
             entries.append((symbol, gate.block, gate.slot, event_no, direction))
             entered_block, anchor, event_no = gate.block, gate.exit_price, event_no + gate.n_events
-        yield pd.DataFrame(entries, columns=["symbol", "block", "gate_slot", "event_no", "direction"])
+        columns = ["symbol", "block", "gate_slot", "event_no", "direction"]
+        yield pd.DataFrame(entries, columns=columns)
 
 
 def _list_chain(candidates: pd.DataFrame, entered: pd.DataFrame) -> pd.DataFrame:
@@ -141,7 +143,7 @@ def _list_chain(candidates: pd.DataFrame, entered: pd.DataFrame) -> pd.DataFrame
     slots = [entry["gate_slot"]]
     while following[slots[-1]] in following:
         slots.append(following[slots[-1]])
-    events = candidates.set_index("slot").loc[slots, ["symbol", "receipt_id", "event_time", "price"]]
+    events = candidates.set_index("slot").loc[slots, ["symbol", *_DETAILS]]
     moves = np.where(np.diff(events["price"]) > 0, "up", "down").tolist()
     return events.assign(
         event_no=entry["event_no"] + np.arange(len(slots)), direction=[entry["direction"], *moves]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave import defaults
@@ -19,6 +19,8 @@ CHART_STEPS = (60, 3_600, 86_400)
 # The stretch of one series that a task handles at a time: 2,160 ten-second points.
 BLOCK_US = 6 * HOUR_US
 
+_VERDICTS = ("equal", "different", "missing", "unbacked")
+
 
 def current_points(write_log: DataFrame) -> DataFrame:
     """One row per point of a log of writes, with the values of its greatest ``write_id``."""
@@ -51,6 +53,38 @@ def points_not_in(points: DataFrame, stored: DataFrame) -> DataFrame:
     return points.join(taken, same, "anti")
 
 
+def compare_points(stored: DataFrame, recomputed: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Per series and hour, how many stored points agree with those recomputed from trades.
+
+    A point is missing if only the trades give it, and unbacked if only the store has it.
+    ``tolerance`` is the relative difference that is put down to floating-point noise.
+    """
+    is_stored = F.col("is_stored")
+
+    def agrees(name: str) -> Column:
+        ours, theirs = (F.max(F.when(side, F.col(name))) for side in (is_stored, ~is_stored))
+        return ours.eqNullSafe(theirs) | (F.abs(F.try_divide(ours, theirs) - 1) <= tolerance)
+
+    verdict = (
+        F.when(F.bool_and(is_stored), "unbacked")
+        .when(~F.bool_or(is_stored), "missing")
+        .when(agrees("total_quantity") & agrees("average_price"), "equal")
+        .otherwise("different")
+    )
+    ours, theirs = (
+        points.select(*POINT_IDENTITY, *POINT_FIELDS, F.lit(flag).alias("is_stored"))
+        for points, flag in ((stored, True), (recomputed, False))
+    )
+    hour = floor_timestamp("point_time", HOUR_US).alias("hour_start")
+    return (
+        ours.unionByName(theirs)
+        .groupBy(*POINT_IDENTITY)
+        .agg(verdict.alias("verdict"))
+        .groupBy("measurement", "symbol", hour)
+        .agg(*[F.count_if(F.col("verdict") == name).alias(f"n_{name}") for name in _VERDICTS])
+    )
+
+
 def hourly_points(stored: DataFrame) -> DataFrame:
     """Stored points of any tier rolled up to hours. ``n_prices`` keeps the mean unweighted."""
     price_sum = F.sum(F.col("average_price") * F.col("n_prices"))

@@ -1,6 +1,7 @@
 """Volume and mean price per symbol and event-time window, for tables and streams alike."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,19 +35,35 @@ def summarize(
     return trades.groupBy("symbol", windows).agg(*summary_fields())
 
 
+def drop_future_trades(trades: DataFrame, max_lead_seconds: int) -> DataFrame:
+    """Drop the trades stamped more than ``max_lead_seconds`` after their ``appended_at``.
+
+    Where the topic has no such time, they are held to the present instead.
+    """
+    arrival = F.coalesce("appended_at", F.current_timestamp())
+    return trades.where(F.col("event_timestamp") <= arrival + timedelta(seconds=max_lead_seconds))
+
+
 def summarize_records(
     records: DataFrame,
     window: str = defaults.WINDOW,
     delay: str = defaults.DELAY,
     slide: str | None = None,
+    max_lead_seconds: int | None = None,
 ) -> DataFrame:
     """Decode topic records and summarise them.
 
     On a stream, one watermark for all symbols trails the greatest event time by ``delay``, and a
     window is final once it ends at or before the watermark. On a table ``delay`` has no effect.
+    A single event time far in the future thus makes every later trade late, unless
+    ``max_lead_seconds`` keeps such trades out.
     """
-    trades = decode_trades(records, SUMMARY_INPUT).withWatermark("event_timestamp", delay)
-    return summarize(trades, window, slide)
+    if max_lead_seconds is None:
+        trades = decode_trades(records, SUMMARY_INPUT)
+    else:
+        trades = decode_trades(records, SUMMARY_INPUT, keep=["appended_at"])
+        trades = drop_future_trades(trades, max_lead_seconds)
+    return summarize(trades.withWatermark("event_timestamp", delay), window, slide)
 
 
 def by_window_start(summary: DataFrame, fields: Sequence[str] = POINT_FIELDS) -> DataFrame:

@@ -55,7 +55,7 @@ def with_previous(
     it is costly and does not end in a shuffle that Spark can reuse.
     """
     block = ["_block", *keys]
-    blocked = rows.withColumns({"_block": bucket_no(position, block_size), **values})
+    blocked = rows.withColumns({"_block": _block_key(position, block_size), **values})
     preceding = F.lag(F.struct(*values))
     carried = (
         blocked.groupBy(block)
@@ -83,7 +83,7 @@ def with_running_max(
     ``position`` and ``rows`` are as in ``with_previous``.
     """
     block = ["_block", *keys]
-    blocked = rows.withColumns({"_block": bucket_no(position, block_size), **values})
+    blocked = rows.withColumns({"_block": _block_key(position, block_size), **values})
     earlier_blocks = _blocks_of(keys).rowsBetween(Window.unboundedPreceding, -1)
     before_block = F.struct(*[F.max(name).over(earlier_blocks).alias(name) for name in values])
     carried = (
@@ -103,6 +103,15 @@ def with_running_max(
     return blocked.join(carried, block).select(*rows.columns, *greatest)
 
 
+def _block_key(position: Column, block_size: int) -> Column:
+    """A block number that Spark knows is never null.
+
+    For a nullable join key it would push a filter down to one of the two reads of the rows only,
+    and they could no longer share a shuffle.
+    """
+    return F.coalesce(bucket_no(position, block_size), F.lit(0))
+
+
 def _blocks_of(keys: Sequence[str]) -> WindowSpec:
     """A window over a key's summary rows, of which there is one per block."""
     return Window.partitionBy(*keys).orderBy("_block")

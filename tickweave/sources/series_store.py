@@ -50,8 +50,13 @@ class SeriesStore:
             self.write(series.current_points(write_log))
 
     def points(self, as_of: int | None = None) -> DataFrame:
-        """The current points. Filters on ``point_date`` and on the identity reach the files."""
-        return _resolve(self.log.read(as_of))
+        """The current points. Filters on ``point_date`` and on the identity reach the files.
+
+        Only the days with several writes since their last compaction are shuffled.
+        """
+        settled, scattered = self.log.read_split(as_of)
+        versions = dict.fromkeys(("first_version", "last_version"), F.col("version"))
+        return _resolve(scattered).unionByName(settled.withColumns(versions).drop("version"))
 
     def read_range(
         self, measurement: str, symbols: Sequence[str], start: datetime, stop: datetime

@@ -70,9 +70,7 @@ class VersionedTable:
     def compact(self, resolve: Callable[[DataFrame], DataFrame], min_writes: int = 2) -> None:
         """Rewrite, through ``resolve``, each partition that lies in ``min_writes`` or more."""
         version = self.version()
-        live = self._live_folders(version)
-        n_writes = Counter(folder.partition for folder in live)
-        scattered = [folder for folder in live if n_writes[folder.partition] >= min_writes]
+        _, scattered = _by_scatter(self._live_folders(version), min_writes)
         if scattered:
             self.rewrite(resolve(self._read(scattered)), version)
 
@@ -80,6 +78,11 @@ class VersionedTable:
         """The rows that no rewrite has superseded, each with the ``version`` that wrote it."""
         return self._read(self._live_folders(as_of))
 
+    def read_split(self, as_of: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows of the partitions that lie in a single write, and those of all others."""
+        settled, scattered = _by_scatter(self._live_folders(as_of), min_writes=2)
+        return self._read(settled), self._read(scattered)
+
     def version(self) -> int:
         """The number of the latest write; 0 for a new table."""
         latest = files.last_matching(self.spark, f"{self.path}/write=*")
@@ -124,7 +127,8 @@ class VersionedTable:
             rows = reader.parquet(*[folder.path for folder in folders])
         else:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            rows = self.spark.range(0).select(nulls).limit(0)
+            # Spark knows that this is empty, and drops the joins and shuffles that depend on it.
+            rows = self.spark.range(1).select(nulls).limit(0)
         version = F.substring("write", 1, _VERSION_DIGITS).cast("long").alias("version")
         return rows.select(*schema.names[:-1], version)
 
@@ -144,6 +148,15 @@ def _not_superseded(oldest_first: Sequence[_Folder]) -> list[_Folder]:
     return [f for f in oldest_first if f.version >= rewritten_at.get(f.partition, 0)]
 
 
+def _by_scatter(live: Sequence[_Folder], min_writes: int) -> tuple[list[_Folder], list[_Folder]]:
+    """The folders of the partitions that lie in fewer than ``min_writes`` writes, and the rest."""
+    n_writes = Counter(folder.partition for folder in live)
+    return (
+        [folder for folder in live if n_writes[folder.partition] < min_writes],
+        [folder for folder in live if n_writes[folder.partition] >= min_writes],
+    )
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one current row per key, for a stream to write its changed rows to.
@@ -159,9 +172,13 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, label: str) -> bool:
         """Insert or replace rows, unless this label was used before. Says whether it wrote."""
-        self.log.compact(self._latest, self.max_writes)
+        self.compact(self.max_writes)
         return self.log.append(rows, label)
 
+    def compact(self, min_writes: int = 2) -> None:
+        """Keep only the current rows of each partition that lies in ``min_writes`` or more."""
+        self.log.compact(self._latest, min_writes)
+
     def read(self) -> DataFrame:
         """The current rows. Filters and semi-joins on the keys are applied before the shuffle."""
         return self._latest(self.log.read())

@@ -1,5 +1,8 @@
 """The path from the exchange to the dashboard: feed files, relay, summary, stored series."""
 
+from dataclasses import dataclass
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -7,12 +10,28 @@ from tickweave import defaults
 from tickweave.operators.relay import encode_records, relayed_frames
 from tickweave.operators.summary import summarize_records, to_points
 from tickweave.sources.feed import read_frame_files
-from tickweave.sources.series_store import SeriesStore
 from tickweave.sources.topic import Topic
 from tickweave.streaming.batch_log import counted
 from tickweave.streaming.runner import Run, once_per_batch, start_appending, start_batches
 
 
+class PointSink(Protocol):
+    """Where final points go: a ``SeriesStore``, a ``SeriesDatabase`` or a writer of your own."""
+
+    def write(self, points: DataFrame, label: str | None = None) -> bool:
+        """Upsert points, and say whether that was done or skipped as a repeat of ``label``."""
+
+
+@dataclass(frozen=True)
+class SummaryOptions:
+    """What the summary stream computes; ``summarize_records`` explains the durations."""
+
+    window: str = defaults.WINDOW
+    delay: str = defaults.DELAY
+    measurement: str = defaults.MEASUREMENT
+    max_lead_seconds: int | None = None
+
+
 def start_file_ingest(spark: SparkSession, folder: str, table: str, run: Run) -> StreamingQuery:
     """Append every line of the files that land in ``folder`` to a raw table, exactly once."""
     return start_appending(read_frame_files(spark, folder), table, run)
@@ -27,33 +46,32 @@ def start_relay(
 
 
 def start_summary(
-    records: DataFrame,
-    store: SeriesStore,
-    run: Run,
-    window: str = defaults.WINDOW,
-    delay: str = defaults.DELAY,
-    measurement: str = defaults.MEASUREMENT,
+    records: DataFrame, sink: PointSink, run: Run, options: SummaryOptions = SummaryOptions()
 ) -> StreamingQuery:
-    """Store one point per symbol and window, once, when the watermark has passed the window.
+    """Write one point per symbol and window, once, when the watermark has passed the window.
 
     Out-of-order trades join windows that are still open; those for closed ones are dropped.
-    Since all symbols share the watermark, one event time far in the future makes every later
-    trade late. The rows read and written are reported for a ``BatchLog``.
+    The rows read and written are reported for a ``BatchLog``.
     """
-    summary = summarize_records(counted(records.select("value"), "n_records"), window, delay)
-    points = counted(to_points(summary, measurement), "n_points")
-    return start_batches(points, once_per_batch(store.write), run)
+    # Spark prunes no columns below an observed step, so only those that are needed go in.
+    needed = ["value"] if options.max_lead_seconds is None else ["value", "appended_at"]
+    summary = summarize_records(
+        counted(records.select(needed), "n_records"),
+        options.window,
+        options.delay,
+        max_lead_seconds=options.max_lead_seconds,
+    )
+    points = counted(to_points(summary, options.measurement), "n_points")
+    return start_batches(points, once_per_batch(sink.write), run)
 
 
 def start_chain(
     frames: DataFrame,
     subscriptions: DataFrame,
     topic: Topic,
-    store: SeriesStore,
+    sink: PointSink,
     run: Run,
-    window: str = defaults.WINDOW,
-    delay: str = defaults.DELAY,
-    measurement: str = defaults.MEASUREMENT,
+    options: SummaryOptions = SummaryOptions(),
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the relay and the summary that consumes its topic, each with its own checkpoint.
 
@@ -64,7 +82,7 @@ def start_chain(
         if run.trigger is None:
             relay.awaitTermination()
         records = topic.stream(frames.sparkSession)
-        summary = start_summary(records, store, run.stage("summary"), window, delay, measurement)
+        summary = start_summary(records, sink, run.stage("summary"), options)
     except BaseException:
         relay.stop()
         raise

@@ -56,7 +56,8 @@ class DeliveryReplay:
             self._records.limit(0).write.parquet(f"{self._folder}/staged/part={_CLOSING}")
             batches.append(_CLOSING)
         only_with_input = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        query = start(self.stream(), replace(run, trigger="0 seconds").with_settings(only_with_input))
+        at_once = replace(run, trigger="0 seconds").with_settings(only_with_input)
+        query = start(self.stream(), at_once)
         try:
             for batch_no, delivery in enumerate(batches):
                 self.release([delivery])

@@ -48,7 +48,8 @@ class Run:
         timing = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**timing)
         settings = dict(self.settings)
-        if files.is_posix(spark, self.checkpoint) and not spark.conf.get(_FILE_MANAGER_SETTING, None):
+        chosen_manager = spark.conf.get(_FILE_MANAGER_SETTING, None)
+        if not chosen_manager and files.is_posix(spark, self.checkpoint):
             # On a plain disk the default manager starts several processes for each file it renames.
             settings.setdefault(_FILE_MANAGER_SETTING, _PLAIN_FILE_MANAGER)
         # A stream copies the session's settings as it starts, so they can be put back right after.
