@@ -1,6 +1,7 @@
 """The further streams across many micro-batches and restarts."""
 
 import random
+from itertools import chain
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,7 +24,7 @@ from tickweave.streaming import windows
 from tickweave.streaming.alerts import PriceJumps, Silences
 from tickweave.streaming.latency import relay_latency
 from tickweave.streaming.live_tables import LatestTrades, LiveCandles
-from tickweave.streaming.runner import Run, drain_into_table, start_appending
+from tickweave.streaming.runner import Run, backlog_run, drain_into_table, start_appending
 
 
 @pytest.fixture
@@ -137,6 +138,21 @@ def test_a_very_late_trade_revises_its_candle_but_not_the_latest_price(
     assert_rows(latest.read(), [("AAA", T0 + next_week, None, 30.0, 1.0, 3)])
 
 
+@pytest.mark.parametrize("backlog_bytes, is_on_disk", [(1 << 20, False), (1 << 40, True)])
+def test_only_a_large_backlog_keeps_its_state_on_disk(
+    spark, tmp_path, timely_topic, arrive, backlog_bytes, is_on_disk
+):
+    deliveries, data_dir = timely_topic
+    summary = windows.deduplicated_summary(arrive(*chain(*deliveries)))
+    run = backlog_run(spark, f"{tmp_path}/checkpoint", backlog_bytes)
+    query = start_appending(summary, f"{tmp_path}/view", run)
+    query.awaitTermination()
+    metrics = query.lastProgress.stateOperators[0].customMetrics
+    assert any(name.startswith("rocksdb") for name in metrics) == is_on_disk
+    stored = spark.read.parquet(f"{tmp_path}/view")
+    assert_matches_sql(stored, data_dir, live.STREAM_DEDUP_SUMMARY_SQL)
+
+
 def _rows_in_state(query) -> int:
     query.awaitTermination()
     return sum(state.numRowsTotal for state in query.lastProgress.stateOperators)

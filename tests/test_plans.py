@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, plan_of
 from tickweave.functions.clock import bucket_no, floor_to, utc_date
-from tickweave.operators import bars, relay, reports, series, summary
+from tickweave.operators import bars, distributions, indicators, relay, reports, series, summary
+from tickweave.operators.sequences import markouts
 from tickweave.plans.sizing import BROADCAST_LIMIT_SETTING, lookup_join, spread
 from tickweave.plans.workspace import new_folder
+from tickweave.session import widen_shuffles
 from tickweave.sources.tables import read_table
 
 
@@ -40,6 +42,46 @@ def test_filters_and_columns_reach_the_scans(read):
     assert "EqualTo(measurement,trades_summary)" in scan and "written_at" not in scan
 
 
+@pytest.mark.parametrize(
+    "source, operator",
+    [
+        ("series_points", lambda rows: series.fill_gaps(series.price_series(rows))),
+        ("series_points", lambda rows: indicators.max_drawdown(series.price_series(rows))),
+        ("trades", distributions.frequent_sizes),
+    ],
+    ids=["gap fill", "drawdown", "frequent sizes"],
+)
+def test_an_input_that_is_needed_twice_is_scanned_once(read, source, operator):
+    result = operator(read(source))
+    result.collect()
+    final_plan = plan_of(result).split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
+
+
+@pytest.mark.parametrize("size, width", [(1 << 20, None), (1 << 40, "16384"), (1 << 47, "100000")])
+def test_shuffles_start_wider_for_a_larger_input(spark, size, width):
+    session = spark.newSession()
+    widen_shuffles(session, size)
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    assert session.conf.get(setting, None) == width
+
+
+def test_a_crowded_millisecond_is_split_among_tasks_for_its_markouts(spark, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    burst = spark.range(20_000).select(
+        F.col("id").alias("receipt_id"),
+        F.lit("HOT").alias("symbol"),
+        F.least("id", F.lit(100)).alias("event_time"),
+        *[F.lit(1).alias(name) for name in ("agg_trade_id", "price", "quantity")],
+        F.lit(True).alias("is_buyer_market"),
+    )
+    result = markouts(burst)
+    assert len(result.collect()) == 20_000
+    assert "SortMergeJoin(skew=true)" in plan_of(result)
+
+
 def test_rankings_are_cut_down_before_the_shuffle(read):
     lines = plan_of(reports.largest_trades(read("trades"))).splitlines()
     assert any("WindowGroupLimit" in line and "Partial" in line for line in lines)

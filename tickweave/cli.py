@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tickweave import defaults, schemas
 from tickweave.jobs.catalog import all_jobs
+from tickweave.operators.relay import refused_frames
 from tickweave.operators.summary import summarize_records, to_points
-from tickweave.session import build_session
+from tickweave.session import build_session, widen_shuffles
 from tickweave.sources.feed import read_frame_files
 from tickweave.sources.series_database import SeriesDatabase
 from tickweave.sources.series_store import SeriesStore
+from tickweave.sources.tables import largest_table_bytes
 from tickweave.sources.topic import Topic, open_topic
 from tickweave.streaming import core, windows
 from tickweave.streaming.alerts import PriceJumps, Silences
@@ -46,19 +48,26 @@ _WINDOWED_VIEWS = {
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Append the lines of landed frame files to a raw table."""
-    core.start_file_ingest(spark, args.source, args.target, _run(args)).awaitTermination()
+    core.start_file_ingest(spark, args.source, args.target, _run(spark, args)).awaitTermination()
 
 
 def _relay(spark: SparkSession, args: Arguments) -> None:
     """Publish the subscribed trade frames of the feed to a topic."""
     frames, topic = _frames(spark, args.source, args.format), _topic(args.target, args)
-    core.start_relay(frames, _subscriptions(spark, args), topic, _run(args)).awaitTermination()
+    query = core.start_relay(frames, _subscriptions(spark, args), topic, _run(spark, args))
+    query.awaitTermination()
+
+
+def _quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Append the frames that the relay refuses to a table, each with the reason."""
+    refused = refused_frames(_frames(spark, args.source, args.format), _subscriptions(spark, args))
+    start_appending(refused, args.target, _run(spark, args)).awaitTermination()
 
 
 def _summarize(spark: SparkSession, args: Arguments) -> None:
     """Stream a topic into final volume and mean-price points in a series store or database."""
     records = _topic(args.source, args).stream(spark)
-    query = core.start_summary(records, _sink(spark, args), _run(args), _summary(args))
+    query = core.start_summary(records, _sink(spark, args), _run(spark, args), _summary(args))
     BatchLog(spark, f"{args.checkpoint}/batches").follow(query)
 
 
@@ -69,7 +78,7 @@ def _chain(spark: SparkSession, args: Arguments) -> None:
         _subscriptions(spark, args),
         _topic(args.via, args),
         _sink(spark, args),
-        _run(args),
+        _run(spark, args),
         _summary(args),
     )
     BatchLog(spark, f"{args.checkpoint}/batches").follow(summary, relay)
@@ -79,10 +88,10 @@ def _view(spark: SparkSession, args: Arguments) -> None:
     """Keep another live view of a topic: candles, alerts, rollups or bursts."""
     records = _topic(args.source, args).stream(spark)
     if args.name in _LIVE_TABLES:
-        query = _LIVE_TABLES[args.name](spark, args.target).start(records, _run(args))
+        query = _LIVE_TABLES[args.name](spark, args.target).start(records, _run(spark, args))
     else:
         view, time_ms = _WINDOWED_VIEWS[args.name]
-        run = _run(args).with_settings(windows.BURST_SETTINGS)
+        run = _run(spark, args).with_settings(windows.BURST_SETTINGS)
         query = start_appending(view(records), args.target, run, time_ms)
     query.awaitTermination()
 
@@ -91,14 +100,14 @@ def _turnover(spark: SparkSession, args: Arguments) -> None:
     """Stream the market's turnover per quote asset and minute."""
     records = _topic(args.source, args).stream(spark)
     minutes = windows.quote_turnover(records, spark.read.parquet(args.instruments))
-    start_appending(minutes, args.target, _run(args), "minute_ms").awaitTermination()
+    start_appending(minutes, args.target, _run(spark, args), "minute_ms").awaitTermination()
 
 
 def _latency(spark: SparkSession, args: Arguments) -> None:
     """Stream how long each frame took from the feed to the topic."""
     records = _topic(args.source, args).stream(spark)
     matches = relay_latency(_frames(spark, args.frames, "parquet"), records)
-    start_appending(matches, args.target, _run(args)).awaitTermination()
+    start_appending(matches, args.target, _run(spark, args)).awaitTermination()
 
 
 def _reprocess(spark: SparkSession, args: Arguments) -> None:
@@ -129,11 +138,12 @@ def _job(spark: SparkSession, args: Arguments) -> None:
     job = all_jobs()[args.name]
     if args.output and "output" not in inspect.signature(job).parameters:
         raise SystemExit(f"{args.name} stores nothing; use --result to keep its rows")
+    widen_shuffles(spark, largest_table_bytes(spark, args.data))
     _deliver(job(spark, args.data, **({"output": args.output} if args.output else {})), args)
 
 
-def _run(args: Arguments) -> Run:
-    return Run(args.checkpoint, None if args.drain else args.trigger)
+def _run(spark: SparkSession, args: Arguments) -> Run:
+    return Run(args.checkpoint, None if args.drain else args.trigger).with_state_on_disk(spark)
 
 
 def _summary(args: Arguments) -> core.SummaryOptions:
@@ -254,6 +264,7 @@ def build_parser() -> Parser:
     ingest = command(_ingest, _table_option, _stream_options)
     ingest.add_argument("--source", required=True, help="folder in which frame files land")
     _topic_options(command(_relay, _feed_options, _stream_options), "--target")
+    command(_quarantine, _feed_options, _table_option, _stream_options)
     command(_summarize, _topic_options, _summary_options, _watermark_options, _stream_options)
     chain = command(_chain, _feed_options, _summary_options, _watermark_options, _stream_options)
     _topic_options(chain, "--via")

@@ -55,12 +55,3 @@ def json_type(variant: Column) -> Column:
         .when(kind.startswith("OBJECT"), "object")
         .otherwise("number")
     )
-
-
-def flatten_once(struct: Column) -> Column:
-    """A struct's fields as columns, with the struct evaluated exactly once per row.
-
-    After ``select("struct.*")`` Catalyst copies the struct's expression into every filter that
-    it pushes down, which repeats a JSON parse. A generator is a barrier to that.
-    """
-    return F.inline(F.array(struct))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions import wire
 from tickweave.functions.clock import to_timestamp
+from tickweave.functions.structs import flatten_once
 from tickweave.schemas import TRADE_COLUMNS, WIRE_FIELDS
 
 
@@ -26,7 +27,7 @@ def parse_frames(
     )
     unwrapped = F.from_json(wire.trade_document("_irregular"), sent, wire.STRICT_JSON)
     trade = F.when(F.col("_irregular").isNull(), F.col("data")).otherwise(unwrapped)
-    return records.select(*keep, wire.flatten_once(envelope)).select(*keep, trade.alias("trade"))
+    return records.select(*keep, flatten_once(envelope)).select(*keep, trade.alias("trade"))
 
 
 def rename_fields(parsed: DataFrame, columns: Sequence[str] = TRADE_COLUMNS) -> DataFrame:
@@ -44,7 +45,7 @@ def parse_trades(
 ) -> DataFrame:
     """Parse the frame in ``value`` into flat ``columns``, with price and quantity still as text."""
     renamed = rename_fields(parse_frames(records, columns, keep), columns)
-    return renamed.select(*keep, wire.flatten_once(F.col("trade")))
+    return renamed.select(*keep, flatten_once(F.col("trade")))
 
 
 def cast_numbers(trades: DataFrame) -> DataFrame:

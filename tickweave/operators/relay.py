@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickweave import defaults
 from tickweave.functions import wire
+from tickweave.functions.structs import flatten_once
 from tickweave.plans.sizing import lookup_join
 
 
@@ -23,7 +24,7 @@ def with_routing(frames: DataFrame) -> DataFrame:
     text = wire.closed_object(F.col("value"))
     has_data = F.col("data").isNotNull()
     is_object = has_data | wire.json_members(text).isNotNull()
-    return frames.select("*", wire.flatten_once(wire.frame_header(text))).select(
+    return frames.select("*", flatten_once(wire.frame_header(text))).select(
         *frames.columns,
         F.when(is_object, wire.json_string(F.col("stream"))).alias("stream_name"),
         wire.json_string(F.col("data.s")).alias("key"),

@@ -1,5 +1,7 @@
 """Analytics that follow each symbol trade by trade."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from tickweave.plans.sizing import lookup_join
 # The stretch of one symbol's trades that a task handles at a time.
 BLOCK_TRADES = 4_000
 
+# What all fills of one taker order have in common.
+_ORDER_TERMS = ("trade_time", "is_buyer_market")
+
 
 def tick_bars(trades: DataFrame, trades_per_bar: int = 100) -> DataFrame:
     """Cut each symbol's whole history into bars with the same number of trades."""
@@ -36,25 +41,21 @@ def bad_ticks(
     trades: DataFrame, reach: int = 10, tolerance: float = 0.01, block_trades: int = BLOCK_TRADES
 ) -> DataFrame:
     """Trades further than ``tolerance`` from the median of the ``reach`` trades on each side."""
-    offsets = {f"nearby_{number}": number - reach for number in range(2 * reach + 1)}
 
     def neighbourhood(window: WindowSpec) -> dict[str, Column]:
         # Spark rebuilds a sliding aggregate for every row, which single offsets avoid.
-        return {name: F.lead("price", offset).over(window) for name, offset in offsets.items()}
+        prices = [F.lead("price", offset).over(window) for offset in range(-reach, reach + 1)]
+        return {"nearby": F.sort_array(F.array_compact(F.array(*prices)))}
 
     numbered = with_position(usable_receipts(trades, "price"), ["symbol"], TRADE_ORDER)
     rows = over_neighbours(
         numbered, ["symbol"], F.col("position"), block_trades, neighbourhood, reach, reach
     )
-    # Most neighbourhoods are too narrow to hold a spike, and need not be sorted.
-    low, high = F.least("price", *offsets), F.greatest("price", *offsets)
-    ranked = F.sort_array(F.array(*offsets), asc=False)
-    count = sum(F.col(name).isNotNull().cast("int") for name in offsets)
-    middle = ranked[F.shiftright(count - 1, 1)] / 2 + ranked[F.shiftright(count, 1)] / 2
-    median = F.when(high - low > tolerance * low, middle).alias("median_price")
-    return rows.select("receipt_id", "symbol", "event_time", "price", median).where(
-        F.abs(F.col("price") - F.col("median_price")) > tolerance * F.col("median_price")
-    )
+    ranked, count = F.col("nearby"), F.size("nearby")
+    median = ranked[F.shiftright(count - 1, 1)] / 2 + ranked[F.shiftright(count, 1)] / 2
+    return rows.select(
+        "receipt_id", "symbol", "event_time", "price", median.alias("median_price")
+    ).where(F.abs(F.col("price") - F.col("median_price")) > tolerance * F.col("median_price"))
 
 
 def markouts(
@@ -63,7 +64,8 @@ def markouts(
     """Each trade with ``price_<n>s``, the price that stood ``n`` seconds later.
 
     A horizon past the symbol's last trade gives null. The look-ahead runs over one price per
-    millisecond, so a burst of trades cannot swell a block.
+    millisecond, so a burst of trades cannot swell a block. The trades meet their millisecond in
+    a plain merge join, in which adaptive execution splits one that is crowded.
     """
     time = F.col("event_time")
     prices = standing_prices(trades)
@@ -92,60 +94,65 @@ def markouts(
     )
 
 
-def sweep_orders(trades: DataFrame, block_ids: int = 1 << 16) -> DataFrame:
+def sweep_orders(trades: DataFrame, block_ids: int = BLOCK_TRADES) -> DataFrame:
     """Taker orders that filled as two or more trades with consecutive ids, one time and one side.
 
     Runs are found inside blocks of ids. Only those that touch the edge of a block can continue in
     the next, so only they have to meet in a second step.
     """
-    order = ["trade_time", "symbol", "is_buyer_market"]
-    complete = usable_trades(trades).where(
-        F.col("agg_trade_id").isNotNull()
-        & F.col("trade_time").isNotNull()
-        & F.col("is_buyer_market").isNotNull()
-    )
-    singles = first_copies(complete, "trade_time", "is_buyer_market", "price", "quantity").select(
-        *order,
+    complete = usable_trades(trades).dropna(subset=["agg_trade_id", *_ORDER_TERMS])
+    fills = first_copies(complete, *_ORDER_TERMS, "price", "quantity").select(
+        bucket_no("agg_trade_id", block_ids).alias("block"),
+        "symbol",
+        *_ORDER_TERMS,
         F.col("agg_trade_id").alias("first_id"),
         F.col("agg_trade_id").alias("last_id"),
         F.col("price").alias("first_price"),
         F.col("price").alias("last_price"),
         F.col("quantity").alias("total_quantity"),
     )
-
-    def join_adjacent(runs: DataFrame, meeting_place: Column) -> DataFrame:
-        by_id = Window.partitionBy(*order, "place").orderBy("first_id")
-        continues = (F.lag("last_id").over(by_id) + 1).eqNullSafe(F.col("first_id"))
-        return (
-            runs.withColumn("place", meeting_place)
-            .withColumn("opening_id", F.when(~continues, F.col("first_id")))
-            .withColumn("run", F.max("opening_id").over(by_id))
-            .groupBy(*order, "place", "run")
-            .agg(
-                F.min("first_id").alias("first_id"),
-                F.max("last_id").alias("last_id"),
-                F.min_by("first_price", "first_id").alias("first_price"),
-                F.max_by("last_price", "last_id").alias("last_price"),
-                F.sum("total_quantity").alias("total_quantity"),
-            )
-        )
-
     n_trades = F.col("last_id") - F.col("first_id") + 1
     at_edge = (F.pmod("first_id", F.lit(block_ids)) == 0) | (
         F.pmod("last_id", F.lit(block_ids)) == block_ids - 1
     )
-    runs = join_adjacent(singles, bucket_no("first_id", block_ids)).where(at_edge | (n_trades > 1))
+    runs = _join_adjacent(fills, ["block", "symbol"], keep_alone=at_edge)
+    runs = runs.withColumn("inner_run", F.when(~at_edge, F.col("first_id")))
+    sweeps = _join_adjacent(runs, ["trade_time", "symbol", "inner_run"], keep_alone=n_trades > 1)
+    return sweeps.select(
+        "symbol",
+        "first_id",
+        n_trades.alias("n_trades"),
+        "trade_time",
+        F.when(F.col("is_buyer_market"), "sell").otherwise("buy").alias("side"),
+        "first_price",
+        "last_price",
+        "total_quantity",
+    )
+
+
+def _join_adjacent(runs: DataFrame, group: Sequence[str], keep_alone: Column) -> DataFrame:
+    """Merge the runs of one order that follow each other directly within a ``group``.
+
+    A run without such a neighbour is kept only if ``keep_alone`` holds.
+    """
+    by_id = Window.partitionBy(*group).orderBy("first_id")
+
+    def in_same_order(offset: int) -> Column:
+        time, side = (F.lead(name, offset).over(by_id) == F.col(name) for name in _ORDER_TERMS)
+        return time & side
+
+    continues = in_same_order(-1) & (F.lag("last_id").over(by_id) + 1 == F.col("first_id"))
+    goes_on = in_same_order(1) & (F.lead("first_id").over(by_id) - 1 == F.col("last_id"))
     return (
-        join_adjacent(runs, F.when(~at_edge, F.col("first_id")))
-        .where(n_trades > 1)
-        .select(
-            "symbol",
-            "first_id",
-            n_trades.alias("n_trades"),
-            "trade_time",
-            F.when(F.col("is_buyer_market"), "sell").otherwise("buy").alias("side"),
-            "first_price",
-            "last_price",
-            "total_quantity",
+        runs.withColumns({"continues": continues.eqNullSafe(True), "goes_on": goes_on})
+        .where(F.col("continues") | F.col("goes_on") | keep_alone)
+        .withColumn("run", F.max(F.when(~F.col("continues"), F.col("first_id"))).over(by_id))
+        .groupBy(*dict.fromkeys([*group, *_ORDER_TERMS, "run"]))
+        .agg(
+            F.min("first_id").alias("first_id"),
+            F.max("last_id").alias("last_id"),
+            F.min_by("first_price", "first_id").alias("first_price"),
+            F.max_by("last_price", "last_id").alias("last_price"),
+            F.sum("total_quantity").alias("total_quantity"),
         )
     )

@@ -11,10 +11,18 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark remove its checkpoints of intermediate results once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_WIDTH_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Compressed input per shuffle partition; in memory it takes about ten times as much.
+_BYTES_PER_PARTITION = 64 << 20
+# Beyond this many partitions, keeping track of a shuffle's blocks costs more than spilling.
+_MAX_PARTITIONS = 100_000
+
 
 def build_session(
     name: str = "tickweave",
@@ -26,3 +34,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles wide enough for an input of this size, unless a width has been chosen.
+
+    Adaptive execution merges the partitions again wherever the data turns out to be smaller.
+    """
+    needed = min(input_bytes // _BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    is_chosen = spark.conf.get(_WIDTH_SETTING, None)
+    if not is_chosen and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_WIDTH_SETTING, str(needed))

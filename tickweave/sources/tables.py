@@ -26,6 +26,12 @@ def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
     return estimated_bytes(read_table(spark, data_dir, name))
 
 
+def largest_table_bytes(spark: SparkSession, data_dir: str) -> int:
+    """The size of the largest input table that is present in a folder."""
+    present = [name for name in schemas.TABLES if files.matching(spark, _path(data_dir, name))]
+    return max((table_bytes(spark, data_dir, name) for name in present), default=0)
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``feed_frames`` or ``topic_records`` with enough tasks to parse it on every core."""
     rows = read_table(spark, data_dir, name)

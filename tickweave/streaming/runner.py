@@ -18,6 +18,16 @@ _FILE_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
 _PLAIN_FILE_MANAGER = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_STORE_SETTING: (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# The largest backlog, as compressed files, whose state is trusted to fit in memory.
+_IN_MEMORY_BACKLOG_BYTES = 128 << 20
+
 _starting = threading.Lock()
 
 
@@ -39,6 +49,15 @@ class Run:
         """The same run with further settings."""
         return replace(self, settings={**self.settings, **settings})
 
+    def with_state_on_disk(self, spark: SparkSession) -> "Run":
+        """The same run with its state in RocksDB, unless the session has chosen a state store.
+
+        Spark's default store is quicker, but must hold all state in the executors' memory.
+        """
+        if spark.conf.get(_STATE_STORE_SETTING, None):
+            return self
+        return self.with_settings(_STATE_ON_DISK)
+
     def stage(self, name: str) -> "Run":
         """The same run with a checkpoint of its own, for one of several streams."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
@@ -76,11 +95,13 @@ def backlog_run(spark: SparkSession, checkpoint: str, backlog_bytes: int) -> Run
     """A run that drains a backlog of known size.
 
     Spark cannot merge small state partitions, and each costs a file in every micro-batch, so a
-    small backlog gets fewer of them than ``spark.sql.shuffle.partitions``.
+    small backlog gets fewer of them than ``spark.sql.shuffle.partitions``. A large one keeps its
+    state on disk, since no window closes before all of it has been read.
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     partitions = min(configured, max(4, backlog_bytes >> 20))
-    return Run(checkpoint, None, {"spark.sql.shuffle.partitions": str(partitions)})
+    run = Run(checkpoint, None, {"spark.sql.shuffle.partitions": str(partitions)})
+    return run if backlog_bytes <= _IN_MEMORY_BACKLOG_BYTES else run.with_state_on_disk(spark)
 
 
 def start_appending(
