@@ -8,7 +8,8 @@ import json
 import math
 import random
 
-from tests.support import T0, instant
+from tests.support import T0, frame, instant, records
+from tickweave.functions.clock import LAST_EPOCH_MS
 
 DAY = 86_400_000
 INSTRUMENTS = [
@@ -242,3 +243,38 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"subscription_id": number, "symbol": symbol} for number, symbol in enumerate(typed)
         ],
     }
+
+
+def extreme_tables(seed: int) -> dict[str, list[dict]]:
+    """The awkward tables with further rows at the very ends of what their columns can hold."""
+    tables = awkward_tables(seed)
+    least, greatest = -(2**63), 2**63 - 1
+    far_times = [0, 200_000 * DAY, LAST_EPOCH_MS - 200_000, LAST_EPOCH_MS]
+    terms = zip(far_times * 2, [least, greatest, least + 1, greatest - 1] * 2, [1e-90, 1e90] * 4)
+    for number, (time, trade_id, price) in enumerate(terms):
+        symbol = "AAAUSD" if number < 4 else "IDLEUSD"
+        row_id = greatest - number if number % 2 else least + number
+        ancient = instant(-40_000 * DAY + 10_000 * number - 0.5 * (number % 2))
+        text = frame(symbol, time - T0, price, price, a=trade_id, T=least)
+        tables["trades"].append(
+            {"receipt_id": row_id, "symbol": symbol, "event_time": time, "agg_trade_id": trade_id}
+            | {"price": price, "quantity": price, "trade_time": least, "is_buyer_market": True}
+        )
+        tables["feed_frames"].append(
+            {"frame_id": row_id, "connection_id": least, "received_at": ancient, "value": text}
+        )
+        tables["topic_records"].append(
+            records([text], delivery_no=3)[0] | {"record_offset": row_id, "appended_at": ancient}
+        )
+        point = {"measurement": "trades_summary", "symbol": symbol, "written_at": instant(T0)}
+        point_time = ancient if number % 4 < 2 else instant(time - DAY - time % 10_000)
+        tables["series_points"].append(
+            point
+            | {"write_id": row_id, "point_time": point_time}
+            | {"total_quantity": price, "average_price": price}
+        )
+    all_time = {"range_start": instant(-700_000 * DAY), "range_stop": instant(LAST_EPOCH_MS)}
+    tables["panel_requests"].append(
+        all_time | {"request_id": least, "measurement": "trades_summary", "symbols": ["IDLEUSD"]}
+    )
+    return tables

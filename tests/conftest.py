@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, extreme_tables
 from tests.support import write_tables
 
 # Hundreds of short queries never repay the JVM's optimising compiler.
@@ -67,6 +67,12 @@ def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(spark, tmp_path_factory):
+    """Awkward tables that also have times centuries apart, and the greatest and least ids."""
+    return write_tables(tmp_path_factory.mktemp("extreme"), **extreme_tables(seed=2))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     """Tables without rows."""

@@ -65,6 +65,15 @@ def test_only_frames_with_a_symbol_get_a_key(spark):
     assert_rows(keep_keyed(with_routing(frames)).select("value"), kept)
 
 
+def test_a_string_that_looks_like_other_json_is_still_a_key(spark):
+    other = ["7", "-0.5", "1e999", "true", "false", "null", "[1]", '{"s":"A"}']
+    strings = [*other, "1000AAA", '"quoted"']
+    keys = {**dict.fromkeys(other), **{json.dumps(text): text for text in strings}}
+    rows = [{"value": f'{{"stream":{sent},"data":{{"s":{sent}}}}}'} for sent in keys]
+    routed = with_routing(table(spark, "feed_frames", rows))
+    assert_rows(routed.select("stream_name", "key"), [(key, key) for key in keys.values()])
+
+
 @pytest.mark.parametrize("copies", [1, 2])
 def test_summary_skips_nulls_keeps_nan_and_counts_repeats(spark, copies):
     topic = table(spark, "topic_records", records(list(DIRTY_FRAMES) * copies))

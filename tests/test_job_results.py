@@ -30,7 +30,7 @@ def runs(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "extreme_dir"])
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_statement(request, runs, name, tables):
     query, result = runs[name, tables].result()

@@ -1,5 +1,7 @@
 """Expressions over JSON frames of the form ``{"stream": ..., "data": {...}}``."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,10 +10,16 @@ TRADE_CHANNEL = "aggTrade"
 # Spark's JSON reader accepts single quotes and a bare NaN unless it is told not to.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# What an object, array, boolean or number looks like once Spark has read it as text.
+_LIKE_OTHER_JSON = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*)\z)'
+
 
 def stream_name(symbol: Column | str, channel: str = TRADE_CHANNEL) -> Column:
     """The name under which the exchange sends one channel of a symbol."""
-    return F.concat(F.lower(symbol), F.lit(f"@{channel}"))
+    # ``lower`` loads Unicode tables, which takes each executor seconds. Few symbols need them.
+    is_ascii = F.length(symbol) == F.octet_length(symbol)
+    lowered = F.when(is_ascii, F.translate(symbol, ascii_uppercase, ascii_lowercase))
+    return F.concat(lowered.otherwise(F.lower(symbol)), F.lit(f"@{channel}"))
 
 
 def payload_text(column: str = "value") -> Column:
@@ -30,13 +38,17 @@ def trade_document(frame: Column | str) -> Column:
 
 
 def frame_header(frame: Column | str) -> Column:
-    """A struct of ``stream`` and ``data.s`` as variants, which keep their JSON types."""
-    return F.from_json(frame, "stream variant, data struct<s: variant>", STRICT_JSON)
+    """A struct of ``stream`` and ``data.s``, as text whatever JSON type they were sent as."""
+    return F.from_json(frame, "stream string, data struct<s: string>", STRICT_JSON)
+
 
+def if_sent_as_string(text: Column, frame: Column | str, path: str) -> Column:
+    """The ``text`` read at ``path`` of a frame, or null: the number 7 is not the symbol "7".
 
-def json_string(variant: Column) -> Column:
-    """A variant's text if it is a JSON string, else null: the number 7 is not the symbol "7"."""
-    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
+    Only where the text leaves its JSON type in doubt is the frame parsed again.
+    """
+    member = F.try_variant_get(F.try_parse_json(frame), path, "variant")
+    return F.when(~text.rlike(_LIKE_OTHER_JSON) | (F.schema_of_variant(member) == "STRING"), text)
 
 
 def json_members(document: Column | str, path: str = "$") -> Column:

@@ -74,7 +74,8 @@ def trade_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRADE_ID_GAPS_SQL = """
-SELECT symbol, lag(agg_trade_id) OVER by_id + 1 AS first_missing, agg_trade_id - 1 AS last_missing,
+SELECT symbol, lag(agg_trade_id) OVER by_id + 1 AS first_missing,
+       TRY(agg_trade_id - 1) AS last_missing,
        lag(max(event_time)) OVER by_id AS from_ms, min(event_time) AS to_ms
 FROM trades WHERE symbol IS NOT NULL AND agg_trade_id IS NOT NULL
 GROUP BY symbol, agg_trade_id

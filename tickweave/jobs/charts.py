@@ -28,7 +28,7 @@ def series_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
 PANEL_CHART_READ_SQL = f"""
 WITH {_REQUESTED}
 SELECT request_id, symbol,
-       make_timestamp(point_us - point_us % (greatest(step_seconds, 10) * 1000000::BIGINT))
+       make_timestamp({sql.floor_to("point_us", "(greatest(step_seconds, 10) * 1000000::BIGINT)")})
            AS bucket_start,
        count(*) AS n_points, sum(total_quantity) AS total_quantity,
        arg_min(average_price, point_us) AS first_price,

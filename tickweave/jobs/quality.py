@@ -21,11 +21,13 @@ def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.stream_coverage(read_frames(spark, data_dir), subscriptions)
 
 
-CONNECTION_HEALTH_SQL = """
+_RECEIVED_MS = f"{sql.floor_to('epoch_us(received_at)', 1000)} // 1000"
+
+CONNECTION_HEALTH_SQL = f"""
 WITH arrivals AS (
-    SELECT connection_id, epoch_us(received_at) // 1000 AS at_ms,
+    SELECT connection_id, {_RECEIVED_MS} AS at_ms,
            at_ms - lag(at_ms) OVER (PARTITION BY connection_id ORDER BY at_ms) AS silence_ms,
-           count(*) OVER (PARTITION BY connection_id, at_ms // 1000) AS in_second
+           count(*) OVER (PARTITION BY connection_id, {sql.floor_to("at_ms", 1000)}) AS in_second
     FROM feed_frames)
 SELECT connection_id, min(at_ms) AS first_ms, max(at_ms) AS last_ms, count(*) AS n_frames,
        coalesce(max(silence_ms), 0) AS longest_silence_ms, max(in_second) AS peak_per_second
@@ -40,9 +42,9 @@ def connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
 RELAY_CLOCK_SKEW_SQL = f"""
 WITH {sql.FRAMES},
 lags AS (
-    SELECT connection_id, epoch_us(received_at) // 1000 AS at_ms, at_ms - event_ms AS lag_ms
+    SELECT connection_id, {_RECEIVED_MS} AS at_ms, at_ms - event_ms AS lag_ms
     FROM ({sql.decoded("frames")}) WHERE event_ms IS NOT NULL)
-SELECT connection_id, at_ms // 3600000 * 3600000 AS hour_ms, count(*) AS n_frames,
+SELECT connection_id, {sql.floor_to("at_ms", 3600000)} AS hour_ms, count(*) AS n_frames,
        count(*) FILTER (lag_ms < 0) AS n_early, min(lag_ms) AS least_lag_ms
 FROM lags GROUP BY ALL"""
 
@@ -142,9 +144,10 @@ def feed_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.latency_quantiles(read_records(spark, data_dir))
 
 
+_TRIGGER_MS = f"{sql.floor_to('appended_us', 15000000)} // 1000"
 _ARRIVALS = f"""{sql.RECORDS},
 triggers AS (
-    SELECT appended_us // 15000000 * 15000 AS trigger_ms,
+    SELECT {_TRIGGER_MS} AS trigger_ms,
            max(max(event_ms)) OVER (in_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                AS clock_ms,
            max(max(event_ms)) OVER (in_time ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
@@ -152,7 +155,7 @@ triggers AS (
     FROM records GROUP BY trigger_ms WINDOW in_time AS (ORDER BY trigger_ms)),
 arrivals AS (
     SELECT *, coalesce(previous_clock_ms - (window_start_ms + 10000), -1) AS overdue_ms
-    FROM records JOIN triggers ON trigger_ms = appended_us // 15000000 * 15000)"""
+    FROM records JOIN triggers ON trigger_ms = {_TRIGGER_MS})"""
 
 WATERMARK_PROGRESS_SQL = f"""
 WITH {_ARRIVALS}

@@ -15,6 +15,11 @@ IS_CHARTABLE = (
 )
 
 
+def floor_to(value: str, step: int | str) -> str:
+    """The greatest multiple of ``step`` at or below an integer, also below zero."""
+    return f"({value} - ({value} % {step} + {step}) % {step})"
+
+
 def _integer(key: str) -> str:
     is_integer = f"json_type(payload, '$.{key}') IN ('BIGINT', 'UBIGINT')"
     return f"CASE WHEN {is_integer} THEN TRY_CAST(payload ->> '$.{key}' AS BIGINT) END"

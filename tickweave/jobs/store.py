@@ -140,7 +140,8 @@ def series_retention(
 SERIES_DOWNSAMPLE_SQL = f"""
 WITH {sql.PRICE_SERIES}
 SELECT step_seconds, symbol,
-       make_timestamp(point_us - point_us % (step_seconds * 1000000::BIGINT)) AS bucket_start,
+       make_timestamp({sql.floor_to("point_us", "(step_seconds * 1000000::BIGINT)")})
+           AS bucket_start,
        count(*) AS n_points, sum(total_quantity) AS total_quantity,
        avg(average_price) AS average_price, min(average_price) AS low_price,
        max(average_price) AS high_price

@@ -24,13 +24,15 @@ def with_routing(frames: DataFrame) -> DataFrame:
     text = wire.closed_object(F.col("value"))
     has_data = F.col("data").isNotNull()
     is_object = has_data | wire.json_members(text).isNotNull()
-    return frames.select("*", flatten_once(wire.frame_header(text))).select(
-        *frames.columns,
-        F.when(is_object, wire.json_string(F.col("stream"))).alias("stream_name"),
-        wire.json_string(F.col("data.s")).alias("key"),
+    stream = wire.if_sent_as_string(F.col("stream"), "value", "$.stream")
+    routing = F.struct(
+        F.when(is_object, stream).alias("stream_name"),
+        wire.if_sent_as_string(F.col("data.s"), "value", "$.data.s").alias("key"),
         is_object.alias("is_object"),
         has_data.alias("has_data"),
     )
+    parsed = frames.select("*", flatten_once(wire.frame_header(text)))
+    return parsed.select(*frames.columns, flatten_once(routing))
 
 
 def keep_keyed(routed: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from tickweave.streaming.windows import usable_stream, watermarked
 _WINDOW = "symbol string, window_start_ms bigint, average_price double"
 _SILENCE = "symbol string, last_trade_ms bigint, resumed_ms bigint"
 _SILENCE_STATE = "silent_since bigint, firsts array<bigint>, lasts array<bigint>"
+_LAST_PANDAS_MS = pd.Timestamp.max.value // 1_000_000
 
 
 class PriceJumps:
@@ -87,21 +88,18 @@ class Silences:
     def start(self, records: DataFrame, run: Run, delay: str = defaults.DELAY) -> StreamingQuery:
         """Watch a stream of topic records."""
         slot = bucket_no("event_time", self.silence_ms).alias("slot")
-        changes = (
+        spans = (
             usable_stream(records)
             .select("symbol", slot, "event_time")
             .mapInArrow(_first_and_last, "symbol string, first_ms bigint, last_ms bigint")
-            # Spark's clock runs one millisecond ahead here, since it takes a time of 0 for late.
-            .withColumn("clock", F.timestamp_millis(F.col("last_ms") + 1))
-            .withWatermark("clock", delay)
-            .groupBy("symbol")
-            .applyInPandasWithState(
-                partial(_track_silences, silence_ms=self.silence_ms),
-                _SILENCE,
-                _SILENCE_STATE,
-                "update",
-                GroupStateTimeout.EventTimeTimeout,
-            )
+        )
+        by_symbol = _with_clock(spans, delay).groupBy("symbol")
+        changes = by_symbol.applyInPandasWithState(
+            partial(_track_silences, silence_ms=self.silence_ms),
+            _SILENCE,
+            _SILENCE_STATE,
+            "update",
+            GroupStateTimeout.EventTimeTimeout,
         )
         return start_batches(changes, once_per_batch(self.table.upsert), run, "update")
 
@@ -110,6 +108,15 @@ class Silences:
         return self.table.read()
 
 
+def _with_clock(spans: DataFrame, delay: str) -> DataFrame:
+    """Put spans under a watermark. It runs a millisecond ahead, as Spark takes time 0 for late."""
+    clock = F.timestamp_millis(F.col("last_ms") + 1)
+    timed = spans.withColumn("clock", clock).withWatermark("clock", delay)
+    # The watermark has seen the true time; the column itself must now fit into pandas.
+    capped = F.least("clock", F.timestamp_millis(F.lit(_LAST_PANDAS_MS)))
+    return timed.withColumn("clock", capped).withMetadata("clock", timed.schema["clock"].metadata)
+
+
 def _first_and_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Thin out trades before the shuffle: no silence fits between the two ends of one slot."""
     for batch in batches:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave import defaults
@@ -21,28 +21,37 @@ def relay_latency(
     """
     slot_us = within_seconds * SECOND_US
     digest = F.unhex(F.sha2("value", 256))
-    received_slot = bucket_no(F.unix_micros("received_at"), slot_us)
+    received_us, appended_us = F.unix_micros("received_at"), F.unix_micros("appended_at")
+    received_slot = bucket_no(received_us, slot_us)
     received = frames.where(F.col("value").isNotNull()).select(
         "frame_id",
-        "received_at",
+        received_us.alias("received_us"),
+        _clock("received_at").alias("frame_clock"),
         digest.alias("frame_digest"),
         F.explode(F.array(received_slot, received_slot + 1)).alias("frame_slot"),
     )
     appended = records.where(F.col("value").isNotNull()).select(
         *RECORD_POSITION,
-        "appended_at",
+        appended_us.alias("appended_us"),
+        _clock("appended_at").alias("record_clock"),
         digest.alias("record_digest"),
-        bucket_no(F.unix_micros("appended_at"), slot_us).alias("record_slot"),
+        bucket_no(appended_us, slot_us).alias("record_slot"),
     )
+    latency_us = F.col("appended_us") - F.col("received_us")
     matches = [
         F.col("frame_digest") == F.col("record_digest"),
         F.col("frame_slot") == F.col("record_slot"),
-        F.col("appended_at") >= F.col("received_at"),
-        F.col("appended_at") <= F.col("received_at") + timedelta(seconds=within_seconds),
+        F.col("record_clock") >= F.col("frame_clock"),
+        F.col("record_clock") <= F.col("frame_clock") + timedelta(seconds=within_seconds),
+        latency_us.between(0, slot_us),
     ]
-    latency_us = F.unix_micros("appended_at") - F.unix_micros("received_at")
     return (
-        received.withWatermark("received_at", delay)
-        .join(appended.withWatermark("appended_at", delay), matches)
+        received.withWatermark("frame_clock", delay)
+        .join(appended.withWatermark("record_clock", delay), matches)
         .select("frame_id", *RECORD_POSITION, bucket_no(latency_us, 1_000).alias("latency_ms"))
     )
+
+
+def _clock(time: str) -> Column:
+    """A time for the watermark, which starts at 1970 and would drop the rows of an unset clock."""
+    return F.greatest(time, F.timestamp_millis(F.lit(1)))
