@@ -59,11 +59,14 @@ def test_chain_with_other_durations(spark, tmp_path, landed, stored):
     assert_rows(stored("chained"), [(instant(T0), 3.0, 15.0)])
 
 
-def test_quarantine(spark, tmp_path, run, landed):
+def test_quarantine_and_resend(spark, tmp_path, run, landed):
     run("quarantine --source ~/landing --symbols aaa --target ~/refused --checkpoint ~/one --drain")
     expected = [(frame("BBB"), "not_subscribed"), ("junk", "not_json")]
     assert_rows(spark.read.parquet(f"{tmp_path}/refused"), expected)
 
+    run("resend --source ~/refused --symbols aaa bbb --target ~/again")
+    assert_rows(spark.read.text(f"{tmp_path}/again"), [(frame("BBB"),)])
+
 
 def test_ingest(spark, tmp_path, run, landed):
     run("ingest --source ~/landing --target ~/raw --checkpoint ~/progress --drain")

@@ -3,6 +3,8 @@
 import argparse
 import inspect
 import logging
+import signal
+import threading
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -12,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tickweave import defaults, schemas
 from tickweave.jobs.catalog import all_jobs
-from tickweave.operators.relay import refused_frames
+from tickweave.operators.relay import refused_frames, relayed_frames
 from tickweave.operators.summary import summarize_records, to_points
 from tickweave.session import build_session, widen_shuffles
-from tickweave.sources.feed import read_frame_files
+from tickweave.sources.feed import land_frames, read_frame_files
 from tickweave.sources.series_database import SeriesDatabase
 from tickweave.sources.series_store import SeriesStore
 from tickweave.sources.tables import largest_table_bytes
@@ -64,6 +66,12 @@ def _quarantine(spark: SparkSession, args: Arguments) -> None:
     start_appending(refused, args.target, _run(spark, args)).awaitTermination()
 
 
+def _resend(spark: SparkSession, args: Arguments) -> None:
+    """Land the quarantined frames that the subscriptions now admit, for the relay to pick up."""
+    quarantined = spark.read.schema("value string").parquet(args.source)
+    land_frames(relayed_frames(quarantined, _subscriptions(spark, args)), args.target)
+
+
 def _summarize(spark: SparkSession, args: Arguments) -> None:
     """Stream a topic into final volume and mean-price points in a series store or database."""
     records = _topic(args.source, args).stream(spark)
@@ -193,6 +201,10 @@ def _pair(text: str) -> tuple[str, str]:
 def _feed_options(parser: Parser) -> None:
     parser.add_argument("--source", required=True, help="folder in which frame files land")
     parser.add_argument("--format", choices=["lines", "parquet"], default="lines")
+    _subscription_options(parser)
+
+
+def _subscription_options(parser: Parser) -> None:
     wanted = parser.add_mutually_exclusive_group(required=True)
     wanted.add_argument("--symbols", nargs="+", help="symbols to follow, in any case")
     wanted.add_argument("--subscriptions", help="Parquet table with a column 'symbol'")
@@ -265,6 +277,9 @@ def build_parser() -> Parser:
     ingest.add_argument("--source", required=True, help="folder in which frame files land")
     _topic_options(command(_relay, _feed_options, _stream_options), "--target")
     command(_quarantine, _feed_options, _table_option, _stream_options)
+    resend = command(_resend, _subscription_options)
+    resend.add_argument("--source", required=True, help="folder of the quarantine table")
+    resend.add_argument("--target", required=True, help="folder in which frame files land")
     command(_summarize, _topic_options, _summary_options, _watermark_options, _stream_options)
     chain = command(_chain, _feed_options, _summary_options, _watermark_options, _stream_options)
     _topic_options(chain, "--via")
@@ -290,6 +305,18 @@ def build_parser() -> Parser:
     return parser
 
 
+def _stop_streams_on_signal(spark: SparkSession) -> None:
+    """Let Ctrl-C and a request to terminate end the streams, after which the command returns."""
+
+    def stop_streams() -> None:
+        for stream in spark.streams.active:
+            stream.stop()
+
+    # The interrupted thread is in the middle of a call to Spark, so another one has to do it.
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: threading.Thread(target=stop_streams).start())
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or in a new one."""
     args = build_parser().parse_args(argv)
@@ -299,5 +326,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tickweave").setLevel(logging.INFO)
-    name = f"tickweave {args.command}"
-    args.action(spark or build_session(name, args.master, dict(args.conf)), args)
+    if spark is None:
+        spark = build_session(f"tickweave {args.command}", args.master, dict(args.conf))
+        if "checkpoint" in args and not args.drain:
+            _stop_streams_on_signal(spark)
+    args.action(spark, args)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.plans.ordered import with_position
-from tickweave.plans.sizing import BROADCAST_LIMIT_SETTING, broadcast_limit, lookup_join
+from tickweave.plans.sizing import broadcast_limit, lookup_join
 from tickweave.plans.workspace import pin
 
 _MINUTES_PER_PRODUCT = 256

@@ -16,7 +16,6 @@ from itertools import groupby, pairwise
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickweave.functions.clock import bucket_no
 from tickweave.operators.trades import TRADE_ORDER, usable_receipts

@@ -23,7 +23,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate. It takes no credit for filters or grouping, so it errs upwards."""
+    """Spark's estimate, from the size of the files. It takes no credit for filters or grouping."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

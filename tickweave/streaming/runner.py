@@ -26,7 +26,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # The largest backlog, as compressed files, whose state is trusted to fit in memory.
-_IN_MEMORY_BACKLOG_BYTES = 128 << 20
+_IN_MEMORY_BACKLOG_BYTES = 256 << 20
 
 _starting = threading.Lock()
 
