@@ -88,6 +88,8 @@ def test_further_streams_write_rows(spark, tmp_path, run, command):
 def test_jobs_are_listed_and_run_by_name(spark, tmp_path, run, awkward_dir, capsys):
     run("jobs")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
+    run("jobs trade_dedup")
+    assert "Copies share symbol and id" in capsys.readouterr().out
 
     run(f"job trade_dedup --data {awkward_dir} --output ~/stored --result ~/rows")
     assert_rows(spark.read.parquet(f"{tmp_path}/rows"), run_sql(awkward_dir, TRADE_DEDUP_SQL))

@@ -1,13 +1,16 @@
 """Models against baselines on held-out data, and against brute-force fits."""
 
+import math
 import os
+import random
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import T0, assert_rows, rows_of, run_sql, table, write_tables
+from tests.awkward import BAD_NUMBERS
+from tests.support import T0, assert_rows, instant, rows_of, run_sql, table, write_tables
 from tickweave.jobs import learning, sql
 from tickweave.jobs.common import read_price_series, read_trades
 from tickweave.models import direction, factor, garch, regimes, taker_side, volume
@@ -15,8 +18,41 @@ from tickweave.models.training import training_cutoff
 from tickweave.plans.sizing import BROADCAST_LIMIT_SETTING
 
 
-@pytest.fixture(params=["sf0.01", "sf0.1"])
-def realistic_dir(request):
+def planted_market() -> dict[str, list[dict]]:
+    """A made-up market in which order flow and volume persist, and flow moves the price."""
+    rng, trades, points = random.Random(9), [], []
+    for symbol in ("AAA", "BBB", ""):
+        price, pressure, activity = 100.0, 0.0, 0.0
+        for time in range(T0 - 200 * 60_000, T0 + 200 * 60_000, 60_000):
+            pressure = 0.9 * pressure + rng.gauss(0, 0.4)
+            activity = 0.7 * activity + rng.gauss(0, 0.5)
+            for at in range(time, time + 60_000, 15_000):
+                sold = rng.gauss(pressure, 1) < 0
+                price += rng.gauss(0, 0.02)
+                for _ in range(rng.choice([1, 2])):
+                    price += -0.01 if sold else 0.01
+                    terms = {"price": price, "quantity": 1.0, "is_buyer_market": sold}
+                    trades.append({"symbol": symbol, "event_time": at, "trade_time": at, **terms})
+            values = {"total_quantity": math.exp(activity), "average_price": price}
+            points.append({"symbol": symbol, "point_time": instant(time), **values})
+    for bad in BAD_NUMBERS:
+        trades += [rng.choice(trades) | {name: bad} for name in ("price", "quantity")]
+        points.append(rng.choice(points) | {"total_quantity": bad})
+    trades += [rng.choice(trades) | {name: None} for name in trades[0]]
+    trades = [row | {"receipt_id": number} for number, row in enumerate(trades)]
+    return {
+        "trades": trades + rng.sample(trades, 50),
+        "series_points": [
+            row | {"write_id": number, "measurement": "trades_summary"}
+            for number, row in enumerate(points)
+        ],
+    }
+
+
+@pytest.fixture(params=["planted", "sf0.01", "sf0.1"])
+def realistic_dir(request, tmp_path):
+    if request.param == "planted":
+        return write_tables(tmp_path, **planted_market())
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 

@@ -145,6 +145,14 @@ def test_expiry_is_atomic_and_later_points_join_their_hour_with_equal_weight(
     assert_rows(contents(store), [("A", 0, "hourly", 7.0, 30.0), *recent])
 
 
+def test_an_expired_day_keeps_its_chart_tiers_when_a_stray_point_arrives(spark, store):
+    store.write(points(spark, ("A", 0, 1.0, 10.0), ("A", 9 * DAY, 1.0, 1.0)))
+    tiers = rows_of(store.downsample("m"))
+    store.expire()
+    store.write(points(spark, ("B", 10_000, 5.0, 5.0)))
+    assert_rows(store.downsample("m"), tiers)
+
+
 @pytest.mark.parametrize(
     "job",
     [

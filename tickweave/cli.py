@@ -150,6 +150,14 @@ def _job(spark: SparkSession, args: Arguments) -> None:
     _deliver(job(spark, args.data, **({"output": args.output} if args.output else {})), args)
 
 
+def _describe_jobs(chosen: str | None) -> None:
+    if chosen:
+        print(inspect.getdoc(all_jobs()[chosen]))
+        return
+    for name, job in all_jobs().items():
+        print(f"{name:26} {job.__doc__.splitlines()[0]}")
+
+
 def _run(spark: SparkSession, args: Arguments) -> Run:
     return Run(args.checkpoint, None if args.drain else args.trigger).with_state_on_disk(spark)
 
@@ -263,7 +271,8 @@ def build_parser() -> Parser:
         "--conf", type=_pair, action="append", default=[], help="NAME=VALUE for the Spark session"
     )
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="List the ready-made jobs.")
+    jobs = commands.add_parser("jobs", help="List the ready-made jobs, or describe one.")
+    jobs.add_argument("name", nargs="?", choices=all_jobs(), metavar="name")
 
     def command(action: Callable, *option_groups: Callable[[Parser], None]) -> Parser:
         name, text = action.__name__.lstrip("_"), action.__doc__
@@ -321,8 +330,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, in the given session or in a new one."""
     args = build_parser().parse_args(argv)
     if args.command == "jobs":
-        for name, job in all_jobs().items():
-            print(f"{name:26} {job.__doc__}")
+        _describe_jobs(args.name)
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tickweave").setLevel(logging.INFO)

@@ -3,6 +3,16 @@
 Every job is a function ``(spark, data_dir) -> DataFrame``. Jobs that store something also take
 an ``output`` folder; without one they use a new folder under ``spark.checkpoint.dir``.
 
+Their descriptions use a few fixed terms:
+
+- A *usable* trade has a symbol, an event time in the years 1970 to 9999, and a finite positive
+  price and quantity. All market statistics and models use only those.
+- The *trade order* is by event time, then trade id, then receipt.
+- A *current* point has the values of its latest write. It is *chartable* if it has a symbol and
+  both values are finite and positive. All series analytics use only those.
+- A window is *final* once it ends at or before the watermark.
+- Columns named ``*_ms`` are epoch milliseconds or durations. Hours and days are UTC.
+
 Where a result can be stated exactly, the ``*_SQL`` constant beside the job states it in plain
 DuckDB SQL, with no regard for scale. The tests hold each job to its statement.
 """

@@ -18,7 +18,11 @@ QUALIFY row_number() OVER (copies ORDER BY receipt_id) = 1"""
 
 
 def trade_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the archive without resent and replayed trades, and show how many copies each had."""
+    """Write the archive without resent and replayed trades, and show how many copies each had.
+
+    Copies share symbol and id, and the one received first survives with all its columns in
+    ``trades``. A row without symbol or id is merged only with repeats of its own receipt.
+    """
     survivors = archive.deduplicate(read_trades(spark, data_dir))
     return write_table(survivors, f"{output_folder(spark, output)}/trades").select(
         "receipt_id", "symbol", "agg_trade_id", "event_time", "price", "quantity", "n_copies"
@@ -39,7 +43,11 @@ QUALIFY row_number() OVER by_arrival = 1"""
 
 
 def trade_archive_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the trade history from the archive, then add the topic's trades that it lacks."""
+    """Build the trade history from the archive, then add the topic's trades that it lacks.
+
+    A stored trade never changes, and merging again adds nothing. Rows without a symbol, an id or a
+    plausible time are set aside. ``origin`` says where each trade came from.
+    """
     history = TradeHistory(spark, f"{output_folder(spark, output)}/history")
     history.merge_receipts(read_trades(spark, data_dir))
     history.merge_records(read_records(spark, data_dir))
@@ -64,7 +72,11 @@ FROM mended WHERE listed_symbol <> sent_symbol OR fitting_ms <> sent_event_time"
 
 
 def trade_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the trades whose misspelled symbol or wrong time unit can be mended, and how."""
+    """List the trades whose misspelled symbol or wrong time unit can be mended, and how.
+
+    Such trades are otherwise missed by every per-symbol statistic. The listing confirms a symbol,
+    and the trade time confirms a unit.
+    """
     instruments = read_table(spark, data_dir, "instruments")
     return (
         repair.repair_trades(read_trades(spark, data_dir), instruments)
@@ -84,14 +96,22 @@ QUALIFY first_missing <= last_missing"""
 
 
 def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ranges of trade ids that the archive lacks, so that they can be fetched again."""
+    """List the ranges of trade ids that the archive lacks, so that they can be fetched again.
+
+    ``from_ms`` and ``to_ms`` are the event times on either side of a gap. Ids before a symbol's
+    first trade or after its last are not missing.
+    """
     return archive.id_gaps(read_trades(spark, data_dir))
 
 
 def distinct_trade_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store a small sketch of each hour's trades, and estimate distinct trades from those."""
+    """Store a small sketch of each hour's trades, and estimate distinct trades from those.
+
+    One row per hour, per day and for all time. ``n_rows`` well above ``approx_trades`` signals
+    duplication, for far less than a deduplication costs.
+    """
     sketches = distributions.hourly_trade_sketches(read_trades(spark, data_dir))
     stored = write_table(sketches, f"{output_folder(spark, output)}/hourly_sketches")
     return distributions.distinct_trade_estimates(stored)

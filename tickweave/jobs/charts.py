@@ -20,7 +20,11 @@ SELECT request_id, symbol, point_time, total_quantity, average_price FROM reques
 
 
 def series_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every panel request with the current points of its symbols and time range."""
+    """Answer every panel request with the current points of its symbols and time range.
+
+    A range includes its start but not its stop. A request that is incomplete or reversed gets no
+    rows. For a single read, use ``SeriesStore.read_range``.
+    """
     points = series.current_points(read_table(spark, data_dir, "series_points"))
     return dashboards.read_ranges(points, read_table(spark, data_dir, "panel_requests"))
 
@@ -38,7 +42,11 @@ FROM requested WHERE {sql.IS_CHARTABLE} GROUP BY ALL"""
 
 
 def panel_chart_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every panel request at its own resolution, with the prices that a line chart needs."""
+    """Answer every panel request at its own resolution, with the prices that a line chart needs.
+
+    One row per request, symbol and bucket with chartable points. No bucket is shorter than the 10
+    seconds of a point.
+    """
     points = series.current_points(read_table(spark, data_dir, "series_points"))
     return dashboards.read_charts(points, read_table(spark, data_dir, "panel_requests"))
 
@@ -56,7 +64,11 @@ WHERE grid_us = point_us OR grid_us < next_us"""
 
 
 def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give quiet windows zero volume and the last known price, for up to five minutes."""
+    """Give quiet windows zero volume and the last known price, for up to five minutes.
+
+    ``is_filled`` marks the added rows. Longer outages stay visible as holes, and nothing is added
+    after a symbol's last point.
+    """
     return series.fill_gaps(read_price_series(spark, data_dir))
 
 
@@ -72,7 +84,10 @@ WINDOW recent AS (PARTITION BY symbol ORDER BY point_us RANGE 299999999 PRECEDIN
 
 
 def series_moving_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlay each price series with its five-minute mean and bands at two deviations."""
+    """Overlay each price series with its five-minute mean and bands at two deviations.
+
+    One row per chartable point, computed from the points that exist; gaps are not filled first.
+    """
     return indicators.moving_bands(read_price_series(spark, data_dir))
 
 
@@ -87,7 +102,10 @@ QUALIFY n_history >= 10 AND total_quantity > 5 * baseline"""
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag windows whose volume is over five times the symbol's mean of the last ten minutes."""
+    """Flag windows whose volume is over five times the symbol's mean of the last ten minutes.
+
+    That ``baseline`` leaves the window itself out, and needs ten points to be trusted.
+    """
     return indicators.volume_spikes(read_price_series(spark, data_dir))
 
 
@@ -104,7 +122,10 @@ WHERE as_of - INTERVAL 24 HOURS <= point_time AND point_time < as_of GROUP BY AL
 
 
 def ticker_24h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give, hour by hour, each symbol's prices and volume over the trailing 24 hours."""
+    """Give, hour by hour, each symbol's prices and volume over the trailing 24 hours.
+
+    One row per symbol and hour with chartable points, as of the end of that hour.
+    """
     return indicators.trailing_ticker(read_price_series(spark, data_dir))
 
 
@@ -124,7 +145,11 @@ FROM troughs JOIN points USING (symbol) GROUP BY ALL"""
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each symbol's worst fall from an earlier peak, and when it recovered."""
+    """Find each symbol's worst fall from an earlier peak, and when it recovered.
+
+    Of equal falls the earliest is shown. ``recovered_time`` is null while the price has not
+    regained the peak.
+    """
     return indicators.max_drawdown(read_price_series(spark, data_dir))
 
 
@@ -146,7 +171,11 @@ SELECT symbol, point_time, ema_12, ema_26 FROM smoothed"""
 
 
 def price_ema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth each price series with a fast and a slow exponential moving average."""
+    """Smooth each price series with a fast and a slow exponential moving average.
+
+    The spans are 12 and 26 points, the usual pair for crossover charts. They run over a symbol's
+    whole history, start at its first price and ignore gaps.
+    """
     return smoothing.price_ema(read_price_series(spark, data_dir))
 
 
@@ -166,7 +195,11 @@ WHERE symbol <> leader GROUP BY symbol, lag_seconds, leader HAVING n_pairs >= 10
 
 
 def lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure whether each symbol moves with, before or after the most active one."""
+    """Measure whether each symbol moves with, before or after the most active one.
+
+    One row per symbol and lag, from a minute before to a minute after the ``leader``, for which
+    there are at least ten pairs of 10-second returns.
+    """
     return correlation.lead_lag(read_price_series(spark, data_dir))
 
 
@@ -187,6 +220,10 @@ FROM ratios GROUP BY ALL"""
 
 
 def triangular_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each pair's price with that implied through a third asset, hour by hour."""
+    """Compare each pair's price with that implied through a third asset, hour by hour.
+
+    A ratio far from 1 means arbitrage or bad data. Only times at which all three pairs have a point
+    are used.
+    """
     instruments = read_table(spark, data_dir, "instruments")
     return assets.triangular_gaps(read_price_series(spark, data_dir), instruments)

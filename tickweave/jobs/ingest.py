@@ -17,7 +17,11 @@ FEED_TO_TOPIC_SQL = f"WITH {sql.FRAMES} SELECT key, value, 'trades-raw' AS topic
 
 
 def feed_to_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Relay the subscribed trade frames to a topic, and show what the topic then holds."""
+    """Relay the subscribed trade frames to a topic, and show what the topic then holds.
+
+    A frame passes if its stream is subscribed and its payload names a symbol. That symbol becomes
+    the key, and the value is the frame byte for byte.
+    """
     output = output_folder(spark, output)
     topic = FolderTopic(f"{output}/topic")
     frames = stream_raw(spark, data_dir, "feed_frames")
@@ -39,7 +43,11 @@ FROM frames ANTI JOIN relayed USING (frame_id)"""
 
 
 def frame_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store every frame that the relay refuses, with the reason, for inspection and replay."""
+    """Store every frame that the relay refuses, with the reason, for inspection and replay.
+
+    The reason is the first of 'not_json', 'no_data', 'no_symbol' and 'not_subscribed' that applies.
+    The table ``quarantine`` holds the frames unchanged; the result shows only their sizes.
+    """
     subscriptions = read_table(spark, data_dir, "subscriptions")
     refused = relay.refused_frames(read_frames(spark, data_dir), subscriptions)
     stored = write_table(refused, f"{output_folder(spark, output)}/quarantine", ["reason"])
@@ -55,7 +63,11 @@ FROM records"""
 
 
 def trade_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every topic record into a typed trade; unreadable records give nulls."""
+    """Decode every topic record into a typed trade; unreadable records give nulls.
+
+    Each row keeps its position in the topic. A missing or mistyped field does not affect the
+    others.
+    """
     return decode_trades(read_records(spark, data_dir), keep=RECORD_POSITION)
 
 
@@ -79,7 +91,11 @@ WHERE broken"""
 
 
 def trade_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split the topic into clean trades and a quarantine, and list each rule that was broken."""
+    """Split the topic into clean trades and a quarantine, and list each rule that was broken.
+
+    Every record is stored under ``checked`` exactly once: typed if it is clean, else raw with its
+    broken rules. The result has a row per record and broken rule.
+    """
     checked = validation.check_records(read_records(spark, data_dir))
     tables = write_checked(checked, f"{output_folder(spark, output)}/checked")
     return tables.quarantine.select(*RECORD_POSITION, F.explode("broken_rules").alias("rule"))

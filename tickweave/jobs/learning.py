@@ -23,7 +23,11 @@ def _is_training(examples: DataFrame) -> Column:
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn to forecast each symbol's volume one minute ahead from the stored series."""
+    """Learn to forecast each symbol's volume one minute ahead from the stored series.
+
+    Returns the held-out minutes with the ``actual`` and the ``predicted`` logarithm of their
+    volume.
+    """
     examples, path = volume.examples(read_price_series(spark, data_dir)), _model_path(spark, output)
     is_training = _is_training(examples)
     volume.fit(examples.where(is_training), path)
@@ -33,7 +37,11 @@ def volume_forecast(spark: SparkSession, data_dir: str, output: str | None = Non
 def price_direction_model(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Learn from recent order flow whether a symbol's next minute will close up or down."""
+    """Learn from recent order flow whether a symbol's next minute will close up or down.
+
+    Returns the held-out minutes in which the close moved, with the outcome ``went_up`` and the
+    chance ``p_up`` that was given beforehand.
+    """
     examples, path = direction.examples(read_trades(spark, data_dir)), _model_path(spark, output)
     is_training = _is_training(examples)
     direction.fit(examples.where(is_training), path)
@@ -41,7 +49,11 @@ def price_direction_model(
 
 
 def taker_side_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn which side took liquidity, to fill in the trades whose maker flag is missing."""
+    """Learn which side took liquidity, to fill in the trades whose maker flag is missing.
+
+    Returns those trades, and the held-out ones so that ``predicted`` can be checked against their
+    flags.
+    """
     examples, path = taker_side.examples(read_trades(spark, data_dir)), _model_path(spark, output)
     is_training = _is_training(examples)
     taker_side.fit(examples.where(is_training), path)
@@ -49,7 +61,10 @@ def taker_side_model(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def market_regimes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn four kinds of trading minute, and label every minute with its kind."""
+    """Learn four kinds of trading minute, and label every minute with its kind.
+
+    The kinds differ in number of trades, price range and share of aggressive buying.
+    """
     examples, path = regimes.examples(read_trades(spark, data_dir)), _model_path(spark, output)
     regimes.fit(examples, path)
     return regimes.score(examples, path)
@@ -72,7 +87,11 @@ FROM standardised WHERE r * r <= 0.999"""
 def window_anomaly_scores(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Learn each symbol's usual mix of price move and volume, and score every stored window."""
+    """Learn each symbol's usual mix of price move and volume, and score every stored window.
+
+    A symbol's scores average 2, and about one in a thousand would exceed 14 if its windows were
+    normally distributed. Symbols with under 20 returns get none.
+    """
     examples = anomalies.examples(read_price_series(spark, data_dir))
     path = _model_path(spark, output)
     anomalies.fit(examples, path)
@@ -80,10 +99,18 @@ def window_anomaly_scores(
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the common factor behind the symbols' returns, and each symbol's loading on it."""
+    """Find the common factor behind the symbols' returns, and each symbol's loading on it.
+
+    The loadings are the first principal direction of the minute returns, so their squares add up to
+    1. A symbol needs 20 returns.
+    """
     return factor.factor_loadings(minute_returns(read_trades(spark, data_dir)))
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit how persistent each symbol's volatility is, and forecast its next return's variance."""
+    """Fit how persistent each symbol's volatility is, and forecast its next return's variance.
+
+    The model is GARCH(1,1) on 10-second returns: ``alpha`` weighs the latest move and ``beta`` the
+    variance before it.
+    """
     return garch.volatility_forecast(read_price_series(spark, data_dir))

@@ -26,7 +26,11 @@ FROM kept WHERE window_start_ms + 10000 <= {_WATERMARK} GROUP BY ALL"""
 def stream_dedup_summary(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the 10-second summary with resent trades counted once."""
+    """Stream the 10-second summary with resent trades counted once.
+
+    Records are the same trade if they agree in symbol, id, event time, price and quantity. Each
+    final window is appended to ``summary`` once.
+    """
     output = output_folder(spark, output)
     summary = windows.deduplicated_summary(stream_raw(spark, data_dir, "topic_records"))
     run = drain(spark, data_dir, output)
@@ -44,7 +48,11 @@ FROM kept WHERE start_ms + 60000 <= {_WATERMARK} GROUP BY symbol, start_ms"""
 def stream_sliding_summary(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream each symbol's trailing one-minute volume and mean price, every 10 seconds."""
+    """Stream each symbol's trailing one-minute volume and mean price, every 10 seconds.
+
+    A trade counts in six overlapping windows, which gives charts a smoother line than the 10-second
+    points do. Each final window is appended to ``summary`` once.
+    """
     output = output_folder(spark, output)
     summary = windows.sliding_summary(stream_raw(spark, data_dir, "topic_records"))
     run = drain(spark, data_dir, output)
@@ -62,7 +70,11 @@ FROM ({sql.summary("kept")}) WHERE minute_ms + 60000 <= {_WATERMARK} GROUP BY AL
 def stream_minute_rollup(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Roll final 10-second summaries up to minutes within the same stream."""
+    """Roll final 10-second summaries up to minutes within the same stream.
+
+    Only usable trades count. A minute's price is the mean of its windows' means, and
+    ``peak_quantity`` is the volume of its busiest window.
+    """
     output = output_folder(spark, output)
     minutes = windows.minute_rollup(stream_raw(spark, data_dir, "topic_records"))
     run = drain(spark, data_dir, output)
@@ -80,7 +92,11 @@ WHERE minute_ms + 60000 <= {_WATERMARK} GROUP BY ALL"""
 def stream_quote_turnover(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the whole market's turnover per quote asset and minute."""
+    """Stream the whole market's turnover per quote asset and minute.
+
+    Usable trades of unlisted symbols are counted under a null quote asset. They have no turnover,
+    since nobody knows their currency.
+    """
     output = output_folder(spark, output)
     records = stream_raw(spark, data_dir, "topic_records")
     minutes = windows.quote_turnover(records, read_table(spark, data_dir, "instruments"))
@@ -101,7 +117,11 @@ GROUP BY ALL HAVING end_ms + 2000 <= {_WATERMARK}"""
 
 
 def stream_trade_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream each symbol's bursts of closely spaced trades as they end."""
+    """Stream each symbol's bursts of closely spaced trades as they end.
+
+    A burst lasts while usable trades follow each other within two seconds, and is stored once the
+    watermark shows that no further trade can join it.
+    """
     output = output_folder(spark, output)
     bursts = windows.trade_bursts(stream_raw(spark, data_dir, "topic_records"))
     run = drain(spark, data_dir, output).with_settings(windows.BURST_SETTINGS)
@@ -120,7 +140,11 @@ FROM kept GROUP BY ALL"""
 
 
 def stream_live_candles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep one-minute candles current delivery by delivery, revising them for late trades."""
+    """Keep one-minute candles current delivery by delivery, revising them for late trades.
+
+    There is no watermark: the newest candle shows at once and no usable trade is dropped.
+    ``n_versions`` counts the micro-batches that changed a candle.
+    """
     output = output_folder(spark, output)
     candles = LiveCandles(spark, f"{output}/candles")
     stage_deliveries(spark, data_dir, output).play(candles.start, drain(spark, data_dir, output))
@@ -135,7 +159,11 @@ FROM kept QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY {_RECORD_ORDER
 
 
 def stream_latest_trade(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each symbol's newest trade current delivery by delivery."""
+    """Keep each symbol's newest trade current delivery by delivery.
+
+    Newest means by event time and then by id, so the order of arrival makes no difference.
+    ``n_trades`` counts all usable trades of the symbol.
+    """
     output = output_folder(spark, output)
     latest = LatestTrades(spark, f"{output}/latest")
     stage_deliveries(spark, data_dir, output).play(latest.start, drain(spark, data_dir, output))
@@ -153,7 +181,11 @@ QUALIFY abs(average_price - previous_price) > 0.003 * previous_price"""
 
 
 def stream_price_jumps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Raise an alert when a mean price moves by over 0.3% from one final window to the next."""
+    """Raise an alert when a mean price moves by over 0.3% from one final window to the next.
+
+    A window is compared with the symbol's last one that had usable trades, however long ago. The
+    alert shows both.
+    """
     output = output_folder(spark, output)
     jumps = PriceJumps(spark, f"{output}/jumps")
     records = stream_raw(spark, data_dir, "topic_records")
@@ -172,7 +204,11 @@ QUALIFY coalesce(resumed_ms, {_WATERMARK}) - event_ms > 60000"""
 def stream_silent_symbols(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Raise an alert when a symbol has not traded for over a minute, and note when it resumes."""
+    """Raise an alert when a symbol has not traded for over a minute, and note when it resumes.
+
+    The watermark raises the alert, so it does not wait for the symbol's next trade. ``resumed_ms``
+    is null while the silence lasts.
+    """
     output = output_folder(spark, output)
     silences = Silences(spark, f"{output}/silences")
     records = stream_raw(spark, data_dir, "topic_records")
@@ -190,7 +226,11 @@ WHERE epoch_us(appended_at) - epoch_us(received_at) BETWEEN 0 AND 60000000"""
 def stream_relay_latency(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Join the feed and the topic as streams, to see how long each frame took to be published."""
+    """Join the feed and the topic as streams, to see how long each frame took to be published.
+
+    A frame matches every record with the same bytes that was appended within a minute after it.
+    Frames and records without a match give no row.
+    """
     output = output_folder(spark, output)
     matches = relay_latency(
         stream_raw(spark, data_dir, "feed_frames"), stream_raw(spark, data_dir, "topic_records")

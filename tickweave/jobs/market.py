@@ -18,7 +18,10 @@ FROM (SELECT *, unnest([60, 300, 3600, 86400]) AS step_seconds FROM used) GROUP
 
 
 def ohlcv_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build candles per symbol for a minute, five minutes, an hour and a day."""
+    """Build candles per symbol for a minute, five minutes, an hour and a day.
+
+    Open and close follow the trade order. A bucket without usable trades has no candle.
+    """
     return bars.candles(read_trades(spark, data_dir))
 
 
@@ -33,7 +36,11 @@ WINDOW today AS (PARTITION BY symbol, trade_date ORDER BY minute_ms)"""
 
 
 def session_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the volume-weighted price per minute and since midnight, beside the plain mean."""
+    """Give the volume-weighted price per minute and since midnight, beside the plain mean.
+
+    A wide gap between ``vwap`` and ``average_price`` shows where the summary's unweighted mean
+    misleads. Days are UTC.
+    """
     return bars.session_vwap(read_trades(spark, data_dir))
 
 
@@ -53,7 +60,11 @@ FROM steps GROUP BY symbol, minute_ms"""
 
 
 def time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average each minute's prices by how long they stood, so that bursts do not dominate."""
+    """Average each minute's prices by how long they stood, so that bursts do not dominate.
+
+    ``covered_ms`` is a whole minute except in a symbol's first, which has no price before its first
+    trade.
+    """
     return bars.time_weighted_price(read_trades(spark, data_dir))
 
 
@@ -72,7 +83,11 @@ FROM minutes WINDOW today AS (PARTITION BY symbol, trade_date ORDER BY minute_ms
 
 
 def taker_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split volume into aggressive buying and selling, per minute and over the day."""
+    """Split volume into aggressive buying and selling, per minute and over the day.
+
+    The taker sold where the buyer was the maker. Trades without that flag are shown apart and do
+    not enter ``day_buy_share``.
+    """
     return bars.taker_flow(read_trades(spark, data_dir))
 
 
@@ -84,7 +99,11 @@ FROM minute_returns GROUP BY ALL"""
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each symbol's hourly volatility from its one-minute returns."""
+    """Measure each symbol's hourly volatility from its one-minute returns.
+
+    A return needs usable trades in two minutes in a row. The figure is neither centred nor
+    annualised.
+    """
     return bars.realized_volatility(read_trades(spark, data_dir))
 
 
@@ -104,7 +123,11 @@ GROUP BY symbol, trade_date HAVING n_minutes >= 5"""
 
 
 def price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each symbol's daily liquidity: how far net buying and turnover move its price."""
+    """Measure each symbol's daily liquidity: how far net buying and turnover move its price.
+
+    Both measures are per unit of the quote asset, so compare only symbols that share one. A day
+    needs five minute returns.
+    """
     return bars.price_impact(read_trades(spark, data_dir))
 
 
@@ -124,7 +147,10 @@ FROM moves WHERE price_ratio <> 1 QUALIFY place <= 5"""
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the five strongest gainers and losers of every hour."""
+    """Rank the five strongest gainers and losers of every hour.
+
+    A symbol's move is the ratio of its last price in the hour to its first.
+    """
     return reports.top_movers(read_trades(spark, data_dir))
 
 
@@ -142,7 +168,10 @@ FROM originals QUALIFY place <= 10"""
 
 
 def largest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each symbol's ten largest trades of the day by value."""
+    """List each symbol's ten largest trades of the day by value.
+
+    Value is price times quantity. A resent trade takes only one place.
+    """
     return reports.largest_trades(read_trades(spark, data_dir))
 
 
@@ -158,7 +187,10 @@ FROM ticked GROUP BY symbol, trade_date, band"""
 
 
 def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at which price levels each symbol's daily volume traded."""
+    """Show at which price levels each symbol's daily volume traded.
+
+    A level is a band of ten ticks, so symbols without a listed tick size are left out.
+    """
     instruments = read_table(spark, data_dir, "instruments")
     return reports.volume_profile(read_trades(spark, data_dir), instruments)
 
@@ -174,13 +206,21 @@ GROUP BY quote_asset, ROLLUP (trade_date, base_asset)"""
 
 
 def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the turnover by quote asset, day and base asset."""
+    """Total the turnover by quote asset, day and base asset.
+
+    ``grain`` is 'pair_day', 'quote_day' or 'quote'. Unlisted symbols are left out, and different
+    quote assets are never added up.
+    """
     instruments = read_table(spark, data_dir, "instruments")
     return reports.turnover_rollup(read_trades(spark, data_dir), instruments)
 
 
 def trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail trade sizes per symbol and day."""
+    """Estimate the median and tail trade sizes per symbol and day.
+
+    Each estimate is a size that really traded, off by at most 0.05% in rank. The count and the
+    largest size are exact.
+    """
     return distributions.size_quantiles(read_trades(spark, data_dir))
 
 
@@ -192,7 +232,10 @@ FROM used GROUP BY symbol, quantity QUALIFY approx_count * 100 >= n_trades"""
 
 
 def frequent_trade_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the exact sizes that recur most in each symbol, a mark of even lots and of robots."""
+    """Find the exact sizes that recur most in each symbol, a mark of even lots and of robots.
+
+    A size is listed if it makes up at least 1% of its symbol's usable trades.
+    """
     return distributions.frequent_sizes(read_trades(spark, data_dir))
 
 
@@ -205,5 +248,9 @@ QUALIFY row_number() OVER (stratum ORDER BY sha256(CAST(receipt_id AS VARCHAR)))
 
 
 def trade_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable sample of 100 trades per symbol and day, with weights."""
+    """Draw a repeatable sample of 100 trades per symbol and day, with weights.
+
+    A trade's ``weight`` is the number of trades that it stands for, so weighted sums estimate the
+    day's totals.
+    """
     return distributions.daily_sample(read_trades(spark, data_dir))

@@ -16,7 +16,10 @@ WHERE stream_name IS NOT NULL GROUP BY 1"""
 
 
 def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which subscribed streams are silent, and which streams arrive unasked."""
+    """Show which subscribed streams are silent, and which streams arrive unasked.
+
+    One row per stream name of either kind. A subscribed one with no frames is often a typing error.
+    """
     subscriptions = read_table(spark, data_dir, "subscriptions")
     return monitoring.stream_coverage(read_frames(spark, data_dir), subscriptions)
 
@@ -35,7 +38,10 @@ FROM arrivals GROUP BY ALL"""
 
 
 def connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how long each feed connection lived, how fast it delivered and how long it stalled."""
+    """Show how long each feed connection lived, how fast it delivered and how long it stalled.
+
+    Every frame counts, readable or not, since any frame shows that the socket was alive.
+    """
     return monitoring.connection_health(read_table(spark, data_dir, "feed_frames"))
 
 
@@ -50,7 +56,11 @@ FROM lags GROUP BY ALL"""
 
 
 def relay_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per connection and hour whether the relay's clock ran behind the exchange's."""
+    """Show per connection and hour whether the relay's clock ran behind the exchange's.
+
+    ``n_early`` counts the frames received before their own event time, and a negative
+    ``least_lag_ms`` says by how much the clock was behind at least.
+    """
     return monitoring.clock_skew(read_frames(spark, data_dir))
 
 
@@ -72,7 +82,11 @@ HAVING n_frames <> n_records
 
 
 def relay_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the trades that were lost or doubled between the feed and the topic."""
+    """Find the trades that were lost or doubled between the feed and the topic.
+
+    One row per symbol and trade id whose relayed frames and topic records differ in number. Trades
+    first seen outside the period that both tables cover are left out.
+    """
     return monitoring.reconcile(
         read_frames(spark, data_dir),
         read_table(spark, data_dir, "subscriptions"),
@@ -96,7 +110,11 @@ FROM measured GROUP BY ALL"""
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure load, key skew and event-time disorder in each partition of the topic."""
+    """Measure load, key skew and event-time disorder in each partition of the topic.
+
+    A large ``top_key_records`` marks a partition that one symbol fills. ``max_behind_ms`` is how
+    far an event time fell short of one at a smaller offset.
+    """
     return monitoring.partition_health(read_records(spark, data_dir))
 
 
@@ -117,7 +135,11 @@ FROM members GROUP BY ALL"""
 
 
 def wire_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the payload keys and value types in use, to spot those that the decoder would miss."""
+    """List the payload keys and value types in use, to spot those that the decoder would miss.
+
+    One row per key and JSON type. A key that is not ``declared``, or a known key in a new type,
+    with a recent ``first_seen`` points to a change of the exchange's format.
+    """
     return validation.payload_fields(read_records(spark, data_dir))
 
 
@@ -134,13 +156,21 @@ FROM scaled GROUP BY ALL"""
 
 
 def instrument_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the archive against the listing: unknown symbols, prices and sizes off the grid."""
+    """Check the archive against the listing: unknown symbols, prices and sizes off the grid.
+
+    One row per symbol as it was archived. Many values off the grid usually mean that the listing is
+    out of date.
+    """
     instruments = read_table(spark, data_dir, "instruments")
     return validation.listing_violations(read_trades(spark, data_dir), instruments)
 
 
 def feed_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate hourly latency percentiles from trade to event and from event to topic."""
+    """Estimate hourly latency percentiles from trade to event and from event to topic.
+
+    The two stages are 'exchange' and 'transport'. Hours are those of arrival, and negative
+    latencies are kept, since they reveal clock skew.
+    """
     return distributions.latency_quantiles(read_records(spark, data_dir))
 
 
@@ -165,7 +195,11 @@ FROM arrivals GROUP BY ALL"""
 
 
 def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace how the watermark advanced at each trigger, and how many trades came too late."""
+    """Trace how the watermark advanced at each trigger, and how many trades came too late.
+
+    No stream runs: the triggers are reconstructed from ``appended_at``, one for every 15 seconds in
+    which records arrived.
+    """
     return lateness.watermark_progress(read_records(spark, data_dir))
 
 
@@ -180,7 +214,11 @@ GROUP BY delay_seconds"""
 
 
 def watermark_delay_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how many trades and windows each of several allowed delays would lose."""
+    """Compare how many trades and windows each of several allowed delays would lose.
+
+    One row per candidate delay. A longer delay loses less but holds every point back for as long,
+    so the shortest one with a bearable ``late_share`` is best.
+    """
     return lateness.losses_by_delay(read_records(spark, data_dir))
 
 
@@ -192,7 +230,11 @@ FROM arrivals GROUP BY symbol, window_start_ms HAVING n_late > 0"""
 
 
 def late_window_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the trades that the live job drops as late, and corrected points for their windows."""
+    """Store the trades that the live job drops as late, and corrected points for their windows.
+
+    Stores ``late_records`` and ``corrected_points``. A corrected point covers both the late and the
+    timely records of its window.
+    """
     output = output_folder(spark, output)
     marked = lateness.mark_late(read_records(spark, data_dir))
     write_table(marked.where("is_late").drop("is_late"), f"{output}/late_records")

@@ -32,7 +32,11 @@ FROM series_points GROUP BY ALL"""
 
 
 def series_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rewrite the log of replayed and revised writes as one row per point."""
+    """Rewrite the log of replayed and revised writes as one row per point.
+
+    The write with the greatest ``write_id`` wins, even with null values. ``n_writes`` keeps how
+    many there were.
+    """
     store = _loaded_store(spark, data_dir, output)
     store.compact()
     return store.log.read().select(*POINT_IDENTITY, *POINT_FIELDS, "n_writes")
@@ -54,7 +58,11 @@ FROM writes GROUP BY measurement, symbol, point_time"""
 
 
 def series_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recompute the topic's summaries, and write them over the stored points that they match."""
+    """Recompute the topic's summaries, and write them over the stored points that they match.
+
+    Returns the whole store, with ``action`` saying whether each point was 'inserted', 'replaced' or
+    'kept'.
+    """
     points = to_points(summarize_records(read_records(spark, data_dir)))
     return _loaded_store(spark, data_dir, output).upsert(points)
 
@@ -81,7 +89,10 @@ WHERE NOT EXISTS (
 
 
 def series_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fill the holes that outages left in the store from the trade archive; show what was added."""
+    """Fill the holes that outages left in the store from the trade archive; show what was added.
+
+    A point that the store has is left alone whatever its values, so a second run adds nothing.
+    """
     points = _points_from_archive(spark, data_dir)
     return _loaded_store(spark, data_dir, output).add_missing(points).drop("measurement")
 
@@ -109,7 +120,11 @@ FROM judged GROUP BY ALL"""
 
 
 def series_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the stored points against the trade archive, to see which hours need recomputing."""
+    """Check the stored points against the trade archive, to see which hours need recomputing.
+
+    Per symbol and hour it counts the points that are equal on both sides, different, missing from
+    the store, or backed by no archived trade.
+    """
     stored = series.current_points(read_table(spark, data_dir, "series_points"))
     summaries = stored.where(F.col("measurement") == defaults.MEASUREMENT)
     audit = series.compare_points(summaries, _points_from_archive(spark, data_dir))
@@ -131,7 +146,11 @@ FROM aged GROUP BY ALL"""
 def series_retention(
     spark: SparkSession, data_dir: str, output: str | None = None, keep_days: int = 7
 ) -> DataFrame:
-    """Keep a week of 10-second points, and replace older ones by hourly points."""
+    """Keep a week of 10-second points, and replace older ones by hourly points.
+
+    Age is counted in whole UTC days back from the latest write. The swap is atomic, so a stop loses
+    no point. Returns both tiers, 'raw' and 'hourly'.
+    """
     store = _loaded_store(spark, data_dir, output)
     store.expire(keep_days)
     return store.points().select(*POINT_IDENTITY, "tier", *POINT_FIELDS)
@@ -149,7 +168,10 @@ FROM (SELECT *, unnest([60, 3600, 86400]) AS step_seconds FROM points) GROUP BY
 
 
 def series_downsample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store minute, hour and day tiers of the summary points for long-range charts."""
+    """Store minute, hour and day tiers of the summary points for long-range charts.
+
+    A bucket's price is the plain mean of its chartable points, beside their lowest and highest.
+    """
     store = SeriesStore(spark, f"{output_folder(spark, output)}/series")
     return store.write_chart_tiers(series.downsample(read_price_series(spark, data_dir)))
 
@@ -169,12 +191,20 @@ FROM points ASOF JOIN runs ON point_us >= start_us GROUP BY ALL"""
 
 
 def series_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct from the stored points when the summary job was up, and how promptly it wrote."""
+    """Reconstruct from the stored points when the summary job was up, and how promptly it wrote.
+
+    One row per run, which ends when no symbol has a point for over a minute. ``outage_ms`` is the
+    pause before a run.
+    """
     return series.uptime(read_table(spark, data_dir, "series_points"))
 
 
 def series_line_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the current points as line-protocol files, to load a time-series database from."""
+    """Export the current points as line-protocol files, to load a time-series database from.
+
+    Stores ``lines``. Values that the format cannot express are left out, and so is a point that has
+    no other.
+    """
     folder = f"{output_folder(spark, output)}/lines"
     to_lines(series.current_points(read_table(spark, data_dir, "series_points"))).write.text(folder)
     return spark.read.text(folder).toDF("line")

@@ -29,7 +29,11 @@ TRADE_SUMMARY_SQL = f"WITH {sql.RECORDS} {sql.summary('records')}"
 
 
 def trade_summary(spark: SparkSession, data_dir: str, window: str = defaults.WINDOW) -> DataFrame:
-    """Reprocess the whole retained topic into volume and mean price per symbol and window."""
+    """Reprocess the whole retained topic into volume and mean price per symbol and window.
+
+    Unlike the stream it keeps late trades and the last windows, which makes it the ground truth for
+    repairs. The mean is not weighted, and a resent trade counts twice.
+    """
     return by_window_start(summarize_records(read_records(spark, data_dir), window))
 
 
@@ -47,7 +51,11 @@ def topic_to_series(
     window: str = defaults.WINDOW,
     delay: str = defaults.DELAY,
 ) -> DataFrame:
-    """Stream the topic's backlog into final points in the series store, and read them back."""
+    """Stream the topic's backlog into final points in the series store, and read them back.
+
+    The backlog is one micro-batch, so nothing in it is late. The newest windows stay open in the
+    checkpoint. Stores ``series`` and a log of ``batches``.
+    """
     output = output_folder(spark, output)
     store = SeriesStore(spark, f"{output}/series")
     records = stream_raw(spark, data_dir, "topic_records")
@@ -75,7 +83,11 @@ TOPIC_TO_SERIES_LATE_DATA_SQL = f"WITH {sql.DELIVERIES} {sql.summary('timely', f
 def topic_to_series_late_data(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Summarise the topic delivery by delivery, dropping the trades whose window has closed."""
+    """Summarise the topic delivery by delivery, dropping the trades whose window has closed.
+
+    This is what the live job would have stored. A trade that is out of order still counts while its
+    window is open, and a stored point is never revised.
+    """
     store, _ = replay_summary(spark, data_dir, output_folder(spark, output))
     return _stored_windows(store)
 
@@ -90,7 +102,11 @@ FROM batches"""
 
 
 def batch_row_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Report the records read, the watermark and the points written in each micro-batch."""
+    """Report the records read, the watermark and the points written in each micro-batch.
+
+    The figures are Spark's own, from a replay with one batch per delivery and a closing batch
+    without input. A watermark of 0 means that none was in force yet.
+    """
     _, log = replay_summary(spark, data_dir, output_folder(spark, output))
     return log.read().select("batch_no", "n_records", "watermark_ms", "n_points")
 
@@ -126,7 +142,11 @@ def summarize_in_two_runs(
 def topic_to_series_restart(
     spark: SparkSession, data_dir: str, output: str | None = None, resume_at: int = 3
 ) -> DataFrame:
-    """Stop the summary stream midway and resume it, with its open windows and its watermark."""
+    """Stop the summary stream midway and resume it, with its open windows and its watermark.
+
+    The first run drains the deliveries below ``resume_at``. The second starts from its checkpoint
+    and appends to the same store, in which each final window must then appear once.
+    """
     store, _ = summarize_in_two_runs(spark, data_dir, output_folder(spark, output), resume_at)
     return _stored_windows(store)
 
@@ -138,7 +158,11 @@ published AS ({sql.decoded("relayed")})
 
 
 def feed_to_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the whole chain: relay the feed to a topic, and summarise that topic into the store."""
+    """Run the whole chain: relay the feed to a topic, and summarise that topic into the store.
+
+    Each of the two streams has its own checkpoint. Frames that the relay refuses reach neither a
+    window nor the watermark.
+    """
     output = output_folder(spark, output)
     store = SeriesStore(spark, f"{output}/series")
     relay, summary = start_chain(
@@ -160,7 +184,11 @@ FROM records GROUP BY ALL"""
 
 
 def sink_failure_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store decoded trades through a write that fails once, and count rows against positions."""
+    """Store decoded trades through a write that fails once, and count rows against positions.
+
+    The last batch is stored, reported as failed, and handed over again after a restart. Per
+    delivery and symbol, ``n_rows`` equals ``n_positions`` unless that doubled a row.
+    """
     output = output_folder(spark, output)
     origin = "partition_no bigint, record_offset bigint, delivery_no int"
     table = VersionedTable(spark, f"{output}/trades", f"{origin}, {schemas.DECODED_TRADE}")

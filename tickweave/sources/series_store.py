@@ -10,6 +10,7 @@ from tickweave import defaults
 from tickweave.functions.clock import DAY_MS, utc_date
 from tickweave.operators import series
 from tickweave.operators.series import POINT_FIELDS, POINT_IDENTITY
+from tickweave.plans.sizing import lookup_join
 from tickweave.sources.versioned import VersionedTable
 
 _POINTS = (
@@ -90,8 +91,7 @@ class SeriesStore:
         """
         before = self.log.version()
         stored = self.log.read(before)
-        expired_days = stored.where(F.col("tier") != "raw").select("point_date").distinct()
-        candidates = _as_stored(points).join(expired_days, "point_date", "anti")
+        candidates = _outside_expired_days(_as_stored(points), stored)
         self.log.append(series.points_not_in(candidates, stored))
         added = self.log.read().where(F.col("version") > before)
         return added.select(*POINT_IDENTITY, *POINT_FIELDS)
@@ -104,6 +104,8 @@ class SeriesStore:
         """Replace old points by hourly ones, in one atomic step.
 
         A point is old if it lies more than ``keep_days`` before the day of the latest write.
+        One that is written to a day after it has expired is added to its hour, so do not
+        reprocess such days.
         """
         version = self.log.version()
         stored = self.log.read(version)
@@ -112,15 +114,18 @@ class SeriesStore:
             return
         is_old = F.col("point_date") < utc_date(F.lit(latest_write_ms - keep_days * DAY_MS))
         due_days = stored.where(is_old & (F.col("tier") == "raw")).select("point_date").distinct()
-        due = self.points(version).where(is_old).join(due_days, "point_date", "semi")
+        due = lookup_join(self.points(version).where(is_old), due_days, ["point_date"], "semi")
         self.log.rewrite(_as_stored(series.hourly_points(due)), version)
 
     def downsample(
         self, measurement: str = defaults.MEASUREMENT, steps: Sequence[int] = series.CHART_STEPS
     ) -> DataFrame:
-        """Rebuild a measurement's chart tiers, one per step in seconds, and return them."""
-        in_measurement = F.col("measurement") == measurement
-        points = series.chartable(self.points().where(in_measurement & (F.col("tier") == "raw")))
+        """Rebuild a measurement's chart tiers, one per step in seconds, and return them.
+
+        Days that have expired keep the tiers that they have, since their raw points are gone.
+        """
+        in_measurement = self.points().where(F.col("measurement") == measurement)
+        points = series.chartable(_outside_expired_days(in_measurement, self.log.read()))
         return self.write_chart_tiers(series.downsample(points, steps), measurement)
 
     def write_chart_tiers(
@@ -149,6 +154,11 @@ def _resolve(writes: DataFrame) -> DataFrame:
     )
 
 
+def _outside_expired_days(points: DataFrame, stored: DataFrame) -> DataFrame:
+    expired_days = stored.where(F.col("tier") != "raw").select("point_date").distinct()
+    return lookup_join(points, expired_days, ["point_date"], "anti")
+
+
 def _as_stored(points: DataFrame) -> DataFrame:
     """Add the bookkeeping columns that ``points`` does not bring along."""
     bookkeeping = {
