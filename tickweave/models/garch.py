@@ -12,19 +12,17 @@ pass over the blocks scores a whole grid of parameters.
 from functools import partial
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.operators.series import with_returns
-from tickweave.operators.smoothing import BLOCK_US, apply_with_means
+from tickweave.operators.smoothing import BLOCK_US, Block, History, apply_with_means
 
 # Returns whose mean square is below this are floating-point noise around a constant price.
 _MIN_VARIANCE = 1e-20
 
 _BLOCK_LOSSES = (
-    "symbol string, block bigint, n_returns bigint, alpha double, beta double, loss double, "
-    "next_variance double"
+    "last_us bigint, n_returns bigint, alpha double, beta double, loss double, next_variance double"
 )
 
 
@@ -38,10 +36,9 @@ def volatility_forecast(
         (F.col("log_return") * F.col("log_return")).alias("value"),
     )
 
-    def mean_square(blocks: pd.DataFrame) -> float | None:
-        n_returns = blocks["n_values"].sum()
-        variance = blocks["total"].sum() / n_returns
-        return variance if n_returns >= min_returns and variance > _MIN_VARIANCE else None
+    def mean_square(history: History) -> float | None:
+        variance = history.total / history.n_values
+        return variance if history.n_values >= min_returns and variance > _MIN_VARIANCE else None
 
     losses = apply_with_means(
         squares,
@@ -57,7 +54,7 @@ def volatility_forecast(
         .agg(
             F.sum("n_returns").alias("n_returns"),
             F.sum("loss").alias("loss"),
-            F.max_by("next_variance", "block").alias("next_variance"),
+            F.max_by("next_variance", "last_us").alias("next_variance"),
         )
         .groupBy("symbol", "n_returns")
         .agg(F.min_by(fitted, F.struct("loss", "alpha", "beta")).alias("fitted"))
@@ -65,17 +62,18 @@ def volatility_forecast(
     )
 
 
-def _block_losses(block: pd.DataFrame, means: np.ndarray, grid: int) -> pd.DataFrame:
+def _block_losses(block: Block, grid: int) -> dict[str, np.ndarray]:
     """For every ``alpha + beta < 1`` on the grid: a block's loss, and the variance after it."""
-    squares, target = block["value"].to_numpy(), block["seed"].iat[0]
-    results = []
-    for step, mean in enumerate(means):
+    squares, target = block.values, block.seed
+    per_beta = []
+    for step, mean in enumerate(block.means):
         alphas, beta = np.arange(grid - step) / grid, step / grid
         variances = target + np.outer(alphas / (1 - beta), mean - target)
         losses = (np.log(variances[:, :-1]) + squares / variances[:, :-1]).sum(axis=1)
-        betas = np.full_like(alphas, beta)
-        results.append(np.column_stack([alphas, betas, losses, variances[:, -1]]))
-    scored = pd.DataFrame(np.vstack(results), columns=["alpha", "beta", "loss", "next_variance"])
-    return scored.assign(
-        symbol=block["symbol"].iat[0], block=block["block"].iat[0], n_returns=len(block)
-    )
+        per_beta.append([alphas, np.full_like(alphas, beta), losses, variances[:, -1].copy()])
+    scored = np.hstack(per_beta)
+    return {
+        "last_us": np.full(scored.shape[1], block.point_us[-1]),
+        "n_returns": np.full(scored.shape[1], len(squares)),
+        **dict(zip(("alpha", "beta", "loss", "next_variance"), scored)),
+    }

@@ -15,7 +15,10 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickweave.functions.clock import bucket_no
 from tickweave.operators.trades import TRADE_ORDER, usable_receipts
@@ -42,7 +45,7 @@ def price_move_events(
         raise ValueError("down and up must satisfy 0 < down < 1 < up")
     ranged = sort_into_ranges(usable_receipts(trades, "price"), ["symbol"], TRADE_ORDER)
     ordered = ranged.select("symbol", bucket_no("_row", block_trades).alias("block"), *_DETAILS)
-    candidates = pin(ordered.mapInPandas(partial(_find_chains, up=up, down=down), _CANDIDATES))
+    candidates = pin(ordered.mapInArrow(partial(_find_chains, up=up, down=down), _CANDIDATES))
     entries = (
         candidates.where("is_gate")
         .select("symbol", "block", "slot", "price", "n_events", "exit_price")
@@ -50,21 +53,26 @@ def price_move_events(
         .sortWithinPartitions("symbol", "block", "slot")
         .mapInPandas(partial(_hop_gates, up=up, down=down), _ENTRIES)
     )
-    blocks = candidates.groupBy("symbol", "block").cogroup(entries.groupBy("symbol", "block"))
-    return blocks.applyInPandas(_list_chain, _EVENTS)
+    return (
+        candidates.join(entries, ["symbol", "block"])
+        .where(F.col("slot") >= F.col("gate_slot"))
+        .repartition("symbol", "block")
+        .sortWithinPartitions("symbol", "block", "slot")
+        .mapInPandas(_list_chains, _EVENTS)
+    )
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Regroup sorted batches into one frame per symbol and block."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup sorted batches into one table per symbol and block."""
 
-    def pieces() -> Iterator[pd.DataFrame]:
+    def pieces() -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            symbols, blocks = batch["symbol"].to_numpy(), batch["block"].to_numpy()
-            cuts = np.flatnonzero((symbols[1:] != symbols[:-1]) | (blocks[1:] != blocks[:-1])) + 1
-            yield from (batch.iloc[start:stop] for start, stop in pairwise([0, *cuts, len(batch)]))
+            changes = (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("symbol", "block"))
+            cuts = np.flatnonzero(pc.or_(*changes)) + 1
+            yield from (batch[start:stop] for start, stop in pairwise([0, *cuts, len(batch)]))
 
-    for _, same in groupby(pieces(), lambda piece: (piece["symbol"].iat[0], piece["block"].iat[0])):
-        yield pd.concat(same)
+    for _, same in groupby(pieces(), lambda piece: (piece["symbol"][0], piece["block"][0])):
+        yield pa.Table.from_batches(same)
 
 
 def _next_event(prices: np.ndarray, up: float, down: float) -> np.ndarray:
@@ -96,7 +104,10 @@ def _gates(prices: np.ndarray, up: float, down: float) -> np.ndarray:
     return np.append(True, still_open & ((prices[1:] > highs) | (prices[1:] < lows)))
 
 
-def _find_chains(batches: Iterator[pd.DataFrame], up: float, down: float) -> Iterator[pd.DataFrame]:
+def _find_chains(
+    batches: Iterator[pa.RecordBatch], up: float, down: float
+) -> Iterator[pa.RecordBatch]:
+    """Step 1: each block's trades on a chain, with how long it goes on and its last price."""
     for block in _blocks(batches):
         prices, end = block["price"].to_numpy(), len(block)
         following, is_gate = _next_event(prices, up, down), _gates(prices, up, down)
@@ -108,16 +119,21 @@ def _find_chains(batches: Iterator[pd.DataFrame], up: float, down: float) -> Ite
             if not steps[ahead].any():
                 break
             steps, ahead = steps + steps[ahead], ahead[ahead]
-        yield block.assign(
-            slot=np.arange(end),
-            next_slot=following,
-            is_gate=is_gate,
-            n_events=steps + 1,
-            exit_price=prices[ahead],
-        )[on_chain]
+        chains = {
+            "slot": np.arange(end),
+            "next_slot": following,
+            "is_gate": is_gate,
+            "n_events": steps + 1,
+            "exit_price": prices[ahead],
+        }
+        kept = block.filter(on_chain)
+        for name, values in chains.items():
+            kept = kept.append_column(name, pa.array(values[on_chain]))
+        yield from kept.to_batches()
 
 
 def _hop_gates(batches: Iterator[pd.DataFrame], up: float, down: float) -> Iterator[pd.DataFrame]:
+    """Step 2: the first gate of each block that leaves the band around the latest event."""
     symbol = entered_block = anchor = event_no = None
     for batch in batches:
         entries = []
@@ -134,16 +150,19 @@ def _hop_gates(batches: Iterator[pd.DataFrame], up: float, down: float) -> Itera
         yield pd.DataFrame(entries, columns=columns)
 
 
-def _list_chain(candidates: pd.DataFrame, entered: pd.DataFrame) -> pd.DataFrame:
-    if entered.empty:
-        return pd.DataFrame()
-    entry = entered.iloc[0]
-    following = dict(zip(candidates["slot"], candidates["next_slot"]))
-    slots = [entry["gate_slot"]]
-    while following[slots[-1]] in following:
-        slots.append(following[slots[-1]])
-    events = candidates.set_index("slot").loc[slots, ["symbol", *_DETAILS]]
-    moves = np.where(np.diff(events["price"]) > 0, "up", "down").tolist()
-    return events.assign(
-        event_no=entry["event_no"] + np.arange(len(slots)), direction=[entry["direction"], *moves]
-    )
+def _list_chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Step 3: the events of each block. Its first row is the gate through which it is entered."""
+    next_slot = anchor = event_no = None
+    for batch in batches:
+        events = []
+        for trade in batch.itertuples(index=False):
+            if trade.slot == trade.gate_slot:
+                event_no, direction = trade.event_no, trade.direction
+            elif trade.slot == next_slot:
+                event_no, direction = event_no + 1, "up" if trade.price > anchor else "down"
+            else:
+                continue
+            details = trade.receipt_id, trade.event_time, trade.price
+            events.append((trade.symbol, event_no, *details, direction))
+            next_slot, anchor = trade.next_slot, trade.price
+        yield pd.DataFrame(events, columns=["symbol", "event_no", *_DETAILS, "direction"])

@@ -5,10 +5,12 @@ turns whatever mean it is entered with into ``decay**n * mean + contribution``.
 one-row summaries gives every block its exact entry mean, after which the blocks are independent.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,28 +19,84 @@ from tickweave.functions.clock import DAY_US, bucket_no
 BLOCK_US = 7 * DAY_US
 
 
+class History(NamedTuple):
+    """What is known of a symbol's whole series before any mean has been computed."""
+
+    n_values: int
+    first_value: float
+    total: float
+
+
+class Block(NamedTuple):
+    """A stretch of one symbol's series, in time order.
+
+    ``seed`` is the mean before the symbol's first value. ``means`` has a row per decay, with the
+    mean before the block's first value and then the mean after each of its values.
+    """
+
+    point_us: np.ndarray
+    values: np.ndarray
+    seed: float
+    means: np.ndarray
+
+
 def apply_with_means(
     series: DataFrame,
     decays: Sequence[float],
-    seed: Callable[[pd.DataFrame], float | None],
-    function: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame],
+    seed: Callable[[History], float | None],
+    function: Callable[[Block], Mapping[str, np.ndarray]],
     schema: str,
     block_us: int = BLOCK_US,
 ) -> DataFrame:
-    """Call ``function(block, means)`` on each block of a series, in the executors.
+    """Call ``function`` on each block of a series of ``symbol``, ``point_us`` and ``value``.
 
-    ``series`` has ``symbol``, ``point_us`` and ``value``. ``seed`` gives a symbol's mean before
-    its first value, or ``None`` to leave the symbol out. It gets one row per block, in time
-    order, with ``n_values``, ``first_value`` and their ``total``.
-
-    ``block`` is in time order and also holds the ``seed``. ``means`` has a row per decay, with
-    the mean before the block's first value and then the mean after each of its values.
+    It returns the columns in ``schema``, to which the symbol is added. ``seed`` gives a symbol's
+    mean before its first value, or ``None`` to leave the symbol out.
     """
     rates = np.array(decays)
-    blocked = series.withColumn("block", bucket_no("point_us", block_us))
+
+    def chain(summaries: pa.Table) -> pa.Table:
+        summaries = summaries.sort_by("block")
+        sizes, totals = summaries["n_values"].to_numpy(), summaries["total"].to_numpy()
+        start = seed(History(sizes.sum(), summaries["first_value"][0].as_py(), totals.sum()))
+        if start is None:
+            return pa.table({})
+        entries = [np.full(len(rates), start)]
+        for size, contribution in zip(sizes[:-1], summaries["contribution"].to_pylist()):
+            entries.append(rates**size * entries[-1] + contribution)
+        keys = {name: summaries[name] for name in ("symbol", "block")}
+        return pa.table({**keys, "seed": np.full(len(entries), start), "entry": entries})
+
+    def smooth(rows: pa.Table, entered: pa.Table) -> pa.Table:
+        if not entered.num_rows:
+            return pa.table({})
+        (state,) = entered.to_pylist()
+        rows = rows.select(["point_us", "value"]).sort_by("point_us")
+        times, values = (column.to_numpy() for column in rows.columns)
+        means = [
+            pd.Series(np.append(entry, values)).ewm(alpha=1 - rate, adjust=False).mean().to_numpy()
+            for entry, rate in zip(state["entry"], rates)
+        ]
+        result = pa.table(function(Block(times, values, state["seed"], np.array(means))))
+        return result.add_column(0, "symbol", pa.repeat(entered["symbol"][0], result.num_rows))
+
+    # Partitioned here, so that the summaries and the smoothing share one shuffle.
+    block_no = bucket_no("point_us", block_us)
+    blocked = series.withColumn("block", block_no).repartition("symbol", "block")
+    entries = (
+        _block_summaries(blocked, decays)
+        .groupBy("symbol")
+        .applyInArrow(chain, "symbol string, block bigint, seed double, entry array<double>")
+    )
+    blocks = blocked.groupBy("symbol", "block").cogroup(entries.groupBy("symbol", "block"))
+    return blocks.applyInArrow(smooth, f"symbol string, {schema}")
+
+
+def _block_summaries(blocked: DataFrame, decays: Sequence[float]) -> DataFrame:
+    """Per block, its ``contribution`` to each mean and its part of the symbol's ``History``."""
     newest_first = Window.partitionBy("symbol", "block").orderBy(F.desc("point_us"))
     contributions = [F.sum((1 - d) * F.pow(F.lit(d), "age") * F.col("value")) for d in decays]
-    summaries = (
+    return (
         blocked.withColumn("age", F.row_number().over(newest_first) - 1)
         .groupBy("symbol", "block")
         .agg(
@@ -49,32 +107,6 @@ def apply_with_means(
         )
     )
 
-    def chain(blocks: pd.DataFrame) -> pd.DataFrame:
-        blocks = blocks.sort_values("block")
-        start = seed(blocks)
-        if start is None:
-            return pd.DataFrame()
-        entries = [np.full(len(rates), start)]
-        for n_values, contribution in zip(blocks["n_values"], blocks["contribution"]):
-            entries.append(rates**n_values * entries[-1] + contribution)
-        return blocks[["symbol", "block"]].assign(seed=start, entry=entries[:-1])
-
-    def smooth(block: pd.DataFrame, entered: pd.DataFrame) -> pd.DataFrame:
-        if entered.empty:
-            return pd.DataFrame()
-        block = block.sort_values("point_us").assign(seed=entered["seed"].iat[0])
-        means = [
-            pd.Series(np.append(entry, block["value"])).ewm(alpha=1 - rate, adjust=False).mean()
-            for entry, rate in zip(entered["entry"].iat[0], rates)
-        ]
-        return function(block, np.array(means))
-
-    entries = summaries.groupBy("symbol").applyInPandas(
-        chain, "symbol string, block bigint, seed double, entry array<double>"
-    )
-    blocks = blocked.groupBy("symbol", "block").cogroup(entries.groupBy("symbol", "block"))
-    return blocks.applyInPandas(smooth, schema)
-
 
 def price_ema(
     points: DataFrame, spans: Sequence[int] = (12, 26), block_us: int = BLOCK_US
@@ -86,15 +118,12 @@ def price_ema(
         F.unix_micros("point_time").alias("point_us"),
         F.col("average_price").alias("value"),
     )
-
-    def first_price(blocks: pd.DataFrame) -> float:
-        return blocks["first_value"].iat[0]
-
-    def as_columns(block: pd.DataFrame, means: np.ndarray) -> pd.DataFrame:
-        return block[["symbol", "point_us"]].assign(**dict(zip(names, means[:, 1:])))
-
-    schema = ", ".join(["symbol string", "point_us bigint", *[f"{name} double" for name in names]])
-    decays = [(span - 1) / (span + 1) for span in spans]
-    return apply_with_means(series, decays, first_price, as_columns, schema, block_us).select(
-        "symbol", F.timestamp_micros("point_us").alias("point_time"), *names
+    smoothed = apply_with_means(
+        series,
+        decays=[(span - 1) / (span + 1) for span in spans],
+        seed=lambda history: history.first_value,
+        function=lambda block: {"point_us": block.point_us, **dict(zip(names, block.means[:, 1:]))},
+        schema=", ".join(["point_us bigint", *[f"{name} double" for name in names]]),
+        block_us=block_us,
     )
+    return smoothed.select("symbol", F.timestamp_micros("point_us").alias("point_time"), *names)
