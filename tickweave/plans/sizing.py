@@ -9,7 +9,8 @@ from tickweave.plans.workspace import pin
 
 BROADCAST_LIMIT_SETTING = "spark.tickweave.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
-SALTS = 16
+SALTS_SETTING = "spark.tickweave.joinSalts"
+DEFAULT_SALTS = 16
 
 # By default Spark cuts no file into smaller pieces than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -27,8 +28,20 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _measured_bytes(rows: DataFrame) -> int:
-    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+def _pin_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows, computed once, and whether they may be broadcast.
+
+    Spark's own estimate is no proof: it ignores compression and the fan-out of an ``explode``.
+    """
+    rows = pin(rows)
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return rows, size <= broadcast_limit(rows.sparkSession)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """One side of a join without hot keys: broadcast if it measures small enough, else shuffled."""
+    rows, is_small = _pin_and_measure(rows)
+    return rows.hint("broadcast" if is_small else "merge")
 
 
 def lookup_join(
@@ -36,24 +49,20 @@ def lookup_join(
 ) -> DataFrame:
     """Join a large table or stream, whose keys may be hot, to a much smaller table.
 
-    The lookup is broadcast if its estimated size, or failing that its measured size, is within
-    ``spark.tickweave.broadcastLimitBytes``. Beyond that the join is shuffled on the keys and a
-    salt, so that no task gets all the rows of a hot key; adaptive execution splits the parts
-    that are still too large. ``how`` is inner, left, semi or anti.
+    The lookup is broadcast if its measured size is within ``spark.tickweave.broadcastLimitBytes``.
+    Beyond that the join is shuffled on the keys and one of ``spark.tickweave.joinSalts`` salts, so
+    that no task gets all the rows of a hot key; adaptive execution splits the parts that are still
+    too large. ``how`` is inner, left, semi or anti.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    if estimated_bytes(lookup) > limit:
-        lookup = pin(lookup)
-        if _measured_bytes(lookup) > limit:
-            return _salted_join(rows, lookup, on, how)
-    return rows.join(F.broadcast(lookup), list(on), how)
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    # The salt is a hash of the row, not a random number, so a retried task sends it the same way.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    lookup, is_small = _pin_and_measure(lookup)
+    if is_small:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    salts = int(rows.sparkSession.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
+    # A hash, unlike a random number, is the same in a retried task. The partition parts copies.
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("_salt", salt).join(copies.hint("merge"), [*on, "_salt"], how)
+    return salted.drop("_salt")
 
 
 def spread(rows: DataFrame, input_bytes: int, by: Sequence[str]) -> DataFrame:
