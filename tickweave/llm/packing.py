@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.llm import text
-from tickweave.llm.tokenizing import Encoder, ship_tokenizer
+from tickweave.llm.tokenizing import ship_encoder
 
 _CHUNK_SCHEMA = (
     "doc_id long, row long, repeat long, start long, length long, doc_tokens long, ids binary"
@@ -165,13 +165,12 @@ def pack_documents(
 
 def _encode_in_chunks(texts: DataFrame, tokenizer_file: str, end_id: int, size: int) -> DataFrame:
     """Each document's ids, ``size`` at a time. ``repeat`` tells a task's identical rows apart."""
-    shipped = ship_tokenizer(texts.sparkSession, tokenizer_file)
+    own_encoder = ship_encoder(texts.sparkSession, tokenizer_file, end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = None, Counter()
+        seen = Counter()
         for rows in text.slices(batches):
-            encoder = encoder or Encoder(shipped.value, end_id)
-            ids, offsets = encoder.encode(rows["text"].to_pylist())
+            ids, offsets = own_encoder().encode(rows["text"].to_pylist())
             repeats = []
             for row in rows["row"].to_pylist():
                 repeats.append(seen[row])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickweave.llm import elias_fano, text
 from tickweave.llm.frames import with_totals_before
-from tickweave.llm.tokenizing import Encoder, ship_tokenizer
+from tickweave.llm.tokenizing import Encoder, ship_encoder
 from tickweave.plans.workspace import pin
 
 _MAGIC = b"TWEF1"
@@ -47,13 +47,12 @@ def write_token_files(
       their texts.
     - An empty table gives an empty manifest. Other columns are not written.
     """
-    shipped = ship_tokenizer(docs.sparkSession, tokenizer_file)
+    own_encoder = ship_encoder(docs.sparkSession, tokenizer_file, end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = text.slices(batches)
         for first in pending:
-            encoder = Encoder(shipped.value, end_id)
-            yield _write_shard(chain([first], pending), encoder, folder, shard_tokens)
+            yield _write_shard(chain([first], pending), own_encoder(), folder, shard_tokens)
 
     order = ["doc_id", F.xxhash64("text")]
     shards = pin(

@@ -2,20 +2,20 @@
 
 import os
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tickweave.llm import text
 
-# Together these keep a worker's memory of encoded words near 100 MB.
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_LENGTH = 32
-_WORDS_PER_CALL = 4096
+# A worker remembers this many words of up to 23 bytes and 11 ids: 100 MB with 16-bit ids.
+_MEMORY_BITS = 21
+_KEY_BYTES = 23
+_ENTRY_IDS = 11
+_WORDS_PER_CALL = 256
 
 _LETTER, _VISIBLE, _SPACE, _STOP = 1, 2, 4, 8
 _BYTE_KINDS = bytes(
@@ -33,12 +33,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a vocabulary file, a few megabytes, to the executors for ``Encoder``.
+def ship_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[], "Encoder"]:
+    """Broadcast a vocabulary file, a few megabytes. In a task, the result gives its ``Encoder``.
 
-    With it goes an empty dictionary, which each worker fills with the words that it has encoded.
+    A worker keeps its encoder in its own copy of the broadcast, so all its tasks share one.
     """
-    return spark.sparkContext.broadcast((Path(path).read_text(encoding="utf-8"), {}))
+    shipped = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+    def own_encoder() -> Encoder:
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = Encoder(shipped.value["definition"], end_id)
+        return shipped.value["encoder"]
+
+    return own_encoder
 
 
 class Encoder:
@@ -48,8 +55,7 @@ class Encoder:
     once, which is several times faster. One that fails a probe of this gets whole texts instead.
     """
 
-    def __init__(self, shipped: tuple[str, dict[bytes, bytes]], end_id: int):
-        definition, self._known = shipped
+    def __init__(self, definition: str, end_id: int):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -59,6 +65,9 @@ class Encoder:
         self._end_id = end_id
         greatest = max(self._tokenizer.get_vocab_size() - 1, end_id)
         self.dtype = np.dtype("<u2" if greatest < 1 << 16 else "<u4")
+        # A word's slot holds its very bytes, and the number of its ids followed by those.
+        self._keys = np.zeros((1 << _MEMORY_BITS, 3), np.uint64)
+        self._entries = np.zeros((1 << _MEMORY_BITS, 1 + _ENTRY_IDS), self.dtype)
         self._by_words = np.array_equal(self._in_words([_PROBE])[0], self._whole([_PROBE])[0])
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -79,26 +88,41 @@ class Encoder:
         data = b"".join(texts)
         text_edges = text.offsets_of(np.array([len(raw) for raw in texts]))
         edges = _word_edges(data, text_edges)
-        words = text.binary_array(np.frombuffer(data, np.uint8), edges).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_pylist())
-
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self.dtype.itemsize
-        word = words.indices.to_numpy()
-        counts = sizes[word]
-        places = text.ranges(text.offsets_of(sizes)[word], counts)
-        ids = np.frombuffer(b"".join(encoded), self.dtype)[places]
-        return ids, text.offsets_of(counts)[np.searchsorted(edges, text_edges)]
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        known = self._known
-        encoded = list(map(known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        fresh = text.binary_array(*self._whole([words[place] for place in new]))
-        for place, ids in zip(new, fresh.to_pylist()):
-            encoded[place] = ids
-            if len(known) < _REMEMBERED_WORDS and len(words[place]) <= _REMEMBERED_LENGTH:
-                known[words[place]] = ids
-        return encoded
+        keys, slots = _keys_and_slots(data, edges)
+        differs = self._keys.take(slots, axis=0) ^ keys
+        new = np.flatnonzero(differs[:, 0] | differs[:, 1] | differs[:, 2] != 0)
+
+        words = text.binary_array(np.frombuffer(data, np.uint8), edges)
+        distinct = words.take(new).dictionary_encode()
+        fresh, fresh_offsets = self._whole(distinct.dictionary.to_pylist())
+        word = distinct.indices.to_numpy()
+        counts = self._entries[slots, 0].astype(np.int64)
+        counts[new] = np.diff(fresh_offsets)[word]
+
+        offsets, firsts = text.offsets_of(counts), slots * (1 + _ENTRY_IDS) + 1
+        ids = self._entries.take(text.ranges(firsts, counts), mode="clip")
+        new_ids = fresh[text.ranges(fresh_offsets[word], counts[new])]
+        ids[text.ranges(offsets[new], counts[new])] = new_ids
+
+        kept = new[(edges[new + 1] - edges[new] <= _KEY_BYTES) & (counts[new] <= _ENTRY_IDS)]
+        kept = kept[np.unique(slots[kept], return_index=True)[1]]
+        self._keys[slots[kept]], self._entries[slots[kept], 0] = keys[kept], counts[kept]
+        kept_ids = ids[text.ranges(offsets[kept], counts[kept])]
+        self._entries.put(text.ranges(firsts[kept], counts[kept]), kept_ids)
+        return ids, offsets[np.searchsorted(edges, text_edges)]
+
+
+def _keys_and_slots(data: bytes, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's first ``_KEY_BYTES`` and its length as three numbers, and its slot in memory."""
+    padded, lengths = data + bytes(24), np.minimum(np.diff(edges), _KEY_BYTES + 1)
+    keys = np.zeros((len(lengths), 3), np.uint64)
+    keys[:, 0] = text.leading_bytes(padded, edges[:-1], lengths)
+    for part, skip in ((1, 8), (2, 16)):
+        long = np.flatnonzero(lengths > skip)
+        keys[long, part] = text.leading_bytes(padded, edges[long] + skip, lengths[long] - skip)
+    keys[:, 2] = keys[:, 2] << 8 | lengths.view(np.uint64)
+    hashes = ((keys[:, 2] * text.GOLDEN + keys[:, 1]) * text.GOLDEN + keys[:, 0]) * text.GOLDEN
+    return keys, (hashes >> (64 - _MEMORY_BITS)).view(np.int64)
 
 
 def _word_edges(data: bytes, text_edges: np.ndarray) -> np.ndarray:
