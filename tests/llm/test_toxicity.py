@@ -89,5 +89,5 @@ def test_held_out_documents_are_told_apart(spark):
     assert len(rows) == 10_000 and (rows.predicted == (rows.score >= 0.3)).all()
     label = rows.doc_id.map(dict(stored(data_dir, "labels", "doc_id", "toxic")))
     toxic, clean = (rows[rows.held_out & (label == value)] for value in (1, 0))
-    assert (toxic.score.to_numpy()[:, None] > clean.score.to_numpy()).mean() > 0.94
-    assert toxic.predicted.mean() > 0.8 and clean.predicted.mean() < 0.03
+    assert (toxic.score.to_numpy()[:, None] > clean.score.to_numpy()).mean() > 0.95
+    assert toxic.predicted.mean() > 0.85 and clean.predicted.mean() < 0.015

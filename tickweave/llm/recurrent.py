@@ -20,7 +20,7 @@ _BATCH = 128
 _LEARNING_RATE = 0.02
 # The embeddings could memorise a small sample, so they are dropped at random and shrunk hard.
 _EMBEDDING_DROPOUT = 0.3
-_DECAY = {"words": 4.0, "trigrams": 4.0}
+_DECAY = {"words": 12.0, "trigrams": 12.0}
 _USUAL_DECAY = 0.02
 
 Weights = dict[str, np.ndarray]

@@ -224,14 +224,19 @@ def _find_markers(examples: DataFrame, base_rate: float) -> Markers:
     return Markers(keys.view(np.uint64), toxic, clean, base_rate)
 
 
+def _suspicion(words: recurrent.Vocabulary) -> np.ndarray:
+    """How much the counts alone speak against each word, and a last 0 for padding."""
+    evidence, toxic_share = words.statistics[:, ::2], words.statistics[:, 1::2]
+    return np.append((evidence * toxic_share**2).sum(axis=1), 0)
+
+
 def _training_excerpts(examples: DataFrame, markers: Markers) -> DataFrame:
     """One window of each example: somewhere around its most suspicious word."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for label, words in _words_by_label(batches):
             data, starts, lengths, bounds = words.tokens
-            statistics = words.inputs(markers, label).statistics
-            suspicion = (statistics[:, ::2] * statistics[:, 1::2] ** 2).sum(axis=1)[words.numbers]
+            suspicion = _suspicion(words.inputs(markers, label))[words.numbers]
             excerpts = []
             for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 peak = begin + suspicion[begin:end].argmax()
@@ -248,7 +253,11 @@ def _training_excerpts(examples: DataFrame, markers: Markers) -> DataFrame:
 def _training_set(
     excerpts: pd.DataFrame, markers: Markers
 ) -> tuple[recurrent.Vocabulary, np.ndarray, np.ndarray]:
-    """Words, windows and labels. Each word is there twice: as clean and as toxic texts see it."""
+    """Words, windows and labels. Each word is there twice: as clean and as toxic texts see it.
+
+    A toxic text's window that is no more suspicious than those of most clean texts has missed the
+    passage. Unless all have, it is left out, since it would teach that harmless words are toxic.
+    """
     words = _Words(excerpts["text"].tolist())
     windows, owners = words.windows()
     labels = excerpts["label"].to_numpy()[owners]
@@ -257,4 +266,8 @@ def _training_set(
     twice = in_clean.take(np.tile(np.arange(count), 2))._replace(
         statistics=np.concatenate([in_clean.statistics, in_toxic.statistics])
     )
-    return twice, np.where(windows >= 0, windows + count * labels[:, None], -1), labels
+    windows = np.where(windows >= 0, windows + count * labels[:, None], -1)
+    peaks, is_clean = _suspicion(twice)[windows].max(axis=1), labels == 0
+    has_passage = ~is_clean & (peaks > np.quantile(peaks[is_clean], 0.8))
+    kept = is_clean | has_passage | ~has_passage.any()
+    return twice, windows[kept], labels[kept]
