@@ -226,8 +226,17 @@ def _panel_requests(rng: random.Random) -> list[dict]:
     return requests
 
 
+def _misdated(topic: list[dict]) -> list[dict]:
+    """The same records, but every twentieth is stamped ahead of the time it was appended."""
+    leads, rows = [15_000, 15_001, 3 * DAY, 90_000 * DAY], list(topic)
+    for number, row in enumerate(topic[::20]):
+        at = round(1_000 * row["appended_at"].timestamp()) - T0 + leads[number % 4]
+        rows[20 * number] = row | {"value": frame("AAAUSD", at).encode()}
+    return rows
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all seven input tables."""
+    """The rows of the input tables."""
     rng = random.Random(seed)
     frames, records = _feed_and_topic(rng)
     typed = ["AAAUSD", "aaaUSD", "BBBUSD", "bbbaaa", "ÉÉÉDDD", " USDCCC", "", None, "IDLE", "Ｚ"]
@@ -235,6 +244,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "feed_frames": frames,
         "topic_records": records,
+        "misdated_records": _misdated(records),
         "trades": _trades(rng),
         "series_points": _series_points(rng),
         "panel_requests": _panel_requests(rng),

@@ -7,8 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import assert_rows, instant, records, rows_of, run_sql, table
-from tickweave.jobs import stages
+from tests.support import assert_rows, instant, records, rows_of, run_sql, table, write_tables
+from tickweave.jobs import ingest, quality, stages
 from tickweave.operators.decode import decode_trades, parse_trades
 from tickweave.operators.relay import keep_keyed, with_routing
 from tickweave.operators.summary import SUMMARY_INPUT, by_window_start, summarize_records
@@ -95,6 +95,31 @@ def test_a_frame_cut_off_anywhere_is_unreadable(spark):
     assert set(rows_of(routed.select("stream_name", "key", "is_object"))) == {(None, None, False)}
 
 
+def test_a_frame_with_anything_but_white_space_behind_it_is_malformed(spark, tmp_path):
+    # Deliberately corrupted; the last two try to close the parser's own wrapper.
+    tails = ["}", " junk}", WHOLE_FRAME, f",{WHOLE_FRAME}", " junk", ",{}]}", '],"x":[{}']
+    texts = [f" {WHOLE_FRAME}\r\n", *(WHOLE_FRAME + tail for tail in tails)]
+    data_dir = write_tables(
+        tmp_path,
+        feed_frames=[{"frame_id": number, "value": text} for number, text in enumerate(texts)],
+        topic_records=records(texts),
+        subscriptions=[{"symbol": "ABCXYZ"}],
+    )
+    refused = [(number, "not_json") for number in range(1, len(texts))]
+    assert_rows(ingest.feed_to_topic(spark, data_dir).select("value"), [(texts[0],)])
+    assert_rows(ingest.frame_quarantine(spark, data_dir).drop("n_bytes"), refused)
+    assert_rows(stages.key_extract(spark, data_dir).dropna(), [(0, "ABCXYZ")])
+    assert ingest.trade_decode(spark, data_dir).dropna(thresh=3).count() == 1
+    assert_rows(quality.subscription_coverage(spark, data_dir).select("n_frames"), [(1,)])
+    assert set(rows_of(quality.wire_schema_drift(spark, data_dir).select("n_records"))) == {(1,)}
+
+
+def test_a_data_string_with_trailing_text_is_unreadable(spark):
+    texts = [json.dumps({"data": '{"s":"AAA"}' + tail}) for tail in (" ", "}", " junk}", "{}")]
+    decoded = decode_trades(table(spark, "topic_records", records(texts)), ["symbol"])
+    assert rows_of(decoded) == [("AAA",), (None,), (None,), (None,)]
+
+
 def _loads(text):
     try:
         return json.loads(text)

@@ -1,5 +1,6 @@
 """Expressions over JSON frames of the form ``{"stream": ..., "data": {...}}``."""
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -27,9 +28,36 @@ def payload_text(column: str = "value") -> Column:
     return F.col(column).cast("string")
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is referred to."""
+    return F.transform(F.array(value), use)[0]
+
+
+def parse_object(text: Column, fields: str) -> Column:
+    """The ``fields`` of a text that is exactly one JSON object and fits their types; else null.
+
+    Spark stops reading after the first value, and so would accept anything behind it. The text is
+    therefore read as the middle of an array of three, between two copies of its own hash.
+    """
+    seal = F.concat(F.lit('{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    parsed = F.from_json(
+        F.concat(F.lit('{"three":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}")),
+        f"three array<struct<{fields}, _seal bigint>>, unread string",
+        {**STRICT_JSON, "columnNameOfCorruptRecord": "unread"},
+    )
+
+    def if_whole(found: Column) -> Column:
+        first, middle, last = (F.get(found["three"], place) for place in range(3))
+        is_sealed = (F.size(found["three"]) == 3) & (first["_seal"] == last["_seal"])
+        is_whole = found["unread"].isNull() & is_sealed & (first["_seal"] == F.xxhash64(text))
+        return F.when(is_whole, middle.dropFields("_seal"))
+
+    return _let(parsed, if_whole)
+
+
 def closed_object(text: Column) -> Column:
-    """The text if it ends like a JSON object, else null. Spark would ignore trailing junk."""
-    return F.when(text.endswith("}") | text.rlike(r"\}\s+\z"), text)
+    """The text if it is one JSON object with nothing but white space around it, else null."""
+    return _let(text, lambda own: F.when(parse_object(own, "unused string").isNotNull(), own))
 
 
 def trade_document(frame: Column | str) -> Column:
@@ -37,9 +65,14 @@ def trade_document(frame: Column | str) -> Column:
     return F.get_json_object(frame, "$.data")
 
 
-def frame_header(frame: Column | str) -> Column:
-    """A struct of ``stream`` and ``data.s``, as text whatever JSON type they were sent as."""
-    return F.from_json(frame, "stream string, data struct<s: string>", STRICT_JSON)
+def frame_header(frame: Column) -> Column:
+    """A struct of ``stream`` and ``data.s``, as text whatever JSON type they were sent as.
+
+    Null unless the frame is a JSON object. One whose ``data`` is no object is parsed again.
+    """
+    fields = "stream string, data struct<s: string>"
+    irregular = F.from_json(closed_object(frame), fields, STRICT_JSON)
+    return F.coalesce(parse_object(frame, fields), irregular)
 
 
 def if_sent_as_string(text: Column, frame: Column | str, path: str) -> Column:

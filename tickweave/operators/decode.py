@@ -20,14 +20,10 @@ def parse_frames(
     ``data`` was sent as a string, takes a second route that unwraps ``data`` first.
     """
     sent = ", ".join(" ".join(WIRE_FIELDS[name]) for name in columns)
-    envelope = F.from_json(
-        wire.closed_object(wire.payload_text()),
-        f"data struct<{sent}>, _irregular string",
-        {**wire.STRICT_JSON, "columnNameOfCorruptRecord": "_irregular"},
-    )
-    unwrapped = F.from_json(wire.trade_document("_irregular"), sent, wire.STRICT_JSON)
-    trade = F.when(F.col("_irregular").isNull(), F.col("data")).otherwise(unwrapped)
-    return records.select(*keep, flatten_once(envelope)).select(*keep, trade.alias("trade"))
+    regular = wire.parse_object(wire.payload_text(), f"data struct<{sent}>")["data"]
+    document = wire.trade_document(wire.closed_object(wire.payload_text()))
+    unwrapped = F.from_json(wire.closed_object(document), sent, wire.STRICT_JSON)
+    return records.select(*keep, F.coalesce(regular, unwrapped).alias("trade"))
 
 
 def rename_fields(parsed: DataFrame, columns: Sequence[str] = TRADE_COLUMNS) -> DataFrame:

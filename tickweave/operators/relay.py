@@ -7,6 +7,7 @@ from tickweave import defaults
 from tickweave.functions import wire
 from tickweave.functions.structs import flatten_once
 from tickweave.plans.sizing import lookup_join
+from tickweave.schemas import ARRIVAL
 
 
 def subscribed_streams(subscriptions: DataFrame) -> DataFrame:
@@ -21,18 +22,15 @@ def with_routing(frames: DataFrame) -> DataFrame:
     ``stream_name`` and ``key`` (the payload's symbol) are null unless they were sent as strings.
     ``is_object`` and ``has_data`` say whether the frame and its payload are JSON objects.
     """
-    text = wire.closed_object(F.col("value"))
-    has_data = F.col("data").isNotNull()
-    is_object = has_data | wire.json_members(text).isNotNull()
-    stream = wire.if_sent_as_string(F.col("stream"), "value", "$.stream")
+    header = F.col("_header")
     routing = F.struct(
-        F.when(is_object, stream).alias("stream_name"),
-        wire.if_sent_as_string(F.col("data.s"), "value", "$.data.s").alias("key"),
-        is_object.alias("is_object"),
-        has_data.alias("has_data"),
+        wire.if_sent_as_string(header["stream"], "value", "$.stream").alias("stream_name"),
+        wire.if_sent_as_string(header["data"]["s"], "value", "$.data.s").alias("key"),
+        header.isNotNull().alias("is_object"),
+        header["data"].isNotNull().alias("has_data"),
     )
-    parsed = frames.select("*", flatten_once(wire.frame_header(text)))
-    return parsed.select(*frames.columns, flatten_once(routing))
+    parse = flatten_once(F.struct(wire.frame_header(F.col("value")).alias("_header")))
+    return frames.select("*", parse).select(*frames.columns, flatten_once(routing))
 
 
 def keep_keyed(routed: DataFrame) -> DataFrame:
@@ -52,9 +50,12 @@ def relayed_frames(frames: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 
 def encode_records(keyed: DataFrame, topic: str = defaults.TOPIC) -> DataFrame:
-    """Topic records: the key and the untouched frame as UTF-8 bytes."""
+    """Topic records: the key and the untouched frame as UTF-8 bytes, and how the frame arrived."""
     return keyed.select(
-        F.col("key").cast("binary"), F.col("value").cast("binary"), F.lit(topic).alias("topic")
+        F.col("key").cast("binary"),
+        F.col("value").cast("binary"),
+        F.lit(topic).alias("topic"),
+        *[name for name in ARRIVAL if name in keyed.columns],
     )
 
 

@@ -19,6 +19,9 @@ TRADE_COLUMNS = tuple(WIRE_FIELDS)
 # The two columns that together name one record of a topic.
 RECORD_POSITION = ("partition_no", "record_offset")
 
+# The order in which frames arrived.
+ARRIVAL = ("received_at", "frame_id")
+
 TRADE = (
     "event_type string, event_time bigint, symbol string, agg_trade_id bigint, price double, "
     "quantity double, first_trade_id bigint, last_trade_id bigint, trade_time bigint, "
@@ -29,12 +32,14 @@ DECODED_TRADE = f"{TRADE}, event_timestamp timestamp"
 
 RECORD = "key binary, value binary, topic string"
 
+_LOG = (
+    f"partition_no bigint, record_offset bigint, {RECORD}, appended_at timestamp, delivery_no int"
+)
+
 TABLES = {
     "feed_frames": "frame_id bigint, connection_id bigint, received_at timestamp, value string",
-    "topic_records": (
-        f"partition_no bigint, record_offset bigint, {RECORD}, appended_at timestamp, "
-        "delivery_no int"
-    ),
+    "topic_records": _LOG,
+    "misdated_records": _LOG,
     "trades": f"receipt_id bigint, {TRADE}",
     "series_points": (
         "write_id bigint, measurement string, symbol string, point_time timestamp, "
