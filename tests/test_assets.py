@@ -3,15 +3,11 @@
 from collections import Counter
 from datetime import date
 
-import pytest
-
 from tests.support import T0, assert_rows, rows_of, run_sql, table
 from tickweave.jobs import sql
 from tickweave.operators.assets import conversion_rates
 from tickweave.sources.tables import read_table
 
-SEARCHES = [pytest.param(200_000, id="in tasks"), pytest.param(0, id="by joins")]
-
 
 def rates_by_brute_force(data_dir: str) -> list[tuple]:
     listing = rows_of(run_sql(data_dir, "SELECT symbol, base_asset, quote_asset FROM instruments"))
@@ -37,10 +33,9 @@ def rates_by_brute_force(data_dir: str) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("limit", SEARCHES)
-def test_rates_equal_a_brute_force_search(spark, data_dir, limit):
+def test_rates_equal_a_brute_force_search(spark, data_dir):
     trades, listing = (read_table(spark, data_dir, name) for name in ("trades", "instruments"))
-    assert_rows(conversion_rates(trades, listing, limit), rates_by_brute_force(data_dir))
+    assert_rows(conversion_rates(trades, listing), rates_by_brute_force(data_dir))
 
 
 def test_a_chain_may_have_any_length(spark):

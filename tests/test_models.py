@@ -14,7 +14,7 @@ from tests.support import T0, assert_rows, instant, rows_of, run_sql, table, wri
 from tickweave.jobs import learning, sql
 from tickweave.jobs.common import read_price_series, read_trades
 from tickweave.models import direction, factor, garch, regimes, taker_side, volume
-from tickweave.models.training import training_cutoff
+from tickweave.models.training import PoorFit, training_cutoff
 from tickweave.plans.sizing import BROADCAST_LIMIT_SETTING
 
 
@@ -199,12 +199,12 @@ def test_the_factor_is_the_top_singular_vector(spark, data_dir):
     assert_best_factor(loadings, run_sql(data_dir, statement).to_pandas())
 
 
-@pytest.mark.parametrize("n_symbols, max_vectors", [(1, 48), (2, 48), (130, 48), (12, 1)])
-def test_the_factor_is_found_in_pure_noise_of_any_width(spark, n_symbols, max_vectors):
+@pytest.mark.parametrize("n_symbols, width", [(1, 24), (2, 24), (130, 24), (12, 1)])
+def test_the_factor_is_found_in_pure_noise_of_any_width(spark, n_symbols, width):
     grid = pd.MultiIndex.from_product([map(str, range(n_symbols)), range(40)])
     returns = grid.to_frame(index=False, name=["symbol", "minute_ms"])
     returns["log_return"] = np.random.default_rng(1).normal(size=len(returns))
-    loadings = factor.factor_loadings(spark.createDataFrame(returns), max_vectors=max_vectors)
+    loadings = factor.factor_loadings(spark.createDataFrame(returns), width=width)
     assert_best_factor(loadings.toPandas(), returns)
 
 
@@ -218,6 +218,24 @@ def test_the_factor_is_found_when_no_vector_may_be_broadcast(spark, configure):
     assert_best_factor(factor.factor_loadings(spark.createDataFrame(returns)).toPandas(), returns)
 
 
+def test_the_greater_of_two_nearly_equal_factors_wins_even_with_mixed_signs(spark):
+    moves = np.random.default_rng(3).normal(size=30)
+    together = [(f"T{n}", minute, moves[minute]) for n in range(200) for minute in range(30)]
+    opposed = [(f"O{n}", 30 + m, (-1) ** n * moves[m]) for n in range(201) for m in range(30)]
+    returns = pd.DataFrame(together + opposed, columns=["symbol", "minute_ms", "log_return"])
+    assert_best_factor(factor.factor_loadings(spark.createDataFrame(returns)).toPandas(), returns)
+    with pytest.raises(RuntimeError, match="not converged"):
+        factor.factor_loadings(spark.createDataFrame(returns), max_passes=1)
+
+
+def test_a_model_that_has_learned_too_little_says_so(spark, tmp_path, empty_dir):
+    with pytest.warns(PoorFit, match="too few"):
+        learning.volume_forecast(spark, empty_dir)
+    shapeless = spark.range(500).select([F.randn(n) for n in range(3)]).toDF(*regimes.FEATURES)
+    with pytest.warns(PoorFit, match="of the variance"):
+        regimes.fit(shapeless, f"{tmp_path}/model", k=2, max_starts=1)
+
+
 def garch_by_recurrence(returns: list[float], alpha: np.ndarray, beta: np.ndarray):
     target = np.mean(np.square(returns))
     variance, loss = np.full_like(alpha, target), 0

@@ -1,35 +1,40 @@
 """The market factor: the mix of symbols that explains most of their joint movement.
 
 The loadings are the top eigenvector of ``X'X``, where ``X`` has a row per minute and a column per
-symbol. Neither matrix is ever formed. A block Lanczos iteration only asks for ``X'X V`` with a
-few trial vectors ``V``, which is one pass over the minutes. If there are too many symbols to
-broadcast even one such vector, a power iteration that keeps the vector in a table takes over.
+symbol. Neither matrix is ever formed. A restarted block Lanczos iteration only asks for ``X'X V``
+with a block of trial vectors ``V``, which is two joins and two sums. All vectors stay in a table
+with a row per symbol; the driver sees only their inner products with each other.
 """
 
-import math
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.plans.ordered import with_position
-from tickweave.plans.sizing import broadcast_limit, lookup_join
+from tickweave.plans.sizing import lookup_join
 from tickweave.plans.workspace import pin
 
-_MINUTES_PER_PRODUCT = 256
+# Only so many blocks of the best estimates are kept, which bounds the width of the table.
+_KEPT_BLOCKS = 4
 
 
-def factor_loadings(returns: DataFrame, min_returns: int = 20, max_vectors: int = 48) -> DataFrame:
+def factor_loadings(
+    returns: DataFrame,
+    min_returns: int = 20,
+    width: int = 24,
+    tolerance: float = 1e-4,
+    max_passes: int = 200,
+) -> DataFrame:
     """Each symbol's ``loading``, with its returns scaled to length 1 and absent ones as 0.
 
-    The trial vectors are broadcast, so the more symbols there are, the fewer of them are used.
+    The ``width`` trial vectors start at random, so no pattern of signs is favoured. It is an error
+    if the relative residual does not fall to ``tolerance`` within ``max_passes``.
     """
     returns = pin(returns)
-    symbols = (
+    symbols = pin(
         returns.groupBy("symbol")
         .agg(
             F.count("*").alias("n_returns"),
@@ -37,96 +42,80 @@ def factor_loadings(returns: DataFrame, min_returns: int = 20, max_vectors: int
         )
         .where((F.col("n_returns") >= min_returns) & (F.col("length") > 0))
     )
-    symbols = pin(with_position(symbols, [], ["symbol"]))
-    cells = lookup_join(returns, symbols, ["symbol"]).select(
-        "minute_ms", "position", (F.col("log_return") / F.col("length")).alias("value")
-    )
-    n_symbols = symbols.count()
-    if not n_symbols:
+    if symbols.isEmpty():
         return symbols.select("symbol", "n_returns", F.lit(0.0).alias("loading"))
-    n_vectors = min(max_vectors, broadcast_limit(returns.sparkSession) // (8 * n_symbols))
-    if n_vectors:
-        loadings = _loadings_by_lanczos(cells, n_symbols, n_vectors)
-    else:
-        loadings = _loadings_by_joins(pin(cells), symbols)
-    return symbols.join(loadings, "position").select("symbol", "n_returns", "loading")
-
-
-def _loadings_by_joins(cells: DataFrame, symbols: DataFrame, tolerance: float = 1e-4) -> DataFrame:
-    """Multiply a vector by ``X'X`` until its direction stands still."""
-    loading, value = F.col("loading"), F.col("value")
-    # Symbols mostly move together, so the start is positive. It is uneven to break symmetries.
-    vector = symbols.select("position", (2 + F.hash("position") / 2**31).alias("loading"))
-    length = vector.agg(F.sqrt(F.sum(loading**2))).first()[0]
-    while True:
-        factor = pin(
-            lookup_join(cells, vector, ["position"])
-            .groupBy("minute_ms")
-            .agg(F.sum(value * loading / length).alias("factor"))
-        )
-        vector = pin(
-            lookup_join(cells, factor, ["minute_ms"])
-            .groupBy("position")
-            .agg(F.sum(value * F.col("factor")).alias("loading"))
-        )
-        explained = factor.agg(F.sum(F.col("factor") ** 2)).first()[0]
-        length, total = vector.agg(F.sqrt(F.sum(loading**2)), F.sum(loading)).first()
-        if length**2 - explained**2 <= (tolerance * explained) ** 2:
-            return vector.withColumn("loading", loading / math.copysign(length, total))
-
-
-def _loadings_by_lanczos(cells: DataFrame, n_symbols: int, n_vectors: int) -> DataFrame:
-    """Iterate on broadcast vectors. A minute's row is no longer than one of those."""
-    minutes = (
-        cells.groupBy("minute_ms")
-        .agg(F.collect_list(F.struct("position", "value")).alias("entries"))
-        .select("entries.position", "entries.value")
-    )
-    if n_symbols > n_vectors:
-        minutes = pin(minutes)
-    loadings = _top_eigenvector(partial(_gram_product, minutes), n_symbols, n_vectors)
-    vector = pa.table({"position": np.arange(n_symbols), "loading": loadings})
-    return cells.sparkSession.createDataFrame(vector)
+    value = (F.col("log_return") / F.col("length")).alias("value")
+    cells = pin(lookup_join(returns, symbols, ["symbol"]).select("minute_ms", "symbol", value))
+
+    start = F.array(*[F.xxhash64("symbol", F.lit(n)) / 2.0**63 for n in range(width)])
+    nothing = F.array().cast("array<double>")
+    vectors = symbols.withColumns({"basis": nothing, "images": nothing, "trial": start})
+    for _ in range(max_passes):
+        factors = _product(cells, vectors.select("symbol", "trial"), "minute_ms", width)
+        latest = _product(cells, factors, "symbol", width).toDF("symbol", "image")
+        both = F.concat("basis", "trial", "images", "image").alias("both")
+        grown = pin(vectors.join(latest, "symbol").select("symbol", "n_returns", both))
+
+        products, sums = _inner_products(grown)
+        basis, images, residuals, values = _best_estimates(products, _KEPT_BLOCKS * width)
+        if residuals[:, 0] @ products @ residuals[:, 0] <= (tolerance * values[0]) ** 2:
+            best = basis[:, :1] if sums @ basis[:, 0] >= 0 else -basis[:, :1]
+            return grown.select("symbol", "n_returns", _combined(best)[0].alias("loading"))
+        trial = residuals.take(range(width), axis=1, mode="wrap")
+        mixes = {"basis": basis, "images": images, "trial": trial}
+        vectors = pin(grown.withColumns({name: _combined(mix) for name, mix in mixes.items()}))
+    raise RuntimeError(f"the market factor has not converged in {max_passes} passes")
+
+
+def _product(cells: DataFrame, vectors: DataFrame, per: str, width: int) -> DataFrame:
+    """``X`` or its transpose times ``vectors``, a table of a key and the array ``trial``."""
+    sums = F.array(*[F.sum(F.col("value") * F.col("trial")[n]) for n in range(width)])
+    return lookup_join(cells, vectors, vectors.columns[:1]).groupBy(per).agg(sums.alias("trial"))
 
 
-def _gram_product(minutes: DataFrame, vectors: np.ndarray) -> np.ndarray:
-    """``X'X V``. Each task adds up its own minutes, and Spark adds up the tasks."""
-    shared = minutes.sparkSession.sparkContext.broadcast(vectors)
+def _as_matrix(rows: pa.Array) -> np.ndarray:
+    return pc.list_flatten(rows).to_numpy().reshape(len(rows), -1)
 
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(shared.value.shape)
+
+def _inner_products(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The inner products of the vectors in ``both`` with each other, and their plain sums."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _MINUTES_PER_PRODUCT):
-                part = batch.iloc[start : start + _MINUTES_PER_PRODUCT]
-                active, columns = np.unique(np.hstack(part["position"].array), return_inverse=True)
-                rows = np.repeat(np.arange(len(part)), part["position"].map(len))
-                dense = np.zeros((len(part), len(active)))
-                dense[rows, columns] = np.hstack(part["value"].array)
-                total[active] += dense.T @ (dense @ shared.value[active])
-        cells = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": cells, "value": total.flat[cells]})
-
-    sums = minutes.mapInPandas(multiply, "cell bigint, value double").groupBy("cell").sum("value")
-    cells, values = sums.toArrow().columns
-    shared.unpersist()
-    product = np.zeros(vectors.shape)
-    product.flat[cells.to_numpy()] = values.to_numpy()
-    return product
-
-
-def _top_eigenvector(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, width: int, tolerance: float = 1e-5
-) -> np.ndarray:
-    """The top unit eigenvector of a symmetric matrix, with the sign that makes its sum positive."""
-    basis = images = np.empty((size, 0))
-    directions = np.random.default_rng(0).normal(size=(size, width))
-    while True:
-        fresh = np.linalg.qr(np.hstack([basis, directions])).Q[:, basis.shape[1] :]
-        basis, images = np.hstack([basis, fresh]), np.hstack([images, multiply(fresh)])
-        values, rotation = np.linalg.eigh(basis.T @ images)
-        # Only the best estimates are kept, which bounds the memory however long it takes.
-        best = slice(-4 * width, None)
-        values, basis, images = values[best], basis @ rotation[:, best], images @ rotation[:, best]
-        directions = (images - basis * values)[:, -width:]
-        if np.linalg.norm(directions[:, -1]) <= tolerance * values[-1]:
-            return basis[:, -1] if basis[:, -1].sum() >= 0 else -basis[:, -1]
+            rows = _as_matrix(batch["both"])
+            cells = np.vstack([rows.T @ rows, rows.sum(axis=0)]).ravel()
+            yield pa.record_batch({"cell": np.arange(len(cells)), "value": cells})
+
+    parts = vectors.select("both").mapInArrow(multiply, "cell long, value double")
+    cells = parts.groupBy("cell").sum("value").toArrow().sort_by("cell").column(1).to_numpy()
+    matrix = cells.reshape(-1, int(np.sqrt(len(cells))))
+    return matrix[:-1], matrix[-1]
+
+
+def _best_estimates(products: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """The Rayleigh-Ritz step: the best ``count`` eigenvector estimates, the very best first.
+
+    Returns how to mix ``both`` into them, into their images and into their residuals, and their
+    eigenvalues.
+    """
+    size = len(products) // 2
+    overlaps, projected = products[:size, :size], products[:size, size:]
+    scale = 1 / np.sqrt(np.maximum(np.diag(overlaps), 1e-200))
+    spreads, axes = np.linalg.eigh(overlaps * np.outer(scale, scale))
+    spans = spreads > 1e-8
+    orthonormal = scale[:, None] * axes[:, spans] / np.sqrt(spreads[spans])
+    values, rotation = np.linalg.eigh(orthonormal.T @ projected @ orthonormal)
+    values, mix = values[::-1][:count], (orthonormal @ rotation)[:, ::-1][:, :count]
+    basis, images = np.vstack([mix, 0 * mix]), np.vstack([0 * mix, mix])
+    return basis, images, images - basis * values, values
+
+
+def _combined(mix: np.ndarray) -> Column:
+    """The vectors in ``both`` times a small matrix."""
+
+    @F.arrow_udf("array<double>")
+    def combine(rows: pa.Array) -> pa.Array:
+        offsets = mix.shape[1] * np.arange(len(rows) + 1, dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, (_as_matrix(rows) @ mix).ravel())
+
+    return combine("both")

@@ -1,5 +1,6 @@
 """Sort trading minutes into a few regimes by k-means on activity, range and buying pressure."""
 
+import warnings
 from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import KMeans
@@ -7,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import MIN_DEVIATION
-from tickweave.models.training import Stored, feature_vector
+from tickweave.models.training import PoorFit, Stored, feature_vector
 from tickweave.operators.bars import by_minute
 from tickweave.plans.workspace import pin
 
 FEATURES = ("log_trades", "log_range", "buy_share")
+_MAX_UNEXPLAINED = 0.6
+_MIN_SETTLED = 0.98
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,8 @@ def fit(
     """Learn ``k`` regimes from rows of ``examples`` and store them.
 
     A few price spikes can draw several starting centres to themselves. So the fit starts anew
-    while it leaves more than ``good_enough`` of the variance unexplained, and keeps the best.
+    while it leaves more than ``good_enough`` of the variance unexplained, and keeps the best. It
+    warns if even that is loose, or has not settled.
     """
     n_rows, means, deviations = rows.agg(
         F.count("*"), F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))
@@ -71,9 +75,22 @@ def fit(
         if fitted.summary.trainingCost < best_scatter:
             best_scatter = fitted.summary.trainingCost
             model = replace(model, centres=sorted(c.tolist() for c in fitted.clusterCenters()))
+    if best_scatter > _MAX_UNEXPLAINED * total_scatter:
+        share = best_scatter / total_scatter
+        warnings.warn(f"the regimes leave {share:.0%} of the variance", PoorFit, stacklevel=2)
+    elif total_scatter and (share := _settled_share(rows, model)) < _MIN_SETTLED:
+        warnings.warn(f"only {share:.1%} of the minutes have settled", PoorFit, stacklevel=2)
     model.save(rows.sparkSession, path)
 
 
+def _settled_share(rows: DataFrame, model: Regimes) -> float:
+    """The share of rows that keep their regime if each centre moves to the mean of its rows."""
+    mean = F.array(*map(F.avg, model.scaled()))
+    means = dict(rows.groupBy(model.nearest()).agg(mean).collect())
+    moved = replace(model, centres=[means.get(*entry) for entry in enumerate(model.centres)])
+    return rows.agg(F.avg((model.nearest() == moved.nearest()).cast("double"))).first()[0]
+
+
 def score(rows: DataFrame, path: str) -> DataFrame:
     """Rows of ``examples`` with their ``regime``; the quietest has the number 0."""
     return rows.withColumn("regime", Regimes.load(rows.sparkSession, path).nearest())

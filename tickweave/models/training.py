@@ -1,6 +1,7 @@
 """What the models share: the split by time, and storage of fitted parameters."""
 
 import json
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 from tickweave.functions.clock import DAY_MS, bucket_no
 
 
+class PoorFit(UserWarning):
+    """A model was stored although it has learned too little to be relied on."""
+
+
 def training_cutoff(minutes: DataFrame, training_percent: int = 80) -> int:
     """The first ``minute_ms`` after the earliest ``training_percent`` of the distinct minutes.
 
@@ -65,11 +70,12 @@ class LinearModel(Stored):
     def fit(
         cls, estimator: Predictor, examples: DataFrame, features: Sequence[str], label: Column
     ) -> Self:
-        """Fit a linear MLlib estimator. With fewer examples than weights, all weights are 0."""
+        """Fit a linear MLlib estimator. With too few examples it warns, and all weights are 0."""
         training = examples.select(feature_vector(features), label.cast("double").alias("label"))
         training.persist()
         try:
-            if training.count() <= len(features):
+            if (count := training.count()) <= len(features):
+                warnings.warn(f"{count} examples are too few to fit a model", PoorFit, stacklevel=2)
                 return cls(0.0, dict.fromkeys(features, 0.0))
             model = estimator.fit(training)
             return cls(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))

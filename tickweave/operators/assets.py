@@ -1,9 +1,7 @@
 """Prices across pairs: triangles of instruments, and chains to one common currency."""
 
-from collections import defaultdict
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,21 +54,14 @@ def triangular_gaps(points: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
-def conversion_rates(
-    trades: DataFrame, instruments: DataFrame, max_instruments_per_task: int = 200_000
-) -> DataFrame:
+def conversion_rates(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     """Value each asset daily in the most common quote asset, by the shortest chain of pairs.
 
-    A day has at most one closing price per listed instrument. While the listing is small, each
-    day's chains are therefore searched inside one task, whatever their length. A larger listing
-    is searched with joins, one hop at a time.
+    The chains of all days are searched together, breadth first, with one join per hop.
     """
-    anchor, n_instruments = (
-        instruments.groupBy("quote_asset")
-        .count()
-        .agg(F.min_by("quote_asset", F.struct(-F.col("count"), "quote_asset")), F.sum("count"))
-        .first()
-    )
+    quotes = instruments.groupBy("quote_asset").count()
+    commonest = F.min_by("quote_asset", F.struct(-F.col("count"), "quote_asset"))
+    anchor = quotes.agg(commonest).first()[0]
     if anchor is None:
         return trades.sparkSession.createDataFrame([], _RATES)
     closes = (
@@ -86,30 +77,7 @@ def conversion_rates(
         .withColumns({name: F.when(is_listed, F.col(name)) for name in ("symbol", "price")})
         .distinct()
     )
-    if n_instruments > max_instruments_per_task:
-        return _search_by_joins(pin(links), anchor)
-    per_day = links.groupBy("trade_date")
-    return per_day.applyInPandas(lambda day: _search_one_day(day, anchor), _RATES)
-
-
-def _search_one_day(day: pd.DataFrame, anchor: str) -> pd.DataFrame:
-    links_of = defaultdict(list)
-    for link in day.dropna(subset="symbol").itertuples():
-        links_of[link.quote_asset].append((link.symbol, link.base_asset, link.price, 1.0))
-        links_of[link.base_asset].append((link.symbol, link.quote_asset, 1.0, link.price))
-
-    valued, frontier, hops = {anchor: (0, None, 1.0)}, {anchor: 1.0}, 0
-    while frontier:
-        offers = sorted((*link, rate) for near, rate in frontier.items() for link in links_of[near])
-        frontier, hops = {}, hops + 1
-        for symbol, asset, times, per, near_rate in offers:
-            if asset not in valued:
-                frontier[asset] = near_rate * times / per
-                valued[asset] = (hops, symbol, frontier[asset])
-    return pd.DataFrame(
-        [(day["trade_date"].iat[0], asset, *route) for asset, route in valued.items()],
-        columns=["trade_date", "asset", "hops", "via_symbol", "rate"],
-    )
+    return _search_by_joins(pin(links), anchor)
 
 
 def _search_by_joins(links: DataFrame, anchor: str) -> DataFrame:
