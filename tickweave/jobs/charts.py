@@ -19,14 +19,19 @@ WITH {_REQUESTED}
 SELECT request_id, symbol, point_time, total_quantity, average_price FROM requested"""
 
 
+def _points_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    requests = read_table(spark, data_dir, "panel_requests")
+    write_log = read_table(spark, data_dir, "series_points")
+    return dashboards.points_in_demand(write_log, requests), requests
+
+
 def series_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every panel request with the current points of its symbols and time range.
 
     A range includes its start but not its stop. A request that is incomplete or reversed gets no
     rows. For a single read, use ``SeriesStore.read_range``.
     """
-    points = series.current_points(read_table(spark, data_dir, "series_points"))
-    return dashboards.read_ranges(points, read_table(spark, data_dir, "panel_requests"))
+    return dashboards.read_ranges(*_points_and_requests(spark, data_dir))
 
 
 PANEL_CHART_READ_SQL = f"""
@@ -47,8 +52,7 @@ def panel_chart_read(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per request, symbol and bucket with chartable points. No bucket is shorter than the 10
     seconds of a point.
     """
-    points = series.current_points(read_table(spark, data_dir, "series_points"))
-    return dashboards.read_charts(points, read_table(spark, data_dir, "panel_requests"))
+    return dashboards.read_charts(*_points_and_requests(spark, data_dir))
 
 
 SERIES_GAP_FILL_SQL = f"""

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tickweave import defaults
 from tickweave.functions.clock import HOUR_US, SECOND_US, bucket_no, floor_timestamp
-from tickweave.operators.series import POINT_FIELDS, POINT_IDENTITY, chartable
+from tickweave.operators.series import POINT_FIELDS, POINT_IDENTITY, chartable, current_points
 from tickweave.plans.sizing import lookup_join
+from tickweave.plans.workspace import pin
 
 _HOURS_PER_SPAN = 512
 
@@ -19,6 +20,46 @@ def _span(hour: Column) -> Column:
     return bucket_no(hour, _HOURS_PER_SPAN)
 
 
+def _first_and_last_hour() -> tuple[Column, Column]:
+    return _hour(F.unix_micros("range_start")), _hour(F.unix_micros("range_stop") - 1)
+
+
+def _requested_spans(requests: DataFrame) -> DataFrame:
+    """One row per valid request, ``symbol`` and ``span`` of hours that its range touches."""
+    first, last = _first_and_last_hour()
+    return (
+        requests.where(F.col("range_start") < F.col("range_stop"))
+        .withColumn("symbol", F.explode(F.array_distinct("symbols")))
+        .withColumn("span", F.explode(F.sequence(_span(first), _span(last))))
+        .drop("symbols")
+    )
+
+
+def points_in_demand(write_log: DataFrame, requests: DataFrame) -> DataFrame:
+    """The current points of the series and hours that some request asks for.
+
+    The log is scanned once, between the requests' outermost times, and all other writes are dropped
+    before the shuffle that resolves revisions.
+    """
+    valid = requests.where(F.col("range_start") < F.col("range_stop"))
+    bounds = valid.agg(F.min(F.unix_micros("range_start")), F.max(F.unix_micros("range_stop")))
+    start, stop = (F.timestamp_micros(F.lit(bound or 0)) for bound in bounds.first())
+
+    first, last = _first_and_last_hour()
+    span_start = F.col("span") * _HOURS_PER_SPAN
+    stretch = F.array(F.greatest(first, span_start), F.least(last, span_start + _HOURS_PER_SPAN))
+    series_span = ["measurement", "symbol", "span"]
+    per_span = _requested_spans(requests).groupBy(series_span)
+    wanted = per_span.agg(F.collect_set(stretch).alias("asked"))
+
+    time = F.col("point_time")
+    hour = _hour(F.unix_micros(time))
+    writes = write_log.where((time >= start) & (time < stop)).withColumn("span", _span(hour))
+    is_asked = F.exists("asked", lambda hours: hour.between(hours[0], hours[1]))
+    points = current_points(lookup_join(writes, wanted, series_span).where(is_asked))
+    return pin(points.select(*POINT_IDENTITY, *POINT_FIELDS))
+
+
 def _requested_hours(points: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per request, symbol and ``hour`` of its range in which that series has points.
 
@@ -30,15 +71,9 @@ def _requested_hours(points: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy("measurement", "symbol", _span(F.col("hour")).alias("span"))
         .agg(F.collect_list("hour").alias("hours"))
     )
-    first, last = _hour(F.unix_micros("range_start")), _hour(F.unix_micros("range_stop") - 1)
-    spans = (
-        requests.where(F.col("range_start") < F.col("range_stop"))
-        .withColumn("symbol", F.explode(F.array_distinct("symbols")))
-        .withColumn("span", F.explode(F.sequence(_span(first), _span(last))))
-        .drop("symbols")
-    )
+    first, last = _first_and_last_hour()
     return (
-        lookup_join(spans, stored_hours, ["measurement", "symbol", "span"])
+        lookup_join(_requested_spans(requests), stored_hours, ["measurement", "symbol", "span"])
         .withColumn("hour", F.explode(F.filter("hours", lambda hour: hour.between(first, last))))
         .drop("span", "hours")
     )
