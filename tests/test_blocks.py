@@ -16,7 +16,7 @@ from tickweave.jobs import charts, microstructure, quality
 from tickweave.jobs.catalog import all_jobs
 from tickweave.operators import archive, bars, correlation, monitoring, sequences, series, smoothing
 from tickweave.operators.indicators import max_drawdown
-from tickweave.operators.price_moves import price_move_events
+from tickweave.operators.price_moves import _hop_blocks, price_move_events
 from tickweave.plans.graph import connected_components
 from tickweave.plans.ordered import (
     over_neighbours,
@@ -205,6 +205,24 @@ def test_price_moves_equal_a_plain_loop(spark, many_partitions, step):
     assert_rows(price_move_events(table(spark, "trades", rows), block_trades=32), expected)
 
 
+def test_a_slow_trend_sends_its_symbols_task_one_row_per_block(spark, monkeypatch, many_partitions):
+    hopped = spark.sparkContext.accumulator(0)
+
+    def count_and_hop(batches, **band):
+        return _hop_blocks((hopped.add(len(batch)) or batch for batch in batches), **band)
+
+    monkeypatch.setattr("tickweave.operators.price_moves._hop_blocks", count_and_hop)
+    trend = spark.range(50_000).select(
+        *[F.col("id").alias(name) for name in ("receipt_id", "event_time", "agg_trade_id")],
+        F.lit("SLOW").alias("symbol"),
+        F.pow(F.lit(1.005), F.col("id") / 9_999.5).alias("price"),
+        F.lit(1.0).alias("quantity"),
+    )
+    events = price_move_events(trend, block_trades=1_024).select("event_no", "receipt_id")
+    assert_rows(events, [(n, 10_000 * n) for n in range(5)])
+    assert 49 <= hopped.value < 60
+
+
 def test_correlation_is_null_where_a_side_is_constant_on_the_common_minutes(spark):
     rng = random.Random(2)
     rows = [("A", minute * 60_000, 0.1 if minute < 30 else rng.random()) for minute in range(60)]

@@ -8,14 +8,13 @@ before the watermark of the batch before its own.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickweave import defaults
-from tickweave.functions.clock import DAY_MS, SECOND_MS, floor_to
+from tickweave.functions.clock import DAY_MS, SECOND_MS, bucket_no, floor_to
 from tickweave.operators.decode import decode_trades
 from tickweave.operators.summary import SUMMARY_INPUT
-from tickweave.plans.ordered import with_previous, with_running_max
 from tickweave.plans.sizing import lookup_join
 from tickweave.plans.workspace import pin
 from tickweave.schemas import RECORD_POSITION
@@ -54,12 +53,35 @@ def _counted(arrivals: DataFrame, *keys: str) -> DataFrame:
 
 
 def _with_event_clock(rows: DataFrame) -> DataFrame:
-    """Add the greatest event time before each row's trigger, and before the preceding trigger."""
-    time = F.col("trigger_ms")
-    triggers = rows.groupBy(time).agg(F.max("event_ms").alias("newest_ms"))
-    triggers = with_running_max(triggers, [], time, DAY_MS, {"clock_ms": F.col("newest_ms")})
-    triggers = with_previous(triggers, [], time, DAY_MS, {"previous_clock_ms": F.col("clock_ms")})
-    return lookup_join(rows, triggers.drop("newest_ms"), ["trigger_ms"])
+    """Add the greatest event time before each row's trigger, and before the preceding trigger.
+
+    Each day of triggers is one block, which hands both clocks on to the next.
+    """
+    today, days = Window.partitionBy("day").orderBy("trigger_ms"), Window.orderBy("day")
+
+    def newest(window: WindowSpec, rows_back: int) -> Column:
+        return F.max("newest_ms").over(window.rowsBetween(Window.unboundedPreceding, -rows_back))
+
+    triggers = (
+        rows.groupBy("trigger_ms")
+        .agg(F.max("event_ms").alias("newest_ms"))
+        .withColumn("day", F.coalesce(bucket_no("trigger_ms", DAY_MS), F.lit(0)))
+        .withColumns({"one_back": newest(today, 1), "two_back": newest(today, 2)})
+        .withColumn("opens_day", F.row_number().over(today) == 1)
+    )
+    last_clock = F.greatest(F.lag("one_back").over(days), newest(days, 2))
+    handed_on = (
+        triggers.groupBy("day")
+        .agg(F.max("newest_ms").alias("newest_ms"), F.max("one_back").alias("one_back"))
+        .select("day", newest(days, 1).alias("at_midnight"), last_clock.alias("last_clock"))
+    )
+    carried = F.when(F.col("opens_day"), F.col("last_clock")).otherwise(F.col("at_midnight"))
+    clocks = triggers.join(handed_on, "day").select(
+        "trigger_ms",
+        F.greatest("one_back", "at_midnight").alias("clock_ms"),
+        F.greatest("two_back", carried).alias("previous_clock_ms"),
+    )
+    return lookup_join(rows, clocks, ["trigger_ms"])
 
 
 def _overdue_ms(timing: Timing) -> Column:

@@ -5,7 +5,7 @@ Whatever price a block is entered with, its first event must set a new high or l
 Call those few trades its gates. Three steps then give the exact result:
 
 1. Each block follows the chain of events from every gate, and keeps only the trades on a chain.
-2. Each symbol hops from gate to gate, which tells through which one each block is entered.
+2. Each symbol passes over one row per block, which tells through which gate each is entered.
 3. Each block lists the chain from that gate.
 """
 
@@ -14,7 +14,6 @@ from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -46,19 +45,21 @@ def price_move_events(
     ranged = sort_into_ranges(usable_receipts(trades, "price"), ["symbol"], TRADE_ORDER)
     ordered = ranged.select("symbol", bucket_no("_row", block_trades).alias("block"), *_DETAILS)
     candidates = pin(ordered.mapInArrow(partial(_find_chains, up=up, down=down), _CANDIDATES))
+    gates = F.sort_array(F.collect_list(F.struct("slot", "price", "n_events", "exit_price")))
     entries = (
         candidates.where("is_gate")
-        .select("symbol", "block", "slot", "price", "n_events", "exit_price")
+        .groupBy("symbol", "block")
+        .agg(gates.alias("gates"))
         .repartition("symbol")
-        .sortWithinPartitions("symbol", "block", "slot")
-        .mapInPandas(partial(_hop_gates, up=up, down=down), _ENTRIES)
+        .sortWithinPartitions("symbol", "block")
+        .mapInArrow(partial(_hop_blocks, up=up, down=down), _ENTRIES)
     )
     return (
         candidates.join(entries, ["symbol", "block"])
         .where(F.col("slot") >= F.col("gate_slot"))
         .repartition("symbol", "block")
         .sortWithinPartitions("symbol", "block", "slot")
-        .mapInPandas(_list_chains, _EVENTS)
+        .mapInArrow(_list_chains, _EVENTS)
     )
 
 
@@ -132,37 +133,45 @@ def _find_chains(
         yield from kept.to_batches()
 
 
-def _hop_gates(batches: Iterator[pd.DataFrame], up: float, down: float) -> Iterator[pd.DataFrame]:
+def _hop_blocks(
+    batches: Iterator[pa.RecordBatch], up: float, down: float
+) -> Iterator[pa.RecordBatch]:
     """Step 2: the first gate of each block that leaves the band around the latest event."""
-    symbol = entered_block = anchor = event_no = None
+    symbol = anchor = event_no = None
     for batch in batches:
-        entries = []
-        for gate in batch.itertuples(index=False):
-            if gate.symbol != symbol:
-                symbol, event_no, direction = gate.symbol, 0, "start"
-            elif gate.block == entered_block or anchor * down < gate.price < anchor * up:
-                continue
+        slots, prices, n_events, exits = (own.to_numpy() for own in batch["gates"].values.flatten())
+        bounds, entries = pairwise(batch["gates"].offsets.to_pylist()), []
+        for row, (name, (gate, end)) in enumerate(zip(batch["symbol"].to_pylist(), bounds)):
+            if name != symbol:
+                symbol, event_no, direction = name, 0, "start"
             else:
-                direction = "up" if gate.price > anchor else "down"
-            entries.append((symbol, gate.block, gate.slot, event_no, direction))
-            entered_block, anchor, event_no = gate.block, gate.exit_price, event_no + gate.n_events
-        columns = ["symbol", "block", "gate_slot", "event_no", "direction"]
-        yield pd.DataFrame(entries, columns=columns)
-
-
-def _list_chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                leaves = (prices[gate:end] >= anchor * up) | (prices[gate:end] <= anchor * down)
+                if not leaves.any():
+                    continue
+                gate += leaves.argmax()
+                direction = "up" if prices[gate] > anchor else "down"
+            entries.append((row, slots[gate], event_no, direction))
+            anchor, event_no = exits[gate], event_no + n_events[gate]
+        if entries:
+            rows, *found = map(pa.array, zip(*entries))
+            names = ["symbol", "block", "gate_slot", "event_no", "direction"]
+            yield pa.record_batch([*(batch[key].take(rows) for key in names[:2]), *found], names)
+
+
+def _list_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Step 3: the events of each block. Its first row is the gate through which it is entered."""
-    next_slot = anchor = event_no = None
-    for batch in batches:
-        events = []
-        for trade in batch.itertuples(index=False):
-            if trade.slot == trade.gate_slot:
-                event_no, direction = trade.event_no, trade.direction
-            elif trade.slot == next_slot:
-                event_no, direction = event_no + 1, "up" if trade.price > anchor else "down"
-            else:
-                continue
-            details = trade.receipt_id, trade.event_time, trade.price
-            events.append((trade.symbol, event_no, *details, direction))
-            next_slot, anchor = trade.next_slot, trade.price
-        yield pd.DataFrame(events, columns=["symbol", "event_no", *_DETAILS, "direction"])
+    for block in _blocks(batches):
+        end = len(block)
+        ahead = np.append(np.searchsorted(block["slot"], block["next_slot"]), end)
+        chain = np.zeros(1, np.int64)
+        while chain[-1] != end:
+            chain, ahead = np.append(chain, ahead[chain]), ahead[ahead]
+        events = block.take(chain[chain != end])
+        moves = np.where(np.diff(events["price"]) > 0, "up", "down").tolist()
+        columns = {
+            "symbol": events["symbol"],
+            "event_no": events["event_no"].to_numpy() + np.arange(len(events)),
+            **{name: events[name] for name in _DETAILS},
+            "direction": [events["direction"][0].as_py(), *moves],
+        }
+        yield from pa.table(columns).to_batches()
