@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickweave.jobs import sql
 from tickweave.jobs.common import read_trades
-from tickweave.operators import bars, distributions, reports
+from tickweave.operators import bars, distributions, reports, strategies
 from tickweave.sources.tables import read_table
 
 OHLCV_CANDLES_SQL = f"""
@@ -254,3 +254,75 @@ def trade_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     day's totals.
     """
     return distributions.daily_sample(read_trades(spark, data_dir))
+
+
+MARKET_INDEX_SQL = f"""
+WITH {sql.USED_TRADES},
+bars AS (
+    SELECT quote_asset, symbol, minute_ms, minute_ms // 3600000 AS hour,
+           last(price ORDER BY {sql.TRADE_ORDER}) AS close, sum(price * quantity) AS turnover
+    FROM used JOIN instruments USING (symbol) GROUP BY ALL),
+members AS (
+    SELECT quote_asset, symbol, hour + 1 AS hour, sum(turnover) AS weight,
+           arg_max(close, minute_ms) AS base
+    FROM bars GROUP BY quote_asset, symbol, bars.hour),
+held AS (
+    FROM (SELECT DISTINCT quote_asset, hour, minute_ms FROM bars)
+    LEFT JOIN members USING (quote_asset, hour)),
+minutes AS (
+    SELECT held.quote_asset, held.hour, held.minute_ms, count(weight) AS n_members,
+           coalesce(sum(weight * (close / base)) / sum(weight), 1) AS growth
+    FROM held ASOF LEFT JOIN bars ON bars.symbol = held.symbol AND held.minute_ms >= bars.minute_ms
+    GROUP BY ALL),
+hours AS (
+    SELECT quote_asset, hour, product(arg_max(growth, minute_ms)) OVER (
+               PARTITION BY quote_asset ORDER BY hour
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS opening
+    FROM minutes GROUP BY quote_asset, hour)
+SELECT quote_asset, minute_ms, n_members, 100 * coalesce(opening, 1) * growth AS index_level
+FROM minutes JOIN hours USING (quote_asset, hour)"""
+
+
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart each quote asset's whole market as one price index that starts at 100.
+
+    Every UTC hour it is rebalanced to the listed symbols traded in the hour before, weighted by
+    their turnover there. Without such members it stands still.
+    """
+    instruments = read_table(spark, data_dir, "instruments")
+    return strategies.chained_index(read_trades(spark, data_dir), instruments)
+
+
+STRATEGY_BACKTEST_SQL = f"""
+WITH {sql.USED_TRADES},
+bars AS (
+    SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY minute_ms) AS bar_no,
+           min(event_time) AS open_ms, first(price ORDER BY {sql.TRADE_ORDER}) AS open,
+           last(price ORDER BY {sql.TRADE_ORDER}) AS close
+    FROM used SEMI JOIN instruments USING (symbol) GROUP BY symbol, minute_ms),
+signals AS (
+    SELECT lookback, now.symbol, now.bar_no, bool_and(now.close > earlier.close) AS buys
+    FROM (SELECT *, unnest([5, 20, 60]) AS lookback FROM bars) AS now JOIN bars AS earlier
+      ON earlier.symbol = now.symbol AND now.bar_no - earlier.bar_no BETWEEN 1 AND lookback
+    GROUP BY ALL HAVING count(*) = lookback AND (buys OR bool_and(now.close < earlier.close))),
+orders AS (
+    SELECT lookback, symbol, bar_no + 1 AS bar_no, buys FROM signals
+    QUALIFY buys <> lag(buys, 1, false) OVER (PARTITION BY lookback, symbol ORDER BY bar_no)),
+purchases AS (
+    SELECT lookback, symbol, open_ms AS entry_ms, open AS entry_price,
+           lead(open_ms) OVER account AS exit_ms, lead(open) OVER account AS exit_price
+    FROM orders JOIN bars USING (symbol, bar_no)
+    WINDOW account AS (PARTITION BY lookback, symbol ORDER BY bar_no) QUALIFY buys)
+SELECT *, CASE WHEN exit_ms IS NOT NULL THEN product(0.998 * exit_price / entry_price)
+               OVER (PARTITION BY lookback, symbol ORDER BY entry_ms) END AS equity
+FROM purchases"""
+
+
+def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest a breakout rule on every listed symbol, looking back 5, 20 and 60 minute bars.
+
+    One row per purchase, with its sale if there was one. ``equity`` compounds the round trips so
+    far from 1, after fees of 0.2% for each.
+    """
+    instruments = read_table(spark, data_dir, "instruments")
+    return strategies.breakout_backtest(read_trades(spark, data_dir), instruments)

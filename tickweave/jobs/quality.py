@@ -239,3 +239,26 @@ def late_window_repair(spark: SparkSession, data_dir: str, output: str | None =
     marked = lateness.mark_late(read_records(spark, data_dir))
     write_table(marked.where("is_late").drop("is_late"), f"{output}/late_records")
     return write_table(lateness.corrected_windows(marked), f"{output}/corrected_points")
+
+
+CONSUMER_LAG_SQL = f"""
+WITH log AS (
+    SELECT partition_no, epoch_us(appended_at) AS appended_us,
+           max(epoch_us(appended_at)) OVER (ORDER BY delivery_no) AS arrival_us
+    FROM topic_records),
+minutes AS (SELECT DISTINCT {sql.floor_to("appended_us", 60000000)} + 60000000 AS end_us FROM log)
+SELECT partition_no, make_timestamp(end_us) AS as_of,
+       count(*) FILTER (appended_us < end_us) AS n_appended,
+       count(*) FILTER (appended_us < end_us AND end_us <= arrival_us) AS lag_records,
+       greatest(max(end_us - appended_us) FILTER (end_us <= arrival_us), 0) // 1000 AS lag_ms
+FROM log, minutes GROUP BY partition_no, end_us"""
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each partition's consumer lag minute by minute, in records and in time.
+
+    At the end ``as_of`` of each minute with records, ``lag_records`` of the partition's
+    ``n_appended`` had not been delivered, and the oldest of them had waited for ``lag_ms``. The
+    consumer keeps no clock, so each delivery is taken to arrive as early as it can have.
+    """
+    return monitoring.consumer_lag(read_records(spark, data_dir))

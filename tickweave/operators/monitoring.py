@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickweave.functions.clock import HOUR_MS, SECOND_MS, bucket_no, floor_to
+from tickweave.functions.clock import HOUR_MS, MINUTE_US, SECOND_MS, bucket_no, floor_to
 from tickweave.operators.decode import decode_trades
 from tickweave.operators.relay import relayed_frames, subscribed_streams, with_routing
 from tickweave.plans.ordered import with_running_max
+from tickweave.plans.sizing import lookup_join
 from tickweave.plans.workspace import pin
 from tickweave.schemas import RECORD_POSITION
 
@@ -145,3 +146,51 @@ def partition_health(records: DataFrame, block_offsets: int = 1 << 18) -> DataFr
         .agg(F.count("*").alias("n_out_of_order"), F.max(behind).alias("max_behind_ms"))
     )
     return load.join(disorder, "partition_no", "left").fillna(0)
+
+
+def consumer_lag(records: DataFrame, block_deliveries: int = 1 << 16) -> DataFrame:
+    """Per partition and end of a minute with records: how many were appended, and still waited.
+
+    A delivery is taken to arrive with the last record of it or of an earlier one. Records are first
+    counted per minute and delivery, so the windows see one row per partition and minute.
+    """
+    appended_us, minute = F.unix_micros("appended_at"), F.col("minute")
+    cells = pin(
+        records.groupBy(
+            "partition_no", "delivery_no", bucket_no(appended_us, MINUTE_US).alias("minute")
+        ).agg(F.count("*").alias("appended"), F.min(appended_us).alias("first_us"))
+    )
+    deliveries = cells.groupBy("delivery_no").agg(F.max(minute).alias("minute"))
+    arrivals = with_running_max(
+        deliveries, [], F.col("delivery_no"), block_deliveries, {"arrival": minute}, True
+    )
+    delivered = lookup_join(cells, arrivals.drop("minute"), ["delivery_no"]).select(
+        "partition_no",
+        F.col("arrival").alias("minute"),
+        F.col("appended").alias("delivered"),
+        "first_us",
+    )
+    partitions = cells.agg(F.collect_set("partition_no")).scalar()
+    idle = cells.select(minute).distinct().withColumn("partition_no", F.explode(partitions))
+
+    per_minute = (
+        cells.select("partition_no", minute, "appended")
+        .unionByName(delivered, allowMissingColumns=True)
+        .unionByName(idle, allowMissingColumns=True)
+        .groupBy("partition_no", minute)
+        .agg(
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("appended", "delivered")],
+            F.min("first_us").alias("first_us"),
+        )
+    )
+    so_far = Window.partitionBy("partition_no").orderBy(minute)
+    backwards = Window.partitionBy("partition_no").orderBy(minute.desc())
+    oldest_us = F.min("first_us").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    as_of_us = (minute + 1) * MINUTE_US
+    return per_minute.select(
+        "partition_no",
+        F.timestamp_micros(as_of_us).alias("as_of"),
+        F.sum("appended").over(so_far).alias("n_appended"),
+        F.sum(F.col("appended") - F.col("delivered")).over(so_far).alias("lag_records"),
+        bucket_no(F.greatest(as_of_us - oldest_us, F.lit(0)), 1_000).alias("lag_ms"),
+    )
