@@ -7,6 +7,11 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables, extreme_tables
 from tests.support import write_tables
+from tickweave.streaming.runner import (
+    IN_MEMORY_STORE,
+    STATE_PARTITIONS_SETTING,
+    STATE_STORE_SETTING,
+)
 
 # Hundreds of short queries never repay the JVM's optimising compiler.
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -17,6 +22,8 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config(STATE_PARTITIONS_SETTING, "3")
+        .config(STATE_STORE_SETTING, IN_MEMORY_STORE)
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.ui.enabled", "false")
@@ -58,6 +65,8 @@ def many_partitions(configure):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,11 +1,14 @@
 """The command line, from landed frames to a read of the store."""
 
+import zlib
+
 import pytest
 
 from tests.support import T0, assert_rows, deliver, frame, instant, records, run_sql
 from tickweave.cli import build_parser, main
 from tickweave.jobs.archive import TRADE_DEDUP_SQL
 from tickweave.jobs.catalog import all_jobs
+from tickweave.jobs.quality import watermark_progress
 
 FRAMES = [frame("AAA", 1_000, 10, 1), frame("AAA", 31_000, 20, 2), frame("AAA", 200_000, 30, 4)]
 
@@ -26,9 +29,9 @@ def landed(tmp_path):
 def stored(spark, tmp_path, run):
     """Read AAA's points of the first hour through the command line."""
 
-    def read(name: str):
+    def read(name: str, store: str = "series"):
         period = "--start 2024-01-01 --stop 2024-01-01T03:00+02:00"
-        run(f"read --store ~/series --symbols AAA {period} --result ~/{name}")
+        run(f"read --store ~/{store} --symbols AAA {period} --result ~/{name}")
         return spark.read.parquet(f"{tmp_path}/{name}").drop("symbol")
 
     return read
@@ -48,9 +51,28 @@ def test_relay_summarize_reprocess_and_maintain(run, landed, stored, capsys):
 
     run("reprocess --source ~/topic --target ~/series")
     run("maintain --store ~/series --keep-days 100000")
-    assert "point_date=2024-01-01" in capsys.readouterr().out
     assert_rows(stored("reprocessed"), [*final, (instant(T0 + 200_000), 4.0, 30.0)])
 
+    run("recover --source ~/two")
+    assert str(T0 + 200_000) in capsys.readouterr().out
+    run("maintain --store ~/series")
+    assert capsys.readouterr().out == "point_date=2024-01-01\n"
+    run("compact series --source ~/series --target ~/compacted")
+    assert_rows(stored("expired", "compacted"), [(instant(T0), 7.0, 20.0)])
+
+
+def test_the_relays_own_topic_serves_the_latency_and_lateness_jobs(spark, tmp_path, run):
+    received_at = instant(9 * T0)
+    feed = [{"frame_id": n, "value": FRAMES[n], "received_at": received_at} for n in range(3)]
+    deliver(tmp_path / "feed", "feed_frames", feed)
+    source, stream = "--source ~/feed --format parquet --symbols aaa", "--drain --checkpoint"
+    run(f"relay {source} --target ~/topic_records.parquet {stream} ~/one")
+    run(f"latency --frames ~/feed --source ~/topic_records.parquet --target ~/out {stream} ~/two")
+    partition = zlib.crc32(b"AAA") % 8
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(n, partition, n, 0) for n in range(3)])
+    (trigger,) = watermark_progress(spark, str(tmp_path)).collect()
+    assert (trigger.n_records, trigger.n_late) == (3, 0)
+
 
 def test_chain_with_other_durations(spark, tmp_path, landed, stored):
     folders = {"source": "landing", "via": "topic", "target": "series", "checkpoint": "progress"}

@@ -51,22 +51,46 @@ def outbox(tmp_path):
     return send, lambda: sorted(json.loads(path.read_text()) for path in folder.iterdir())
 
 
-def test_the_export_reads_back_as_the_current_points(spark, data_dir):
+@pytest.mark.parametrize("tables", ["sample_dir", "extreme_dir"])
+def test_every_current_point_is_a_valid_line_or_rejected(request, spark, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
     statement = f"""
         WITH {sql.CURRENT_POINTS}
-        SELECT measurement, coalesce(symbol, ''), point_us * 1000,
+        SELECT measurement, coalesce(symbol, ''), point_us::HUGEINT * 1000 AS nanoseconds,
                CASE WHEN isfinite(total_quantity) THEN total_quantity END,
                CASE WHEN isfinite(average_price) THEN average_price END
-        FROM current_points WHERE isfinite(total_quantity) OR isfinite(average_price)"""
-    lines = rows_of(series_line_export(spark, data_dir))
-    assert_rows([parsed(line) for (line,) in lines], run_sql(data_dir, statement))
+        FROM current_points"""
+    valid = """(isfinite(total_quantity) OR isfinite(average_price))
+        AND symbol IS DISTINCT FROM '' AND abs(nanoseconds) < 2 ** 63"""
+    rows = rows_of(run_sql(data_dir, f"{statement} WHERE {valid}"))
+    lines = rows_of(series_line_export(spark, data_dir, str(tmp_path)))
+    assert_rows([parsed(line) for (line,) in lines], [(*r[:2], int(r[2]), *r[3:]) for r in rows])
+    n_rejected = spark.read.parquet(f"{tmp_path}/rejected").count()
+    assert len(lines) + n_rejected == run_sql(data_dir, statement).num_rows
+
+
+def test_a_database_is_sent_no_point_that_it_would_refuse(spark, tmp_path, outbox):
+    reasons = {
+        ("#m", "A", instant(0), 1.0, 1.0): "bad_measurement",
+        ("", "A", instant(0), 1.0, 1.0): "bad_measurement",
+        ("m", "", instant(0), 1.0, 1.0): "empty_tag",
+        ("m", "A", instant(10 * T0), 1.0, 1.0): "time_out_of_range",
+        ("m", "A", None, 1.0, 1.0): "time_out_of_range",
+        ("m", "A", instant(0), math.inf, None): "no_value",
+    }
+    send, requests = outbox
+    points = spark.createDataFrame([*reasons, ("m", None, instant(0), 1.0, None)], POINT)
+    SeriesDatabase(URL, send=send, rejects=f"{tmp_path}/rejects").write(points)
+    assert requests() == [[URL, None, "m total_quantity=1.0 0"]]
+    expected = [(*point, reason) for point, reason in reasons.items()]
+    assert_rows(spark.read.parquet(f"{tmp_path}/rejects"), expected)
 
 
 def test_separators_are_escaped_and_inexpressible_values_left_out(spark):
     points = [
         ("a b,c=d", "x y,z=\\", instant(1), 1e-9, 25_000_000.0),
         ("m", "two\r\nlines", instant(-1), 2.0, math.nan),
-        ("m", "", instant(0), None, -3.5),
+        ("m", None, instant(0), None, -3.5),
         ("m", None, instant(0), -math.inf, None),
     ]
     assert_rows(

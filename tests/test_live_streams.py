@@ -5,6 +5,7 @@ from itertools import chain
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import (
     T0,
@@ -14,17 +15,28 @@ from tests.support import (
     frame,
     instant,
     records,
+    table,
     write_tables,
 )
 from tickweave import schemas
 from tickweave.jobs import live
+from tickweave.sources import files
+from tickweave.sources.appended import BatchTable, Table
+from tickweave.sources.series_store import SeriesStore
 from tickweave.sources.topic import FolderTopic
-from tickweave.sources.versioned import VersionedTable
 from tickweave.streaming import windows
 from tickweave.streaming.alerts import PriceJumps, Silences
+from tickweave.streaming.core import start_summary
 from tickweave.streaming.latency import relay_latency
 from tickweave.streaming.live_tables import LatestTrades, LiveCandles
-from tickweave.streaming.runner import Run, backlog_run, drain_into_table, start_appending
+from tickweave.streaming.replay import DeliveryReplay
+from tickweave.streaming.runner import (
+    STATE_PARTITIONS_SETTING,
+    STATE_STORE_SETTING,
+    Run,
+    drain_into_table,
+    start_appending,
+)
 
 
 @pytest.fixture
@@ -89,21 +101,42 @@ def test_restarts_replays_and_compaction_do_not_change_a_live_table(
     spark, tmp_path, monkeypatch, timely_topic, arrive, drain, kind, statement
 ):
     (first, second, third), data_dir = timely_topic
-    live_table, append = kind(spark, f"{tmp_path}/table"), VersionedTable.append
+    live_table = kind(spark, f"{tmp_path}/table")
     live_table.start(arrive(*first), drain).awaitTermination()
+    writer = (BatchTable, "write") if kind is PriceJumps else (Table, "append")
+    write = getattr(*writer)
 
-    def append_then_fail(*arguments):
-        append(*arguments)
+    def write_then_fail(*arguments):
+        write(*arguments)
         raise OSError("made-up failure after the write")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(VersionedTable, "append", append_then_fail)
+        patch.setattr(*writer, write_then_fail)
         live_table.start(arrive(*second), drain).awaitTermination()
 
     if kind is not PriceJumps:
-        live_table.table.compact()
+        live_table.table.compact(f"{tmp_path}/compacted")
+        live_table = kind(spark, f"{tmp_path}/compacted")
     live_table.start(arrive(*third), drain).awaitTermination()
-    assert_matches_sql(live_table.read().drop("candle_date"), data_dir, statement)
+    assert_matches_sql(live_table.read(), data_dir, statement)
+
+
+@pytest.mark.parametrize("kind", [SeriesStore, LiveCandles, LatestTrades, PriceJumps, Silences])
+def test_a_batch_lists_no_more_files_as_the_stream_ages(spark, tmp_path, monkeypatch, drain, kind):
+    hours = [records([frame("AAA", 3_600_000 * hour, 1 + hour)], hour) for hour in range(7)]
+    replay = DeliveryReplay(table(spark, "topic_records", sum(hours, [])), f"{tmp_path}/topic")
+    target, read, seen = kind(spark, f"{tmp_path}/table"), Table.read, []
+
+    def read_and_count(*arguments):
+        rows = read(*arguments)
+        seen.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(Table, "read", read_and_count)
+    monkeypatch.setattr(files, "matching", lambda *_: pytest.fail("a batch has listed a folder"))
+    start = getattr(target, "start", lambda stream, run: start_summary(stream, target, run))
+    replay.play(start, drain)
+    assert len(list((tmp_path / "table").rglob("*.parquet"))) >= 4 and max(seen, default=0) <= 2
 
 
 def test_a_silence_is_raised_at_once_and_completed_later(spark, tmp_path, arrive, drain):
@@ -129,7 +162,7 @@ def test_a_very_late_trade_revises_its_candle_but_not_the_latest_price(
         candles.start(stream, drain.stage("candles")).awaitTermination()
         latest.start(stream, drain.stage("latest")).awaitTermination()
     assert_rows(
-        candles.read().drop("candle_date"),
+        candles.read(),
         [
             ("AAA", T0, 20.0, 20.0, 10.0, 10.0, 3.0, 2, 2),
             ("AAA", T0 + next_week, 30.0, 30.0, 30.0, 30.0, 1.0, 1, 1),
@@ -138,17 +171,19 @@ def test_a_very_late_trade_revises_its_candle_but_not_the_latest_price(
     assert_rows(latest.read(), [("AAA", T0 + next_week, None, 30.0, 1.0, 3)])
 
 
-@pytest.mark.parametrize("backlog_bytes, is_on_disk", [(1 << 20, False), (1 << 40, True)])
-def test_only_a_large_backlog_keeps_its_state_on_disk(
-    spark, tmp_path, timely_topic, arrive, backlog_bytes, is_on_disk
+def test_even_a_small_first_backlog_gets_state_on_disk_in_all_its_partitions(
+    spark, tmp_path, timely_topic
 ):
-    deliveries, data_dir = timely_topic
-    summary = windows.deduplicated_summary(arrive(*chain(*deliveries)))
-    run = backlog_run(spark, f"{tmp_path}/checkpoint", backlog_bytes)
-    query = start_appending(summary, f"{tmp_path}/view", run)
+    session, (deliveries, data_dir) = spark.newSession(), timely_topic
+    session.conf.unset(STATE_STORE_SETTING)
+    session.conf.set(STATE_PARTITIONS_SETTING, "5")
+    deliver(tmp_path / "topic", "topic_records", records(chain(*deliveries)))
+    summary = windows.deduplicated_summary(FolderTopic(f"{tmp_path}/topic").stream(session))
+    query = start_appending(summary, f"{tmp_path}/view", Run(f"{tmp_path}/checkpoint", None))
     query.awaitTermination()
-    metrics = query.lastProgress.stateOperators[0].customMetrics
-    assert any(name.startswith("rocksdb") for name in metrics) == is_on_disk
+    state = query.lastProgress.stateOperators[0]
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert state.numShufflePartitions == 5
     stored = spark.read.parquet(f"{tmp_path}/view")
     assert_matches_sql(stored, data_dir, live.STREAM_DEDUP_SUMMARY_SQL)
 
@@ -187,3 +222,14 @@ def test_relay_latency_matches_across_restarts_and_forgets_old_rows(spark, tmp_p
     assert run() == rows_for_one_pair
     expected = [(1, 0, 10, 7), (1, 0, 11, 60_000), (2, 0, 12, 0)]
     assert_rows(spark.read.parquet(f"{tmp_path}/matches"), expected)
+
+
+def test_the_pairs_of_a_retry_storm_are_made_by_many_tasks(spark, tmp_path):
+    storm = [{"frame_id": n, "value": "tick", "received_at": instant(T0)} for n in range(200)]
+    data_dir = write_tables(tmp_path, feed_frames=storm, topic_records=records(["tick"] * 200, 1))
+    session = spark.newSession()
+    session.conf.set(STATE_PARTITIONS_SETTING, "8")
+    pairs = live.stream_relay_latency(session, data_dir)
+    assert_rows(pairs, [(n, 0, 10_000 + m, 15_000) for n in range(200) for m in range(200)])
+    per_task = pairs.groupBy(F.input_file_name()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 0.4 * 200 * 200

@@ -1,18 +1,22 @@
 """The path from feed files to the series store: lateness, restarts, failures and triggers."""
 
 import time
+import zlib
+from collections import Counter
 from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import T0, assert_rows, deliver, frame, records, rows_of, table
+from tests.support import T0, assert_rows, deliver, frame, instant, records, rows_of, run_sql, table
+from tickweave.jobs import ingest, sql, summary
 from tickweave.operators.relay import records_as_text
+from tickweave.schemas import TABLES
+from tickweave.sources.appended import BatchTable, Table
 from tickweave.sources.feed import land_frames, read_frame_files
 from tickweave.sources.series_store import SeriesStore
 from tickweave.sources.topic import FolderTopic, KafkaTopic, open_topic
-from tickweave.sources.versioned import VersionedTable
 from tickweave.streaming.batch_log import BatchLog
 from tickweave.streaming.core import (
     SummaryOptions,
@@ -21,9 +25,9 @@ from tickweave.streaming.core import (
     start_relay,
     start_summary,
 )
-from tickweave.streaming.recovery import rehearse_lost_acknowledgement
+from tickweave.streaming.recovery import open_windows, rehearse_lost_acknowledgement
 from tickweave.streaming.replay import DeliveryReplay
-from tickweave.streaming.runner import Run, once_per_batch
+from tickweave.streaming.runner import STATE_STORE_SETTING, Run
 
 # Each delivery's trades as symbol, time, price and quantity.
 DELIVERIES = [
@@ -54,7 +58,7 @@ def as_records(*deliveries) -> list[dict]:
 
 def written(store: SeriesStore):
     start = F.unix_millis("point_time") - T0
-    return store.log.read().select("symbol", start, "total_quantity", "average_price")
+    return store.writes().select("symbol", start, "total_quantity", "average_price")
 
 
 def as_frames(spark, *texts):
@@ -119,18 +123,20 @@ def test_a_failed_write_stops_the_summary_and_loses_or_doubles_nothing(
     spark, tmp_path, store, drain, stored_first
 ):
     class FailingStore:
-        def write(self, points, label):
-            if stored_first or label.endswith("-0"):
-                store.write(points, label)
-            if label.endswith("-1"):
-                raise OSError("made-up failure of the store")
-            return True
+        def writer(self, points, checkpoint):
+            name = F.when(F.col("symbol") == "AAA", F.raise_error("made-up failure")).otherwise("m")
+            return store.writer(points.withColumn("measurement", name), checkpoint)
 
     topic = FolderTopic(f"{tmp_path}/topic")
     trades = [("AAA", 0, 5, 1), ("AAA", 30_000, 7, 2)]
     deliver(tmp_path / "topic", "topic_records", as_records(trades))
-    with pytest.raises(StreamingQueryException, match="made-up failure"):
-        start_summary(topic.stream(spark), FailingStore(), drain).awaitTermination()
+    if stored_first:
+        start_summary(topic.stream(spark), store, drain).awaitTermination()
+        # As if the job had died between storing its last batch and noting it as done.
+        (tmp_path / "checkpoint" / "commits" / "1").unlink()
+    else:
+        with pytest.raises(StreamingQueryException, match="made-up failure"):
+            start_summary(topic.stream(spark), FailingStore(), drain).awaitTermination()
 
     deliver(tmp_path / "topic", "topic_records", as_records([("AAA", 60_000, 9, 1)]))
     start_summary(topic.stream(spark), store, drain).awaitTermination()
@@ -147,12 +153,12 @@ def test_a_stream_with_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, tmp_
 
 @pytest.mark.parametrize("is_safe", [True, False])
 def test_the_drill_hands_the_last_batch_over_twice(spark, tmp_path, drain, is_safe):
-    stored = VersionedTable(spark, f"{tmp_path}/stored", "delivery_no int")
-    writer = once_per_batch(stored.append) if is_safe else lambda rows, _: stored.append(rows)
+    stored = Table(spark, f"{tmp_path}/stored", "delivery_no int")
+    writer = BatchTable(stored).write if is_safe else lambda rows, _: stored.append(rows)
     topic = table(spark, "topic_records", records(["a"], 0) + records(["b"], 5))
     replay = DeliveryReplay(topic, str(tmp_path))
     assert rehearse_lost_acknowledgement(replay, lambda rows: rows, writer, drain) == [0, 1, 1]
-    assert_rows(stored.read().drop("version"), [(0,), (5,)] if is_safe else [(0,), (5,), (5,)])
+    assert_rows(stored.read(), [(0,), (5,)] if is_safe else [(0,), (5,), (5,)])
 
 
 def test_file_ingest_reads_each_line_once_and_whole(spark, tmp_path, drain):
@@ -179,6 +185,71 @@ def test_relay_resumes_without_losing_or_repeating_records(spark, tmp_path, drai
     assert_rows(records_as_text(topic.read(spark)), expected)
 
 
+def test_the_topic_numbers_each_partition_in_order_of_arrival(spark, data_dir, many_partitions):
+    statement = f"WITH {sql.FRAMES} SELECT key, value FROM relayed ORDER BY received_at, frame_id"
+    expected, sizes = [], Counter()
+    for key, value in rows_of(run_sql(data_dir, statement)):
+        partition = zlib.crc32(key.encode()) % 8
+        expected.append((partition, sizes[partition], key, value))
+        sizes[partition] += 1
+    log = sorted(rows_of(ingest.topic_log(spark, data_dir)))
+    assert [record[:4] for record in log] == sorted(expected)
+    times = [(record[0], record[4]) for record in log]
+    assert times == sorted(times) and len({time for _, time in times}) == 2
+
+
+def test_a_replayed_batch_renumbers_nothing_and_append_times_never_fall(
+    spark, tmp_path, drain, subscriptions
+):
+    topic, far_ahead = FolderTopic(f"{tmp_path}/topic"), instant(9 * T0)
+
+    def relay(*arrivals):
+        for number, received_at in arrivals:
+            row = {"frame_id": number, "received_at": received_at, "value": frame("AAA", number)}
+            deliver(tmp_path / "feed", "feed_frames", [row])
+            time.sleep(0.05)
+        feed = spark.readStream.schema(TABLES["feed_frames"]).option("maxFilesPerTrigger", 1)
+        frames = feed.parquet(f"{tmp_path}/feed")
+        start_relay(frames, subscriptions, topic, drain).awaitTermination()
+
+    relay((0, far_ahead), (1, instant(T0)))
+    # As if the relay had died between publishing its last batch and noting it as done.
+    (tmp_path / "checkpoint" / "commits" / "1").unlink()
+    relay((2, instant(T0)), (3, instant(T0)))
+    log = topic.read(spark).select("record_offset", "delivery_no", "value", "appended_at")
+    assert_rows(log, [(n, n, frame("AAA", n).encode(), far_ahead) for n in range(4)])
+
+
+def test_misdated_records_are_quarantined_once_and_unchanged(spark, tmp_path, awkward_dir):
+    summary.topic_to_series_guarded(spark, awkward_dir, str(tmp_path))
+    statement = f"""
+        WITH {sql.decoded_table("misdated_records", "records")}
+        SELECT partition_no, record_offset, key, value, topic, appended_at, delivery_no
+        FROM records WHERE event_ms * 1000 > appended_us + 15000000"""
+    expected = run_sql(awkward_dir, statement)
+    assert expected.num_rows > 50
+    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine"), expected)
+
+
+def test_open_windows_are_recovered_and_the_stream_can_still_resume(spark, tmp_path, store, drain):
+    session = spark.newSession()
+    session.conf.unset(STATE_STORE_SETTING)
+
+    def summarize(*trades):
+        deliver(tmp_path / "topic", "topic_records", as_records(trades))
+        stream = FolderTopic(f"{tmp_path}/topic").stream(session)
+        start_summary(stream, store, drain).awaitTermination()
+
+    assert open_windows(session, drain.checkpoint).isEmpty()
+    summarize(("AAA", 0, 5, 1), ("AAA", 30_000, 7, 2), ("BBB", 19_999, "junk", 4))
+    still_open = [("AAA", T0 + 30_000, 2.0, 7.0), ("BBB", T0 + 10_000, 4.0, None)]
+    recovered = open_windows(session, drain.checkpoint)
+    assert_rows(recovered, [(*row, T0 + 15_000) for row in still_open])
+    summarize(("AAA", 31_000, 9, 1), ("AAA", 60_000))
+    final = [("AAA", 0, 1.0, 5.0), ("AAA", 30_000, 3.0, 8.0), ("BBB", 10_000, 4.0, None)]
+    assert_rows(written(store), final)
+
+
 def test_the_chain_runs_on_a_timer_until_stopped(spark, tmp_path, store, drain, subscriptions):
     landing, topic = f"{tmp_path}/landing", FolderTopic(f"{tmp_path}/topic")
     run = Run(drain.checkpoint, "100 milliseconds", drain.settings)

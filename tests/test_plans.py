@@ -1,5 +1,7 @@
 """The shape of the plans: shuffles, pushdown, broadcasts and scratch space."""
 
+import os
+import re
 from unittest.mock import MagicMock
 
 import pytest
@@ -7,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, plan_of
 from tickweave.functions.clock import bucket_no, floor_to, utc_date
-from tickweave.operators import bars, distributions, indicators, relay, reports, series, summary
+from tickweave.jobs import charts, ingest, stages, summary
+from tickweave.operators import bars, dashboards, distributions, indicators, reports, series
 from tickweave.operators.sequences import markouts
-from tickweave.plans.sizing import BROADCAST_LIMIT_SETTING, lookup_join, spread
+from tickweave.plans.sizing import BROADCAST_LIMIT_SETTING, lookup_join
 from tickweave.plans.workspace import new_folder
 from tickweave.session import widen_shuffles
 from tickweave.sources.tables import read_table
@@ -21,17 +24,34 @@ def read(spark, sample_dir, configure):
     return lambda name: read_table(spark, sample_dir, name)
 
 
-def test_the_summary_reads_one_column_parses_it_once_and_shuffles_once(read):
-    plan = plan_of(summary.summarize_records(read("topic_records")))
+@pytest.fixture
+def larger_dir(sample_dir, read):
+    return os.path.join(os.path.dirname(sample_dir), "sf0.1")
+
+
+def test_the_summary_reads_one_column_parses_it_once_and_shuffles_once(spark, larger_dir):
+    plan = plan_of(summary.trade_summary(spark, larger_dir))
     assert "ReadSchema: struct<value:binary>" in plan
-    assert plan.count("from_json(StructField(data") == 1
+    assert plan.count("StructField(data,") == 1
     assert plan.count("Exchange") == 1 and "partial_sum" in plan and "Python" not in plan
 
 
-def test_the_relay_parses_once_and_shuffles_no_frames(read):
-    plan = plan_of(relay.relayed_frames(read("feed_frames"), read("subscriptions")))
-    frames_side = plan.split("BroadcastExchange")[0]
-    assert frames_side.count("from_json") == 1 and "Exchange" not in frames_side
+@pytest.mark.parametrize("job", [stages.subscription_filter, ingest.trade_decode])
+def test_relay_and_decoder_parse_a_regular_frame_once_and_shuffle_none(spark, larger_dir, job):
+    frames_side = plan_of(job(spark, larger_dir)).split("BroadcastExchange")[0]
+    parses = re.findall(r"from_json\(StructField\(three,\w+\(\w+\(StructField\((\w+)", frames_side)
+    assert len(parses) - parses.count("unused") == 1 and "Exchange" not in frames_side
+
+
+def test_dashboard_reads_drop_unwanted_writes_before_their_first_shuffle(
+    spark, monkeypatch, larger_dir
+):
+    plans, pin = [], dashboards.pin
+    monkeypatch.setattr(dashboards, "pin", lambda rows: plans.append(plan_of(rows)) or pin(rows))
+    assert "series_points" not in plan_of(charts.series_range_read(spark, larger_dir))
+    _, below_shuffle = plans[0].split("Exchange hashpartitioning")
+    assert "BroadcastHashJoin" in below_shuffle and below_shuffle.count("FileScan") == 1
+    assert "GreaterThanOrEqual(point_time" in below_shuffle and "LessThan(point_" in below_shuffle
 
 
 def test_filters_and_columns_reach_the_scans(read):
@@ -99,11 +119,20 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, how, limi
     assert_rows(joined, rows.join(lookup, "key", how))
 
 
-@pytest.mark.parametrize("size, is_shuffled", [(1_000, False), (8 << 20, True), (1 << 40, False)])
-def test_only_an_input_that_one_task_would_read_is_spread(spark, size, is_shuffled):
-    has_cores = spark.sparkContext.defaultParallelism > 1
-    plan = plan_of(spread(spark.range(9), size, ["id"]))
-    assert ("Exchange" in plan) == (is_shuffled and has_cores)
+def test_a_small_file_with_a_large_fan_out_is_not_broadcast(spark, tmp_path, configure):
+    configure(BROADCAST_LIMIT_SETTING, 100_000)
+    spark.range(5).coalesce(1).write.parquet(f"{tmp_path}/small")
+    keys = F.explode(F.sequence(F.lit(0), F.col("id") + 5_000)).alias("id")
+    lookup = spark.read.parquet(f"{tmp_path}/small").select(keys)
+    joined = lookup_join(spark.range(10), lookup, ["id"])
+    assert len(joined.collect()) == 50 and "Broadcast" not in plan_of(joined)
+
+
+def test_identical_rows_do_not_share_one_salt(spark, configure, many_partitions):
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    copies = spark.range(3_200, numPartitions=32).select(F.least("id", F.lit(0)).alias("id"))
+    per_task = lookup_join(copies, spark.range(1), ["id"]).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 1_600
 
 
 def test_scratch_space_is_shared_and_never_local_on_a_cluster(spark):

@@ -1,30 +1,24 @@
-"""Stored tables: atomic writes, repeatable upkeep and pruned reads."""
+"""Stored tables: safe stops, repeatable upkeep and pruned reads."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import T0, assert_rows, instant, plan_of, rows_of, run_sql
+from tests.support import T0, assert_rows, instant, plan_of, rows_of, run_sql, write_tables
 from tickweave.jobs import archive, ingest, quality
 from tickweave.jobs import store as store_jobs
 from tickweave.operators.archive import deduplicate
 from tickweave.operators.validation import check_records
 from tickweave.schemas import RECORD_POSITION, TRADE_COLUMNS
-from tickweave.sources import files
+from tickweave.sources.appended import ChangeTable, Table
 from tickweave.sources.checked_trades import write_checked
 from tickweave.sources.series_store import SeriesStore
 from tickweave.sources.tables import read_table, write_table
 from tickweave.sources.trade_history import TradeHistory
-from tickweave.sources.versioned import UpsertTable, VersionedTable
 
 DAY = 86_400_000
 SCHEMA = "name string, amount int, day int"
 
 
-@pytest.fixture
-def versioned(spark, tmp_path):
-    return VersionedTable(spark, f"{tmp_path}/table", SCHEMA, ["day"])
-
-
 @pytest.fixture
 def store(spark, tmp_path):
     return SeriesStore(spark, f"{tmp_path}/series")
@@ -47,42 +41,26 @@ def contents(store: SeriesStore):
     return store.points().select("symbol", at, "tier", "total_quantity", "average_price")
 
 
-def test_a_labelled_write_happens_once(spark, versioned):
-    rows = spark.createDataFrame([("a", 1, 1)], SCHEMA)
-    assert [versioned.append(rows, label) for label in ("x", "x", "y")] == [True, False, True]
-    assert versioned.read().count() == 2
-    with pytest.raises(ValueError):
-        versioned.append(rows, "../*")
-
+def test_an_upsert_touches_only_its_partitions_and_compaction_keeps_the_current_rows(
+    spark, tmp_path
+):
+    def table_at(name: str) -> ChangeTable:
+        return ChangeTable(Table(spark, f"{tmp_path}/{name}", SCHEMA, ["day"]), ["name"])
 
-def test_a_rewrite_replaces_only_its_partitions_and_deletes_nothing(spark, tmp_path, versioned):
-    versioned.append(spark.createDataFrame([("a", 1, 1), ("b", 1, 2)], SCHEMA))
+    table = table_at("table")
+    assert table.read().isEmpty()
+    table.upsert(spark.createDataFrame([("a", 1, 1), ("b", 1, 2)], SCHEMA))
     files_before = set(tmp_path.rglob("*.parquet"))
-    versioned.rewrite(spark.createDataFrame([("c", 5, 2)], SCHEMA), versioned.version())
-    assert_rows(versioned.read().drop("version"), [("a", 1, 1), ("c", 5, 2)])
-    assert [folder.rpartition("/")[2] for folder in versioned.superseded_folders()] == ["day=2"]
-    assert files_before < set(tmp_path.rglob("*.parquet"))
-
-
-def test_rows_appended_during_a_rewrite_survive_it_and_win(spark, versioned):
-    versioned.append(spark.createDataFrame([("a", 1, 1), ("b", 1, 1)], SCHEMA))
-    seen = versioned.version()
-    versioned.append(spark.createDataFrame([("a", 2, 1)], SCHEMA))
-    versioned.rewrite(versioned.read(seen), seen)
-    current = UpsertTable(versioned, ["name", "day"]).read().select("name", "amount", "day")
-    assert_rows(current, [("a", 2, 1), ("b", 1, 1)])
-    with pytest.raises(ValueError, match="has been rewritten"):
-        versioned.rewrite(versioned.read(seen), seen)
-
+    for _ in range(2):
+        table.upsert(spark.createDataFrame([("b", None, 2)], SCHEMA))
+    changed = files_before ^ set(tmp_path.rglob("*.parquet"))
+    assert [path.parent.name for path in changed] == ["day=2", "day=2"]
+    assert_rows(table.read(), [(1, "a", 1), (2, "b", None)])
+    assert_rows(table.read(["day=2", "day=3"]), [(2, "b", None)])
 
-def test_upserts_compact_their_table_as_they_go(spark, versioned):
-    upserted = UpsertTable(versioned, ["name", "day"], max_writes=3)
-    for amount in range(4):
-        upserted.upsert(spark.createDataFrame([("a", amount, 1)], SCHEMA), f"batch-{amount}")
-    assert not upserted.upsert(spark.createDataFrame([("a", 99, 1)], SCHEMA), "batch-3")
-    assert_rows(upserted.read(), [("a", 1, 3)])
-    assert_rows(versioned.read().select("amount"), [(2,), (3,)])
-    assert len(versioned.superseded_folders()) == 3
+    table.compact(f"{tmp_path}/compacted")
+    assert_rows(table_at("compacted").read(), table.read())
+    assert table_at("compacted").changes.read().count() == 2
 
 
 def test_an_existing_table_is_never_overwritten(spark, tmp_path):
@@ -91,7 +69,7 @@ def test_an_existing_table_is_never_overwritten(spark, tmp_path):
         write_table(spark.range(1), f"{tmp_path}/table")
 
 
-def test_the_last_write_of_a_point_wins_even_with_nulls(spark, store):
+def test_the_last_write_of_a_point_wins_even_with_nulls(spark, tmp_path, store):
     store.write(points(spark, ("A", 0, 1.0, 2.0), (None, 0, 3.0, 4.0), ("", 0, 5.0, 6.0)))
     store.write(points(spark, ("A", 0, None, None), (None, 0, 7.0, 8.0), ("A", DAY, 1.0, 1.0)))
     expected = [
@@ -101,11 +79,25 @@ def test_the_last_write_of_a_point_wins_even_with_nulls(spark, store):
         ("A", DAY, "raw", 1.0, 1.0),
     ]
     assert_rows(contents(store), expected)
-    for _ in range(2):
-        store.compact()
+    for target in ("once", "twice"):
+        store = store.compact(f"{tmp_path}/{target}")
         assert_rows(contents(store), expected)
-        assert rows_of(store.log.read().agg(F.count("*"), F.sum("n_writes"))) == [(4, 6)]
-        assert "Exchange" not in plan_of(store.points())
+        assert rows_of(store.writes().agg(F.count("*"), F.sum("n_writes"))) == [(4, 6)]
+    with pytest.raises(FileExistsError):
+        store.compact(f"{tmp_path}/once")
+
+
+@pytest.mark.parametrize("job", [store_jobs.series_compaction, store_jobs.series_retention])
+def test_a_rerun_takes_over_the_writes_that_the_log_has_gained(spark, tmp_path, job):
+    point = {"measurement": "m", "point_time": instant(T0), "written_at": instant(T0)}
+    log = [
+        point | {"write_id": write_id, "symbol": symbol, "total_quantity": float(write_id)}
+        for write_id, symbol in [(2, "A"), (3, "B"), (1, "A"), (4, "B"), (5, "C")]
+    ]
+    for n_writes in (2, 5):
+        data_dir = write_tables(tmp_path / f"data{n_writes}", series_points=log[:n_writes])
+        stored = job(spark, data_dir, f"{tmp_path}/output")
+    assert_rows(stored.select("symbol", "total_quantity"), [("A", 2.0), ("B", 4.0), ("C", 5.0)])
 
 
 def test_a_range_read_is_half_open_and_skips_other_days(spark, configure, store):
@@ -120,8 +112,8 @@ def test_a_range_read_is_half_open_and_skips_other_days(spark, configure, store)
     assert store.read_range("m", [], instant(T0), instant(T0 + DAY)).isEmpty()
 
 
-def test_expiry_is_atomic_and_later_points_join_their_hour_with_equal_weight(
-    spark, monkeypatch, store
+def test_expiry_survives_a_stop_and_reprocessing_an_expired_day_adds_no_volume(
+    spark, tmp_path, monkeypatch, store
 ):
     old = [("A", 0, 1.0, 10.0), ("A", 10_000, 2.0, 20.0), ("A", 20_000, None, None)]
     store.write(points(spark, *old, ("A", DAY, 1.0, 1.0), ("A", 8 * DAY, 1.0, 1.0)))
@@ -131,7 +123,7 @@ def test_expiry_is_atomic_and_later_points_join_their_hour_with_equal_weight(
         raise OSError("made-up failure just before the commit")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "publish", fail)
+        patch.setattr(SeriesStore, "_mark_expired", fail)
         store.expire()
     assert_rows(contents(store), before)
 
@@ -140,9 +132,15 @@ def test_expiry_is_atomic_and_later_points_join_their_hour_with_equal_weight(
     assert_rows(contents(store), [("A", 0, "hourly", 3.0, 15.0), *recent])
     assert store.add_missing(points(spark, *old)).isEmpty()
 
-    store.write(points(spark, ("A", 30_000, 4.0, 60.0)))
+    store.write(points(spark, *old))
+    first_hour = store.read_range("m", ["A"], instant(T0), instant(T0 + DAY // 24))
+    assert_rows(first_hour, [("A", instant(T0), 3.0, 15.0)])
+    assert store.set_aside().count() == len(old)
     store.expire()
-    assert_rows(contents(store), [("A", 0, "hourly", 7.0, 30.0), *recent])
+    compacted = store.compact(f"{tmp_path}/compacted")
+    for either in (store, compacted):
+        assert_rows(contents(either), [("A", 0, "hourly", 3.0, 15.0), *recent])
+    assert compacted.writes().count() == len(recent)
 
 
 def test_an_expired_day_keeps_its_chart_tiers_when_a_stray_point_arrives(spark, store):
@@ -171,12 +169,11 @@ def test_running_an_upkeep_job_again_changes_no_value(spark, tmp_path, awkward_d
 def test_backfill_leaves_stored_points_alone_and_adds_nothing_twice(
     spark, tmp_path, awkward_dir, store
 ):
-    before = rows_of(store_jobs.series_compaction(spark, awkward_dir, str(tmp_path)))
-    loaded = store.log.version()
+    before = store_jobs.series_compaction(spark, awkward_dir)
     n_added = store_jobs.series_backfill(spark, awkward_dir, str(tmp_path)).count()
     assert store_jobs.series_backfill(spark, awkward_dir, str(tmp_path)).isEmpty()
-    assert store.points().count() == len(before) + n_added
-    assert store.points().where(F.col("last_version") == loaded).count() == len(before)
+    assert store.points().count() == before.count() + n_added
+    assert before.subtract(store.points().select(before.columns)).isEmpty()
 
 
 def test_the_history_sets_unusable_rows_aside_once(spark, tmp_path, awkward_dir):

@@ -17,7 +17,7 @@ from tickweave.jobs.catalog import all_jobs
 from tickweave.operators.relay import refused_frames, relayed_frames
 from tickweave.operators.summary import summarize_records, to_points
 from tickweave.session import build_session, widen_shuffles
-from tickweave.sources.feed import land_frames, read_frame_files
+from tickweave.sources.feed import land_frames, read_frame_files, with_file_arrival
 from tickweave.sources.series_database import SeriesDatabase
 from tickweave.sources.series_store import SeriesStore
 from tickweave.sources.tables import largest_table_bytes
@@ -27,6 +27,7 @@ from tickweave.streaming.alerts import PriceJumps, Silences
 from tickweave.streaming.batch_log import BatchLog
 from tickweave.streaming.latency import relay_latency
 from tickweave.streaming.live_tables import LatestTrades, LiveCandles
+from tickweave.streaming.recovery import open_windows
 from tickweave.streaming.runner import Run, start_appending
 
 Arguments = argparse.Namespace
@@ -50,20 +51,20 @@ _WINDOWED_VIEWS = {
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Append the lines of landed frame files to a raw table."""
-    core.start_file_ingest(spark, args.source, args.target, _run(spark, args)).awaitTermination()
+    core.start_file_ingest(spark, args.source, args.target, _run(args)).awaitTermination()
 
 
 def _relay(spark: SparkSession, args: Arguments) -> None:
     """Publish the subscribed trade frames of the feed to a topic."""
-    frames, topic = _frames(spark, args.source, args.format), _topic(args.target, args)
-    query = core.start_relay(frames, _subscriptions(spark, args), topic, _run(spark, args))
+    frames, topic = _frames_in_order(spark, args), _topic(args.target, args)
+    query = core.start_relay(frames, _subscriptions(spark, args), topic, _run(args))
     query.awaitTermination()
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
     """Append the frames that the relay refuses to a table, each with the reason."""
     refused = refused_frames(_frames(spark, args.source, args.format), _subscriptions(spark, args))
-    start_appending(refused, args.target, _run(spark, args)).awaitTermination()
+    start_appending(refused, args.target, _run(args)).awaitTermination()
 
 
 def _resend(spark: SparkSession, args: Arguments) -> None:
@@ -75,18 +76,18 @@ def _resend(spark: SparkSession, args: Arguments) -> None:
 def _summarize(spark: SparkSession, args: Arguments) -> None:
     """Stream a topic into final volume and mean-price points in a series store or database."""
     records = _topic(args.source, args).stream(spark)
-    query = core.start_summary(records, _sink(spark, args), _run(spark, args), _summary(args))
+    query = core.start_summary(records, _sink(spark, args), _run(args), _summary(args))
     BatchLog(spark, f"{args.checkpoint}/batches").follow(query)
 
 
 def _chain(spark: SparkSession, args: Arguments) -> None:
     """Run the relay and the summary together, from the feed to the stored series."""
     relay, summary = core.start_chain(
-        _frames(spark, args.source, args.format),
+        _frames_in_order(spark, args),
         _subscriptions(spark, args),
         _topic(args.via, args),
         _sink(spark, args),
-        _run(spark, args),
+        _run(args),
         _summary(args),
     )
     BatchLog(spark, f"{args.checkpoint}/batches").follow(summary, relay)
@@ -96,10 +97,10 @@ def _view(spark: SparkSession, args: Arguments) -> None:
     """Keep another live view of a topic: candles, alerts, rollups or bursts."""
     records = _topic(args.source, args).stream(spark)
     if args.name in _LIVE_TABLES:
-        query = _LIVE_TABLES[args.name](spark, args.target).start(records, _run(spark, args))
+        query = _LIVE_TABLES[args.name](spark, args.target).start(records, _run(args))
     else:
         view, time_ms = _WINDOWED_VIEWS[args.name]
-        run = _run(spark, args).with_settings(windows.BURST_SETTINGS)
+        run = _run(args).with_settings(windows.BURST_SETTINGS)
         query = start_appending(view(records), args.target, run, time_ms)
     query.awaitTermination()
 
@@ -108,14 +109,14 @@ def _turnover(spark: SparkSession, args: Arguments) -> None:
     """Stream the market's turnover per quote asset and minute."""
     records = _topic(args.source, args).stream(spark)
     minutes = windows.quote_turnover(records, spark.read.parquet(args.instruments))
-    start_appending(minutes, args.target, _run(spark, args), "minute_ms").awaitTermination()
+    start_appending(minutes, args.target, _run(args), "minute_ms").awaitTermination()
 
 
 def _latency(spark: SparkSession, args: Arguments) -> None:
     """Stream how long each frame took from the feed to the topic."""
     records = _topic(args.source, args).stream(spark)
     matches = relay_latency(_frames(spark, args.frames, "parquet"), records)
-    start_appending(matches, args.target, _run(spark, args)).awaitTermination()
+    start_appending(matches, args.target, _run(args)).awaitTermination()
 
 
 def _reprocess(spark: SparkSession, args: Arguments) -> None:
@@ -132,13 +133,25 @@ def _read(spark: SparkSession, args: Arguments) -> None:
 
 
 def _maintain(spark: SparkSession, args: Arguments) -> None:
-    """Compact, downsample and expire a series store; print the folders that it no longer needs."""
+    """Downsample and expire a series store; print the raw partitions that it no longer reads."""
     store = SeriesStore(spark, args.store)
-    store.compact()
     store.downsample(args.measurement)
     store.expire(args.keep_days)
-    for folder in store.log.superseded_folders() + store.chart_tiers.superseded_folders():
-        print(folder)
+    for day in store.expired_days():
+        print(f"point_date={day}")
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Copy only the current rows of a series store or live table to a new folder."""
+    if args.name == "series":
+        SeriesStore(spark, args.source).compact(args.target)
+    else:
+        _LIVE_TABLES[args.name](spark, args.source).table.compact(args.target)
+
+
+def _recover(spark: SparkSession, args: Arguments) -> None:
+    """Read the windows that a stopped summary still holds open from its checkpoint."""
+    _deliver(open_windows(spark, args.source), args)
 
 
 def _job(spark: SparkSession, args: Arguments) -> None:
@@ -158,8 +171,8 @@ def _describe_jobs(chosen: str | None) -> None:
         print(f"{name:26} {job.__doc__.splitlines()[0]}")
 
 
-def _run(spark: SparkSession, args: Arguments) -> Run:
-    return Run(args.checkpoint, None if args.drain else args.trigger).with_state_on_disk(spark)
+def _run(args: Arguments) -> Run:
+    return Run(args.checkpoint, None if args.drain else args.trigger)
 
 
 def _summary(args: Arguments) -> core.SummaryOptions:
@@ -169,7 +182,7 @@ def _summary(args: Arguments) -> core.SummaryOptions:
 def _sink(spark: SparkSession, args: Arguments) -> core.PointSink:
     if args.target.startswith(("http://", "https://")):
         token = args.token_file.read_text().strip() if args.token_file else None
-        return SeriesDatabase(args.target, token)
+        return SeriesDatabase(args.target, token, rejects=args.rejects)
     return SeriesStore(spark, args.target)
 
 
@@ -183,6 +196,11 @@ def _frames(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
     return spark.readStream.schema(schemas.TABLES["feed_frames"]).parquet(folder)
 
 
+def _frames_in_order(spark: SparkSession, args: Arguments) -> DataFrame:
+    frames = _frames(spark, args.source, args.format)
+    return with_file_arrival(frames) if args.format == "lines" else frames
+
+
 def _subscriptions(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.symbols:
         return spark.range(1).select(F.explode(F.lit(args.symbols)).alias("symbol"))
@@ -238,6 +256,7 @@ def _summary_options(parser: Parser) -> None:
         "--target", required=True, help="folder of a series store, or a database's write URL"
     )
     parser.add_argument("--token-file", type=Path, help="file with the database's access token")
+    parser.add_argument("--rejects", help="folder for the points that the database cannot take")
     parser.add_argument("--measurement", default=defaults.MEASUREMENT)
     parser.add_argument("--window", default=defaults.WINDOW, help="length (%(default)s)")
 
@@ -306,6 +325,11 @@ def build_parser() -> Parser:
     read.add_argument("--start", type=_time, required=True, help="ISO time, UTC unless it says so")
     read.add_argument("--stop", type=_time, required=True, help="the first time left out")
     command(_maintain, _store_options).add_argument("--keep-days", type=int, default=7)
+    compact = command(_compact, _table_option)
+    compact.add_argument("name", choices=["series", "candles", "latest-trade", "silences"])
+    compact.add_argument("--source", required=True, help="folder of the store or table")
+    recover = command(_recover, _result_options)
+    recover.add_argument("--source", required=True, help="checkpoint folder of the summary")
 
     job = command(_job, _result_options)
     job.add_argument("name", choices=all_jobs(), metavar="name", help="see the command 'jobs'")

@@ -1,12 +1,15 @@
 """What the jobs share: their inputs, their output folder and the way their streams run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweave.operators.series import price_series
 from tickweave.plans.workspace import new_folder
-from tickweave.sources.tables import read_raw, read_table, table_bytes
+from tickweave.schemas import RECORD_POSITION
+from tickweave.sources.tables import read_table
 from tickweave.streaming.replay import DeliveryReplay
-from tickweave.streaming.runner import Run, backlog_run
+from tickweave.streaming.runner import Run
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -14,19 +17,19 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or new_folder(spark, "job")
 
 
-def drain(spark: SparkSession, data_dir: str, output: str, table: str = "topic_records") -> Run:
-    """A run that works off an input table and ends, with its checkpoint under ``output``."""
-    return backlog_run(spark, f"{output}/checkpoint", table_bytes(spark, data_dir, table))
+def drain(output: str) -> Run:
+    """A run that works off its backlog and ends, with its checkpoint under ``output``."""
+    return Run(f"{output}/checkpoint", trigger=None)
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained topic."""
-    return read_raw(spark, data_dir, "topic_records")
+    return read_table(spark, data_dir, "topic_records")
 
 
 def read_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frames received from the exchange."""
-    return read_raw(spark, data_dir, "feed_frames")
+    return read_table(spark, data_dir, "feed_frames")
 
 
 def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +42,12 @@ def read_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_series(read_table(spark, data_dir, "series_points"))
 
 
-def stage_deliveries(spark: SparkSession, data_dir: str, output: str) -> DeliveryReplay:
-    """The retained topic, ready to be replayed delivery by delivery."""
-    return DeliveryReplay(read_records(spark, data_dir), f"{output}/topic")
+def stage_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    columns: Sequence[str] = (*RECORD_POSITION, "value"),
+) -> DeliveryReplay:
+    """Some ``columns`` of the retained topic, ready to be replayed delivery by delivery."""
+    records = read_records(spark, data_dir).select("delivery_no", *columns)
+    return DeliveryReplay(records, f"{output}/topic")

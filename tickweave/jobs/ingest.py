@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweave.functions import wire
 from tickweave.jobs import sql
 from tickweave.jobs.common import drain, output_folder, read_frames, read_records
 from tickweave.operators import relay, validation
 from tickweave.operators.decode import decode_trades
 from tickweave.schemas import RECORD_POSITION, TRADE_COLUMNS
 from tickweave.sources.checked_trades import write_checked
-from tickweave.sources.tables import read_table, stream_raw, write_table
+from tickweave.sources.tables import read_table, stream_table, write_table
 from tickweave.sources.topic import FolderTopic
 from tickweave.streaming.core import start_relay
+from tickweave.streaming.replay import DeliveryReplay
 
 FEED_TO_TOPIC_SQL = f"WITH {sql.FRAMES} SELECT key, value, 'trades-raw' AS topic FROM relayed"
 
@@ -24,13 +26,32 @@ def feed_to_topic(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     output = output_folder(spark, output)
     topic = FolderTopic(f"{output}/topic")
-    frames = stream_raw(spark, data_dir, "feed_frames")
+    frames = stream_table(spark, data_dir, "feed_frames")
     subscriptions = read_table(spark, data_dir, "subscriptions")
-    run = drain(spark, data_dir, output, "feed_frames")
-    start_relay(frames, subscriptions, topic, run).awaitTermination()
+    start_relay(frames, subscriptions, topic, drain(output)).awaitTermination()
     return relay.records_as_text(topic.read(spark))
 
 
+def topic_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Relay the feed in two runs, and show the topic as a log with offsets and append times.
+
+    About the later half of the frames arrives only after the first run has stopped. Each of the
+    eight partitions still numbers its records from 0 in order of arrival, without a gap.
+    """
+    output = output_folder(spark, output)
+    frames, received = read_frames(spark, data_dir), F.unix_micros("received_at")
+    midpoint = frames.agg(F.percentile_approx(received, 0.5)).scalar()
+    halves = frames.withColumn("delivery_no", (received > midpoint).cast("int"))
+    feed = DeliveryReplay(halves, f"{output}/feed")
+    topic = FolderTopic(f"{output}/topic")
+    subscriptions = read_table(spark, data_dir, "subscriptions")
+    for half in feed.deliveries:
+        feed.release([half])
+        start_relay(feed.stream(), subscriptions, topic, drain(output)).awaitTermination()
+    as_text = wire.payload_text("key"), wire.payload_text("value")
+    return topic.read(spark).select(*RECORD_POSITION, *as_text, "appended_at")
+
+
 FRAME_QUARANTINE_SQL = f"""
 WITH {sql.FRAMES}
 SELECT frame_id,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickweave.jobs import sql
 from tickweave.jobs.common import drain, output_folder, stage_deliveries
-from tickweave.sources.tables import read_table, stream_raw
+from tickweave.sources.tables import read_table, stream_table
 from tickweave.streaming import windows
 from tickweave.streaming.alerts import PriceJumps, Silences
 from tickweave.streaming.latency import relay_latency
@@ -32,9 +32,8 @@ def stream_dedup_summary(
     final window is appended to ``summary`` once.
     """
     output = output_folder(spark, output)
-    summary = windows.deduplicated_summary(stream_raw(spark, data_dir, "topic_records"))
-    run = drain(spark, data_dir, output)
-    return drain_into_table(summary, f"{output}/summary", run, "window_start_ms")
+    summary = windows.deduplicated_summary(stream_table(spark, data_dir, "topic_records"))
+    return drain_into_table(summary, f"{output}/summary", drain(output), "window_start_ms")
 
 
 STREAM_SLIDING_SUMMARY_SQL = f"""
@@ -54,9 +53,8 @@ def stream_sliding_summary(
     points do. Each final window is appended to ``summary`` once.
     """
     output = output_folder(spark, output)
-    summary = windows.sliding_summary(stream_raw(spark, data_dir, "topic_records"))
-    run = drain(spark, data_dir, output)
-    return drain_into_table(summary, f"{output}/summary", run, "window_start_ms")
+    summary = windows.sliding_summary(stream_table(spark, data_dir, "topic_records"))
+    return drain_into_table(summary, f"{output}/summary", drain(output), "window_start_ms")
 
 
 STREAM_MINUTE_ROLLUP_SQL = f"""
@@ -76,9 +74,8 @@ def stream_minute_rollup(
     ``peak_quantity`` is the volume of its busiest window.
     """
     output = output_folder(spark, output)
-    minutes = windows.minute_rollup(stream_raw(spark, data_dir, "topic_records"))
-    run = drain(spark, data_dir, output)
-    return drain_into_table(minutes, f"{output}/minutes", run, "minute_ms")
+    minutes = windows.minute_rollup(stream_table(spark, data_dir, "topic_records"))
+    return drain_into_table(minutes, f"{output}/minutes", drain(output), "minute_ms")
 
 
 STREAM_QUOTE_TURNOVER_SQL = f"""
@@ -98,10 +95,9 @@ def stream_quote_turnover(
     since nobody knows their currency.
     """
     output = output_folder(spark, output)
-    records = stream_raw(spark, data_dir, "topic_records")
+    records = stream_table(spark, data_dir, "topic_records")
     minutes = windows.quote_turnover(records, read_table(spark, data_dir, "instruments"))
-    run = drain(spark, data_dir, output)
-    return drain_into_table(minutes, f"{output}/turnover", run, "minute_ms")
+    return drain_into_table(minutes, f"{output}/turnover", drain(output), "minute_ms")
 
 
 STREAM_TRADE_BURSTS_SQL = f"""
@@ -123,8 +119,8 @@ def stream_trade_bursts(spark: SparkSession, data_dir: str, output: str | None =
     watermark shows that no further trade can join it.
     """
     output = output_folder(spark, output)
-    bursts = windows.trade_bursts(stream_raw(spark, data_dir, "topic_records"))
-    run = drain(spark, data_dir, output).with_settings(windows.BURST_SETTINGS)
+    bursts = windows.trade_bursts(stream_table(spark, data_dir, "topic_records"))
+    run = drain(output).with_settings(windows.BURST_SETTINGS)
     return drain_into_table(bursts, f"{output}/bursts", run, "start_ms")
 
 
@@ -147,7 +143,7 @@ def stream_live_candles(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output_folder(spark, output)
     candles = LiveCandles(spark, f"{output}/candles")
-    stage_deliveries(spark, data_dir, output).play(candles.start, drain(spark, data_dir, output))
+    stage_deliveries(spark, data_dir, output).play(candles.start, drain(output))
     return candles.read().drop("candle_date")
 
 
@@ -166,7 +162,7 @@ def stream_latest_trade(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output_folder(spark, output)
     latest = LatestTrades(spark, f"{output}/latest")
-    stage_deliveries(spark, data_dir, output).play(latest.start, drain(spark, data_dir, output))
+    stage_deliveries(spark, data_dir, output).play(latest.start, drain(output))
     return latest.read()
 
 
@@ -188,8 +184,8 @@ def stream_price_jumps(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output_folder(spark, output)
     jumps = PriceJumps(spark, f"{output}/jumps")
-    records = stream_raw(spark, data_dir, "topic_records")
-    jumps.start(records, drain(spark, data_dir, output)).awaitTermination()
+    records = stream_table(spark, data_dir, "topic_records")
+    jumps.start(records, drain(output)).awaitTermination()
     return jumps.read()
 
 
@@ -211,8 +207,8 @@ def stream_silent_symbols(
     """
     output = output_folder(spark, output)
     silences = Silences(spark, f"{output}/silences")
-    records = stream_raw(spark, data_dir, "topic_records")
-    silences.start(records, drain(spark, data_dir, output)).awaitTermination()
+    records = stream_table(spark, data_dir, "topic_records")
+    silences.start(records, drain(output)).awaitTermination()
     return silences.read()
 
 
@@ -233,6 +229,6 @@ def stream_relay_latency(
     """
     output = output_folder(spark, output)
     matches = relay_latency(
-        stream_raw(spark, data_dir, "feed_frames"), stream_raw(spark, data_dir, "topic_records")
+        stream_table(spark, data_dir, "feed_frames"), stream_table(spark, data_dir, "topic_records")
     )
-    return drain_into_table(matches, f"{output}/latencies", drain(spark, data_dir, output))
+    return drain_into_table(matches, f"{output}/latencies", drain(output))

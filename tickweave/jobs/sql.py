@@ -45,12 +45,17 @@ def decoded(source: str) -> str:
     FROM (SELECT *, TRY_CAST(frame ->> '$.data' AS JSON) AS payload FROM {source})"""
 
 
-RECORDS = f"""
+def decoded_table(table: str, name: str) -> str:
+    """Expressions that give the records of a topic's ``table``, decoded, under ``name``."""
+    return f"""
 raw_records AS (
     SELECT *, TRY_CAST(TRY(decode(value)) AS JSON) AS frame,
            epoch_us(appended_at) AS appended_us
-    FROM topic_records),
-records AS MATERIALIZED ({decoded("raw_records")})"""
+    FROM {table}),
+{name} AS MATERIALIZED ({decoded("raw_records")})"""
+
+
+RECORDS = decoded_table("topic_records", "records")
 
 USABLE_RECORDS = f"""{RECORDS},
 kept AS (SELECT * FROM records WHERE {IS_USABLE})"""
@@ -80,7 +85,7 @@ def summary(source: str, final_only: bool = False) -> str:
     GROUP BY ALL"""
 
 
-DELIVERIES = f"""{RECORDS},
+TIMELY = """
 deliveries AS (
     SELECT delivery_no, count(*) AS n_records, max(event_ms) AS newest_ms FROM records GROUP BY ALL
     UNION ALL SELECT NULL, 0, NULL),
@@ -95,6 +100,8 @@ timely AS (
     SELECT records.* FROM records JOIN batches USING (delivery_no)
     WHERE window_start_ms + 10000 > coalesce(previous_watermark_ms, 0))"""
 
+DELIVERIES = f"{RECORDS},{TIMELY}"
+
 USED_TRADES = f"""
 used AS (
     SELECT *, event_time // 60000 * 60000 AS minute_ms, {TRADE_DATE} AS trade_date

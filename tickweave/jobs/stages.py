@@ -29,17 +29,12 @@ from tickweave.operators.summary import (
     to_tagged_points,
 )
 from tickweave.schemas import RECORD_POSITION
+from tickweave.sources.appended import BatchTable, Table
 from tickweave.sources.series_store import SeriesStore
-from tickweave.sources.tables import read_table, stream_raw
+from tickweave.sources.tables import read_table, stream_table
 from tickweave.sources.topic import FolderTopic
-from tickweave.sources.versioned import VersionedTable
 from tickweave.streaming.core import start_summary
-from tickweave.streaming.runner import (
-    BatchWriter,
-    drain_into_table,
-    once_per_batch,
-    start_batches,
-)
+from tickweave.streaming.runner import BatchWriter, drain_into_table, start_batches
 
 # From the feed to the topic
 
@@ -94,9 +89,8 @@ def topic_publish(spark: SparkSession, data_dir: str, output: str | None = None)
     """Publish every keyed frame, subscribed or not, and show the topic's load per key."""
     output = output_folder(spark, output)
     topic = FolderTopic(f"{output}/topic")
-    keyed = relay.keep_keyed(relay.with_routing(stream_raw(spark, data_dir, "feed_frames")))
-    run = drain(spark, data_dir, output, "feed_frames")
-    run.start(spark, topic.writer(relay.encode_records(keyed))).awaitTermination()
+    keyed = relay.keep_keyed(relay.with_routing(stream_table(spark, data_dir, "feed_frames")))
+    drain(output).start(spark, topic.writer(relay.encode_records(keyed))).awaitTermination()
     return (
         relay.records_as_text(topic.read(spark))
         .groupBy("key")
@@ -114,10 +108,10 @@ FROM topic_records"""
 def topic_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Consume the topic as a stream, and list every record read with a checksum of its value."""
     output = output_folder(spark, output)
-    consumed = stream_raw(spark, data_dir, "topic_records").select(
+    consumed = stream_table(spark, data_dir, "topic_records").select(
         *RECORD_POSITION, "topic", F.hex("key").alias("key_hex"), F.md5("value").alias("value_md5")
     )
-    return drain_into_table(consumed, f"{output}/consumed", drain(spark, data_dir, output))
+    return drain_into_table(consumed, f"{output}/consumed", drain(output))
 
 
 PAYLOAD_TO_STRING_SQL = """
@@ -282,10 +276,10 @@ def watermark(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return log.read().select("batch_no", "watermark_ms")
 
 
-def _stamping_batches(table: VersionedTable) -> BatchWriter:
+def _stamping_batches(table: Table) -> BatchWriter:
     """A writer that stores each row once, with the ``batch_no`` that it came in."""
-    store_once = once_per_batch(table.append)
-    return lambda rows, batch_no: store_once(rows.withColumn("batch_no", F.lit(batch_no)), batch_no)
+    batches = BatchTable(table)
+    return lambda rows, number: batches.write(rows.withColumn("batch_no", F.lit(number)), number)
 
 
 APPEND_FINALIZE_SQL = f"""
@@ -301,15 +295,15 @@ def append_finalize(spark: SparkSession, data_dir: str, output: str | None = Non
     """Show in which micro-batch of a replay each window was emitted, and with how many trades."""
     output = output_folder(spark, output)
     schema = "symbol string, window_start_ms bigint, n_trades bigint, batch_no bigint"
-    emitted = VersionedTable(spark, f"{output}/emitted", schema)
+    emitted = Table(spark, f"{output}/emitted", schema)
 
     def start(records: DataFrame, run):
         windows = by_window_start(summarize_records(records), ["n_trades"])
         return start_batches(windows, _stamping_batches(emitted), run)
 
-    replay = stage_deliveries(spark, data_dir, output)
-    replay.play(start, drain(spark, data_dir, output), closing_batch=True)
-    return emitted.read().drop("version")
+    replay = stage_deliveries(spark, data_dir, output, ["value"])
+    replay.play(start, drain(output), closing_batch=True)
+    return emitted.read()
 
 
 LATE_DATA_DROP_SQL = f"""
@@ -346,14 +340,14 @@ def microbatch_trigger(
     """Run the summary on a timer until it has caught up, and show how far each series then is."""
     output = output_folder(spark, output)
     store = SeriesStore(spark, f"{output}/series")
-    run = replace(drain(spark, data_dir, output), trigger=trigger)
-    query = start_summary(stream_raw(spark, data_dir, "topic_records"), store, run)
+    run = replace(drain(output), trigger=trigger)
+    query = start_summary(stream_table(spark, data_dir, "topic_records"), store, run)
     try:
         query.processAllAvailable()
     finally:
         query.stop()
     return (
-        store.log.read()
+        store.writes()
         .groupBy("symbol")
         .agg(F.count("*").alias("n_points"), F.max("point_time").alias("last_point_time"))
     )
@@ -371,10 +365,10 @@ def checkpoint_resume(
 ) -> DataFrame:
     """Show per symbol what was stored before a stop (run 1) and after resuming (run 2)."""
     output = output_folder(spark, output)
-    store, version_at_stop = summarize_in_two_runs(spark, data_dir, output, resume_at)
-    run_no = F.when(F.col("version") <= version_at_stop, 1).otherwise(2).alias("run_no")
+    store, stopped_at = summarize_in_two_runs(spark, data_dir, output, resume_at)
+    run_no = F.when(F.col("stored_at") <= stopped_at, 1).otherwise(2).alias("run_no")
     return (
-        store.log.read()
+        store.writes()
         .groupBy(run_no, "symbol")
         .agg(F.count("*").alias("n_points"), F.sum("total_quantity").alias("total_quantity"))
     )
@@ -393,7 +387,7 @@ def batch_callback(spark: SparkSession, data_dir: str, output: str | None = None
         "batch_no bigint, partition_no bigint, first_offset bigint, last_offset bigint, "
         "n_records bigint"
     )
-    offsets = VersionedTable(spark, f"{output}/offsets", schema)
+    offsets = Table(spark, f"{output}/offsets", schema)
 
     def note_offsets(batch: DataFrame, batch_no: int) -> None:
         ranges = batch.groupBy("partition_no").agg(
@@ -403,8 +397,8 @@ def batch_callback(spark: SparkSession, data_dir: str, output: str | None = None
         )
         _stamping_batches(offsets)(ranges, batch_no)
 
-    stage_deliveries(spark, data_dir, output).play(
+    stage_deliveries(spark, data_dir, output, RECORD_POSITION).play(
         lambda records, run: start_batches(records.select(*RECORD_POSITION), note_offsets, run),
-        drain(spark, data_dir, output),
+        drain(output),
     )
-    return offsets.read().drop("version")
+    return offsets.read()

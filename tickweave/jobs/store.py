@@ -1,8 +1,10 @@
 """Upkeep, audit and export of the stored series.
 
-A job that changes the store first takes over ``series_points``, unless it has done so before.
+A job that changes the store first takes over the writes of ``series_points`` that it lacks.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,12 @@ from tickweave.jobs import sql
 from tickweave.jobs.common import output_folder, read_price_series, read_records, read_trades
 from tickweave.operators import series
 from tickweave.operators.decode import with_event_timestamp
-from tickweave.operators.line_protocol import to_lines
+from tickweave.operators.line_protocol import rejected_points, to_lines
 from tickweave.operators.series import POINT_FIELDS, POINT_IDENTITY
 from tickweave.operators.summary import summarize, summarize_records, to_points
+from tickweave.plans.workspace import pin
 from tickweave.sources.series_store import SeriesStore
-from tickweave.sources.tables import read_table
+from tickweave.sources.tables import read_table, write_files
 
 
 def _loaded_store(spark: SparkSession, data_dir: str, output: str | None) -> SeriesStore:
@@ -35,11 +38,12 @@ def series_compaction(spark: SparkSession, data_dir: str, output: str | None = N
     """Rewrite the log of replayed and revised writes as one row per point.
 
     The write with the greatest ``write_id`` wins, even with null values. ``n_writes`` keeps how
-    many there were.
+    many there were. Each run writes a store of its own, ``compacted/<UTC time>``.
     """
-    store = _loaded_store(spark, data_dir, output)
-    store.compact()
-    return store.log.read().select(*POINT_IDENTITY, *POINT_FIELDS, "n_writes")
+    folder = f"{output_folder(spark, output)}/compacted/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    store = SeriesStore(spark, folder)
+    store.write(series.current_points(read_table(spark, data_dir, "series_points")))
+    return store.writes().select(*POINT_IDENTITY, *POINT_FIELDS, "n_writes")
 
 
 SERIES_UPSERT_SQL = f"""
@@ -202,9 +206,11 @@ def series_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_line_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the current points as line-protocol files, to load a time-series database from.
 
-    Stores ``lines``. Values that the format cannot express are left out, and so is a point that has
-    no other.
+    Stores ``lines``, without the values that the format cannot express. A point that it cannot
+    express at all goes to the table ``rejected``, with the reason.
     """
-    folder = f"{output_folder(spark, output)}/lines"
-    to_lines(series.current_points(read_table(spark, data_dir, "series_points"))).write.text(folder)
-    return spark.read.text(folder).toDF("line")
+    output = output_folder(spark, output)
+    points = pin(series.current_points(read_table(spark, data_dir, "series_points")))
+    write_files(rejected_points(points), f"{output}/rejected")
+    to_lines(points).write.text(f"{output}/lines")
+    return spark.read.text(f"{output}/lines").toDF("line")

@@ -1,5 +1,7 @@
 """The main job, volume and mean price per symbol and 10 seconds, as a batch and as a stream."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,20 +11,20 @@ from tickweave.jobs.common import drain, output_folder, read_records, stage_deli
 from tickweave.operators.decode import decode_trades
 from tickweave.operators.series import POINT_FIELDS, POINT_IDENTITY
 from tickweave.operators.summary import by_window_start, summarize_records
+from tickweave.sources.appended import BatchTable, Table
 from tickweave.sources.series_store import SeriesStore
-from tickweave.sources.tables import read_table, stream_raw
+from tickweave.sources.tables import read_table, stream_table, write_table
 from tickweave.sources.topic import FolderTopic
-from tickweave.sources.versioned import VersionedTable
 from tickweave.streaming.batch_log import BatchLog
-from tickweave.streaming.core import SummaryOptions, start_chain, start_summary
-from tickweave.streaming.recovery import rehearse_lost_acknowledgement
-from tickweave.streaming.runner import once_per_batch
+from tickweave.streaming.core import SummaryOptions, start_chain, start_quarantine, start_summary
+from tickweave.streaming.recovery import open_windows, rehearse_lost_acknowledgement
+from tickweave.streaming.replay import DeliveryReplay
 
 
 def _stored_windows(store: SeriesStore) -> DataFrame:
     """Every write to the store, unresolved, so that a window stored twice would show twice."""
     start = F.unix_millis("point_time").alias("window_start_ms")
-    return store.log.read().select("symbol", start, *POINT_FIELDS)
+    return store.writes().select("symbol", start, *POINT_FIELDS)
 
 
 TRADE_SUMMARY_SQL = f"WITH {sql.RECORDS} {sql.summary('records')}"
@@ -58,19 +60,18 @@ def topic_to_series(
     """
     output = output_folder(spark, output)
     store = SeriesStore(spark, f"{output}/series")
-    records = stream_raw(spark, data_dir, "topic_records")
-    run = drain(spark, data_dir, output)
-    query = start_summary(records, store, run, SummaryOptions(window, delay))
+    records = stream_table(spark, data_dir, "topic_records")
+    query = start_summary(records, store, drain(output), SummaryOptions(window, delay))
     BatchLog(spark, f"{output}/batches").follow(query)
-    return store.log.read().select(*POINT_IDENTITY, *POINT_FIELDS)
+    return store.writes().select(*POINT_IDENTITY, *POINT_FIELDS)
 
 
 def replay_summary(spark: SparkSession, data_dir: str, output: str) -> tuple[SeriesStore, BatchLog]:
     """Run the summary stream with one micro-batch per delivery, and a closing one."""
     store, log = SeriesStore(spark, f"{output}/series"), BatchLog(spark, f"{output}/batches")
-    stage_deliveries(spark, data_dir, output).play(
+    stage_deliveries(spark, data_dir, output, ["value"]).play(
         lambda records, run: start_summary(records, store, run),
-        drain(spark, data_dir, output),
+        drain(output),
         closing_batch=True,
         log=log,
     )
@@ -122,21 +123,21 @@ TOPIC_TO_SERIES_RESTART_SQL = f"WITH {TWO_RUNS} {sql.summary('timely', final_onl
 
 def summarize_in_two_runs(
     spark: SparkSession, data_dir: str, output: str, resume_at: int
-) -> tuple[SeriesStore, int]:
+) -> tuple[SeriesStore, datetime]:
     """Drain the deliveries below ``resume_at``, stop, then resume with the rest.
 
-    Returns the store and the version that it had reached at the stop.
+    Returns the store and the time of the stop.
     """
-    store, run = SeriesStore(spark, f"{output}/series"), drain(spark, data_dir, output)
-    replay = stage_deliveries(spark, data_dir, output)
+    store, run = SeriesStore(spark, f"{output}/series"), drain(output)
+    replay = stage_deliveries(spark, data_dir, output, ["value"])
 
     replay.release(number for number in replay.deliveries if number < resume_at)
     start_summary(replay.stream(), store, run).awaitTermination()
-    version_at_stop = store.log.version()
+    stopped_at = datetime.now(UTC)
 
     replay.release(number for number in replay.deliveries if number >= resume_at)
     start_summary(replay.stream(), store, run).awaitTermination()
-    return store, version_at_stop
+    return store, stopped_at
 
 
 def topic_to_series_restart(
@@ -166,11 +167,11 @@ def feed_to_series(spark: SparkSession, data_dir: str, output: str | None = None
     output = output_folder(spark, output)
     store = SeriesStore(spark, f"{output}/series")
     relay, summary = start_chain(
-        stream_raw(spark, data_dir, "feed_frames"),
+        stream_table(spark, data_dir, "feed_frames"),
         read_table(spark, data_dir, "subscriptions"),
         FolderTopic(f"{output}/topic"),
         store,
-        drain(spark, data_dir, output, "feed_frames"),
+        drain(output),
     )
     BatchLog(spark, f"{output}/batches").follow(summary, relay)
     return _stored_windows(store)
@@ -191,12 +192,12 @@ def sink_failure_replay(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output_folder(spark, output)
     origin = "partition_no bigint, record_offset bigint, delivery_no int"
-    table = VersionedTable(spark, f"{output}/trades", f"{origin}, {schemas.DECODED_TRADE}")
+    table = Table(spark, f"{output}/trades", f"{origin}, {schemas.DECODED_TRADE}")
     rehearse_lost_acknowledgement(
         stage_deliveries(spark, data_dir, output),
         lambda records: decode_trades(records, keep=[*schemas.RECORD_POSITION, "delivery_no"]),
-        once_per_batch(table.append),
-        drain(spark, data_dir, output),
+        BatchTable(table).write,
+        drain(output),
     )
     return (
         table.read()
@@ -207,3 +208,57 @@ def sink_failure_replay(spark: SparkSession, data_dir: str, output: str | None =
             F.max("event_time").alias("last_event_time"),
         )
     )
+
+
+TOPIC_TO_SERIES_GUARDED_SQL = f"""
+WITH {sql.decoded_table("misdated_records", "offered")},
+records AS (
+    SELECT delivery_no, symbol, price, quantity,
+           CASE WHEN event_ms * 1000 <= appended_us + 15000000 THEN event_ms END AS accepted_ms,
+           accepted_ms AS event_ms, accepted_ms // 10000 * 10000 AS window_start_ms
+    FROM offered),
+{sql.TIMELY}
+{sql.summary("timely", final_only=True)}"""
+
+
+def topic_to_series_guarded(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_lead_seconds: int = 15
+) -> DataFrame:
+    """Summarise a topic with misdated trades, so that one far ahead cannot make all others late.
+
+    Replays ``misdated_records`` delivery by delivery. A record stamped more than
+    ``max_lead_seconds`` after it was appended reaches neither a window nor the watermark, and is
+    kept unchanged in ``quarantine``.
+    """
+    output = output_folder(spark, output)
+    store, run = SeriesStore(spark, f"{output}/series"), drain(output)
+    options = SummaryOptions(max_lead_seconds=max_lead_seconds)
+    replay = DeliveryReplay(read_table(spark, data_dir, "misdated_records"), f"{output}/topic")
+    replay.play(
+        lambda records, own_run: start_summary(records, store, own_run, options),
+        run.stage("summary"),
+        closing_batch=True,
+    )
+    start_quarantine(
+        replay.stream(), f"{output}/quarantine", run.stage("quarantine"), max_lead_seconds
+    ).awaitTermination()
+    return _stored_windows(store)
+
+
+OPEN_WINDOW_RECOVERY_SQL = f"""
+WITH {sql.RECORDS}
+SELECT *, (SELECT greatest(max(event_ms) - 15000, 0) FROM records) AS watermark_ms
+FROM ({sql.summary("records")}) WHERE window_start_ms + 10000 > watermark_ms"""
+
+
+def open_window_recovery(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Run the summary, stop it, and recover from its checkpoint the windows that it left open.
+
+    They would never be stored if the stream were retired. They go to the table ``provisional``,
+    each with the watermark at the stop, and the stream can still be resumed.
+    """
+    output = output_folder(spark, output)
+    topic_to_series(spark, data_dir, output)
+    return write_table(open_windows(spark, drain(output).checkpoint), f"{output}/provisional")

@@ -11,25 +11,48 @@ from pyspark.sql import functions as F
 from tickweave.functions.numbers import is_finite
 from tickweave.operators.series import POINT_FIELDS
 
+# Times are signed 64-bit nanoseconds, which reach from the year 1677 to 2262.
+_MAX_MICROSECONDS = (2**63 - 2) // 1_000
+
+
+def _obstacle(tags: Sequence[str], fields: Sequence[str]) -> Column:
+    """The first reason why a point cannot be a line, or null."""
+    is_unnamed = F.coalesce("measurement", F.lit("")).rlike(r"\A(?:\z|[#\t\x00])")
+    is_in_range = F.abs(F.unix_micros("point_time")) <= _MAX_MICROSECONDS
+    return (
+        F.when(is_unnamed, "bad_measurement")
+        .when(F.array_contains(F.array(*tags).cast("array<string>"), ""), "empty_tag")
+        .when(~is_in_range.eqNullSafe(True), "time_out_of_range")
+        .when(F.coalesce(*[F.when(is_finite(name), 1) for name in fields]).isNull(), "no_value")
+    )
+
+
+def rejected_points(
+    points: DataFrame, tags: Sequence[str] = ("symbol",), fields: Sequence[str] = POINT_FIELDS
+) -> DataFrame:
+    """The points for which ``to_lines`` gives no line, each with the ``reason``.
+
+    That is a measurement that is empty or would read as a comment; an empty tag, which would merge
+    with the series that lacks the tag; a time that does not fit; or no finite field.
+    """
+    return points.withColumn("reason", _obstacle(tags, fields)).dropna(subset="reason")
+
 
 def to_lines(
     points: DataFrame, tags: Sequence[str] = ("symbol",), fields: Sequence[str] = POINT_FIELDS
 ) -> DataFrame:
-    """One ``line`` per point that has at least one finite field.
+    """One ``line`` per point that is not among the ``rejected_points``.
 
-    The format cannot express a null or empty tag, nor a null, NaN or infinite field, so a line
-    leaves those out.
+    A line leaves out null tags, and null, NaN and infinite fields.
     """
     series = F.concat_ws(
-        ",",
-        _escaped("measurement", ", "),
-        *[F.when(F.col(name) != "", _pair(name, _escaped(name, ", ="))) for name in tags],
+        ",", _escaped("measurement", ", "), *[_pair(name, _escaped(name, ", =")) for name in tags]
     )
     values = [F.when(is_finite(name), F.col(name)) for name in fields]
     field_set = F.concat_ws(",", *map(_pair, fields, values))
     nanoseconds = F.unix_micros("point_time").cast("decimal(19, 0)") * 1_000
     line = F.concat_ws(" ", series, field_set, nanoseconds.cast("string"))
-    return points.where(F.coalesce(*values).isNotNull()).select(line.alias("line"))
+    return points.where(_obstacle(tags, fields).isNull()).select(line.alias("line"))
 
 
 def _pair(name: str, value: Column) -> Column:

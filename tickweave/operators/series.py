@@ -86,14 +86,12 @@ def compare_points(stored: DataFrame, recomputed: DataFrame, tolerance: float =
 
 
 def hourly_points(stored: DataFrame) -> DataFrame:
-    """Stored points of any tier rolled up to hours. ``n_prices`` keeps the mean unweighted."""
-    price_sum = F.sum(F.col("average_price") * F.col("n_prices"))
+    """Stored points rolled up to hours, with their unweighted mean price."""
     hour = floor_timestamp("point_time", HOUR_US).alias("point_time")
     return stored.groupBy("measurement", "symbol", hour).agg(
         F.lit("hourly").alias("tier"),
         F.sum("total_quantity").alias("total_quantity"),
-        F.try_divide(price_sum, F.sum("n_prices")).alias("average_price"),
-        F.sum("n_prices").alias("n_prices"),
+        F.avg("average_price").alias("average_price"),
         F.sum("n_writes").alias("n_writes"),
         F.max("written_at").alias("written_at"),
     )

@@ -35,13 +35,19 @@ def summarize(
     return trades.groupBy("symbol", windows).agg(*summary_fields())
 
 
-def drop_future_trades(trades: DataFrame, max_lead_seconds: int) -> DataFrame:
-    """Drop the trades stamped more than ``max_lead_seconds`` after their ``appended_at``.
+def is_misdated(max_lead_seconds: int) -> Column:
+    """Whether a trade is stamped more than ``max_lead_seconds`` after its ``appended_at``.
 
-    Where the topic has no such time, they are held to the present instead.
+    Where the topic has no such time, it is held to the present instead.
     """
     arrival = F.coalesce("appended_at", F.current_timestamp())
-    return trades.where(F.col("event_timestamp") <= arrival + timedelta(seconds=max_lead_seconds))
+    return F.col("event_timestamp") > arrival + timedelta(seconds=max_lead_seconds)
+
+
+def misdated_records(records: DataFrame, max_lead_seconds: int) -> DataFrame:
+    """The records, unchanged, that ``summarize_records`` keeps out for lying too far ahead."""
+    dated = decode_trades(records, ["event_time"], keep=records.columns)
+    return dated.where(is_misdated(max_lead_seconds)).select(records.columns)
 
 
 def summarize_records(
@@ -62,7 +68,7 @@ def summarize_records(
         trades = decode_trades(records, SUMMARY_INPUT)
     else:
         trades = decode_trades(records, SUMMARY_INPUT, keep=["appended_at"])
-        trades = drop_future_trades(trades, max_lead_seconds)
+        trades = trades.where(~is_misdated(max_lead_seconds))
     return summarize(trades.withWatermark("event_timestamp", delay), window, slide)
 
 

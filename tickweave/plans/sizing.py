@@ -1,4 +1,4 @@
-"""Choices that depend on how large an input is: broadcast or salt, spread or leave alone."""
+"""Joins that broadcast a side only after measuring it, and shuffle it otherwise."""
 
 from collections.abc import Sequence
 
@@ -12,11 +12,6 @@ DEFAULT_BROADCAST_LIMIT = 32 << 20
 SALTS_SETTING = "spark.tickweave.joinSalts"
 DEFAULT_SALTS = 16
 
-# By default Spark cuts no file into smaller pieces than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-# About the least amount of compressed frames whose parsing pays for a task.
-_TASK_BYTES = 256 << 10
-
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be sent to every executor."""
@@ -63,14 +58,3 @@ def lookup_join(
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted = rows.withColumn("_salt", salt).join(copies.hint("merge"), [*on, "_salt"], how)
     return salted.drop("_salt")
-
-
-def spread(rows: DataFrame, input_bytes: int, by: Sequence[str]) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work such as JSON parsing.
-
-    A few megabytes are read by a task or two. Anything larger is left alone: its scan is parallel
-    already, and shuffling raw payloads would cost more than it saves.
-    """
-    scan_tasks = 1 + input_bytes // _SMALLEST_SPLIT_BYTES
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, input_bytes // _TASK_BYTES)
-    return rows.repartition(tasks, *by) if tasks >= 2 * scan_tasks else rows

@@ -20,6 +20,12 @@ def read_frame_files(
     return reader.options(recursiveFileLookup="true", **options).text(folder)
 
 
+def with_file_arrival(lines: DataFrame) -> DataFrame:
+    """Add to the lines of ``read_frame_files`` when their file landed, and their place in it."""
+    part = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("frame_id")
+    return lines.select("*", F.col("_metadata.file_modification_time").alias("received_at"), part)
+
+
 def land_frames(frames: DataFrame, folder: str) -> None:
     """Add the non-empty frames to a folder, one per line. Line breaks in a frame become spaces."""
     lines = frames.where(F.col("value") != "").select(F.regexp_replace("value", "[\r\n]", " "))

@@ -11,6 +11,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file rather than a folder."""
     file_system, location = _locate(spark, path)
@@ -29,20 +35,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def _glob(spark: SparkSession, pattern: str):
-    file_system, location = _locate(spark, pattern)
-    return file_system.globStatus(location) or []
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted by name."""
-    return [status.getPath().toString() for status in _glob(spark, pattern)]
-
-
-def last_matching(spark: SparkSession, pattern: str) -> str | None:
-    """The last path by name that matches a glob pattern, without fetching the others."""
-    statuses = _glob(spark, pattern)
-    return statuses[-1].getPath().toString() if statuses else None
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> None:
@@ -63,3 +59,10 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> None:
     with closing(file_system.create(_locate(spark, staged)[1], False)) as stream:
         stream.write(text.encode())
     publish(spark, staged, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

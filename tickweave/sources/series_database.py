@@ -1,13 +1,18 @@
 """An outside time-series database that takes line protocol over HTTP, such as InfluxDB."""
 
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from itertools import batched
 from urllib.request import Request, urlopen
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql.streaming import DataStreamWriter
 
-from tickweave.operators.line_protocol import to_lines
+from tickweave.operators.line_protocol import rejected_points, to_lines
+from tickweave.plans.workspace import pin
+
+_logger = logging.getLogger(__name__)
 
 _TIMEOUT_SECONDS = 30
 
@@ -23,17 +28,28 @@ class SeriesDatabase:
     Every task posts its own points. A refused request fails the task, which Spark then retries.
     Such a database keeps the last write of a measurement, tag set and time, so neither a retried
     task nor a replayed micro-batch stores a point twice. ``send`` carries out one request.
+    Points that the format cannot express are counted in the log and added to the table ``rejects``.
     """
 
     url: str
     token: str | None = field(default=None, repr=False)
     lines_per_request: int = 5_000
     send: Callable[[Request], None] = _send
+    rejects: str | None = None
 
-    def write(self, points: DataFrame, label: str | None = None) -> bool:
-        """Upsert points. Repeating a write is harmless, so none is skipped for its ``label``."""
+    def write(self, points: DataFrame) -> None:
+        """Upsert points."""
+        points = pin(points)
         to_lines(points).foreachPartition(self._poster())
-        return True
+        rejected = rejected_points(points)
+        if count := rejected.count():
+            _logger.warning("%d points cannot be written as line protocol", count)
+            if self.rejects:
+                rejected.write.mode("append").parquet(self.rejects)
+
+    def writer(self, points: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """A writer that upserts a stream of points."""
+        return points.writeStream.foreachBatch(lambda batch, _: self.write(batch))
 
     def _poster(self) -> Callable[[Iterable[Row]], None]:
         url, send, lines_per_request = self.url, self.send, self.lines_per_request

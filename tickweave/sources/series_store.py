@@ -1,63 +1,115 @@
 """The time-series store: points by measurement, symbol and time, where the last write wins."""
 
+import uuid
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import UTC, date, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickweave import defaults
 from tickweave.functions.clock import DAY_MS, utc_date
 from tickweave.operators import series
 from tickweave.operators.series import POINT_FIELDS, POINT_IDENTITY
 from tickweave.plans.sizing import lookup_join
-from tickweave.sources.versioned import VersionedTable
+from tickweave.plans.workspace import pin
+from tickweave.sources import files
+from tickweave.sources.appended import ChangeTable, Table
 
 _POINTS = (
     "measurement string, symbol string, point_time timestamp, tier string, total_quantity double, "
-    "average_price double, n_prices bigint, n_writes bigint, written_at timestamp, point_date date"
+    "average_price double, n_writes bigint, written_at timestamp, stored_at timestamp, "
+    "write_id bigint, point_date date"
 )
+_EXPIRED_DAYS = "point_date date, expired_at timestamp"
 _CHART_TIERS = (
     "symbol string, bucket_start timestamp, n_points bigint, total_quantity double, "
-    "average_price double, low_price double, high_price double, measurement string, "
-    "step_seconds int, bucket_date date"
+    "average_price double, low_price double, high_price double, step_seconds int, "
+    "measurement string, bucket_date date"
 )
+_BUCKET = ("step_seconds", "symbol", "bucket_start")
 
 
 class SeriesStore:
-    """Points in Parquet, partitioned by UTC date and sorted by series within each file.
+    """Plain Parquet tables, partitioned by UTC date, that Spark's own writers append to.
 
-    A write only appends, so its cost does not depend on the size of the store. Reads resolve
-    repeated writes of a point, and ``compact`` does so for good.
+    ================  ==================================================================
+    ``streamed/*``    The final points of each summary stream, through the file sink
+    ``written``       Points that batch jobs have loaded, added or revised
+    ``hourly``        What replaces the points of the days that ``expired_days`` lists
+    ``chart_tiers``   Coarser points for long-range charts
+    ================  ==================================================================
+
+    Nothing is ever deleted. The raw partitions of expired days are no longer read, so their owner
+    or a lifecycle rule can drop them, and ``compact`` writes a store of the current points alone.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.log = VersionedTable(spark, f"{path}/points", _POINTS, ["point_date"], POINT_IDENTITY)
-        self.chart_tiers = VersionedTable(
-            spark,
-            f"{path}/chart_tiers",
-            _CHART_TIERS,
-            ["measurement", "bucket_date"],
-            ["step_seconds", "symbol", "bucket_start"],
-        )
+        self._spark, self._path = spark, path
+        self._written = Table(spark, f"{path}/written", _POINTS, ["point_date"], POINT_IDENTITY)
+        self._hourly = replace(self._written, path=f"{path}/hourly")
+        self._expired = Table(spark, f"{path}/expired_days", _EXPIRED_DAYS)
+        tiers = Table(spark, f"{path}/chart_tiers", _CHART_TIERS, ["bucket_date"], _BUCKET)
+        self.chart_tiers = ChangeTable(tiers, ["measurement", *_BUCKET])
+
+    def writer(self, points: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """A writer that appends a stream of final points exactly once.
+
+        Each checkpoint gets a folder of its own. In a used one the file sink would take the first
+        batches of a new stream for replays, and skip them.
+        """
+        note = f"{checkpoint}/series_folder"
+        files.write_text_once(self._spark, note, uuid.uuid4().hex)
+        folder = f"{self._path}/streamed/{files.read_text(self._spark, note)}"
+        writer = self._written.conform(_as_stored(points)).writeStream.partitionBy("point_date")
+        return writer.format("parquet").option("path", folder)
 
-    def write(self, points: DataFrame, label: str | None = None) -> bool:
-        """Upsert points, one row each. A write whose ``label`` was used before is skipped."""
-        return self.log.append(_as_stored(points), label)
+    def write(self, points: DataFrame) -> None:
+        """Upsert points, one row each. Those for a day that has expired are ``set_aside``."""
+        self._written.append(_as_stored(points))
 
     def load(self, write_log: DataFrame) -> None:
-        """Start a new store from another's log of writes. A store in use is left as it is."""
-        if not self.log.version():
-            self.write(series.current_points(write_log))
+        """Take over the writes of another store's log that are not here yet.
+
+        They rank by ``write_id``, and below everything that was written to this store itself.
+        """
+        missing = write_log.join(self._written.read(), "write_id", "anti")
+        self.write(missing.withColumn("stored_at", F.lit(None)))
+
+    def writes(self) -> DataFrame:
+        """Every raw write, also those that later ones have replaced."""
+        streamed = files.matching(self._spark, f"{self._path}/streamed/*")
+        tables = [self._written, *[replace(self._written, path=path) for path in streamed]]
+        return reduce(DataFrame.union, [table.read() for table in tables])
 
-    def points(self, as_of: int | None = None) -> DataFrame:
-        """The current points. Filters on ``point_date`` and on the identity reach the files.
+    def expired_days(self) -> list[date]:
+        """The days that only have hourly points."""
+        return sorted({row.point_date for row in self._expired.read().collect()})
 
-        Only the days with several writes since their last compaction are shuffled.
+    def points(self, *more: Column) -> DataFrame:
+        """The current points, with any ``more`` aggregates over the writes of each.
+
+        Filters on ``point_date`` and on the identity reach the files.
         """
-        settled, scattered = self.log.read_split(as_of)
-        versions = dict.fromkeys(("first_version", "last_version"), F.col("version"))
-        return _resolve(scattered).unionByName(settled.withColumns(versions).drop("version"))
+        is_expired = F.col("point_date").isin(self.expired_days())
+        counted = self.writes().where(~is_expired).union(self._hourly.read().where(is_expired))
+        # One number rather than a struct, which would turn the hash aggregate into a sort.
+        stored_us = F.unix_micros("stored_at").cast("decimal(20, 0)")
+        order = F.coalesce(stored_us + ((1 << 63) - 1), "write_id")
+        return counted.groupBy("point_date", *POINT_IDENTITY, "tier").agg(
+            *[F.max_by(name, order).alias(name) for name in POINT_FIELDS],
+            F.sum("n_writes").alias("n_writes"),
+            F.max("written_at").alias("written_at"),
+            *more,
+        )
+
+    def set_aside(self) -> DataFrame:
+        """The writes that came after their day had expired. Its hours already hold that volume."""
+        late = lookup_join(self.writes(), self._expired.read(), ["point_date"])
+        return late.where(F.col("stored_at") > F.col("expired_at")).drop("expired_at")
 
     def read_range(
         self, measurement: str, symbols: Sequence[str], start: datetime, stop: datetime
@@ -74,48 +126,52 @@ class SeriesStore:
         return self.points().where(wanted).select("symbol", "point_time", *POINT_FIELDS)
 
     def upsert(self, points: DataFrame) -> DataFrame:
-        """Write points, and return the whole store with what happened to each in ``action``."""
-        before = self.log.version()
-        self.write(points)
-        action = (
-            F.when(F.col("last_version") <= before, "kept")
-            .when(F.col("first_version") <= before, "replaced")
-            .otherwise("inserted")
-        )
-        return self.points().select(*POINT_IDENTITY, *POINT_FIELDS, action.alias("action"))
+        """Write points, and read the whole store back with what happened to each in ``action``."""
+        now = datetime.now(UTC)
+        self.write(points.withColumn("stored_at", F.lit(now)))
+        is_new = F.col("stored_at").eqNullSafe(now)
+        action = F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "replaced")
+        stored = self.points(action.otherwise("kept").alias("action"))
+        return stored.select(*POINT_IDENTITY, *POINT_FIELDS, "action")
 
     def add_missing(self, points: DataFrame) -> DataFrame:
-        """Write only the points that the store lacks, and return them.
-
-        Days that have expired get none: their hourly points already hold that volume.
-        """
-        before = self.log.version()
-        stored = self.log.read(before)
-        candidates = _outside_expired_days(_as_stored(points), stored)
-        self.log.append(series.points_not_in(candidates, stored))
-        added = self.log.read().where(F.col("version") > before)
-        return added.select(*POINT_IDENTITY, *POINT_FIELDS)
-
-    def compact(self) -> None:
-        """Rewrite every day that has had several writes with one row per point."""
-        self.log.compact(_resolve)
+        """Write only the points that the store lacks, and return them. Expired days get none."""
+        offered = pin(_as_stored(points).where(~F.col("point_date").isin(self.expired_days())))
+        days = offered.agg(F.collect_set("point_date")).first()[0]
+        stored = self.writes().where(F.col("point_date").isin(days))
+        missing = pin(series.points_not_in(offered, stored))
+        self.write(missing)
+        return missing.select(*POINT_IDENTITY, *POINT_FIELDS)
 
     def expire(self, keep_days: int = 7) -> None:
-        """Replace old points by hourly ones, in one atomic step.
+        """Replace by hourly points the days more than ``keep_days`` before that of the last write.
 
-        A point is old if it lies more than ``keep_days`` before the day of the latest write.
-        One that is written to a day after it has expired is added to its hour, so do not
-        reprocess such days.
+        The days count as expired only once their hours are stored, so a stop loses no point.
         """
-        version = self.log.version()
-        stored = self.log.read(version)
-        latest_write_ms = stored.agg(F.max(F.unix_millis("written_at"))).first()[0]
-        if latest_write_ms is None:
-            return
-        is_old = F.col("point_date") < utc_date(F.lit(latest_write_ms - keep_days * DAY_MS))
-        due_days = stored.where(is_old & (F.col("tier") == "raw")).select("point_date").distinct()
-        due = lookup_join(self.points(version).where(is_old), due_days, ["point_date"], "semi")
-        self.log.rewrite(_as_stored(series.hourly_points(due)), version)
+        raw = self.writes().where(~F.col("point_date").isin(self.expired_days()))
+        cutoff = utc_date(F.max(F.unix_millis("written_at")) - keep_days * DAY_MS)
+        days, first_kept = raw.agg(F.collect_set("point_date"), cutoff).first()
+        if due := [day for day in days if day < first_kept]:
+            old = self.points().where(F.col("point_date").isin(due))
+            self._hourly.append(_as_stored(series.hourly_points(old)))
+            self._mark_expired(due)
+
+    def _mark_expired(self, days: Sequence[date]) -> None:
+        one_file = self._spark.range(1, numPartitions=1)
+        rows = one_file.select(F.explode(F.lit(days)), F.current_timestamp())
+        self._expired.append(rows.toDF("point_date", "expired_at"))
+
+    def compact(self, target: str) -> "SeriesStore":
+        """Write a new store without the writes that have been replaced or have expired."""
+        if files.exists(self._spark, target):
+            raise FileExistsError(target)
+        compacted, points = SeriesStore(self._spark, target), self.points()
+        compacted.write(points.where(F.col("tier") == "raw"))
+        if days := self.expired_days():
+            compacted._hourly.append(_as_stored(points.where(F.col("tier") != "raw")))
+            compacted._mark_expired(days)
+        self.chart_tiers.compact(compacted.chart_tiers.changes.path)
+        return compacted
 
     def downsample(
         self, measurement: str = defaults.MEASUREMENT, steps: Sequence[int] = series.CHART_STEPS
@@ -124,48 +180,34 @@ class SeriesStore:
 
         Days that have expired keep the tiers that they have, since their raw points are gone.
         """
-        in_measurement = self.points().where(F.col("measurement") == measurement)
-        points = series.chartable(_outside_expired_days(in_measurement, self.log.read()))
-        return self.write_chart_tiers(series.downsample(points, steps), measurement)
+        raw = self.points().where((F.col("measurement") == measurement) & (F.col("tier") == "raw"))
+        return self.write_chart_tiers(series.downsample(series.chartable(raw), steps), measurement)
 
     def write_chart_tiers(
         self, tiers: DataFrame, measurement: str = defaults.MEASUREMENT
     ) -> DataFrame:
-        """Replace the days of a measurement's chart tiers that occur in ``tiers``; return all."""
-        dated = tiers.withColumns(
-            {
-                "measurement": F.lit(measurement),
-                "bucket_date": utc_date(F.unix_millis("bucket_start")),
-            }
-        )
-        self.chart_tiers.rewrite(dated, self.chart_tiers.version())
-        stored = self.chart_tiers.read().where(F.col("measurement") == measurement)
-        return stored.select(*tiers.columns)
-
-
-def _resolve(writes: DataFrame) -> DataFrame:
-    """One row per point, with the values of its latest write."""
-    return writes.groupBy("point_date", *POINT_IDENTITY, "tier").agg(
-        *[F.max_by(name, "version").alias(name) for name in (*POINT_FIELDS, "n_prices")],
-        F.sum("n_writes").alias("n_writes"),
-        F.max("written_at").alias("written_at"),
-        F.min("version").alias("first_version"),
-        F.max("version").alias("last_version"),
-    )
+        """Store those buckets of a measurement's chart tiers that have changed; return all."""
 
+        def stored() -> DataFrame:
+            own = self.chart_tiers.read().where(F.col("measurement") == measurement)
+            return own.select(*tiers.columns)
 
-def _outside_expired_days(points: DataFrame, stored: DataFrame) -> DataFrame:
-    expired_days = stored.where(F.col("tier") != "raw").select("point_date").distinct()
-    return lookup_join(points, expired_days, ["point_date"], "anti")
+        filing = {
+            "measurement": F.lit(measurement),
+            "bucket_date": utc_date(F.unix_millis("bucket_start")),
+        }
+        self.chart_tiers.upsert(tiers.subtract(stored()).withColumns(filing))
+        return stored()
 
 
 def _as_stored(points: DataFrame) -> DataFrame:
     """Add the bookkeeping columns that ``points`` does not bring along."""
     bookkeeping = {
         "tier": F.lit("raw"),
-        "n_prices": F.col("average_price").isNotNull().cast("long"),
         "n_writes": F.lit(1),
         "written_at": F.current_timestamp(),
+        "stored_at": F.current_timestamp(),
+        "write_id": F.lit(None),
         "point_date": utc_date(F.unix_millis("point_time")),
     }
     return points.withColumns(

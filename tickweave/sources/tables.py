@@ -1,16 +1,14 @@
 """The input tables, each a Parquet file or folder ``<data_dir>/<name>.parquet``."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweave import schemas
-from tickweave.plans.sizing import estimated_bytes, spread
+from tickweave.plans.sizing import estimated_bytes
 from tickweave.sources import files
 
-# The tables that hold raw JSON, with the columns that identify a row.
-_RAW_TABLES = {"feed_frames": ("frame_id",), "topic_records": schemas.RECORD_POSITION}
-
 
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -32,26 +30,23 @@ def largest_table_bytes(spark: SparkSession, data_dir: str) -> int:
     return max((table_bytes(spark, data_dir, name) for name in present), default=0)
 
 
-def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``feed_frames`` or ``topic_records`` with enough tasks to parse it on every core."""
-    rows = read_table(spark, data_dir, name)
-    return spread(rows, estimated_bytes(rows), _RAW_TABLES[name])
-
-
-def stream_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream ``feed_frames`` or ``topic_records``; what is there at the start is one backlog."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream an input table; what is there at the start is one backlog."""
     path = _path(data_dir, name)
     if files.is_file(spark, path):
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         path = f"{data_dir}/{{{name}.parquet}}"
-    rows = spark.readStream.schema(schemas.TABLES[name]).parquet(path)
-    return spread(rows, table_bytes(spark, data_dir, name), _RAW_TABLES[name])
+    return spark.readStream.schema(schemas.TABLES[name]).parquet(path)
 
 
 def write_files(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    mode: Literal["error", "append"] = "error",
 ) -> None:
-    """Write Parquet files to a path that does not exist yet.
+    """Write Parquet files to a path that does not exist yet, or else append them.
 
     Rows are first rebalanced on the partition columns. That merges small partitions and splits
     large ones, where each task would otherwise leave a small file in every partition. Only
@@ -63,7 +58,7 @@ def write_files(
         rows = rows.hint("rebalance", *partition_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -1,14 +1,21 @@
 """The topic between the relay and its consumers: Kafka, or a folder that stands in for it."""
 
+import json
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickweave import defaults, schemas
+from tickweave.plans.ordered import sort_into_ranges
+from tickweave.plans.workspace import pin
 from tickweave.sources import files
+from tickweave.sources.appended import BatchTable, Table
+
+_RECORDS = schemas.TABLES["topic_records"]
 
 # Columns of Spark's Kafka source, and their names in a retained topic table.
 _KAFKA_COLUMNS = {
@@ -54,25 +61,84 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of Parquet files with the columns of a topic. ``options`` go to the file source."""
+    """A folder of Parquet files that behaves as a log. ``options`` go to the file source."""
 
     path: str
     name: str = defaults.TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
-    schema: str = schemas.TABLES["topic_records"]
+    partitions: int = 8
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """Follow the folder. Columns that its files lack, such as offsets, are null."""
-        files.make_folder(spark, self.path)
-        return spark.readStream.schema(self.schema).options(**self.options).parquet(self.path)
+        """Follow the folder."""
+        return self._load(spark, spark.readStream)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records, as a batch."""
-        return spark.read.schema(self.schema).options(**self.options).parquet(self.path)
+        return self._load(spark, spark.read)
+
+    def _load(self, spark: SparkSession, reader) -> DataFrame:
+        files.make_folder(spark, self.path)
+        options = {"recursiveFileLookup": "true", **self.options}
+        return reader.schema(_RECORDS).options(**options).parquet(self.path)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream of records, each exactly once."""
-        return records.writeStream.format("parquet").option("path", self.path)
+        """The topic's one writer, which appends a stream of records, each exactly once.
+
+        A record's partition is the CRC-32 of its key modulo ``partitions``. Offsets count up
+        without gaps in the order of the ``ARRIVAL`` columns, and append times never fall. Each
+        micro-batch with records is one delivery.
+        """
+        spark = records.sparkSession
+        log, ends = BatchTable(Table(spark, self.path, _RECORDS)), None
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            nonlocal ends
+            # Only the first batch after a start has to look at the whole log.
+            latest = self.read(spark) if ends is None else log.read_batch(batch_id - 1)
+            ends = (ends or {}) | _partition_ends(latest)
+            log.write(_positioned(batch, self.partitions, ends), batch_id)
+
+        return records.writeStream.foreachBatch(append)
+
+
+def _partition_ends(records: DataFrame) -> dict[int, Row]:
+    """Each partition's last offset, append time and delivery."""
+    if not records.inputFiles():
+        return {}
+    ends = records.groupBy("partition_no").agg(
+        F.max("record_offset").alias("offset"),
+        F.max(F.unix_micros("appended_at")).alias("appended_us"),
+        F.max("delivery_no").alias("delivery_no"),
+    )
+    return {end.partition_no: end for end in ends.dropna().collect()}
+
+
+def _positioned(batch: DataFrame, partitions: int, ends: Mapping[int, Row]) -> DataFrame:
+    """A batch's records with their places in the log. A hot partition is numbered by many tasks."""
+    partition = F.coalesce(F.crc32("key"), F.lit(0)) % partitions
+    keyed = batch.withColumns({"partition_no": partition, "_read": F.monotonically_increasing_id()})
+    arrival = [name for name in schemas.ARRIVAL if name in batch.columns]
+    ranged = pin(sort_into_ranges(pin(keyed), ["partition_no"], [*arrival, "_read"]))
+
+    # A row per sort range, and one more for each partition that begins within a range.
+    runs = ranged.groupBy("partition_no", "_range").agg(F.min("_row"), F.count("*")).collect()
+    taken, shifts = Counter({number: end.offset + 1 for number, end in ends.items()}), {}
+    for number, sort_range, first_row, size in sorted(runs):
+        shifts[f"{number}/{sort_range}"] = taken[number] - first_row
+        taken[number] += size
+    own_run = F.concat_ws("/", "partition_no", "_range")
+    shift = F.from_json(F.lit(json.dumps(shifts)), "map<string, bigint>")[own_run]
+
+    last_time = F.lit(max((end.appended_us for end in ends.values()), default=0))
+    received = F.col("received_at") if "received_at" in arrival else F.lit(None)
+    appended = F.greatest(F.current_timestamp(), F.timestamp_micros(last_time), received)
+    return ranged.withColumns(
+        {
+            "record_offset": F.col("_row") + shift,
+            "appended_at": appended,
+            "delivery_no": F.lit(max((end.delivery_no + 1 for end in ends.values()), default=0)),
+        }
+    )
 
 
 Topic = KafkaTopic | FolderTopic

@@ -10,7 +10,7 @@ from tickweave.functions.clock import utc_date
 from tickweave.operators import archive
 from tickweave.operators.decode import decode_trades
 from tickweave.plans.workspace import pin
-from tickweave.sources.versioned import VersionedTable
+from tickweave.sources.appended import Table
 
 _RECORD_ARRIVAL = ("appended_at", *schemas.RECORD_POSITION)
 
@@ -19,14 +19,14 @@ class TradeHistory:
     """Two tables: the ``trades``, and the rows ``set_aside`` for want of a symbol, id or time."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.trades = VersionedTable(
+        self.trades = Table(
             spark,
             f"{path}/trades",
             f"{schemas.TRADE}, origin string, trade_date date",
             ["trade_date"],
             archive.TRADE_IDENTITY,
         )
-        self.set_aside = VersionedTable(
+        self.set_aside = Table(
             spark, f"{path}/set_aside", f"{schemas.TRADE}, origin string, source_row string"
         )
 
@@ -50,7 +50,6 @@ class TradeHistory:
         self.set_aside.append(unusable)
 
         new = archive.first_arrivals(rows.where(archive.is_archivable()), arrival)
-        if self.trades.version():
-            new = archive.trades_not_in(new, self.trades.read())
+        new = archive.trades_not_in(new, self.trades.read())
         filing = {"origin": F.lit(origin), "trade_date": utc_date("event_time")}
         self.trades.append(new.withColumns(filing))

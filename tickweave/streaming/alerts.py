@@ -12,14 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickweave import defaults
-from tickweave.functions.clock import DAY_MS, MINUTE_MS, bucket_no
+from tickweave.functions.clock import DAY_MS, MINUTE_MS, bucket_no, utc_date
 from tickweave.operators.summary import by_window_start, summarize
 from tickweave.plans.ordered import with_previous
-from tickweave.sources.versioned import UpsertTable, VersionedTable
-from tickweave.streaming.runner import Run, cached, once_per_batch, start_batches
+from tickweave.sources.appended import BatchTable, ChangeTable, Table
+from tickweave.streaming.runner import Run, cached, start_batches
 from tickweave.streaming.windows import usable_stream, watermarked
 
 _WINDOW = "symbol string, window_start_ms bigint, average_price double"
+_JUMP = f"{_WINDOW}, previous_start_ms bigint, previous_price double"
 _SILENCE = "symbol string, last_trade_ms bigint, resumed_ms bigint"
 _SILENCE_STATE = "silent_since bigint, firsts array<bigint>, lasts array<bigint>"
 _LAST_PANDAS_MS = pd.Timestamp.max.value // 1_000_000
@@ -28,16 +29,14 @@ _LAST_PANDAS_MS = pd.Timestamp.max.value // 1_000_000
 class PriceJumps:
     """Alerts for final windows whose mean price is far from that of the symbol's window before.
 
-    Spark allows no grouped Python state after an aggregation, so each symbol's last final window
-    is kept in a small table beside the alerts.
+    Spark allows no grouped Python state after an aggregation, so each micro-batch leaves every
+    symbol's last final window in a small table for the next.
     """
 
     def __init__(self, spark: SparkSession, path: str, threshold: float = 0.003):
         self.threshold = threshold
-        self.alerts = VersionedTable(
-            spark, f"{path}/alerts", f"{_WINDOW}, previous_start_ms bigint, previous_price double"
-        )
-        self.last_windows = VersionedTable(spark, f"{path}/last_windows", _WINDOW)
+        self.alerts = BatchTable(Table(spark, f"{path}/alerts", _JUMP))
+        self.last_windows = BatchTable(Table(spark, f"{path}/last_windows", _WINDOW))
 
     def start(
         self,
@@ -48,23 +47,19 @@ class PriceJumps:
     ) -> StreamingQuery:
         """Watch a stream of topic records."""
         finals = by_window_start(summarize(watermarked(records, delay), window), ["average_price"])
-        return start_batches(finals, once_per_batch(self._compare), run)
+        return start_batches(finals, self._compare, run)
 
     def read(self) -> DataFrame:
         """All alerts so far."""
-        return self.alerts.read().drop("version")
+        return self.alerts.table.read()
 
-    def _compare(self, finals: DataFrame, label: str) -> bool:
+    def _compare(self, finals: DataFrame, batch_id: int) -> None:
         with cached(finals):
-            if finals.count():
-                version = self.last_windows.version()
-                windows = self.last_windows.read(version).drop("version").unionByName(finals)
-                # The alerts go first: a replay either skips them or finds the old last windows.
-                self.alerts.append(self._jumps(windows), label)
-                newest = F.max(F.struct("window_start_ms", "average_price")).alias("newest")
-                last_windows = windows.groupBy("symbol").agg(newest).select("symbol", "newest.*")
-                self.last_windows.rewrite(last_windows, version)
-        return True
+            windows = self.last_windows.read_batch(batch_id - 1).unionByName(finals)
+            self.alerts.write(self._jumps(windows), batch_id)
+            newest = F.max(F.struct("window_start_ms", "average_price")).alias("newest")
+            last_windows = windows.groupBy("symbol").agg(newest).select("symbol", "newest.*")
+            self.last_windows.write(last_windows, batch_id)
 
     def _jumps(self, windows: DataFrame) -> DataFrame:
         start, price = F.col("window_start_ms"), F.col("average_price")
@@ -83,7 +78,8 @@ class Silences:
 
     def __init__(self, spark: SparkSession, path: str, silence_ms: int = MINUTE_MS):
         self.silence_ms = silence_ms
-        self.table = UpsertTable(VersionedTable(spark, path, _SILENCE), ["symbol", "last_trade_ms"])
+        by_date = Table(spark, path, f"{_SILENCE}, date date", ["date"])
+        self.table = ChangeTable(by_date, ["symbol", "last_trade_ms"])
 
     def start(self, records: DataFrame, run: Run, delay: str = defaults.DELAY) -> StreamingQuery:
         """Watch a stream of topic records."""
@@ -101,11 +97,12 @@ class Silences:
             "update",
             GroupStateTimeout.EventTimeTimeout,
         )
-        return start_batches(changes, once_per_batch(self.table.upsert), run, "update")
+        dated = changes.withColumn("date", utc_date("last_trade_ms"))
+        return start_batches(dated, lambda rows, _: self.table.upsert(rows), run, "update")
 
     def read(self) -> DataFrame:
         """All silences so far, open and completed."""
-        return self.table.read()
+        return self.table.read().drop("date")
 
 
 def _with_clock(spans: DataFrame, delay: str) -> DataFrame:

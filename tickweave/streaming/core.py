@@ -4,22 +4,25 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickweave import defaults
 from tickweave.operators.relay import encode_records, relayed_frames
-from tickweave.operators.summary import summarize_records, to_points
+from tickweave.operators.summary import misdated_records, summarize_records, to_points
 from tickweave.sources.feed import read_frame_files
 from tickweave.sources.topic import Topic
 from tickweave.streaming.batch_log import counted
-from tickweave.streaming.runner import Run, once_per_batch, start_appending, start_batches
+from tickweave.streaming.runner import Run, start_appending
 
 
 class PointSink(Protocol):
     """Where final points go: a ``SeriesStore``, a ``SeriesDatabase`` or a writer of your own."""
 
-    def write(self, points: DataFrame, label: str | None = None) -> bool:
-        """Upsert points, and say whether that was done or skipped as a repeat of ``label``."""
+    def write(self, points: DataFrame) -> None:
+        """Upsert a table of points."""
+
+    def writer(self, points: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """A writer for a stream of points that stores none twice, even if a batch is replayed."""
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,7 @@ def start_file_ingest(spark: SparkSession, folder: str, table: str, run: Run) ->
 def start_relay(
     frames: DataFrame, subscriptions: DataFrame, topic: Topic, run: Run
 ) -> StreamingQuery:
-    """Publish the subscribed trade frames, keyed by symbol. Stateless, and without a shuffle."""
+    """Publish the subscribed trade frames, keyed by symbol."""
     records = encode_records(relayed_frames(frames, subscriptions), topic.name)
     return run.start(frames.sparkSession, topic.writer(records))
 
@@ -62,7 +65,14 @@ def start_summary(
         max_lead_seconds=options.max_lead_seconds,
     )
     points = counted(to_points(summary, options.measurement), "n_points")
-    return start_batches(points, once_per_batch(sink.write), run)
+    return run.start(records.sparkSession, sink.writer(points, run.checkpoint))
+
+
+def start_quarantine(
+    records: DataFrame, table: str, run: Run, max_lead_seconds: int
+) -> StreamingQuery:
+    """Append the records that a summary with ``max_lead_seconds`` keeps out to a table, once."""
+    return start_appending(misdated_records(records, max_lead_seconds), table, run)
 
 
 def start_chain(

@@ -11,24 +11,33 @@ from tickweave.schemas import RECORD_POSITION
 
 
 def relay_latency(
-    frames: DataFrame, records: DataFrame, within_seconds: int = 60, delay: str = defaults.DELAY
+    frames: DataFrame,
+    records: DataFrame,
+    within_seconds: int = 60,
+    delay: str = defaults.DELAY,
+    salts: int = 4,
 ) -> DataFrame:
     """Each frame with every record of the same bytes appended within ``within_seconds`` of it.
 
     The time bound lets both sides be forgotten as the watermark passes. Rows wait in the state
     as SHA-256 digests rather than payloads, and under their slot of time as well, so that a frame
     that is sent all day long is spread over tasks and meets only records from its own minutes.
+    Within a minute, each side is cut into ``salts`` parts and every two parts meet in a task of
+    their own, which spreads the pairs of a retry storm.
     """
     slot_us = within_seconds * SECOND_US
     digest = F.unhex(F.sha2("value", 256))
     received_us, appended_us = F.unix_micros("received_at"), F.unix_micros("appended_at")
     received_slot = bucket_no(received_us, slot_us)
+    every_part = F.explode(F.lit(list(range(salts))))
     received = frames.where(F.col("value").isNotNull()).select(
         "frame_id",
         received_us.alias("received_us"),
         _clock("received_at").alias("frame_clock"),
         digest.alias("frame_digest"),
         F.explode(F.array(received_slot, received_slot + 1)).alias("frame_slot"),
+        F.pmod(F.hash("frame_id"), F.lit(salts)).alias("frame_part"),
+        every_part.alias("for_record_part"),
     )
     appended = records.where(F.col("value").isNotNull()).select(
         *RECORD_POSITION,
@@ -36,11 +45,15 @@ def relay_latency(
         _clock("appended_at").alias("record_clock"),
         digest.alias("record_digest"),
         bucket_no(appended_us, slot_us).alias("record_slot"),
+        F.pmod(F.hash(*RECORD_POSITION), F.lit(salts)).alias("record_part"),
+        every_part.alias("for_frame_part"),
     )
     latency_us = F.col("appended_us") - F.col("received_us")
     matches = [
         F.col("frame_digest") == F.col("record_digest"),
         F.col("frame_slot") == F.col("record_slot"),
+        F.col("frame_part") == F.col("for_frame_part"),
+        F.col("for_record_part") == F.col("record_part"),
         F.col("record_clock") >= F.col("frame_clock"),
         F.col("record_clock") <= F.col("frame_clock") + timedelta(seconds=within_seconds),
         latency_us.between(0, slot_us),

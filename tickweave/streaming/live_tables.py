@@ -1,25 +1,25 @@
 """Tables that a stream keeps current by upserts, and in which no trade is ever too late."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickweave.functions.clock import MINUTE_MS, floor_to, utc_date
+from tickweave.functions.clock import HOUR_MS, MINUTE_MS, floor_to
 from tickweave.operators.summary import SUMMARY_INPUT
 from tickweave.schemas import RECORD_POSITION
-from tickweave.sources.versioned import UpsertTable, VersionedTable
-from tickweave.streaming.runner import Run, cached, once_per_batch, start_batches
+from tickweave.sources.appended import ChangeTable, Table, batch_name
+from tickweave.streaming.runner import Run, cached, start_batches
 from tickweave.streaming.windows import usable_stream
 
 _ORDER = ("event_time", "agg_trade_id", *RECORD_POSITION)
 _ORDERED_PRICE = f"struct<{', '.join(f'{name} bigint' for name in _ORDER)}, price double>"
 
-_CANDLE_KEY = ["candle_date", "minute_ms", "symbol"]
+_CANDLE_KEY = ["hour_ms", "minute_ms", "symbol"]
 _CANDLE_SUMS = ("total_quantity", "n_trades", "n_versions")
 _CANDLE = (
     f"symbol string, minute_ms bigint, opening {_ORDERED_PRICE}, closing {_ORDERED_PRICE}, "
     "high_price double, low_price double, total_quantity double, n_trades bigint, "
-    "n_versions bigint, candle_date date"
+    "n_versions bigint, batch string, hour_ms bigint"
 )
 _LATEST_TRADE = (
     "symbol string, event_time bigint, agg_trade_id bigint, price double, quantity double, "
@@ -35,16 +35,16 @@ class LiveCandles:
     """One-minute candles, shown while they are unfinished and revised when late trades arrive.
 
     Any candle may be revised, so keeping them as stream state would need memory without bound.
-    Instead each micro-batch reads the candles that it touches from the table.
+    Instead each micro-batch reads the candles that it touches, listing only their hours.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        log = VersionedTable(spark, path, _CANDLE, ["candle_date"], ["minute_ms"])
-        self.table = UpsertTable(log, _CANDLE_KEY)
+        by_hour = Table(spark, path, _CANDLE, ["hour_ms"], ["minute_ms"])
+        self.table = ChangeTable(by_hour, ["minute_ms", "symbol"])
 
     def start(self, records: DataFrame, run: Run) -> StreamingQuery:
         """Keep the table current from a stream of topic records."""
-        return start_batches(_ordered_trades(records), once_per_batch(self._merge), run)
+        return start_batches(_ordered_trades(records), self._merge, run)
 
     def read(self) -> DataFrame:
         """The current candles. ``n_versions`` counts the micro-batches that changed each."""
@@ -56,14 +56,14 @@ class LiveCandles:
             "low_price",
             F.col("closing.price").alias("close_price"),
             *_CANDLE_SUMS,
-            "candle_date",
         )
 
-    def _merge(self, trades: DataFrame, label: str) -> bool:
+    def _merge(self, trades: DataFrame, batch_id: int) -> None:
+        name = batch_name(trades.sparkSession, batch_id)
         with cached(_candles_of_batch(trades)) as new:
-            days = new.agg(F.collect_set("candle_date")).first()[0]
-            stored = self.table.log.read().where(F.col("candle_date").isin(days))
-            return self.table.upsert(_revised(stored.join(new, _CANDLE_KEY, "semi"), new), label)
+            hours, minutes = new.agg(F.collect_set("hour_ms"), F.collect_set("minute_ms")).first()
+            stored = self.table.read([f"hour_ms={hour}" for hour in hours])
+            self.table.upsert(_revised(stored.where(F.col("minute_ms").isin(minutes)), new, name))
 
 
 def _candles_of_batch(trades: DataFrame) -> DataFrame:
@@ -76,17 +76,11 @@ def _candles_of_batch(trades: DataFrame) -> DataFrame:
         F.sum("quantity").alias("total_quantity"),
         F.count("*").alias("n_trades"),
     )
-    return candles.withColumns({"n_versions": F.lit(1), "candle_date": utc_date("minute_ms")})
+    return candles.withColumns({"n_versions": F.lit(1), "hour_ms": floor_to("minute_ms", HOUR_MS)})
 
 
-def _revised(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Each new candle added to the latest ``version`` of the stored one, if there is any."""
-
-    def added(name: str) -> Column:
-        in_new = F.max(F.when(F.col("version").isNull(), F.col(name)))
-        in_stored = F.coalesce(F.max_by(name, "version"), F.lit(0))
-        return (in_new + in_stored).alias(name)
-
+def _revised(stored: DataFrame, new: DataFrame, batch: str) -> DataFrame:
+    """Each new candle added to the stored one, unless an earlier try of the ``batch`` did so."""
     return (
         stored.unionByName(new, allowMissingColumns=True)
         .groupBy(*_CANDLE_KEY)
@@ -95,8 +89,12 @@ def _revised(stored: DataFrame, new: DataFrame) -> DataFrame:
             F.max("closing").alias("closing"),
             F.max("high_price").alias("high_price"),
             F.min("low_price").alias("low_price"),
-            *map(added, _CANDLE_SUMS),
+            *[F.sum(name).alias(name) for name in _CANDLE_SUMS],
+            F.bool_or(F.col("batch").isNull()).alias("is_touched"),
+            F.bool_or(F.col("batch").eqNullSafe(batch)).alias("is_done"),
         )
+        .where(F.col("is_touched") & ~F.col("is_done"))
+        .withColumn("batch", F.lit(batch))
     )
 
 
@@ -104,7 +102,7 @@ class LatestTrades:
     """Each symbol's newest trade by event time, so a late arrival never overwrites a newer one."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = UpsertTable(VersionedTable(spark, path, _LATEST_TRADE), ["symbol"])
+        self.table = ChangeTable(Table(spark, path, _LATEST_TRADE), ["symbol"])
 
     def start(self, records: DataFrame, run: Run) -> StreamingQuery:
         """Keep the table current from a stream of topic records. The state is a row per symbol."""
@@ -118,7 +116,7 @@ class LatestTrades:
             )
             .select("symbol", "latest.*", "n_trades")
         )
-        return start_batches(latest, once_per_batch(self.table.upsert), run, "update")
+        return start_batches(latest, lambda rows, _: self.table.upsert(rows), run, "update")
 
     def read(self) -> DataFrame:
         """One row per symbol, with ``n_trades`` counting all of its trades so far."""

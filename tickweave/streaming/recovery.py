@@ -1,13 +1,44 @@
-"""A drill that shows whether a batch writer survives the worst kind of failure."""
+"""What a stopped summary still holds, and a drill for the worst kind of failed write."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickweave.sources import files
 from tickweave.streaming.replay import DeliveryReplay
 from tickweave.streaming.runner import BatchWriter, Run, start_batches
 
+_OPEN_WINDOW = (
+    "symbol string, window_start_ms bigint, total_quantity double, average_price double, "
+    "watermark_ms bigint"
+)
+# Spark keeps a sum for the volume, and a sum and a count for the mean price.
+_RUNNING_TOTALS = "struct<quantity: double, price: double, n_prices: bigint>"
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The windows in the state of a stopped ``start_summary``, with the watermark at the stop.
+
+    The checkpoint is only read, through Spark's state data source.
+    """
+    commits = files.matching(spark, f"{checkpoint}/commits/[0-9]*")
+    if not commits:
+        return spark.createDataFrame([], _OPEN_WINDOW)
+    batch_id = max(int(path.rpartition("/")[2]) for path in commits)
+    commit = json.loads(files.read_text(spark, f"{checkpoint}/commits/{batch_id}").splitlines()[1])
+    state = spark.read.format("statestore").option("batchId", batch_id).load(checkpoint)
+    totals = F.col("value").cast(_RUNNING_TOTALS)
+    return state.select(
+        "key.symbol",
+        F.unix_millis("key.window.start").alias("window_start_ms"),
+        totals["quantity"].alias("total_quantity"),
+        F.try_divide(totals["price"], totals["n_prices"]).alias("average_price"),
+        F.lit(commit["nextBatchWatermarkMs"]).cast("long").alias("watermark_ms"),
+    )
+
 
 def rehearse_lost_acknowledgement(
     replay: DeliveryReplay,

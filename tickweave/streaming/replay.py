@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickweave.sources import files
-from tickweave.sources.topic import FolderTopic
 from tickweave.streaming.batch_log import BatchLog
 from tickweave.streaming.runner import Run
 
@@ -20,7 +19,7 @@ _CLOSING = "closing"
 
 
 class DeliveryReplay:
-    """Stages records by ``delivery_no``, and releases whole deliveries into a folder topic."""
+    """Stages records by ``delivery_no``, and releases whole deliveries to a stream."""
 
     def __init__(self, records: DataFrame, folder: str):
         self._spark, self._records, self._folder = records.sparkSession, records, folder
@@ -28,17 +27,18 @@ class DeliveryReplay:
         records.withColumn("part", F.col("delivery_no")).write.partitionBy("part").parquet(staged)
         parts = files.matching(self._spark, f"{staged}/part=*")
         self.deliveries = sorted(int(path.rpartition("=")[2]) for path in parts)
-        self.topic = FolderTopic(f"{folder}/released", options={"recursiveFileLookup": "true"})
+        files.make_folder(self._spark, f"{folder}/released")
 
     def stream(self) -> DataFrame:
         """The released records, as a stream."""
-        return self.topic.stream(self._spark)
+        reader = self._spark.readStream.schema(self._records.schema)
+        return reader.parquet(f"{self._folder}/released", recursiveFileLookup=True)
 
     def release(self, deliveries: Iterable[int | str]) -> None:
         """Make deliveries visible to the stream. All files of one appear at the same moment."""
         for delivery in deliveries:
             staged = f"{self._folder}/staged/part={delivery}"
-            files.publish(self._spark, staged, f"{self.topic.path}/{delivery}")
+            files.publish(self._spark, staged, f"{self._folder}/released/{delivery}")
 
     def play(
         self,

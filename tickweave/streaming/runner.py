@@ -18,15 +18,16 @@ _FILE_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
 _PLAIN_FILE_MANAGER = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    _STATE_STORE_SETTING: (
+    STATE_STORE_SETTING: (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# The largest backlog, as compressed files, whose state is trusted to fit in memory.
-_IN_MEMORY_BACKLOG_BYTES = 256 << 20
+# Quicker than RocksDB, but all state must fit into the executors' memory.
+IN_MEMORY_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+STATE_PARTITIONS_SETTING = "spark.tickweave.statePartitions"
 
 _starting = threading.Lock()
 
@@ -39,6 +40,10 @@ class Run:
     started with the same folder continues where the last one stopped. With a ``trigger`` it runs
     a micro-batch at that interval until stopped. With ``None`` it drains its backlog and ends.
     ``settings`` are Spark SQL settings for this stream alone.
+
+    The first start fixes for good where the state lives and in how many partitions, so neither
+    depends on how much input there is by then. It lives in RocksDB unless the session names another
+    store, in ``spark.tickweave.statePartitions`` or else ``spark.sql.shuffle.partitions`` parts.
     """
 
     checkpoint: str
@@ -49,15 +54,6 @@ class Run:
         """The same run with further settings."""
         return replace(self, settings={**self.settings, **settings})
 
-    def with_state_on_disk(self, spark: SparkSession) -> "Run":
-        """The same run with its state in RocksDB, unless the session has chosen a state store.
-
-        Spark's default store is quicker, but must hold all state in the executors' memory.
-        """
-        if spark.conf.get(_STATE_STORE_SETTING, None):
-            return self
-        return self.with_settings(_STATE_ON_DISK)
-
     def stage(self, name: str) -> "Run":
         """The same run with a checkpoint of its own, for one of several streams."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
@@ -66,15 +62,21 @@ class Run:
         """Start the stream that ``writer`` describes."""
         timing = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**timing)
-        settings = dict(self.settings)
-        chosen_manager = spark.conf.get(_FILE_MANAGER_SETTING, None)
-        if not chosen_manager and files.is_posix(spark, self.checkpoint):
-            # On a plain disk the default manager starts several processes for each file it renames.
-            settings.setdefault(_FILE_MANAGER_SETTING, _PLAIN_FILE_MANAGER)
+        settings = {**self._default_settings(spark), **self.settings}
         # A stream copies the session's settings as it starts, so they can be put back right after.
         with _starting, _session_settings(spark, settings):
             return writer.start()
 
+    def _default_settings(self, spark: SparkSession) -> dict[str, str]:
+        settings = {} if spark.conf.get(STATE_STORE_SETTING, None) else dict(_STATE_ON_DISK)
+        if partitions := spark.conf.get(STATE_PARTITIONS_SETTING, None):
+            settings["spark.sql.shuffle.partitions"] = partitions
+        has_manager = spark.conf.get(_FILE_MANAGER_SETTING, None)
+        if not has_manager and files.is_posix(spark, self.checkpoint):
+            # On a plain disk the default manager starts several processes for each file it renames.
+            settings[_FILE_MANAGER_SETTING] = _PLAIN_FILE_MANAGER
+        return settings
+
 
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -91,19 +93,6 @@ def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
                 spark.conf.set(name, value)
 
 
-def backlog_run(spark: SparkSession, checkpoint: str, backlog_bytes: int) -> Run:
-    """A run that drains a backlog of known size.
-
-    Spark cannot merge small state partitions, and each costs a file in every micro-batch, so a
-    small backlog gets fewer of them than ``spark.sql.shuffle.partitions``. A large one keeps its
-    state on disk, since no window closes before all of it has been read.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(configured, max(4, backlog_bytes >> 20))
-    run = Run(checkpoint, None, {"spark.sql.shuffle.partitions": str(partitions)})
-    return run if backlog_bytes <= _IN_MEMORY_BACKLOG_BYTES else run.with_state_on_disk(spark)
-
-
 def start_appending(
     stream: DataFrame, path: str, run: Run, time_ms: str | None = None
 ) -> StreamingQuery:
@@ -138,24 +127,6 @@ def start_batches(
     )
 
 
-def once_per_batch(write: Callable[[DataFrame, str], bool]) -> BatchWriter:
-    """Make a batch writer that a replay cannot harm out of ``write(rows, label)``.
-
-    ``write`` must skip a label that it has seen, and say whether it wrote. The label includes the
-    stream's id, so a stream with a new checkpoint, which counts from 0 again, is not skipped.
-    """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if stream_id is None:
-            raise RuntimeError("this writer can be called only by a running stream")
-        if not write(batch, f"{stream_id}-{batch_id}"):
-            # The stream's state advances only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-
-    return write_batch
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch at hand while it is read more than once."""
