@@ -44,6 +44,8 @@ LAYOUTS = {
     "cluttered article": """<article><header>{title}</header><aside>{remark}</aside>{body}
         <form><p>{small}</p><input></form><div class=share>{links}</div>
         <div class=comments>{remark}</div><footer>{small}</footer></article>""",
+    "misleading names": """<div class=content-sidebar-wrap><article>{title}
+        <div class="entry ad-free">{body}</div><div>{links}</div></article></div>""",
     "fragment": "{title}{body}",
 }
 

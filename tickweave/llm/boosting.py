@@ -53,9 +53,9 @@ def _best_split(
 def fit_trees(
     columns: np.ndarray,
     labels: np.ndarray,
-    trees: int = 160,
+    trees: int = 240,
     depth: int = 6,
-    rate: float = 0.3,
+    rate: float = 0.25,
     rows_per_tree: int = 4000,
     seed: int = 0,
 ) -> BoostedTrees:

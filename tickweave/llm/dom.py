@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from html.parser import HTMLParser
+from itertools import filterfalse
 
 import numpy as np
 
@@ -53,8 +54,8 @@ _CLUTTER_TOKEN = re.compile(
 )
 _CONTENT_TOKEN = re.compile("article.*|.*content|main|post|entry|story|body|text|prose|blog")
 _HEADER_TOKEN = re.compile(".*header|head|hdr")
-# Names such as has-sidebar and tag-social describe a page's state, not the element's purpose.
-_STATE_NAME = re.compile(r"(?<![a-z])(has|with|without|no|is|tag|category)[-_]\S+")
+# Names such as has-sidebar and ad-free describe a page's state, not the element's purpose.
+_STATE_NAME = re.compile(r"(.*[-_])?(has|with|without|no|is|tag|category)[-_].+|.+-(free|enabled)")
 _NAME_TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CUT_OFF_TAG = re.compile("<[a-zA-Z/!?]")
@@ -62,8 +63,8 @@ _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
 
 def _name_flags(names: str) -> int:
-    flags = 0
-    for token in map(str.lower, _NAME_TOKEN.findall(_STATE_NAME.sub("", names))):
+    flags, purposes = 0, " ".join(filterfalse(_STATE_NAME.fullmatch, names.split()))
+    for token in map(str.lower, _NAME_TOKEN.findall(purposes)):
         flags |= CLUTTER_NAME * bool(_CLUTTER_TOKEN.fullmatch(token))
         flags |= CONTENT_NAME * bool(_CONTENT_TOKEN.fullmatch(token))
         flags |= HEADER * bool(_HEADER_TOKEN.fullmatch(token))

@@ -52,7 +52,7 @@ def labelled_nodes(pages: Sequence[str], texts: Sequence[str]) -> tuple[np.ndarr
     return node_features(forest), forest.holds(np.array(is_main))
 
 
-def fit_extractor(examples: DataFrame, max_nodes: int = 120_000) -> BoostedTrees:
+def fit_extractor(examples: DataFrame, max_nodes: int = 150_000) -> BoostedTrees:
     """Learn from at most ``max_nodes`` nodes of pages with ``html`` and their main ``text``.
 
     Examples with a null are ignored. Having none at all is an error.

@@ -105,7 +105,8 @@ class _Page:
         return f"<form>{invitation}<label>{self._words(1, 8)}</label><input></form>"
 
     def _share(self) -> str:
-        return self._part("share", self._maybe(0.3, self._caption) + self._links(6))
+        inner = self._maybe(0.3, self._caption) + self._links(self._between(1, 10))
+        return self._part("share", inner, "bare" if self._chance(0.4) else None)
 
     def _header(self) -> str:
         name = self._link(3) if self._chance(0.5) else self._words(1, 3)
@@ -173,6 +174,7 @@ class _Page:
             lambda: self._marked("sidebar", self._remark(5, 80) + self._maybe(0.5, self._share)): 1,
             lambda: self._marked("notice", self._remark(5, 50)): 0.5,
             self._form: 0.5,
+            self._share: 1,
         }
         return self._random.choices(*zip(*makers_and_weights.items()))[0]()
 
@@ -182,7 +184,7 @@ class _Page:
         return f"<{tag}>{title}{self._paragraph()}{self._several(1, 6, self._passage)}</{tag}>"
 
     def _article(self) -> str:
-        title = self._maybe(0.92, lambda: self._block("h1" if self._chance(0.9) else "h2", 2, 14))
+        title = self._maybe(0.85, lambda: self._block("h1" if self._chance(0.9) else "h2", 2, 14))
         if title and self._chance(0.2):
             title = self._part("heading", title)
         if self._chance(0.2):
@@ -243,7 +245,7 @@ def practice_page(seed: int) -> tuple[str, str]:
     return html, "\n\n".join(page.main)
 
 
-def practice_pages(spark: SparkSession, count: int = 1500) -> DataFrame:
+def practice_pages(spark: SparkSession, count: int = 2000) -> DataFrame:
     """``html`` and main ``text`` of so many pages, always the same ones."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
