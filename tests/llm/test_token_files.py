@@ -87,7 +87,9 @@ def test_odd_rows_in_many_shards_beside_the_leftovers_of_a_lost_task(
     assert tuple(third.values()) == found[starts.index(entry.start) + 2]
 
 
-def test_an_empty_table_gives_an_empty_corpus(spark, tmp_path):
+def test_an_empty_table_gives_an_empty_corpus_that_is_not_written_over(spark, tmp_path):
     folder = f"{tmp_path}/ids"
     token_files.write_token_files(documents(spark, []), folder, tokenizer_path(VOCABULARY), 2)
     assert token_files.read_token_files(spark, folder).isEmpty()
+    with pytest.raises(FileExistsError):
+        token_files.write_token_files(documents(spark, []), folder, tokenizer_path(VOCABULARY), 2)

@@ -11,6 +11,7 @@ Every attempt of a task writes under new names, and only the shards that Spark c
 manifest count. A lost or speculative task therefore cannot corrupt the corpus.
 """
 
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -26,6 +27,7 @@ from tickweave.llm import elias_fano, text
 from tickweave.llm.frames import with_totals_before
 from tickweave.llm.tokenizing import Encoder, ship_encoder
 from tickweave.plans.workspace import pin
+from tickweave.sources.files import exists
 
 _MAGIC = b"TWEF1"
 _HEADER = "<5sBq"
@@ -47,6 +49,8 @@ def write_token_files(
       their texts.
     - An empty table gives an empty manifest. Other columns are not written.
     """
+    if exists(docs.sparkSession, f"{folder}/manifest"):
+        raise FileExistsError(f"{folder} already holds a corpus")
     own_encoder = ship_encoder(docs.sparkSession, tokenizer_file, end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,11 +71,16 @@ def write_token_files(
     return read_manifest(docs.sparkSession, folder)
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """A task's own access to a path that Spark has named."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def _write_shard(
     pending: Iterator[pa.RecordBatch], encoder: Encoder, folder: str, shard_tokens: int
 ) -> pa.RecordBatch:
     """Take rows from ``pending`` until one shard is full, and describe it."""
-    files, root = FileSystem.from_uri(f"{folder}/shards")
+    files, root = _locate(f"{folder}/shards")
     files.create_dir(root)
     name, ends, named, n_docs, n_tokens = uuid.uuid4().hex, [[0]], [], 0, 0
     with files.open_output_stream(f"{root}/{name}.ids") as stream:
@@ -102,7 +111,7 @@ class Shard:
     """Random access to the documents of one shard."""
 
     def __init__(self, folder: str, name: str):
-        self._files, self._path = FileSystem.from_uri(f"{folder}/shards/{name}")
+        self._files, self._path = _locate(f"{folder}/shards/{name}")
         with self._files.open_input_stream(f"{self._path}.idx") as stream:
             index = stream.read()
         magic, self._id_bytes, self._first_id = struct.unpack_from(_HEADER, index)
