@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, documents, least_reachable, odd_rows, prose, stored
 from tests.support import assert_rows
@@ -58,16 +59,34 @@ def planted_texts(width: int) -> list[str]:
     ]
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_planted_groups_and_odd_rows_equal_brute_force(spark, width):
+@pytest.mark.parametrize("width, crowd_size", [(2, 8192), (5, 8192), (2, 2), (5, 40)])
+def test_planted_groups_and_odd_rows_equal_brute_force(spark, width, crowd_size):
     texts = planted_texts(width)
     rows = [*zip(random.Random(0).sample(range(1_000), len(texts)), texts), *odd_rows()]
     rows += [(2_000, prose(8, 50)), (2_001, prose(8, 50))]
     rows += [(2_001, prose(9, 50)), (2_002, prose(9, 51))]
-    found = minhash.near_duplicates(documents(spark, rows), minhash.Similarity(width))
+    similarity = minhash.Similarity(width, crowd_size=crowd_size)
+    found = minhash.near_duplicates(documents(spark, rows), similarity)
     assert_rows(found, groups_by_brute_force(rows, width))
 
 
+def test_a_passage_in_every_text_leaves_no_large_bucket_and_hides_no_pair(spark, monkeypatch):
+    largest, link = [], minhash.link_within_groups
+
+    def note_and_link(members, *rest, **named):
+        largest.append(members.groupBy("group").count().agg(F.max("count")).first()[0])
+        return link(members, *rest, **named)
+
+    monkeypatch.setattr(minhash, "link_within_groups", note_and_link)
+    passage = numbered("p", range(55))
+    rows = [(n, f"{passage} {numbered(f'{n}-', range(45))}") for n in range(5_000)]
+    rows += [(5_000 + n, f"{passage} {numbered(f'{n}-', range(26))}") for n in range(20)]
+    found = minhash.near_duplicates(documents(spark, rows), minhash.Similarity(2, crowd_size=20))
+    expected = [(5_000 + n, n) for n in range(20)]
+    assert_rows(found.where("NOT kept").select("doc_id", "component_id"), expected)
+    assert max(largest) < 30
+
+
 def test_the_sample_equals_brute_force(spark, sample_dir):
     rows = stored(sample_dir, "documents", "doc_id", "text")
     assert_rows(jobs.text_duplicates(spark, sample_dir), groups_by_brute_force(rows, 2))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tickweave.llm import text
 from tickweave.llm.tiles import link_within_groups, merge_labels
 from tickweave.plans.graph import connected_components
-from tickweave.plans.sizing import broadcast_if_small
+from tickweave.plans.sizing import broadcast_if_small, lookup_join
 from tickweave.plans.workspace import pin
 
 HASHES = 256
@@ -38,13 +38,15 @@ _SHINGLES_PER_LOAD = 4096
 class Similarity:
     """When two texts are near duplicates, and how surely they are found.
 
-    With the defaults, the bands miss a pair at the threshold three times in a million.
+    With the defaults, the bands miss a pair at the threshold three times in a million. A band
+    that about ``crowd_size`` texts share is taken apart, which affects only the cost.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     band_hashes: int = 6
     miss_probability: float = 1e-6
+    crowd_size: int = 8192
 
     def least_matches(self) -> list[int]:
         """After each batch, the fewest equal signature bytes with which a pair survives.
@@ -77,9 +79,8 @@ def _hashed_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
         yield np.concatenate([found[:1], found[1:][found[1:] != found[:-1]]])
 
 
-def _sketch(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    """Set size, 128-bit digest, one byte of each MinHash value, and the band keys of each text."""
-    sets = list(_hashed_sets(rows["text"].to_pylist(), similarity.shingle_words))
+def _minhash_values(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of ``HASHES`` values per set. Values at different places in a row never agree."""
     sizes = np.array([len(shingles) for shingles in sets])
     shingles, starts = np.concatenate(sets).astype(np.uint32), text.offsets_of(sizes)[:-1]
     salts = text.scramble(np.arange(1, HASHES + 1, dtype=np.uint64) * text.GOLDEN)
@@ -88,8 +89,13 @@ def _sketch(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     for least, factor in zip(minima, salts.astype(np.uint32) | 1):
         np.multiply(shingles, factor, out=permuted)
         least[filled] = np.minimum.reduceat(permuted, starts[filled])
+    return text.scramble(np.ascontiguousarray(minima.T) + salts)
+
 
-    values = text.scramble(np.ascontiguousarray(minima.T) + salts)
+def _sketch(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
+    """Set size, 128-bit digest, one byte of each MinHash value, and the band keys of each text."""
+    sets = list(_hashed_sets(rows["text"].to_pylist(), similarity.shingle_words))
+    values = _minhash_values(sets)
     n_bands = HASHES // similarity.band_hashes
     banded = values[:, : n_bands * similarity.band_hashes].reshape(len(sets), n_bands, -1)
     bands = banded.sum(axis=2).view(np.int64)
@@ -97,7 +103,7 @@ def _sketch(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "doc_id": rows["doc_id"],
-            "n_shingles": sizes,
+            "n_shingles": [len(shingles) for shingles in sets],
             "digest": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
             "signature": text.binary_array(values.astype(np.uint8).ravel(), HASHES * each),
             "bands": pa.ListArray.from_arrays(n_bands * each, bands.ravel()),
@@ -124,6 +130,57 @@ def surviving_pairs(
     return left[best_first], right[best_first]
 
 
+def _buckets(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` with every ``group`` in which it has candidates: as a rule, its bands.
+
+    A passage that many texts share crowds them into one band although they are not alike, and would
+    cost the square of their number. So call a MinHash value common if a crowd has it. A text with
+    too few common values to survive on those alone leaves its crowded bands. A partner that it
+    survives with must share one of its first few rare values, and meets it under that value.
+    """
+    buckets = distinct.select("node", F.explode("bands").alias("group"))
+    crowded = pin(_crowded(buckets, similarity.crowd_size))
+    if crowded.isEmpty():
+        return buckets
+
+    def full_values(raw: list[bytes]) -> pa.Array:
+        values = _minhash_values(list(_hashed_sets(raw, similarity.shingle_words)))
+        return pa.array(list(values.view(np.int64)))
+
+    marked = lookup_join(buckets, crowded, ["group"], "left")
+    crowd = broadcast_if_small(marked.where("is_crowded").select("node").distinct())
+    values = (
+        texts.withColumnRenamed("doc_id", "node")
+        .join(crowd, "node")
+        .select("node", text.map_texts(full_values, "array<long>").alias("values"))
+        .distinct()
+        .select("node", F.xxhash64("values"), F.posexplode("values"))
+        .toDF("node", "set", "at", "group")
+    )
+    if_rare = F.when(F.col("is_crowded").isNull(), F.struct("at", "group"))
+    rare = pin(
+        lookup_join(values, _crowded(values, similarity.crowd_size), ["group"], "left")
+        .groupBy("node", "set")
+        .agg(F.sort_array(F.collect_list(if_rare))["group"].alias("values"))
+    )
+    prefix = HASHES - similarity.least_matches()[-1] + 1
+    staying = rare.where(F.size("values") < prefix)
+    return (
+        marked.where("is_crowded IS NULL")
+        .unionByName(marked.where("is_crowded").join(staying, "node", "semi"))
+        .select("node", "group")
+        .union(rare.select("node", F.explode(F.slice("values", 1, prefix))))
+    )
+
+
+def _crowded(members: DataFrame, size: int) -> DataFrame:
+    """The groups with about ``size`` nodes or more. No link depends on this estimate."""
+    one_in = max(size // 64, 1)
+    counts = members.where(F.xxhash64("node") % one_in == 0).groupBy("group").count()
+    crowded = counts.where(F.col("count") * one_in >= size)
+    return crowded.select("group", F.lit(True).alias("is_crowded"))
+
+
 def _near_links(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges that connect the verified near duplicates among the ``distinct`` sketches."""
     least_matches = similarity.least_matches()
@@ -149,7 +206,7 @@ def _near_links(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -
 
         return merge_labels(labels, left, right, is_similar)
 
-    buckets = distinct.select("node", F.explode("bands").alias("group"), F.lit(1).alias("load"))
+    buckets = _buckets(texts, distinct, similarity).withColumn("load", F.lit(1))
     signatures = distinct.select("node", "signature")
     likely = link_within_groups(buckets, signatures, link_survivors, block_load=128, tile_load=512)
 

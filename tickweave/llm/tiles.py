@@ -15,6 +15,7 @@ from tickweave.plans.workspace import pin
 
 TILE = ("low_block", "high_block")
 _ANCHORS = 6
+_STRETCH = 1 << 16
 
 # Takes rows and their labels; gives each row the least label that links within the rows reach.
 Linker = Callable[[pa.Table, np.ndarray], np.ndarray]
@@ -43,14 +44,18 @@ def block_of(keys: Sequence[str], blocks: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit("block"), *keys), blocks)
 
 
+def _once_for_each(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+    """Copy each row for every number from ``first`` to ``last``, without an array of them all."""
+    stretches = F.sequence(first.cast("long"), last, F.lit(_STRETCH).cast("long"))
+    numbers = F.sequence(name, F.least(F.col(name) + _STRETCH - 1, last))
+    return rows.withColumn(name, F.explode(stretches)).withColumn(name, F.explode(numbers))
+
+
 def into_tiles(rows: DataFrame, block: Column, partners: Column) -> DataFrame:
     """Copy each row to the ``TILE`` where its ``block`` meets each block below ``partners``."""
-    partner = F.explode(F.sequence(F.lit(0).cast("long"), partners - 1))
-    return (
-        rows.select("*", block.alias("block"), partner.alias("partner"))
-        .withColumns(dict(zip(TILE, (F.least("block", "partner"), F.greatest("block", "partner")))))
-        .drop("partner")
-    )
+    copies = _once_for_each(rows.withColumn("block", block), "partner", F.lit(0), partners - 1)
+    corners = F.least("block", "partner"), F.greatest("block", "partner")
+    return copies.withColumns(dict(zip(TILE, corners))).drop("partner")
 
 
 def link_within_groups(
@@ -79,13 +84,12 @@ def link_within_groups(
         .select("group", "size", F.ceil(F.col("total") / block_load).alias("blocks"))
     )
     is_anchor = F.pmod(F.xxhash64("node", "group"), F.col("size")) < _ANCHORS
-    everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    own = F.array(block_of(["group", "node"], F.col("blocks")))
-    blocked = members.join(sizes, "group").select(
-        "*",
-        F.col("node").alias("root"),
-        is_anchor.alias("leads"),
-        F.explode(F.when(is_anchor, everywhere).otherwise(own)).alias("block"),
+    own = block_of(["group", "node"], F.col("blocks"))
+    blocked = _once_for_each(
+        members.join(sizes, "group").withColumns({"root": F.col("node"), "leads": is_anchor}),
+        "block",
+        F.when(is_anchor, 0).otherwise(own),
+        F.when(is_anchor, F.col("blocks") - 1).otherwise(own),
     )
     first = pin(_relabel(blocked, payload, ["block"], link, ["group", "load", "blocks"]))
     second = _relabel(_open_tiles(first, tile_load), payload, TILE, link, [])
