@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickweave.llm import text
 from tickweave.llm.boosting import BoostedTrees, fit_trees
 from tickweave.llm.dom import Forest, node_features
+from tickweave.llm.frames import bounded_sample
 
 BLOCK_SEPARATOR = "\n\n"
 _PAGES_AT_ONCE = 200
@@ -52,10 +53,13 @@ def labelled_nodes(pages: Sequence[str], texts: Sequence[str]) -> tuple[np.ndarr
     return node_features(forest), forest.holds(np.array(is_main))
 
 
-def fit_extractor(examples: DataFrame, max_nodes: int = 150_000) -> BoostedTrees:
-    """Learn from at most ``max_nodes`` nodes of pages with ``html`` and their main ``text``.
+def fit_extractor(
+    examples: DataFrame, max_pages: int = 2_000, max_nodes: int = 150_000
+) -> BoostedTrees:
+    """Learn from at most ``max_nodes`` nodes of ``max_pages`` examples.
 
-    Examples with a null are ignored. Having none at all is an error.
+    These have ``html`` and its main ``text``. Those with a null are ignored, and having none at all
+    is an error.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,9 +69,10 @@ def fit_extractor(examples: DataFrame, max_nodes: int = 150_000) -> BoostedTrees
             packed = text.binary_array(features.T.ravel(), each)
             yield pa.record_batch({"features": packed, "label": labels})
 
+    pages = examples.select("html", "text").toDF("text", "main").dropna()
     nodes = (
-        examples.select(F.col("html").alias("text"), F.col("text").alias("main"))
-        .dropna()
+        bounded_sample(pages, "text", max_pages)
+        .repartition(examples.sparkSession.sparkContext.defaultParallelism)
         .mapInArrow(describe, "features binary, label boolean")
         .orderBy(F.xxhash64("features", "label"))
         .limit(max_nodes)

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickweave.llm.frames import bounded_sample
 from tickweave.llm.tiles import TILE, block_of, into_tiles, merge_labels
 from tickweave.plans.graph import connected_components
 from tickweave.plans.workspace import pin
@@ -28,7 +29,7 @@ class PivotIndex:
     """The shape of the index.
 
     Pivots are drawn from the vectors: twice the square root of their number, but no more than hold
-    ``max_pivot_values`` components. That sample is all that reaches the driver.
+    ``max_pivot_values`` components. That sample is all that is ever collected.
     """
 
     described_by: int = 12
@@ -55,7 +56,7 @@ def _choose_pivots(points: DataFrame, threshold: float, index: PivotIndex) -> np
     """Well separated unit vectors from a bounded sample."""
     count, width = points.agg(F.count("*"), F.max(F.size("embedding"))).fillna(1).first()
     wanted = max(min(math.ceil(2 * math.sqrt(count)), index.max_pivot_values // width), 1)
-    sample = points.select("embedding").orderBy(F.xxhash64("embedding")).limit(wanted).toArrow()
+    sample = bounded_sample(points.select("embedding"), "embedding", wanted).toArrow()
     pivots, kept = _directions(sample["embedding"], width), 0
     too_close = math.cos(min(_PIVOT_SPACING * math.acos(threshold), math.pi / 3))
     for candidate in pivots:
