@@ -63,10 +63,11 @@ def model(spark):
         ("<ul><li>a<ul><li>b</ul>c<li><p>d<li>e</ul>f", list("abcdef")),
         ("<p hidden>a</p><i style='display: none'>b</i><svg><text>c</svg><p title='>'>d", ["d"]),
         ("</div><b><p>a</b> b</p>1 < 2<![odd]><p>R&D", ["a b", "1 < 2", "R&D"]),
+        ("<p>a<noscript><p>b</p></noscript><p>c", ["a", "c"]),
         ("<p>cut <a href='/of", ["cut"]),
         (f"&#{'9' * 5_000};", ["\N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=["inline", "scripts", "lists", "hidden", "broken", "cut off", "endless number"],
+    ids=["inline", "scripts", "lists", "hidden", "broken", "noscript", "cut off", "endless number"],
 )
 def test_markup_is_read_into_blocks(markup, blocks):
     assert list(filter(None, Forest([markup]).texts)) == blocks

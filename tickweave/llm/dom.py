@@ -122,6 +122,10 @@ class Forest(HTMLParser):
             self._open.pop()
             self._open_tags[ended] -= 1
 
+    def _ends_open_block(self, tag: str) -> bool:
+        is_implied = self._blocks[-1] == "p" or self._blocks[-1] in _ENDED_BY.get(tag, ())
+        return is_implied and not any(self._open_tags[name] for name in _UNREAD)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block, flags, is_hidden = tag in _BLOCKS, 0, tag in _UNREAD
         for name, value in attrs:
@@ -131,7 +135,7 @@ class Forest(HTMLParser):
                 flags |= self._known_names[value]
             elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
                 is_hidden = True
-        while is_block and (self._blocks[-1] == "p" or self._blocks[-1] in _ENDED_BY.get(tag, ())):
+        while is_block and self._ends_open_block(tag):
             self._end_through(self._blocks[-1])
 
         _, node, is_unread, is_link, is_clutter = self._open[-1]
