@@ -33,31 +33,49 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def parse_object(text: Column, fields: str) -> Column:
+def _parse_whole(text: Column, fields: str, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the ``fields`` of the first JSON value in a text; null if any does not fit."""
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "_unread"}
+    parsed = F.from_json(text, f"{fields}, _unread string", options)
+    return _let(parsed, lambda found: F.when(found["_unread"].isNull(), use(found)))
+
+
+def _parse_sealed(text: Column, fields: str) -> Column:
     """The ``fields`` of a text that is exactly one JSON object and fits their types; else null.
 
     Spark stops reading after the first value, and so would accept anything behind it. The text is
     therefore read as the middle of an array of three, between two copies of its own hash.
     """
     seal = F.concat(F.lit('{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
-    parsed = F.from_json(
-        F.concat(F.lit('{"three":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}")),
-        f"three array<struct<{fields}, _seal bigint>>, unread string",
-        {**STRICT_JSON, "columnNameOfCorruptRecord": "unread"},
-    )
+    sealed = F.concat(F.lit('{"three":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
 
-    def if_whole(found: Column) -> Column:
+    def middle_of(found: Column) -> Column:
         first, middle, last = (F.get(found["three"], place) for place in range(3))
-        is_sealed = (F.size(found["three"]) == 3) & (first["_seal"] == last["_seal"])
-        is_whole = found["unread"].isNull() & is_sealed & (first["_seal"] == F.xxhash64(text))
-        return F.when(is_whole, middle.dropFields("_seal"))
+        is_sealed = (first["_seal"] == last["_seal"]) & (first["_seal"] == F.xxhash64(text))
+        return F.when(is_sealed & (F.size(found["three"]) == 3), middle.dropFields("_seal"))
+
+    return _parse_whole(sealed, f"three array<struct<{fields}, _seal bigint>>", middle_of)
+
+
+def parse_frame(frame: Column, fields: str) -> Column:
+    """The ``fields``, ``data`` among them, of a frame that is one JSON object and fits their types.
+
+    A regular frame needs no seal. Its last two characters are its only closing braces, and if
+    ``data`` is an object the parse has used up both.
+    """
+    before_braces = F.octet_length(F.substring_index(frame, "}", 1))
+    is_regular = frame.endswith("}}") & (before_braces + 2 == F.octet_length(frame))
+
+    def if_has_data(found: Column) -> Column:
+        return F.when(found["data"].isNotNull(), found.dropFields("_unread"))
 
-    return _let(parsed, if_whole)
+    regular = _parse_whole(F.when(is_regular, frame), fields, if_has_data)
+    return F.coalesce(regular, _parse_sealed(frame, fields))
 
 
 def closed_object(text: Column) -> Column:
     """The text if it is one JSON object with nothing but white space around it, else null."""
-    return _let(text, lambda own: F.when(parse_object(own, "unused string").isNotNull(), own))
+    return _let(text, lambda own: F.when(_parse_sealed(own, "unused string").isNotNull(), own))
 
 
 def trade_document(frame: Column | str) -> Column:
@@ -72,7 +90,7 @@ def frame_header(frame: Column) -> Column:
     """
     fields = "stream string, data struct<s: string>"
     irregular = F.from_json(closed_object(frame), fields, STRICT_JSON)
-    return F.coalesce(parse_object(frame, fields), irregular)
+    return F.coalesce(parse_frame(frame, fields), irregular)
 
 
 def if_sent_as_string(text: Column, frame: Column | str, path: str) -> Column:

@@ -20,7 +20,7 @@ def parse_frames(
     ``data`` was sent as a string, takes a second route that unwraps ``data`` first.
     """
     sent = ", ".join(" ".join(WIRE_FIELDS[name]) for name in columns)
-    regular = wire.parse_object(wire.payload_text(), f"data struct<{sent}>")["data"]
+    regular = wire.parse_frame(wire.payload_text(), f"data struct<{sent}>")["data"]
     document = wire.trade_document(wire.closed_object(wire.payload_text()))
     unwrapped = F.from_json(wire.closed_object(document), sent, wire.STRICT_JSON)
     return records.select(*keep, F.coalesce(regular, unwrapped).alias("trade"))
