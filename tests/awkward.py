@@ -239,13 +239,15 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of the input tables."""
     rng = random.Random(seed)
     frames, records = _feed_and_topic(rng)
+    trades = _trades(rng)
     typed = ["AAAUSD", "aaaUSD", "BBBUSD", "bbbaaa", "ÉÉÉDDD", " USDCCC", "", None, "IDLE", "Ｚ"]
     listing = ("symbol", "base_asset", "quote_asset", "tick_size", "step_size")
     return {
         "feed_frames": frames,
         "topic_records": records,
         "misdated_records": _misdated(records),
-        "trades": _trades(rng),
+        "trades": trades,
+        "restored_trades": [row | {"restore_id": n} for n, row in enumerate(trades[::2])],
         "series_points": _series_points(rng),
         "panel_requests": _panel_requests(rng),
         "instruments": [dict(zip(listing, row)) for row in INSTRUMENTS],

@@ -143,6 +143,22 @@ def test_a_failed_write_stops_the_summary_and_loses_or_doubles_nothing(
     assert_rows(written(store), [("AAA", 0, 1.0, 5.0), ("AAA", 30_000, 2.0, 7.0)])
 
 
+def test_an_expired_days_raw_files_can_be_dropped_under_a_stream(spark, tmp_path, store, drain):
+    def summarize(*trades):
+        deliver(tmp_path / "topic", "topic_records", as_records(trades))
+        stream = FolderTopic(f"{tmp_path}/topic").stream(spark)
+        start_summary(stream, store, drain).awaitTermination()
+
+    summarize(("AAA", 0, 5, 1), ("AAA", 10_000, 7, 2), ("AAA", T0, 9, 4))
+    store.expire()
+    for path in list(tmp_path.glob("series/streamed/*/point_date=2024-01-01/*.parquet")):
+        path.unlink()
+    summarize(("AAA", T0 + 30_000))
+    stored = store.points().select("tier", "total_quantity", "average_price")
+    assert_rows(stored, [("hourly", 3.0, 6.0), ("raw", 4.0, 9.0)])
+    assert store.set_aside().isEmpty()
+
+
 def test_a_stream_with_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, tmp_path, store, drain):
     for symbol in ("AAA", "BBB"):
         deliver(tmp_path / symbol, "topic_records", as_records([(symbol, 0), (symbol, 30_000)]))

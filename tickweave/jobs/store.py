@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave import defaults
+from tickweave.functions.clock import HOUR_US, floor_timestamp
 from tickweave.jobs import sql
 from tickweave.jobs.common import output_folder, read_price_series, read_records, read_trades
 from tickweave.operators import series
@@ -16,6 +17,7 @@ from tickweave.operators.decode import with_event_timestamp
 from tickweave.operators.line_protocol import rejected_points, to_lines
 from tickweave.operators.series import POINT_FIELDS, POINT_IDENTITY
 from tickweave.operators.summary import summarize, summarize_records, to_points
+from tickweave.plans.sizing import lookup_join
 from tickweave.plans.workspace import pin
 from tickweave.sources.series_store import SeriesStore
 from tickweave.sources.tables import read_table, write_files
@@ -101,8 +103,7 @@ def series_backfill(spark: SparkSession, data_dir: str, output: str | None = Non
     return _loaded_store(spark, data_dir, output).add_missing(points).drop("measurement")
 
 
-SERIES_AUDIT_SQL = f"""
-WITH {sql.CURRENT_POINTS}, {_ARCHIVE_WINDOWS},
+_VERDICTS = """
 judged AS (
     SELECT coalesce(stored.symbol, windows.symbol) AS symbol,
            date_trunc('hour', coalesce(point_time, epoch_ms(window_start_ms))) AS hour_start,
@@ -122,6 +123,8 @@ SELECT symbol, hour_start, count(*) FILTER (verdict = 'equal') AS n_equal,
        count(*) FILTER (verdict = 'unbacked') AS n_unbacked
 FROM judged GROUP BY ALL"""
 
+SERIES_AUDIT_SQL = f"WITH {sql.CURRENT_POINTS}, {_ARCHIVE_WINDOWS}, {_VERDICTS}"
+
 
 def series_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stored points against the trade archive, to see which hours need recomputing.
@@ -135,6 +138,26 @@ def series_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.drop("measurement")
 
 
+BACKUP_AUDIT_SQL = f"""
+WITH trades AS (FROM restored_trades), {sql.CURRENT_POINTS}, {_ARCHIVE_WINDOWS}, {_VERDICTS}
+HAVING hour_start IN (SELECT date_trunc('hour', epoch_ms(window_start_ms)) FROM windows)"""
+
+
+def backup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check trades restored from a backup against the points that were once stored from them.
+
+    Counts as ``series_audit`` does, for the hours in which the backup has a trade. Where not all
+    points are equal, the backup has lost, repeated, moved or changed trades of that symbol.
+    """
+    trades = with_event_timestamp(read_table(spark, data_dir, "restored_trades"))
+    recomputed = pin(to_points(summarize(trades)))
+    hour = floor_timestamp("point_time", HOUR_US).alias("hour")
+    covered = recomputed.select("measurement", hour).distinct()
+    writes = read_table(spark, data_dir, "series_points").select("*", hour)
+    stored = series.current_points(lookup_join(writes, covered, covered.columns, "semi"))
+    return series.compare_points(stored, recomputed).drop("measurement")
+
+
 SERIES_RETENTION_SQL = f"""
 WITH {sql.CURRENT_POINTS},
 aged AS (

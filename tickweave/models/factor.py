@@ -3,7 +3,7 @@
 The loadings are the top eigenvector of ``X'X``, where ``X`` has a row per minute and a column per
 symbol. Neither matrix is ever formed. A restarted block Lanczos iteration only asks for ``X'X V``
 with a block of trial vectors ``V``, which is two joins and two sums. All vectors stay in a table
-with a row per symbol; the driver sees only their inner products with each other.
+with a row per symbol; only their inner products with each other are collected.
 """
 
 from collections.abc import Iterator

@@ -41,6 +41,9 @@ TABLES = {
     "topic_records": _LOG,
     "misdated_records": _LOG,
     "trades": f"receipt_id bigint, {TRADE}",
+    "restored_trades": (
+        "restore_id bigint, event_time bigint, symbol string, price double, quantity double"
+    ),
     "series_points": (
         "write_id bigint, measurement string, symbol string, point_time timestamp, "
         "total_quantity double, average_price double, written_at timestamp"

@@ -34,11 +34,11 @@ class Table:
         """Add rows, writing only to the partitions that they fall into."""
         write_files(self.conform(rows), self.path, self.partition_by, self.sort_by, "append")
 
-    def read(self, partitions: Sequence[str] = ("",)) -> DataFrame:
+    def read(self, partitions: Sequence[str] = ("",), **options: str) -> DataFrame:
         """All rows, or those in the named subfolders, in which case no other is listed."""
         paths = [f"{self.path}/{name}" for name in partitions]
         if present := [path for path in paths if files.exists(self.spark, path)]:
-            reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+            reader = self.spark.read.schema(self.schema).options(basePath=self.path, **options)
             return self.conform(reader.parquet(*present))
         nulls = [F.lit(None).alias(name) for name in StructType.fromDDL(self.schema).names]
         # Spark knows that this is empty, and drops the joins and shuffles that depend on it.

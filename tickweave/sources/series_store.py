@@ -79,11 +79,11 @@ class SeriesStore:
         missing = write_log.join(self._written.read(), "write_id", "anti")
         self.write(missing.withColumn("stored_at", F.lit(None)))
 
-    def writes(self) -> DataFrame:
-        """Every raw write, also those that later ones have replaced."""
+    def writes(self, **options: str) -> DataFrame:
+        """Every raw write, also those that later ones have replaced. ``options`` go to Parquet."""
         streamed = files.matching(self._spark, f"{self._path}/streamed/*")
         tables = [self._written, *[replace(self._written, path=path) for path in streamed]]
-        return reduce(DataFrame.union, [table.read() for table in tables])
+        return reduce(DataFrame.union, [table.read(**options) for table in tables])
 
     def expired_days(self) -> list[date]:
         """The days that only have hourly points."""
@@ -108,7 +108,8 @@ class SeriesStore:
 
     def set_aside(self) -> DataFrame:
         """The writes that came after their day had expired. Its hours already hold that volume."""
-        late = lookup_join(self.writes(), self._expired.read(), ["point_date"])
+        not_yet_dropped = self.writes(ignoreMissingFiles="true")
+        late = lookup_join(not_yet_dropped, self._expired.read(), ["point_date"])
         return late.where(F.col("stored_at") > F.col("expired_at")).drop("expired_at")
 
     def read_range(
