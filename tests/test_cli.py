@@ -97,7 +97,13 @@ def test_ingest(spark, tmp_path, run, landed):
 
 @pytest.mark.parametrize(
     "command",
-    ["view silences", "view bursts", "turnover --instruments ~/listing", "latency --frames ~/feed"],
+    [
+        "view silences",
+        "view bursts",
+        "turnover --instruments ~/listing",
+        "latency --frames ~/feed",
+        "misdated --max-lead-seconds 15",
+    ],
 )
 def test_further_streams_write_rows(spark, tmp_path, run, command):
     deliver(tmp_path / "topic", "topic_records", records(FRAMES))

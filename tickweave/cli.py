@@ -93,6 +93,13 @@ def _chain(spark: SparkSession, args: Arguments) -> None:
     BatchLog(spark, f"{args.checkpoint}/batches").follow(summary, relay)
 
 
+def _misdated(spark: SparkSession, args: Arguments) -> None:
+    """Append the records that a summary keeps out for lying too far ahead to a table."""
+    records = _topic(args.source, args).stream(spark)
+    query = core.start_quarantine(records, args.target, _run(args), args.max_lead_seconds)
+    query.awaitTermination()
+
+
 def _view(spark: SparkSession, args: Arguments) -> None:
     """Keep another live view of a topic: candles, alerts, rollups or bursts."""
     records = _topic(args.source, args).stream(spark)
@@ -311,6 +318,8 @@ def build_parser() -> Parser:
     command(_summarize, _topic_options, _summary_options, _watermark_options, _stream_options)
     chain = command(_chain, _feed_options, _summary_options, _watermark_options, _stream_options)
     _topic_options(chain, "--via")
+    misdated = command(_misdated, _topic_options, _table_option, _stream_options)
+    misdated.add_argument("--max-lead-seconds", type=int, required=True, help="as for the summary")
 
     view = command(_view, _topic_options, _table_option, _stream_options)
     view.add_argument("name", choices=[*_LIVE_TABLES, *_WINDOWED_VIEWS])

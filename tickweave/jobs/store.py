@@ -175,8 +175,8 @@ def series_retention(
 ) -> DataFrame:
     """Keep a week of 10-second points, and replace older ones by hourly points.
 
-    Age is counted in whole UTC days back from the latest write. The swap is atomic, so a stop loses
-    no point. Returns both tiers, 'raw' and 'hourly'.
+    Age is counted in whole UTC days back from the latest write. A day expires only once its hours
+    are stored, so a stop loses no point. Returns both tiers, 'raw' and 'hourly'.
     """
     store = _loaded_store(spark, data_dir, output)
     store.expire(keep_days)

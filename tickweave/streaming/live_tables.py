@@ -59,11 +59,11 @@ class LiveCandles:
         )
 
     def _merge(self, trades: DataFrame, batch_id: int) -> None:
-        name = batch_name(trades.sparkSession, batch_id)
+        name, time = batch_name(trades.sparkSession, batch_id), F.col("minute_ms")
         with cached(_candles_of_batch(trades)) as new:
-            hours, minutes = new.agg(F.collect_set("hour_ms"), F.collect_set("minute_ms")).first()
+            hours, first, last = new.agg(F.collect_set("hour_ms"), F.min(time), F.max(time)).first()
             stored = self.table.read([f"hour_ms={hour}" for hour in hours])
-            self.table.upsert(_revised(stored.where(F.col("minute_ms").isin(minutes)), new, name))
+            self.table.upsert(_revised(stored.where(time.between(first, last)), new, name))
 
 
 def _candles_of_batch(trades: DataFrame) -> DataFrame:
