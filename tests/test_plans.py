@@ -1,7 +1,6 @@
 """The shape of the plans: shuffles, pushdown, broadcasts and scratch space."""
 
 import os
-import re
 from unittest.mock import MagicMock
 
 import pytest
@@ -12,7 +11,7 @@ from tickweave.functions.clock import bucket_no, floor_to, utc_date
 from tickweave.jobs import charts, ingest, stages, summary
 from tickweave.operators import bars, dashboards, distributions, indicators, reports, series
 from tickweave.operators.sequences import markouts
-from tickweave.plans.sizing import BROADCAST_LIMIT_SETTING, lookup_join
+from tickweave.plans.sizing import BROADCAST_LIMIT_SETTING, lookup_join, summary_to_join
 from tickweave.plans.workspace import new_folder
 from tickweave.session import widen_shuffles
 from tickweave.sources.tables import read_table
@@ -32,15 +31,14 @@ def larger_dir(sample_dir, read):
 def test_the_summary_reads_one_column_parses_it_once_and_shuffles_once(spark, larger_dir):
     plan = plan_of(summary.trade_summary(spark, larger_dir))
     assert "ReadSchema: struct<value:binary>" in plan
-    assert plan.count("StructField(data,") == 1
+    assert plan.count("from_json(StructField(data") == 1
     assert plan.count("Exchange") == 1 and "partial_sum" in plan and "Python" not in plan
 
 
 @pytest.mark.parametrize("job", [stages.subscription_filter, ingest.trade_decode])
 def test_relay_and_decoder_parse_a_regular_frame_once_and_shuffle_none(spark, larger_dir, job):
     frames_side = plan_of(job(spark, larger_dir)).split("BroadcastExchange")[0]
-    parses = re.findall(r"from_json\(StructField\(three,\w+\(\w+\(StructField\((\w+)", frames_side)
-    assert len(parses) - parses.count("unused") == 1 and "Exchange" not in frames_side
+    assert frames_side.count("substring_index") == 1 and "Exchange" not in frames_side
 
 
 def test_dashboard_reads_drop_unwanted_writes_before_their_first_shuffle(
@@ -102,6 +100,16 @@ def test_a_crowded_millisecond_is_split_among_tasks_for_its_markouts(spark, conf
     assert "SortMergeJoin(skew=true)" in plan_of(result)
 
 
+def test_a_hot_key_is_split_when_it_meets_its_own_summary(spark, configure, many_partitions):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(20_000, numPartitions=8).withColumn("key", F.least("id", F.lit(100)))
+    joined = rows.join(summary_to_join(rows, ["key"], F.min("id").alias("least")), "key")
+    assert [row.least for row in joined.collect()].count(100) == 19_900
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
 def test_rankings_are_cut_down_before_the_shuffle(read):
     lines = plan_of(reports.largest_trades(read("trades"))).splitlines()
     assert any("WindowGroupLimit" in line and "Partial" in line for line in lines)

@@ -7,6 +7,7 @@ The number of passes grows with the logarithm of a component's size, not with it
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickweave.plans.sizing import summary_to_join
 from tickweave.plans.workspace import pin
 
 
@@ -23,17 +24,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return summary_to_join(edges, ["high"], F.min("low").alias("least"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
+    least = _least_neighbours(edges).withColumnRenamed("high", "low")
     return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
     return (
-        edges.join(least, "high")
+        edges.join(_least_neighbours(edges), "high")
         .select(F.explode(F.array("high", "low")).alias("high"), F.col("least").alias("low"))
         .where(F.col("high") != F.col("low"))
         .distinct()

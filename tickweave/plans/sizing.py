@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.plans.workspace import pin
@@ -58,3 +58,13 @@ def lookup_join(
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted = rows.withColumn("_salt", salt).join(copies.hint("merge"), [*on, "_salt"], how)
     return salted.drop("_salt")
+
+
+def summary_to_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregates per key, to be joined to a table in which some of the keys are hot.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. After a
+    plain ``groupBy`` Spark would skip that shuffle, so the keys are grouped inside a struct.
+    """
+    grouped = rows.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates)
+    return grouped.select("_keys.*", *grouped.columns[1:])
