@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import least_reachable, with_clashes
 from tests.support import assert_rows, rows_of
@@ -63,6 +64,15 @@ def test_chains_copies_and_labels_in_small_tiles_equal_brute_force(spark):
     assert_rows(found, expected)
 
 
+def test_five_billion_links_of_one_group_of_near_copies_are_counted(spark):
+    noise = [F.hash("id", F.lit(n)) / 2.0**37 for n in range(8)]
+    is_stray = F.col("id") == 100_000
+    embedding = F.array(F.lit(1.0), F.when(is_stray, 0.12).otherwise(0.0), *noise)
+    copies = spark.range(100_001).select("id", embedding, F.lit(1))
+    found = near_duplicate_vectors(copies.toDF("vec_id", "embedding", "label"))
+    assert_rows(found.groupBy("n_links", "component_id").count(), [(100_000, 0, 100_001)])
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     alone = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]

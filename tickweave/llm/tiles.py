@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickweave.plans.sizing import summary_to_join
 from tickweave.plans.workspace import pin
 
 TILE = ("low_block", "high_block")
@@ -39,7 +40,7 @@ def merge_labels(
     return np.array(current, np.int64)
 
 
-def block_of(keys: Sequence[str], blocks: Column) -> Column:
+def _block_of(keys: Sequence[str], blocks: Column) -> Column:
     """One of so many blocks, by hash."""
     return F.pmod(F.xxhash64(F.lit("block"), *keys), blocks)
 
@@ -51,11 +52,29 @@ def _once_for_each(rows: DataFrame, name: str, first: Column, last: Column) -> D
     return rows.withColumn(name, F.explode(stretches)).withColumn(name, F.explode(numbers))
 
 
-def into_tiles(rows: DataFrame, block: Column, partners: Column) -> DataFrame:
-    """Copy each row to the ``TILE`` where its ``block`` meets each block below ``partners``."""
-    copies = _once_for_each(rows.withColumn("block", block), "partner", F.lit(0), partners - 1)
-    corners = F.least("block", "partner"), F.greatest("block", "partner")
-    return copies.withColumns(dict(zip(TILE, corners))).drop("partner")
+def tiles_across_parts(members: DataFrame, group: Sequence[str], tile_load: int) -> DataFrame:
+    """Copy the members of each group to the ``TILE`` where their ``block`` meets each other block.
+
+    ``members`` has ``node``, its ``load``, and the ``root`` of the part that it is known to be
+    linked with. The blocks of a group's largest part, whose rows are marked by ``leads``, do not
+    meet each other, so a large group of copies costs no more than its size times its strays.
+    """
+    parts = members.groupBy(*group, "root").agg(F.sum("load").alias("load"))
+    largest = F.max(F.struct("load", "root")).alias("main")
+    shapes = summary_to_join(parts, group, largest, F.sum("load").alias("total"))
+    stray_blocks = F.ceil((F.col("total") - F.col("main.load")) / tile_load)
+    main_blocks = F.ceil(F.col("main.load") / tile_load)
+
+    leads, key = F.col("root") == F.col("main.root"), [*group, "node"]
+    in_main_block = stray_blocks + _block_of(key, main_blocks)
+    block = F.when(leads, in_main_block).otherwise(_block_of(key, stray_blocks))
+    last_partner = stray_blocks + F.when(leads, 0).otherwise(main_blocks) - 1
+    unsettled = members.join(shapes.where(stray_blocks > 0), list(group))
+    blocked = unsettled.withColumns({"leads": leads, "block": block})
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    return _once_for_each(blocked, "partner", F.lit(0), last_partner).select(
+        *members.columns, "leads", "block", low.alias(TILE[0]), high.alias(TILE[1])
+    )
 
 
 def link_within_groups(
@@ -84,7 +103,7 @@ def link_within_groups(
         .select("group", "size", F.ceil(F.col("total") / block_load).alias("blocks"))
     )
     is_anchor = F.pmod(F.xxhash64("node", "group"), F.col("size")) < _ANCHORS
-    own = block_of(["group", "node"], F.col("blocks"))
+    own = _block_of(["group", "node"], F.col("blocks"))
     blocked = _once_for_each(
         members.join(sizes, "group").withColumns({"root": F.col("node"), "leads": is_anchor}),
         "block",
@@ -92,34 +111,14 @@ def link_within_groups(
         F.when(is_anchor, F.col("blocks") - 1).otherwise(own),
     )
     first = pin(_relabel(blocked, payload, ["block"], link, ["group", "load", "blocks"]))
-    second = _relabel(_open_tiles(first, tile_load), payload, TILE, link, [])
-    edges = first.select("node", "root").unionByName(second)
-    return edges.where(F.col("node") != F.col("root")).distinct()
-
-
-def _open_tiles(first: DataFrame, tile_load: int) -> DataFrame:
-    """The tiles for every pair of a split group that does not lie within its main part."""
-    nodes = (
+    split = (
         first.where(F.col("blocks") > 1)
         .groupBy("group", "node")
         .agg(F.min("root").alias("root"), F.max("load").alias("load"))
     )
-    shapes = (
-        nodes.groupBy("group", "root")
-        .agg(F.sum("load").alias("load"))
-        .groupBy("group")
-        .agg(F.max(F.struct("load", "root")).alias("main"), F.sum("load").alias("total"))
-        .where(F.col("total") > F.col("main.load"))
-    )
-    stray_blocks = F.ceil((F.col("total") - F.col("main.load")) / tile_load)
-    main_blocks = F.ceil(F.col("main.load") / tile_load)
-    is_main, key = F.col("root") == F.col("main.root"), ["group", "node"]
-    in_main_block = stray_blocks + block_of(key, main_blocks)
-    return into_tiles(
-        nodes.join(shapes, "group"),
-        F.when(is_main, in_main_block).otherwise(block_of(key, stray_blocks)),
-        F.when(is_main, stray_blocks).otherwise(stray_blocks + main_blocks),
-    ).withColumn("leads", is_main)
+    second = _relabel(tiles_across_parts(split, ["group"], tile_load), payload, TILE, link, [])
+    edges = first.select("node", "root").unionByName(second)
+    return edges.where(F.col("node") != F.col("root")).distinct()
 
 
 def _relabel(

@@ -3,6 +3,9 @@
 A vector is described by its nearest pivots, nearest first, and is posted in the inverted lists of
 the leading ones (Amato and Savino, "Approximate Similarity Search in Metric Spaces using Inverted
 Files", 2008). Vectors that meet in a list and share enough pivots are verified by their cosine.
+
+Those within half the link angle of a pivot form its core. By the triangle inequality they all link
+with each other, so a dense group of near copies is counted without comparing its pairs.
 """
 
 import math
@@ -15,12 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.llm.frames import bounded_sample
-from tickweave.llm.tiles import TILE, block_of, into_tiles, merge_labels
+from tickweave.llm.tiles import TILE, merge_labels, tiles_across_parts
 from tickweave.plans.graph import connected_components
+from tickweave.plans.sizing import summary_to_join
 from tickweave.plans.workspace import pin
 
 # Pivots lie this many link angles apart. Closer ones would tear a dense group of copies apart.
 _PIVOT_SPACING = 2.5
+# More than rounding a pivot to single precision can change a cosine.
+_CORE_MARGIN = 1e-6
 _PRODUCT_CELLS = 1 << 22
 
 
@@ -49,39 +55,47 @@ def _scaled(vectors: pa.Array, width: int) -> np.ndarray:
 
 def _directions(vectors: pa.Array, width: int) -> np.ndarray:
     rows = _scaled(vectors, width)
-    return (rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype(np.float32)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def _choose_pivots(points: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
-    """Well separated unit vectors from a bounded sample."""
+    """Well separated unit vectors from a bounded sample, each amid its near copies there."""
     count, width = points.agg(F.count("*"), F.max(F.size("embedding"))).fillna(1).first()
     wanted = max(min(math.ceil(2 * math.sqrt(count)), index.max_pivot_values // width), 1)
     sample = bounded_sample(points.select("embedding"), "embedding", wanted).toArrow()
-    pivots, kept = _directions(sample["embedding"], width), 0
+    candidates = _directions(sample["embedding"], width).astype(np.float32)
+    pivots, kept = np.empty_like(candidates), 0
     too_close = math.cos(min(_PIVOT_SPACING * math.acos(threshold), math.pi / 3))
-    for candidate in pivots:
+    for candidate in candidates:
         if not kept or (pivots[:kept] @ candidate).max() < too_close:
-            pivots[kept] = candidate
+            centre = candidate + candidates[candidates @ candidate > max(threshold, 0)].sum(axis=0)
+            pivots[kept] = centre / np.linalg.norm(centre)
             kept += 1
     return pivots[:kept]
 
 
-def _nearest_pivots(pivots: np.ndarray, count: int) -> Column:
-    """The numbers of the pivots nearest to ``embedding``, in order."""
+def _description(pivots: np.ndarray, count: int, threshold: float) -> Column:
+    """The pivots ``nearest`` to ``embedding``, in order, and whether it is ``in_core``."""
     count, step = min(count, len(pivots)), max(_PRODUCT_CELLS // max(pivots.shape), 1)
+    core_cosine = math.cos(math.acos(threshold) / 2) + _CORE_MARGIN
 
-    @F.arrow_udf("array<int>")
     def describe(vectors: pa.Array) -> pa.Array:
-        found = []
-        for first in range(0, len(vectors), step):
-            distance = -(_directions(vectors[first : first + step], pivots.shape[1]) @ pivots.T)
-            nearest = np.argpartition(distance, count - 1, axis=1)[:, :count]
-            order = np.argsort(np.take_along_axis(distance, nearest, axis=1), axis=1)
-            found.append(np.take_along_axis(nearest, order, axis=1).astype(np.int32))
+        directions = _directions(vectors, pivots.shape[1])
+        distance = -(directions.astype(np.float32) @ pivots.T)
+        nearest = np.argpartition(distance, count - 1, axis=1)[:, :count]
+        order = np.argsort(np.take_along_axis(distance, nearest, axis=1), axis=1)
+        nearest = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
+        in_core = (directions * pivots[nearest[:, 0]]).sum(axis=1) >= core_cosine
         offsets = count * np.arange(len(vectors) + 1, dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(found).ravel())
+        lists = pa.ListArray.from_arrays(offsets, nearest.ravel())
+        return pa.StructArray.from_arrays([lists, in_core], ["nearest", "in_core"])
+
+    @F.arrow_udf("nearest array<int>, in_core boolean")
+    def in_steps(vectors: pa.Array) -> pa.Array:
+        starts = range(0, len(vectors), step)
+        return pa.concat_arrays([describe(vectors[first : first + step]) for first in starts])
 
-    return describe("embedding")
+    return in_steps("embedding")
 
 
 def _search_tile(rows: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
@@ -91,6 +105,7 @@ def _search_tile(rows: pa.Table, threshold: float, index: PivotIndex) -> pa.Tabl
     nearest = pc.list_flatten(rows["nearest"]).to_numpy().reshape(len(rows), -1)
     block, everyone = rows["block"].to_numpy(), np.arange(len(rows))
     left, right = everyone[block == low], everyone[block == high]
+    cores = rows["root"].to_numpy()
     in_use, columns = np.unique(nearest, return_inverse=True)
 
     def shared(counted: np.ndarray | bool) -> np.ndarray:
@@ -102,6 +117,7 @@ def _search_tile(rows: pa.Table, threshold: float, index: PivotIndex) -> pa.Tabl
     in_earlier_list = (nearest < pivot) & (np.arange(nearest.shape[1]) < index.posted_in)
     is_candidate = shared(True) >= min(index.min_shared, nearest.shape[1])
     is_candidate &= shared(in_earlier_list) == 0
+    is_candidate &= cores[left, None] != cores[right]
     if low == high:
         is_candidate = np.triu(is_candidate, 1)
 
@@ -120,25 +136,39 @@ def _search_tile(rows: pa.Table, threshold: float, index: PivotIndex) -> pa.Tabl
     return pa.table(found | {"root": roots}).filter(links > 0)
 
 
-def _search_lists(points: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """Build the inverted lists, cut the long ones into tiles and search every tile."""
-    nearest = _nearest_pivots(_choose_pivots(points, threshold, index), index.described_by)
-    described = pin(points.withColumns({"width": F.size("embedding"), "nearest": nearest}))
-    in_list = ["label", "width", "pivot"]
+def _find_links(points: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """Rows as ``_search_tile`` gives them, for every core and every tile of the inverted lists."""
+    pivots = _choose_pivots(points, threshold, index)
+    about = _description(pivots, index.described_by, threshold).alias("about")
+    described = pin(points.select("*", F.size("embedding").alias("width"), about))
+    described = described.select(*points.columns, "width", "about.*")
+    in_list, own_pivot = ["label", "width", "pivot"], F.col("nearest")[0]
+
+    central = described.where("in_core").withColumn("pivot", own_pivot)
+    size, least = F.sum("copies").alias("size"), F.min("node").alias("root")
+    cores = summary_to_join(central, in_list, size, least)
+    links = (F.col("size") - F.col("copies")).alias("links")
+    in_cores = central.join(cores, in_list).select("point", "node", links, "root")
+
     postings = described.select(
-        "point", "label", "width", F.explode(F.slice("nearest", 1, index.posted_in)).alias("pivot")
+        "point",
+        "node",
+        "label",
+        "width",
+        F.explode(F.slice("nearest", 1, index.posted_in)).alias("pivot"),
+        F.when(F.col("in_core"), -1 - own_pivot).otherwise(F.col("point")).alias("root"),
+        F.lit(1).alias("load"),
     )
-    lengths = postings.groupBy(in_list).count().where(F.col("count") > 1)
-    blocks = F.ceil(F.col("count") / index.block_rows)
 
     def search(rows: pa.Table) -> pa.Table:
         return _search_tile(rows, threshold, index)
 
     return (
-        into_tiles(postings.join(lengths, in_list), block_of(["point"], blocks), blocks)
-        .join(described.drop("label", "width"), "point")
+        tiles_across_parts(postings, in_list, index.block_rows)
+        .join(described.select("point", "copies", "embedding", "nearest"), "point")
         .groupBy(*in_list, *TILE)
         .applyInArrow(search, "point long, node long, links long, root long")
+        .union(in_cores)
     )
 
 
@@ -168,9 +198,9 @@ def near_duplicate_vectors(
     distinct = usable.groupBy(same).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     points = pin(distinct.withColumn("point", F.monotonically_increasing_id()))
     members = pin(usable.join(points, same).drop(*same))
-    found = pin(_search_lists(points, threshold, index))
+    found = pin(_find_links(points, threshold, index))
 
-    degrees = found.groupBy("point").agg(F.sum("links").alias("links"))
+    degrees = summary_to_join(found, ["point"], F.sum("links").alias("links"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     counted = members.join(degrees, "point", "left").select("vec_id", n_links.alias("n_links"))
     edges = members.select("vec_id", "node").union(found.select("node", "root")).distinct()
