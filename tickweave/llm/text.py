@@ -1,4 +1,4 @@
-"""Splitting and hashing the texts of one task, a few megabytes at a time."""
+"""Splitting and hashing the texts of one task, about a megabyte at a time."""
 
 import re
 import string
@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of tiny texts stays small too.
 _ROW_BYTES = 256
 
