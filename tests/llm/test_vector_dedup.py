@@ -83,5 +83,10 @@ def test_odd_vectors_link_with_nothing(spark):
     assert_rows(near_duplicate_vectors(embeddings(spark, alone + linked)), expected)
 
 
+def test_one_vector_under_many_labels_links_with_nothing(spark):
+    rows = [(n, [1.0, 2.0], n) for n in range(3_000)]
+    assert near_duplicate_vectors(embeddings(spark, rows)).where("kept").count() == 3_000
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_vectors(embeddings(spark, [])).isEmpty()

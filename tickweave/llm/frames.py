@@ -19,14 +19,14 @@ def uniform_draw(purpose: str, seed: int) -> Column:
     return (F.shiftrightunsigned(bits, 12) + 0.5) / float(1 << 52)
 
 
-def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """The ``max_rows`` rows whose ``key`` has the least hashes.
+def bounded_sample(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """The ``max_rows`` rows whose ``keys``, which tell all rows apart, have the least hashes.
 
     A filter first thins them to about twice as many. With the limit alone, every partition would
     send ``max_rows`` rows to one task.
     """
     share = 2 * (max_rows + 50) / max(rows.count(), 1)
-    hashed = F.xxhash64(key)
+    hashed = F.xxhash64(*keys)
     return rows.where(hashed / 2.0**64 + 0.5 <= share).orderBy(hashed).limit(max_rows)
 
 
@@ -37,7 +37,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     for one id the greatest counts. Only the drawn ids are broadcast, so the corpus is not shuffled.
     """
     known = labels.select("doc_id", "label").dropna().groupBy("doc_id")
-    drawn = bounded_sample(known.agg(F.max("label").alias("label")), "doc_id", max_rows)
+    drawn = bounded_sample(known.agg(F.max("label").alias("label")), ["doc_id"], max_rows)
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")

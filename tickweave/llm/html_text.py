@@ -69,9 +69,9 @@ def fit_extractor(
             packed = text.binary_array(features.T.ravel(), each)
             yield pa.record_batch({"features": packed, "label": labels})
 
-    pages = examples.select("html", "text").toDF("text", "main").dropna()
+    pages = examples.select("html", "text").toDF("text", "main").dropna().distinct()
     nodes = (
-        bounded_sample(pages, "text", max_pages)
+        bounded_sample(pages, pages.columns, max_pages)
         .repartition(examples.sparkSession.sparkContext.defaultParallelism)
         .mapInArrow(describe, "features binary, label boolean")
         .orderBy(F.xxhash64("features", "label"))

@@ -62,7 +62,7 @@ def _choose_pivots(points: DataFrame, threshold: float, index: PivotIndex) -> np
     """Well separated unit vectors from a bounded sample, each amid its near copies there."""
     count, width = points.agg(F.count("*"), F.max(F.size("embedding"))).fillna(1).first()
     wanted = max(min(math.ceil(2 * math.sqrt(count)), index.max_pivot_values // width), 1)
-    sample = bounded_sample(points.select("embedding"), "embedding", wanted).toArrow()
+    sample = bounded_sample(points, ["label", "embedding"], wanted).select("embedding").toArrow()
     candidates = _directions(sample["embedding"], width).astype(np.float32)
     pivots, kept = np.empty_like(candidates), 0
     too_close = math.cos(min(_PIVOT_SPACING * math.acos(threshold), math.pi / 3))
