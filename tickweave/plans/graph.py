@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.plans.sizing import summary_to_join
-from tickweave.plans.workspace import pin
+from tickweave.plans.workspace import pin_narrow
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = pin(edges.where(F.col("high") != F.col("low")))
+    edges = pin_narrow(edges.where(F.col("high") != F.col("low")))
     while not _only_stars(edges):
-        edges = pin(_small_star(_large_star(edges)))
+        edges = pin_narrow(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.plans.workspace import pin
+from tickweave.plans.workspace import pin, pin_narrow
 
 BROADCAST_LIMIT_SETTING = "spark.tickweave.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
@@ -23,20 +23,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _pin_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """The rows, computed once, and whether they may be broadcast.
+def _is_small(pinned: DataFrame) -> bool:
+    """Whether rows may be broadcast, by their measured size.
 
     Spark's own estimate is no proof: it ignores compression and the fan-out of an ``explode``.
     """
-    rows = pin(rows)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return rows, size <= broadcast_limit(rows.sparkSession)
+    size = pinned.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= broadcast_limit(pinned.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """One side of a join without hot keys: broadcast if it measures small enough, else shuffled."""
-    rows, is_small = _pin_and_measure(rows)
-    return rows.hint("broadcast" if is_small else "merge")
+    rows = pin_narrow(rows)
+    return rows.hint("broadcast" if _is_small(rows) else "merge")
 
 
 def lookup_join(
@@ -49,8 +48,8 @@ def lookup_join(
     that no task gets all the rows of a hot key; adaptive execution splits the parts that are still
     too large. ``how`` is inner, left, semi or anti.
     """
-    lookup, is_small = _pin_and_measure(lookup)
-    if is_small:
+    lookup = pin(lookup)
+    if _is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     salts = int(rows.sparkSession.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
     # A hash, unlike a random number, is the same in a retried task. The partition parts copies.

@@ -28,3 +28,12 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, keep them in the shared scratch space and cut their lineage."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def pin_narrow(rows: DataFrame) -> DataFrame:
+    """``pin`` a table that is far smaller than the job's input, such as ids, in a file per core.
+
+    Shuffles are as wide as the input needs, and would leave a tiny file for each partition.
+    ``coalesce`` would spare the shuffle, but a task then holds the buffers of all its merge joins.
+    """
+    return pin(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
