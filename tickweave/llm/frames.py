@@ -57,7 +57,8 @@ def with_totals_before(
     The rows are sorted into even ranges, which hand on only their totals, so a hot key is summed by
     many tasks.
     """
-    ranged = pin(sort_into_ranges(rows, keys, order)).withColumns(dict(values))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    ranged = pin(sort_into_ranges(rows, keys, order).coalesce(cores)).withColumns(dict(values))
     part = [*keys, "_range"]
 
     def before(name: str, group: Sequence[str], position: str) -> Column:

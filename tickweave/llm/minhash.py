@@ -25,7 +25,7 @@ from tickweave.llm import text
 from tickweave.llm.tiles import link_within_groups, merge_labels
 from tickweave.plans.graph import connected_components
 from tickweave.plans.sizing import broadcast_if_small, lookup_join
-from tickweave.plans.workspace import pin
+from tickweave.plans.workspace import pin, pin_narrow
 
 HASHES = 256
 BATCH = 32
@@ -139,7 +139,7 @@ def _buckets(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> D
     survives with must share one of its first few rare values, and meets it under that value.
     """
     buckets = distinct.select("node", F.explode("bands").alias("group"))
-    crowded = pin(_crowded(buckets, similarity.crowd_size))
+    crowded = pin_narrow(_crowded(buckets, similarity.crowd_size))
     if crowded.isEmpty():
         return buckets
 
@@ -242,7 +242,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     sketches = pin(texts.mapInArrow(sketch, _SKETCH_SCHEMA))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     same_in_copies = [F.first(name).alias(name) for name in ("n_shingles", "signature", "bands")]
-    distinct = pin(linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), *same_in_copies))
+    per_set = linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), *same_in_copies)
+    files = max(sketches.rdd.getNumPartitions(), docs.sparkSession.sparkContext.defaultParallelism)
+    distinct = pin(per_set.coalesce(files))
 
     copies = linkable.select("digest", "doc_id").join(distinct.select("digest", "node"), "digest")
     edges = copies.drop("digest").union(_near_links(texts, distinct, similarity))

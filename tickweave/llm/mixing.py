@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickweave.llm.frames import uniform_draw, with_totals_before
 from tickweave.plans.sizing import lookup_join
-from tickweave.plans.workspace import pin
+from tickweave.plans.workspace import pin, pin_narrow
 
 _LEAST_QUALITY = 1e-30
 
@@ -109,7 +109,7 @@ def mix_sources(
         .groupBy("source_key")
         .agg(F.max("key").alias("last_key"))
     )
-    return Mix(docs, draws, targets.join(last_keys, "source_key", "left"), key)
+    return Mix(docs, draws, pin_narrow(targets.join(last_keys, "source_key", "left")), key)
 
 
 def _targets(
@@ -125,7 +125,7 @@ def _targets(
     given = positive.groupBy(_source_key()).agg(F.max("weight").alias("weight"))
     sizes = draws.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     cap = F.when(F.col("weight").isNotNull(), F.col("source_size") * float(max_epochs))
-    sources = pin(sizes.join(given, "source_key", "left").withColumn("cap", cap))
+    sources = pin_narrow(sizes.join(given, "source_key", "left").withColumn("cap", cap))
     total, all_caps = sources.agg(F.sum("source_size"), F.sum("cap")).fillna(0).first()
 
     roomiest_first = with_totals_before(

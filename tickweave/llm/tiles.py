@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.plans.sizing import summary_to_join
-from tickweave.plans.workspace import pin
+from tickweave.plans.workspace import pin_narrow
 
 TILE = ("low_block", "high_block")
 _ANCHORS = 6
@@ -110,7 +110,7 @@ def link_within_groups(
         F.when(is_anchor, 0).otherwise(own),
         F.when(is_anchor, F.col("blocks") - 1).otherwise(own),
     )
-    first = pin(_relabel(blocked, payload, ["block"], link, ["group", "load", "blocks"]))
+    first = pin_narrow(_relabel(blocked, payload, ["block"], link, ["group", "load", "blocks"]))
     split = (
         first.where(F.col("blocks") > 1)
         .groupBy("group", "node")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickweave.llm import recurrent, text
 from tickweave.llm.frames import labelled_sample
-from tickweave.plans.workspace import pin
+from tickweave.plans.workspace import pin_narrow
 
 WINDOW = 32
 STRIDE = 16
@@ -175,7 +175,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
             found.append(least.view(np.int64))
         return pa.array(found, pa.list_(pa.int64()))
 
-    marked = pin(sample.withColumn("prints", text.map_texts(fingerprints, "array<long>")))
+    marked = pin_narrow(sample.withColumn("prints", text.map_texts(fingerprints, "array<long>")))
     firsts = (
         marked.select("doc_id", "label", F.explode("prints").alias("print"))
         .groupBy("label", "print")
@@ -184,7 +184,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
         .count()
         .where(F.col("count") == _FINGERPRINTS)
     )
-    return marked.join(F.broadcast(pin(firsts)), "doc_id", "semi").select("label", "text")
+    return marked.join(F.broadcast(pin_narrow(firsts)), "doc_id", "semi").select("label", "text")
 
 
 def _words_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Words]]:

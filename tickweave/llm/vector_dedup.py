@@ -21,7 +21,7 @@ from tickweave.llm.frames import bounded_sample
 from tickweave.llm.tiles import TILE, merge_labels, tiles_across_parts
 from tickweave.plans.graph import connected_components
 from tickweave.plans.sizing import summary_to_join
-from tickweave.plans.workspace import pin
+from tickweave.plans.workspace import pin, pin_narrow
 
 # Pivots lie this many link angles apart. Closer ones would tear a dense group of copies apart.
 _PIVOT_SPACING = 2.5
@@ -197,7 +197,7 @@ def near_duplicate_vectors(
     usable = rows.where(is_usable)
     distinct = usable.groupBy(same).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     points = pin(distinct.withColumn("point", F.monotonically_increasing_id()))
-    members = pin(usable.join(points, same).drop(*same))
+    members = pin_narrow(usable.join(points, same).drop(*same))
     found = pin(_find_links(points, threshold, index))
 
     degrees = summary_to_join(found, ["point"], F.sum("links").alias("links"))
