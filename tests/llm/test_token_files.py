@@ -40,11 +40,12 @@ def test_elias_fano_is_near_the_least_space_and_checks_its_bounds():
 
 
 @pytest.mark.parametrize("vocabulary", [VOCABULARY, "byte_bpe_50k.json"])
-def test_encoding_word_by_word_equals_encoding_whole_texts(spark, vocabulary):
+@pytest.mark.parametrize("memory", [3, 1 << 16])
+def test_encoding_word_by_word_equals_encoding_whole_texts(spark, vocabulary, memory):
     rng = np.random.default_rng(1)
     texts = ["".join(rng.choice(AWKWARD, rng.integers(30))) for _ in range(5_000)]
     texts += ["a" * size + end for size in range(30) for end in ("", "b", "c", "\0")]
-    encoder = ship_encoder(spark, tokenizer_path(vocabulary), end_id=2)()
+    encoder = ship_encoder(spark, tokenizer_path(vocabulary), end_id=2, remembered_words=memory)()
     for some in (texts, texts[::-1], [""]):
         ids, offsets = encoder.encode([one.encode() for one in some])
         found = [own.tolist() for own in np.split(ids, offsets[1:-1])]
@@ -53,7 +54,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(spark, vocabulary):
 
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts():
     merging = Tokenizer(models.BPE({"e": 0, " ": 1, "e ": 2}, [("e", " ")]))
-    ids, _ = Encoder(merging.to_str(), end_id=70_000).encode([b"e e"])
+    ids, _ = Encoder(merging.to_str(), 70_000, remembered_words=8).encode([b"e e"])
     assert ids.tolist() == [2, 0, 70_000]
 
 

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from tickweave.llm import text
 from tickweave.llm.tokenizing import ship_encoder
 
+# Half the usual number, since the same workers also have to hold the pools.
+_REMEMBERED_WORDS = 1 << 20
 _CHUNK_SCHEMA = (
     "doc_id long, row long, repeat long, start long, length long, doc_tokens long, ids binary"
 )
@@ -165,7 +167,7 @@ def pack_documents(
 
 def _encode_in_chunks(texts: DataFrame, tokenizer_file: str, end_id: int, size: int) -> DataFrame:
     """Each document's ids, ``size`` at a time. ``repeat`` tells a task's identical rows apart."""
-    own_encoder = ship_encoder(texts.sparkSession, tokenizer_file, end_id)
+    own_encoder = ship_encoder(texts.sparkSession, tokenizer_file, end_id, _REMEMBERED_WORDS)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()

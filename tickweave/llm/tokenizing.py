@@ -11,8 +11,7 @@ from tokenizers import Tokenizer
 
 from tickweave.llm import text
 
-# A worker remembers this many words of up to 23 bytes and 11 ids: 100 MB with 16-bit ids.
-_MEMORY_BITS = 21
+# Only words within these two sizes are remembered. With 16-bit ids each takes 48 bytes.
 _KEY_BYTES = 23
 _ENTRY_IDS = 11
 _WORDS_PER_CALL = 256
@@ -33,7 +32,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def ship_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[], "Encoder"]:
+def ship_encoder(
+    spark: SparkSession, path: str, end_id: int, remembered_words: int = 1 << 21
+) -> Callable[[], "Encoder"]:
     """Broadcast a vocabulary file, a few megabytes. In a task, the result gives its ``Encoder``.
 
     A worker keeps its encoder in its own copy of the broadcast, so all its tasks share one.
@@ -41,9 +42,10 @@ def ship_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[], "E
     shipped = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
 
     def own_encoder() -> Encoder:
-        if "encoder" not in shipped.value:
-            shipped.value["encoder"] = Encoder(shipped.value["definition"], end_id)
-        return shipped.value["encoder"]
+        own = shipped.value
+        if "encoder" not in own:
+            own["encoder"] = Encoder(own["definition"], end_id, remembered_words)
+        return own["encoder"]
 
     return own_encoder
 
@@ -55,7 +57,7 @@ class Encoder:
     once, which is several times faster. One that fails a probe of this gets whole texts instead.
     """
 
-    def __init__(self, definition: str, end_id: int):
+    def __init__(self, definition: str, end_id: int, remembered_words: int):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -66,8 +68,8 @@ class Encoder:
         greatest = max(self._tokenizer.get_vocab_size() - 1, end_id)
         self.dtype = np.dtype("<u2" if greatest < 1 << 16 else "<u4")
         # A word's slot holds its very bytes, and the number of its ids followed by those.
-        self._keys = np.zeros((1 << _MEMORY_BITS, 3), np.uint64)
-        self._entries = np.zeros((1 << _MEMORY_BITS, 1 + _ENTRY_IDS), self.dtype)
+        self._keys = np.zeros((remembered_words, 3), np.uint64)
+        self._entries = np.zeros((remembered_words, 1 + _ENTRY_IDS), self.dtype)
         self._by_words = np.array_equal(self._in_words([_PROBE])[0], self._whole([_PROBE])[0])
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +90,7 @@ class Encoder:
         data = b"".join(texts)
         text_edges = text.offsets_of(np.array([len(raw) for raw in texts]))
         edges = _word_edges(data, text_edges)
-        keys, slots = _keys_and_slots(data, edges)
+        keys, slots = _keys_and_slots(data, edges, len(self._keys))
         differs = self._keys.take(slots, axis=0) ^ keys
         new = np.flatnonzero(differs[:, 0] | differs[:, 1] | differs[:, 2] != 0)
 
@@ -112,7 +114,7 @@ class Encoder:
         return ids, offsets[np.searchsorted(edges, text_edges)]
 
 
-def _keys_and_slots(data: bytes, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _keys_and_slots(data: bytes, edges: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
     """Each word's first ``_KEY_BYTES`` and its length as three numbers, and its slot in memory."""
     padded, lengths = data + bytes(24), np.minimum(np.diff(edges), _KEY_BYTES + 1)
     keys = np.zeros((len(lengths), 3), np.uint64)
@@ -122,7 +124,7 @@ def _keys_and_slots(data: bytes, edges: np.ndarray) -> tuple[np.ndarray, np.ndar
         keys[long, part] = text.leading_bytes(padded, edges[long] + skip, lengths[long] - skip)
     keys[:, 2] = keys[:, 2] << 8 | lengths.view(np.uint64)
     hashes = ((keys[:, 2] * text.GOLDEN + keys[:, 1]) * text.GOLDEN + keys[:, 0]) * text.GOLDEN
-    return keys, (hashes >> (64 - _MEMORY_BITS)).view(np.int64)
+    return keys, ((hashes >> 32) * slots >> 32).view(np.int64)
 
 
 def _word_edges(data: bytes, text_edges: np.ndarray) -> np.ndarray:
