@@ -16,7 +16,7 @@ from tickweave.jobs import charts, microstructure, quality
 from tickweave.jobs.catalog import all_jobs
 from tickweave.operators import archive, bars, correlation, monitoring, sequences, series, smoothing
 from tickweave.operators.indicators import max_drawdown
-from tickweave.operators.price_moves import _hop_blocks, price_move_events
+from tickweave.operators.price_moves import _hop_blocks, _join_chains, price_move_events
 from tickweave.plans.graph import connected_components
 from tickweave.plans.ordered import (
     over_neighbours,
@@ -50,6 +50,11 @@ SMALL_BLOCKS = {
         lambda rows: price_move_events(rows, block_trades=32),
         microstructure.PRICE_MOVE_EVENTS_SQL,
     ),
+    "price_moves_in_spans": (
+        "trades",
+        lambda rows: price_move_events(rows, block_trades=8, span_ranges=1),
+        microstructure.PRICE_MOVE_EVENTS_SQL,
+    ),
     "correlation": (
         "trades",
         lambda rows: correlation.pairwise_correlation(
@@ -187,9 +192,11 @@ def test_one_symbol_in_one_millisecond_is_still_spread_evenly(spark, many_partit
         pytest.param(lambda rng, n: 1.005 if n % 2 else 0.995, id="exact thresholds"),
         pytest.param(lambda rng, n: 1.0, id="flat"),
         pytest.param(lambda rng, n: rng.choice([1, 1.001, 0.999, 1.02, 0.98]), id="jumps"),
+        pytest.param(lambda rng, n: 1 + rng.gauss(0, 0.0005), id="slow walk"),
     ],
 )
-def test_price_moves_equal_a_plain_loop(spark, many_partitions, step):
+@pytest.mark.parametrize("span_ranges", [2, 256])
+def test_price_moves_equal_a_plain_loop(spark, many_partitions, step, span_ranges):
     rng, prices = random.Random(8), [100.0]
     for n in range(600):
         prices.append(prices[-1] * step(rng, n))
@@ -202,7 +209,17 @@ def test_price_moves_equal_a_plain_loop(spark, many_partitions, step):
         {"receipt_id": n, "symbol": "A", "event_time": T0, "price": price, "quantity": 1.0}
         for n, price in enumerate(prices)
     ]
-    assert_rows(price_move_events(table(spark, "trades", rows), block_trades=32), expected)
+    trades = table(spark, "trades", rows)
+    assert_rows(price_move_events(trades, block_trades=32, span_ranges=span_ranges), expected)
+
+
+def slow_trend(spark, n_trades: int, trades_per_event: int):
+    return spark.range(n_trades).select(
+        *[F.col("id").alias(name) for name in ("receipt_id", "event_time", "agg_trade_id")],
+        F.lit("SLOW").alias("symbol"),
+        F.pow(F.lit(1.005), F.col("id") / (trades_per_event - 0.5)).alias("price"),
+        F.lit(1.0).alias("quantity"),
+    )
 
 
 def test_a_slow_trend_sends_its_symbols_task_one_row_per_block(spark, monkeypatch, many_partitions):
@@ -212,17 +229,31 @@ def test_a_slow_trend_sends_its_symbols_task_one_row_per_block(spark, monkeypatc
         return _hop_blocks((hopped.add(len(batch)) or batch for batch in batches), **band)
 
     monkeypatch.setattr("tickweave.operators.price_moves._hop_blocks", count_and_hop)
-    trend = spark.range(50_000).select(
-        *[F.col("id").alias(name) for name in ("receipt_id", "event_time", "agg_trade_id")],
-        F.lit("SLOW").alias("symbol"),
-        F.pow(F.lit(1.005), F.col("id") / 9_999.5).alias("price"),
-        F.lit(1.0).alias("quantity"),
-    )
+    trend = slow_trend(spark, 50_000, trades_per_event=10_000)
     events = price_move_events(trend, block_trades=1_024).select("event_no", "receipt_id")
     assert_rows(events, [(n, 10_000 * n) for n in range(5)])
     assert 49 <= hopped.value < 60
 
 
+@pytest.mark.parametrize("n_trades", [20_000, 200_000])
+def test_the_gates_in_a_symbols_task_do_not_grow_with_a_slow_trend(
+    spark, monkeypatch, many_partitions, n_trades
+):
+    handed_on = spark.sparkContext.accumulator(0)
+
+    def join_and_count(batches, **band):
+        spans = _join_chains(batches, **band)
+        return (handed_on.add(len(span["gates"].values)) or span for span in spans)
+
+    monkeypatch.setattr("tickweave.operators.price_moves._join_chains", join_and_count)
+    # Every trade is a gate of its block, and a band holds about 2,000 of them.
+    trend = slow_trend(spark, n_trades, trades_per_event=1_000)
+    events = price_move_events(trend, block_trades=512, span_ranges=4)
+    expected = list(enumerate(range(0, n_trades, 1_000)))
+    assert_rows(events.select("event_no", "receipt_id"), expected)
+    assert 2 * 2_000 <= handed_on.value < 2 * 2_010
+
+
 def test_correlation_is_null_where_a_side_is_constant_on_the_common_minutes(spark):
     rng = random.Random(2)
     rows = [("A", minute * 60_000, 0.1 if minute < 30 else rng.random()) for minute in range(60)]

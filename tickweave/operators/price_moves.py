@@ -2,22 +2,27 @@
 
 Each event depends on the one before, yet the history can be processed in parallel blocks.
 Whatever price a block is entered with, its first event must set a new high or low for the block.
-Call those few trades its gates. Three steps then give the exact result:
+Call those trades its gates. Four steps then give the exact result:
 
 1. Each block follows the chain of events from every gate, and keeps only the trades on a chain.
-2. Each symbol passes over one row per block, which tells through which gate each is entered.
-3. Each block lists the chain from that gate.
+2. Each span of blocks joins their chains, and keeps the gates of the span as a whole. However slow
+   a trend is, those are no more than the distinct prices within one band.
+3. Each symbol passes over one row per span, and then each span over one row per block, which tells
+   through which gate each is entered.
+4. Each block lists the chain from that gate.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickweave.functions.clock import bucket_no
 from tickweave.operators.trades import TRADE_ORDER, usable_receipts
@@ -25,11 +30,21 @@ from tickweave.plans.ordered import sort_into_ranges
 from tickweave.plans.workspace import pin
 
 _DETAILS = ("receipt_id", "event_time", "price")
+_GATE = ("slot", "price", "n_events", "exit_price")
 _CANDIDATES = (
-    "symbol string, block bigint, receipt_id bigint, event_time bigint, price double, "
+    "symbol string, span bigint, block bigint, receipt_id bigint, event_time bigint, price double, "
     "slot bigint, next_slot bigint, is_gate boolean, n_events bigint, exit_price double"
 )
-_ENTRIES = "symbol string, block bigint, gate_slot bigint, event_no bigint, direction string"
+# The anchor is the price of the latest event before a block; null before a symbol's first.
+_ENTRIES = pa.schema(
+    {
+        "symbol": pa.string(),
+        "block": pa.int64(),
+        "gate_slot": pa.int64(),
+        "anchor": pa.float64(),
+        "event_no": pa.int64(),
+    }
+)
 _EVENTS = (
     "symbol string, event_no bigint, receipt_id bigint, event_time bigint, price double, "
     "direction string"
@@ -37,23 +52,37 @@ _EVENTS = (
 
 
 def price_move_events(
-    trades: DataFrame, up: float = 1.005, down: float = 0.995, block_trades: int = 1 << 17
+    trades: DataFrame,
+    up: float = 1.005,
+    down: float = 0.995,
+    block_trades: int = 1 << 17,
+    span_ranges: int = 256,
 ) -> DataFrame:
-    """Per symbol: its first trade, then each first at ``up`` or ``down`` times the last event."""
+    """Per symbol: its first trade, then each first at ``up`` or ``down`` times the last event.
+
+    A span covers ``span_ranges`` sort ranges. Like ``block_trades`` it affects only the cost.
+    """
     if not 0 < down < 1 < up:
         raise ValueError("down and up must satisfy 0 < down < 1 < up")
-    ranged = sort_into_ranges(usable_receipts(trades, "price"), ["symbol"], TRADE_ORDER)
-    ordered = ranged.select("symbol", bucket_no("_row", block_trades).alias("block"), *_DETAILS)
-    candidates = pin(ordered.mapInArrow(partial(_find_chains, up=up, down=down), _CANDIDATES))
-    gates = F.sort_array(F.collect_list(F.struct("slot", "price", "n_events", "exit_price")))
-    entries = (
-        candidates.where("is_gate")
-        .groupBy("symbol", "block")
-        .agg(gates.alias("gates"))
-        .repartition("symbol")
-        .sortWithinPartitions("symbol", "block")
-        .mapInArrow(partial(_hop_blocks, up=up, down=down), _ENTRIES)
+
+    def entered(blocks: DataFrame) -> DataFrame:
+        hop = partial(_hop_blocks, up=up, down=down)
+        return _by_span(blocks).mapInArrow(hop, from_arrow_schema(_ENTRIES))
+
+    ordered = sort_into_ranges(usable_receipts(trades, "price"), ["symbol"], TRADE_ORDER).select(
+        "symbol",
+        bucket_no("_range", span_ranges).alias("span"),
+        bucket_no("_row", block_trades).alias("block"),
+        *_DETAILS,
     )
+    candidates = pin(ordered.mapInArrow(partial(_find_chains, up=up, down=down), _CANDIDATES))
+    gates = F.sort_array(F.collect_list(F.struct(*_GATE))).alias("gates")
+    blocks = candidates.where("is_gate").groupBy("symbol", "span", "block").agg(gates)
+    join_chains = partial(_join_chains, up=up, down=down)
+    spans = _by_span(blocks).mapInArrow(join_chains, blocks.schema.toNullable())
+    at_first = {"anchor": F.lit(None).cast("double"), "event_no": F.lit(0)}
+    starts = entered(spans.withColumns(at_first)).withColumnRenamed("block", "span")
+    entries = entered(blocks.join(starts.drop("gate_slot"), ["symbol", "span"]))
     return (
         candidates.join(entries, ["symbol", "block"])
         .where(F.col("slot") >= F.col("gate_slot"))
@@ -63,6 +92,23 @@ def price_move_events(
     )
 
 
+def _by_span(blocks: DataFrame) -> DataFrame:
+    return blocks.repartition("symbol", "span").sortWithinPartitions("symbol", "span", "block")
+
+
+def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[dict]]]:
+    """Each symbol and span with its blocks, one at a time, which have an array per gate field."""
+
+    def blocks() -> Iterator[dict]:
+        for batch in batches:
+            fields = dict(zip(_GATE, (own.to_numpy() for own in batch["gates"].values.flatten())))
+            bounds = pairwise(batch["gates"].offsets.to_pylist())
+            for block, (start, stop) in zip(batch.drop_columns("gates").to_pylist(), bounds):
+                yield block | {name: values[start:stop] for name, values in fields.items()}
+
+    return groupby(blocks(), itemgetter("symbol", "span"))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup sorted batches into one table per symbol and block."""
 
@@ -133,33 +179,58 @@ def _find_chains(
         yield from kept.to_batches()
 
 
+def _first_outside(
+    prices: np.ndarray, anchors: np.ndarray | float, up: float, down: float
+) -> np.ndarray:
+    """For each anchor, the index of the first price outside its band; ``len(prices)`` if none."""
+    rise = np.searchsorted(np.maximum.accumulate(prices), anchors * up)
+    return np.minimum(rise, np.searchsorted(-np.minimum.accumulate(prices), -anchors * down))
+
+
+def _join_chains(
+    batches: Iterator[pa.RecordBatch], up: float, down: float
+) -> Iterator[pa.RecordBatch]:
+    """Step 2: each span as one large block. Those of a symbol in turn make up one span."""
+    for (symbol, span), blocks in _spans(batches):
+        prices, n_events, exits = np.zeros(0), np.zeros(0, np.int64), np.zeros(0)
+        for block in blocks:
+            gate = _first_outside(block["price"], exits, up, down)
+            goes_on = gate < len(block["price"])
+            n_events[goes_on] += block["n_events"][gate[goes_on]]
+            exits[goes_on] = block["exit_price"][gate[goes_on]]
+            is_new = _gates(np.append(prices, block["price"]), up, down)[len(prices) :]
+            prices = np.append(prices, block["price"][is_new])
+            n_events = np.append(n_events, block["n_events"][is_new])
+            exits = np.append(exits, block["exit_price"][is_new])
+        gates = pa.StructArray.from_arrays([np.arange(len(prices)), prices, n_events, exits], _GATE)
+        listed = pa.ListArray.from_arrays([0, len(gates)], gates)
+        yield pa.record_batch({"symbol": [symbol], "span": [0], "block": [span], "gates": listed})
+
+
 def _hop_blocks(
     batches: Iterator[pa.RecordBatch], up: float, down: float
 ) -> Iterator[pa.RecordBatch]:
-    """Step 2: the first gate of each block that leaves the band around the latest event."""
-    symbol = anchor = event_no = None
-    for batch in batches:
-        slots, prices, n_events, exits = (own.to_numpy() for own in batch["gates"].values.flatten())
-        bounds, entries = pairwise(batch["gates"].offsets.to_pylist()), []
-        for row, (name, (gate, end)) in enumerate(zip(batch["symbol"].to_pylist(), bounds)):
-            if name != symbol:
-                symbol, event_no, direction = name, 0, "start"
-            else:
-                leaves = (prices[gate:end] >= anchor * up) | (prices[gate:end] <= anchor * down)
-                if not leaves.any():
-                    continue
-                gate += leaves.argmax()
-                direction = "up" if prices[gate] > anchor else "down"
-            entries.append((row, slots[gate], event_no, direction))
-            anchor, event_no = exits[gate], event_no + n_events[gate]
-        if entries:
-            rows, *found = map(pa.array, zip(*entries))
-            names = ["symbol", "block", "gate_slot", "event_no", "direction"]
-            yield pa.record_batch([*(batch[key].take(rows) for key in names[:2]), *found], names)
+    """Step 3: the first gate of each block that leaves the band around the latest event.
+
+    The blocks come with the ``anchor`` and ``event_no`` with which their span is entered.
+    """
+
+    def entries() -> Iterator[tuple]:
+        for (symbol, _), blocks in _spans(batches):
+            for number, block in enumerate(blocks):
+                if number == 0:
+                    anchor, event_no = block["anchor"], block["event_no"]
+                gate = 0 if anchor is None else _first_outside(block["price"], anchor, up, down)
+                if gate < len(block["price"]):
+                    yield symbol, block["block"], block["slot"][gate], anchor, event_no
+                    anchor, event_no = block["exit_price"][gate], event_no + block["n_events"][gate]
+
+    for some in batched(entries(), 10_000):
+        yield pa.record_batch(list(zip(*some)), schema=_ENTRIES)
 
 
 def _list_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Step 3: the events of each block. Its first row is the gate through which it is entered."""
+    """Step 4: the events of each block. Its first row is the gate through which it is entered."""
     for block in _blocks(batches):
         end = len(block)
         ahead = np.append(np.searchsorted(block["slot"], block["next_slot"]), end)
@@ -167,11 +238,11 @@ def _list_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chain[-1] != end:
             chain, ahead = np.append(chain, ahead[chain]), ahead[ahead]
         events = block.take(chain[chain != end])
-        moves = np.where(np.diff(events["price"]) > 0, "up", "down").tolist()
+        moves = np.diff(events["price"], prepend=events["anchor"][0].as_py() or np.nan)
         columns = {
             "symbol": events["symbol"],
             "event_no": events["event_no"].to_numpy() + np.arange(len(events)),
             **{name: events[name] for name in _DETAILS},
-            "direction": [events["direction"][0].as_py(), *moves],
+            "direction": np.select([moves > 0, moves < 0], ["up", "down"], "start"),
         }
         yield from pa.table(columns).to_batches()
