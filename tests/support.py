@@ -3,9 +3,11 @@
 import inspect
 import json
 import math
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from io import StringIO
 from pathlib import Path
@@ -13,6 +15,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -138,3 +141,39 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         rows.explain()
     return text.getvalue()
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[list[int]]:
+    """Make Spark forget one task's output of each new shuffle, as when an executor is lost.
+
+    That happens soon after the shuffle is written, so before or while it is read. Yields the
+    numbers of the shuffles that have been hit.
+    """
+    env = spark.sparkContext._jsc.sc().env()
+    tracker, executor = env.mapOutputTracker(), env.blockManager().blockManagerId()
+    statuses, stopped, hit = tracker.shuffleStatuses(), threading.Event(), []
+
+    def shuffles() -> set[int]:
+        return set(map(int, statuses.keys().mkString(" ").split()))
+
+    def is_written(number: int) -> bool:
+        none_missing = tracker.findMissingPartitions(number).toString().endswith("())")
+        return none_missing and tracker.getNumAvailableOutputs(number) > 0
+
+    def lose(older: set[int]) -> None:
+        while not stopped.wait(0.05):
+            for number in filter(is_written, shuffles().difference(older, hit)):
+                try:
+                    tracker.unregisterMapOutput(number, 0, executor)
+                    hit.append(number)
+                except Py4JJavaError:
+                    assert not tracker.containsShuffle(number)
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose, shuffles())
+        try:
+            yield hit
+        finally:
+            stopped.set()
+        losing.result()
