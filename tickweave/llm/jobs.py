@@ -5,6 +5,8 @@ toxic) for some of them, ``embeddings`` (vec_id, embedding, label) and ``pages``
 html). Vocabulary files are looked up in the folder that ``TOKENIZER_DIR`` names.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +90,29 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read(spark, data_dir, "documents"))
 
 
+# From ``links`` in both directions, each linked node with the least one that it reaches.
+_COMPONENTS = """
+reached(node, other) AS (
+    SELECT node, node FROM links
+    UNION
+    SELECT links.node, reached.other FROM links JOIN reached ON links.other = reached.node),
+components AS (SELECT node, min(other) AS root FROM reached GROUP BY node)"""
+
+EMBEDDING_DUPLICATES_SQL = f"""
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+      AND list_bool_or([x <> 0 FOR x IN embedding])),
+links AS (
+    SELECT a.vec_id AS node, b.vec_id AS other
+    FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id <> b.vec_id
+    WHERE if(len(a.vector) = len(b.vector), list_cosine_similarity(a.vector, b.vector), 0) >= 0.98),
+{_COMPONENTS}
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.node = vec_id) AS n_links,
+       coalesce(root, vec_id) AS component_id, component_id = vec_id AS kept
+FROM embeddings LEFT JOIN components ON node = vec_id"""
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of embeddings that have one label and cosines of at least 0.98."""
     return vector_dedup.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
@@ -107,6 +132,27 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", n_chars)
 
 
+TEXT_DUPLICATES_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS lowered,
+           regexp_extract_all(lowered, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+shingles AS (
+    SELECT DISTINCT a.doc_id, concat_ws(' ', a.word, b.word) AS shingle
+    FROM places a LEFT JOIN places b ON a.doc_id = b.doc_id AND a.place + 1 = b.place
+    WHERE b.word IS NOT NULL OR a.place = 1),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id AS node, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+{_COMPONENTS}
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = documents.doc_id) AS n_shingles,
+       coalesce(root, doc_id) AS component_id, component_id = doc_id AS kept
+FROM documents LEFT JOIN components ON node = doc_id"""
+
+
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that share at least 80% of their word pairs."""
     word_pairs = minhash.Similarity(shingle_words=2)
