@@ -84,6 +84,14 @@ def test_shuffles_start_wider_for_a_larger_input(spark, size, width):
     assert session.conf.get(setting, None) == width
 
 
+def test_markouts_find_the_end_of_a_history_without_a_further_scan_or_join(read):
+    result = markouts(read("trades"))
+    result.toArrow()
+    final_plan = plan_of(result).split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 2 and "ReusedExchange" in final_plan
+    assert final_plan.count("Join") == 1 and "ExistingRDD" not in final_plan
+
+
 def test_a_crowded_millisecond_is_split_among_tasks_for_its_markouts(spark, configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")

@@ -1,6 +1,7 @@
 """Analytics that follow each symbol trade by trade."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from tickweave.functions.clock import MINUTE_MS, SECOND_MS, bucket_no
 from tickweave.operators.bars import standing_prices
 from tickweave.operators.trades import TRADE_ORDER, first_copies, usable_receipts, usable_trades
 from tickweave.plans.ordered import over_neighbours, with_position
-from tickweave.plans.sizing import lookup_join
 
 # The stretch of one symbol's trades that a task handles at a time.
 BLOCK_TRADES = 4_000
@@ -64,29 +64,30 @@ def markouts(
     """Each trade with ``price_<n>s``, the price that stood ``n`` seconds later.
 
     A horizon past the symbol's last trade gives null. The look-ahead runs over one price per
-    millisecond, so a burst of trades cannot swell a block. The trades meet their millisecond in
-    a plain merge join, in which adaptive execution splits one that is crowded.
+    millisecond, so a burst of trades cannot swell a block, and a marked copy of each symbol's last
+    price tells it where the history ends. The trades meet their millisecond in a plain merge join,
+    in which adaptive execution splits one that is crowded.
     """
-    time = F.col("event_time")
+    time, last = F.col("event_time"), F.max("event_time")
     prices = standing_prices(trades)
-    ends = usable_trades(trades).groupBy("symbol").agg(F.max(time).alias("last_ms"))
+    ends = prices.groupBy("symbol").agg(
+        last.alias("event_time"), F.max_by("price", time).alias("price"), last.alias("last_ms")
+    )
     reach = {f"price_{seconds}s": seconds * SECOND_MS for seconds in horizons}
+    furthest = max(reach.values())
 
     def later_prices(window: WindowSpec) -> dict[str, Column]:
         # A frame that only grows is updated row by row; a sliding one is rebuilt for every row.
+        up_to = partial(window.rangeBetween, Window.unboundedPreceding)
+        ms_left = F.coalesce(F.max("last_ms").over(up_to(furthest)) - time, F.lit(furthest))
         return {
-            name: F.last("price").over(window.rangeBetween(Window.unboundedPreceding, ms))
+            name: F.when(ms_left >= ms, F.last("price").over(up_to(ms)))
             for name, ms in reach.items()
         }
 
-    ahead = over_neighbours(
-        prices, ["symbol"], time, block_ms, later_prices, after=max(reach.values())
-    )
-    marks = lookup_join(ahead, ends, ["symbol"]).select(
-        "symbol",
-        time,
-        *[F.when(time + ms <= F.col("last_ms"), F.col(n)).alias(n) for n, ms in reach.items()],
-    )
+    marked = prices.unionByName(ends, allowMissingColumns=True)
+    marks = over_neighbours(marked, ["symbol"], time, block_ms, later_prices, after=furthest)
+    marks = marks.where(F.col("last_ms").isNull()).select("symbol", time, *reach)
     return (
         usable_receipts(trades, "is_buyer_market", "price")
         .join(marks.hint("merge"), ["event_time", "symbol"])
