@@ -65,12 +65,8 @@ def _requested_hours(points: DataFrame, requests: DataFrame) -> DataFrame:
 
     A range of centuries therefore costs little more than the points that it returns.
     """
-    stored_hours = (
-        points.select("measurement", "symbol", "hour")
-        .distinct()
-        .groupBy("measurement", "symbol", _span(F.col("hour")).alias("span"))
-        .agg(F.collect_list("hour").alias("hours"))
-    )
+    per_span = points.groupBy("measurement", "symbol", _span(F.col("hour")).alias("span"))
+    stored_hours = per_span.agg(F.collect_set("hour").alias("hours"))
     first, last = _first_and_last_hour()
     return (
         lookup_join(_requested_spans(requests), stored_hours, ["measurement", "symbol", "span"])
