@@ -233,3 +233,45 @@ def test_the_pairs_of_a_retry_storm_are_made_by_many_tasks(spark, tmp_path):
     assert_rows(pairs, [(n, 0, 10_000 + m, 15_000) for n in range(200) for m in range(200)])
     per_task = pairs.groupBy(F.input_file_name()).count()
     assert per_task.agg(F.max("count")).first()[0] < 0.4 * 200 * 200
+
+
+def test_a_backlog_waits_for_its_matches_in_a_few_bytes_per_row(spark, tmp_path):
+    values = [frame("AAA", 100 * n, a=n) for n in range(5_000)]
+    times = [T0 + 100 * n for n in range(5_000)]
+    feed = [
+        {"frame_id": n, "value": values[n], "received_at": instant(times[n])} for n in range(5_000)
+    ]
+    topic = [row | {"appended_at": instant(at + 7)} for row, at in zip(records(values), times)]
+    data_dir = write_tables(tmp_path / "tables", feed_frames=feed, topic_records=topic)
+    session = spark.newSession()
+    session.conf.unset(STATE_STORE_SETTING)
+    pairs = live.stream_relay_latency(session, data_dir, f"{tmp_path}/out")
+    assert_rows(pairs, [(n, 0, n, 7) for n in range(5_000)])
+    state = [file for file in (tmp_path / "out/checkpoint/state").rglob("*") if file.is_file()]
+    assert 0 < sum(file.stat().st_size for file in state) < 50 * (len(feed) + len(topic))
+
+
+def test_relay_latency_reports_each_pair_once_however_its_rows_arrive(spark, tmp_path, drain):
+    chance = random.Random(3)
+    ids = [None, -(2**63), 2**63 - 1, 2**53 + 1, *range(20)]
+    feed, topic = [], []
+    for start in (3_520_000, 3_570_000, 3_620_000):
+        times = [instant(T0 + start + at) for at in range(-5_000, 50_000, 5_000)] + [None]
+        new_frames = [
+            {"frame_id": chance.choice(ids), "value": value, "received_at": chance.choice(times)}
+            for value in chance.choices(["tick", "tock", "", "lost", None], k=60)
+        ]
+        new_records = [
+            row
+            | {name: chance.choice(ids) for name in schemas.RECORD_POSITION}
+            | {"appended_at": chance.choice(times)}
+            for row in records(chance.choices(["tick", "tock", "", "foreign", None], k=60))
+        ]
+        deliver(tmp_path / "feed", "feed_frames", new_frames)
+        deliver(tmp_path / "topic", "topic_records", new_records)
+        feed, topic = feed + new_frames, topic + new_records
+        frames = spark.readStream.schema(schemas.TABLES["feed_frames"]).parquet(f"{tmp_path}/feed")
+        matches = relay_latency(frames, FolderTopic(f"{tmp_path}/topic").stream(spark))
+        pairs = drain_into_table(matches, f"{tmp_path}/matches", drain)
+    data_dir = write_tables(tmp_path / "tables", feed_frames=feed, topic_records=topic)
+    assert_matches_sql(pairs, data_dir, live.STREAM_RELAY_LATENCY_SQL)

@@ -1,14 +1,38 @@
 """Match the live feed with the live topic, to see how long the relay takes."""
 
-from datetime import timedelta
+import zlib
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import batched, chain
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickweave import defaults
 from tickweave.functions.clock import SECOND_US, bucket_no
 from tickweave.schemas import RECORD_POSITION
 
+_IDS = ("frame_id", *RECORD_POSITION)
+_DIGEST_BYTES = 16
+# A frame or a record. Bit n of ``nulls`` marks the nth id as null: pandas would turn a column with
+# nulls into floats, and so round its large ids.
+_ROW = np.dtype(
+    [("digest", f"S{_DIGEST_BYTES}"), ("at_us", "<i8")]
+    + [(name, "<i8") for name in _IDS]
+    + [("nulls", "u1"), ("is_frame", "?")]
+)
+# Some frames and some records. Each frame matches the records from its ``first`` to its ``last``.
+_TILE_FRAMES = ("frame_id", "received_us", "first", "last")
+_TILE_RECORDS = (*RECORD_POSITION, "appended_us")
+_TILE = ", ".join(f"{name} array<bigint>" for name in (*_TILE_FRAMES, *_TILE_RECORDS))
+_LONGEST_TILE_SIDE = 128
+# A slot is this many times the longest latency, so one frame in so many also waits in the next.
+_WAITS_PER_SLOT = 60
+_LAST_PANDAS_MS = pd.Timestamp.max.value // 1_000_000
+
 
 def relay_latency(
     frames: DataFrame,
@@ -16,55 +40,164 @@ def relay_latency(
     within_seconds: int = 60,
     delay: str = defaults.DELAY,
     salts: int = 4,
+    shards: int = 16,
 ) -> DataFrame:
     """Each frame with every record of the same bytes appended within ``within_seconds`` of it.
 
-    The time bound lets both sides be forgotten as the watermark passes. Rows wait in the state
-    as SHA-256 digests rather than payloads, and under their slot of time as well, so that a frame
-    that is sent all day long is spread over tasks and meets only records from its own minutes.
-    Within a minute, each side is cut into ``salts`` parts and every two parts meet in a task of
-    their own, which spreads the pairs of a retry storm.
+    The time bound lets both streams be forgotten as the watermark passes. Rows travel as 128 bits
+    of their SHA-256 digest rather than as payloads. They meet by slot of time and by one of
+    ``shards`` shards of the digests, so that a frame that is sent all day long is spread over
+    tasks, and wait there packed into one row of state. Keep ``within_seconds`` and ``shards``
+    for the life of a checkpoint.
+
+    Only rows that have a match are ever multiplied: each side is cut into ``salts`` parts, or more
+    if those would be long, and every two parts that match are shuffled as a tile before their
+    pairs are made. That spreads the pairs of a retry storm.
     """
-    slot_us = within_seconds * SECOND_US
-    digest = F.unhex(F.sha2("value", 256))
-    received_us, appended_us = F.unix_micros("received_at"), F.unix_micros("appended_at")
-    received_slot = bucket_no(received_us, slot_us)
-    every_part = F.explode(F.lit(list(range(salts))))
-    received = frames.where(F.col("value").isNotNull()).select(
-        "frame_id",
-        received_us.alias("received_us"),
-        _clock("received_at").alias("frame_clock"),
-        digest.alias("frame_digest"),
-        F.explode(F.array(received_slot, received_slot + 1)).alias("frame_slot"),
-        F.pmod(F.hash("frame_id"), F.lit(salts)).alias("frame_part"),
-        every_part.alias("for_record_part"),
-    )
-    appended = records.where(F.col("value").isNotNull()).select(
-        *RECORD_POSITION,
-        appended_us.alias("appended_us"),
-        _clock("appended_at").alias("record_clock"),
-        digest.alias("record_digest"),
-        bucket_no(appended_us, slot_us).alias("record_slot"),
-        F.pmod(F.hash(*RECORD_POSITION), F.lit(salts)).alias("record_part"),
-        every_part.alias("for_frame_part"),
+    within_us = within_seconds * SECOND_US
+    slot_us = _WAITS_PER_SLOT * within_us
+    received = _sightings(frames, "received_at", ["frame_id"], delay, is_frame=True)
+    appended = _sightings(records, "appended_at", RECORD_POSITION, delay, is_frame=False)
+    waits_until = F.col("at_us") + F.when(F.col("is_frame"), within_us).otherwise(0)
+    slots = F.sequence(bucket_no("at_us", slot_us), bucket_no(waits_until, slot_us))
+    tiles = (
+        received.unionByName(appended)
+        .withColumn("slot", F.explode(slots))
+        .withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards)))
+        .groupBy("slot", "shard")
+        .applyInPandasWithState(
+            partial(_match, within_us=within_us, salts=salts),
+            _TILE,
+            "waiting binary",
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
     )
-    latency_us = F.col("appended_us") - F.col("received_us")
-    matches = [
-        F.col("frame_digest") == F.col("record_digest"),
-        F.col("frame_slot") == F.col("record_slot"),
-        F.col("frame_part") == F.col("for_frame_part"),
-        F.col("for_record_part") == F.col("record_part"),
-        F.col("record_clock") >= F.col("frame_clock"),
-        F.col("record_clock") <= F.col("frame_clock") + timedelta(seconds=within_seconds),
-        latency_us.between(0, slot_us),
-    ]
-    return (
-        received.withWatermark("frame_clock", delay)
-        .join(appended.withWatermark("record_clock", delay), matches)
-        .select("frame_id", *RECORD_POSITION, bucket_no(latency_us, 1_000).alias("latency_ms"))
+    # The key is a column of its own, since Spark cannot shuffle this operator's rows as they are.
+    return _pairs(tiles.withColumn("tile", F.xxhash64(*_IDS)).repartition("tile"))
+
+
+def _sightings(
+    rows: DataFrame, time: str, ids: Sequence[str], delay: str, *, is_frame: bool
+) -> DataFrame:
+    """One stream with the columns of ``_ROW``, under a watermark of its own."""
+    values = {name: (F.col(name) if name in ids else F.lit(0)).cast("long") for name in _IDS}
+    nulls = sum(value.isNull().cast("int") * (1 << n) for n, value in enumerate(values.values()))
+    sightings = rows.where(F.col("value").isNotNull() & F.col(time).isNotNull()).select(
+        F.substring(F.unhex(F.sha2("value", 256)), 1, _DIGEST_BYTES).alias("digest"),
+        F.unix_micros(time).alias("at_us"),
+        *[F.coalesce(value, F.lit(0)).alias(name) for name, value in values.items()],
+        nulls.alias("nulls"),
+        F.lit(is_frame).alias("is_frame"),
+        _clock(time).alias("clock"),
     )
+    return sightings.withWatermark("clock", delay)
 
 
 def _clock(time: str) -> Column:
-    """A time for the watermark, which starts at 1970 and would drop the rows of an unset clock."""
-    return F.greatest(time, F.timestamp_millis(F.lit(1)))
+    """A time for the watermark, which starts at 1970 and would drop the rows of an unset clock.
+
+    It must also fit into pandas.
+    """
+    earliest, latest = (F.timestamp_millis(F.lit(ms)) for ms in (1, _LAST_PANDAS_MS))
+    return F.least(F.greatest(time, earliest), latest)
+
+
+def _match(
+    _key: tuple[int, int],
+    batches: Iterator[pd.DataFrame],
+    state: GroupState,
+    *,
+    within_us: int,
+    salts: int,
+) -> Iterator[pd.DataFrame]:
+    """Advance one shard of one slot. A pair is reported when the second of its rows arrives."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    old = np.frombuffer(zlib.decompress(state.get[0]) if state.exists else b"", _ROW)
+    rows = np.concatenate([old, *map(_packed, batches)])
+    new = rows[len(old) :]
+
+    until_ms = (np.maximum(rows["at_us"], 1_000) + within_us * rows["is_frame"]) // 1_000
+    waiting = rows[until_ms >= state.getCurrentWatermarkMs()]
+    if len(waiting):
+        state.update((zlib.compress(waiting.tobytes(), zlib.Z_BEST_SPEED),))
+        state.setTimeoutTimestamp(int(until_ms.max()))
+    elif state.exists:
+        state.remove()
+
+    tiles = chain(
+        _tiles(new[new["is_frame"]], rows[~rows["is_frame"]], within_us, salts),
+        _tiles(old[old["is_frame"]], new[~new["is_frame"]], within_us, salts),
+    )
+    for some in batched(tiles, salts * salts):
+        yield pd.DataFrame(some)
+
+
+def _packed(batch: pd.DataFrame) -> np.ndarray:
+    rows = np.empty(len(batch), _ROW)
+    for name in _ROW.names:
+        rows[name] = batch[name].to_numpy()
+    return rows
+
+
+def _search_keys(rows: np.ndarray, later_us: int = 0) -> np.ndarray:
+    """Byte strings that sort by digest, then by time, also before 1970."""
+    keys = np.empty(len(rows), [("digest", _ROW["digest"]), ("time", ">u8")])
+    keys["digest"] = rows["digest"]
+    keys["time"] = (rows["at_us"] + later_us).view(np.uint64) ^ np.uint64(1 << 63)
+    return keys.view(f"S{keys.itemsize}")
+
+
+def _sorted(rows: np.ndarray) -> np.ndarray:
+    """Rows by their search keys. Ties are broken too, so a retried task cuts the same tiles."""
+    return rows[np.lexsort([*(rows[name] for name in (*_IDS, "nulls")), _search_keys(rows)])]
+
+
+def _tiles(frames: np.ndarray, records: np.ndarray, within_us: int, salts: int) -> Iterator[dict]:
+    """Tiles that hold every matching pair once, and no row without a match."""
+    if not len(frames) or not len(records):
+        return
+    frames = _sorted(frames)
+    opens, closes = _search_keys(frames), _search_keys(frames, within_us)
+    keys = _search_keys(records)
+    records = _sorted(records[closes.searchsorted(keys) < opens.searchsorted(keys, "right")])
+    keys = _search_keys(records)
+    firsts, ends = keys.searchsorted(opens), keys.searchsorted(closes, "right")
+    matched = np.flatnonzero(firsts < ends)
+
+    for begin, stop in _parts(0, len(matched), salts):
+        part = matched[begin:stop]
+        for start, end in _parts(firsts[part[0]], ends[part[-1]], salts):
+            inside = part[(firsts[part] < end) & (ends[part] > start)]
+            yield {
+                "frame_id": _ids(frames[inside], "frame_id"),
+                "received_us": frames["at_us"][inside],
+                "first": np.maximum(firsts[inside], start) - start,
+                "last": np.minimum(ends[inside], end) - start - 1,
+                **{name: _ids(records[start:end], name) for name in RECORD_POSITION},
+                "appended_us": records["at_us"][start:end],
+            }
+
+
+def _parts(start: int, end: int, salts: int) -> list[tuple[int, int]]:
+    """Cut a range into up to ``salts`` parts, or into more where those would be too long."""
+    length = min(max(1, -(-(end - start) // salts)), _LONGEST_TILE_SIDE)
+    return [(at, min(at + length, end)) for at in range(start, end, length)]
+
+
+def _ids(rows: np.ndarray, name: str) -> list[int | None]:
+    return np.where(rows["nulls"] & (1 << _IDS.index(name)), None, rows[name]).tolist()
+
+
+def _pairs(tiles: DataFrame) -> DataFrame:
+    """One row for each frame of a tile and each record in its range."""
+    frames = tiles.select(F.inline(F.arrays_zip(*_TILE_FRAMES)), *_TILE_RECORDS)
+    pairs = frames.withColumn("nth", F.explode(F.sequence("first", "last")))
+    record = {name: F.get(name, F.col("nth").cast("int")) for name in _TILE_RECORDS}
+    return pairs.select(
+        "frame_id",
+        *[record[name].alias(name) for name in RECORD_POSITION],
+        bucket_no(record["appended_us"] - F.col("received_us"), 1_000).alias("latency_ms"),
+    )
